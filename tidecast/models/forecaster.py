@@ -48,7 +48,7 @@ class Forecaster:
         design, weights = self.design, iter(self.coefficients.weights.tolist())
         waves = [f"{wave}(_days * {frequency!r}D)" for wave in ("sin", "cos") for frequency in design.frequencies]
         regressors = [
-            f"(({quoted(name)} - ({centre!r}D)) / {scale!r}D)"
+            f"((double({quoted(name)}) - ({centre!r}D)) / {scale!r}D)"
             for name, centre, scale in zip(features.numeric, design.centres, design.scales)
         ]
         effect = F.expr(_balanced_sum([f"({next(weights)!r}D) * {term}" for term in waves + regressors]))

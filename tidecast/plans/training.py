@@ -9,8 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.columns import column, columns
-from tidecast.functions.dates import epoch_days, stand_in_epoch_days
+from tidecast.functions.columns import all_of, column, columns, is_text, number
+from tidecast.functions.dates import epoch_days, mixed_timestamp, stand_in_epoch_days
 from tidecast.models.boosting import BoostedTrees, BoostingParams, BoostingProblem
 from tidecast.models.features import FeatureSet
 from tidecast.models.forecaster import Forecaster, ForecastProblem
@@ -19,7 +19,7 @@ from tidecast.models.search import DEFAULT_TRIALS, Dimension, Trial, best_trial,
 from tidecast.operators.metrics import at_threshold, class_report, classification_scores, regression_scores
 from tidecast.operators.order import SERIES_ROWS
 from tidecast.operators.scaling import Scaler
-from tidecast.operators.schema import as_numbers
+from tidecast.operators.schema import as_numbers, normalise_names, require_columns
 from tidecast.operators.splits import SPLIT, stand_in_day
 from tidecast.plans.export import quarantine
 from tidecast.plans.preparation import Prepared
@@ -57,9 +57,23 @@ class Model:
     date: str | None = None
     labels: Sequence[Any] | None = None
 
-    def score(self, rows: DataFrame, threshold: float | None = None) -> DataFrame:
-        """:meth:`predict` for rows whose text features are still text."""
-        return self.predict(self.features.encode(rows), threshold)
+    def score(self, raw: DataFrame, threshold: float | None = None) -> DataFrame:
+        """:meth:`predict` for rows as they come: names are cleaned, text is coded and a text date is read.
+
+        Nothing is interpolated, so rows never affect one another. A row that lacks a numeric feature or its
+        date gets a null prediction.
+        """
+        rows = normalise_names(raw)
+        date = self.date if self.kind == ADDITIVE else None
+        require_columns(rows, [*self.features.columns, *([date] if date else [])], "model inputs")
+        if date and is_text(rows.schema[date].dataType):
+            rows = rows.withColumn(date, mixed_timestamp(column(date)))
+        texts = {f"_text{n}": name for n, name in enumerate(self.features.coded)}
+        coded = self.features.encode(rows.withColumns({slot: column(name) for slot, name in texts.items()}))
+        scored = self.predict(coded, threshold).withColumns({name: F.col(slot) for slot, name in texts.items()})
+        is_complete = all_of(number(name).isNotNull() for name in self.features.numeric)
+        outputs = ["predicted"] if self.labels is None else ["probabilities", "predicted"]
+        return scored.withColumns({name: F.when(is_complete, F.col(name)) for name in outputs}).drop(*texts)
 
     def predict(self, rows: DataFrame, threshold: float | None = None) -> DataFrame:
         """Add ``predicted``, in original units or as an original label. Works on streams too.
