@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, tuples
 from tidecast.operators.gaps import interpolate
-from tidecast.operators.order import PIECE, in_order, with_positions
+from tidecast.operators.order import in_order, with_positions
+from tidecast.operators.pieces import PIECE
 from tidecast.operators.timeline import number_by_date, parse_dates, time_order_report, zip_by_position
 from tidecast.operators.windows import history_windows, look_ahead, shift_target
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import number, quoted
-from tidecast.operators.order import PIECE, POS, OrderedRows, Piece, piece_offset, piece_starts
+from tidecast.operators.order import POS, OrderedRows, Piece, piece_offset, piece_starts
+from tidecast.operators.pieces import PIECE
 from tidecast.runtime import small_frame
 from tidecast.sources.storage import materialise
 

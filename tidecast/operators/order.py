@@ -1,12 +1,9 @@
 """Row order at scale.
 
 Interpolation, shifts, windows and splits all need a row's position in its series. A plain window would
-send a whole series, or the whole table, to one task. Here every long series is first cut into *pieces*
-at keys taken from a sample. Windows run inside pieces, and one row count per piece turns local row
+send a whole series, or the whole table, to one task. Here every long series is first cut into
+:mod:`~tidecast.operators.pieces`. Windows run inside pieces, and one row count per piece turns local row
 numbers into exact positions. Short series are left whole and cost one ordinary window.
-
-The cuts are literals, so a row's piece depends on its values alone: a retried task produces the same
-pieces, and the sample affects the balance of the work but never the result.
 """
 
 from __future__ import annotations
@@ -20,22 +17,18 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidecast.functions.columns import column, columns, constant, quoted
+from tidecast.functions.columns import column, columns, constant
+from tidecast.operators.pieces import IN_TAIL, PIECE, cut_into_pieces, left_whole
 from tidecast.runtime import size_setting
 
 POS = "pos"
 SERIES_ROWS = "series_rows"
-PIECE = "_piece"
 
-LARGEST_PIECE = 2_000_000
+PIECES_PER_CORE = 32
+SMALL_PIECE = 4_000
+LARGE_PIECE = 2_000_000
 SHORTEST_CUT_SERIES = 25_000
 MOST_CUTS = 32_768
-SAMPLES_PER_PIECE = 32
-
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 class Piece(NamedTuple):
@@ -49,15 +42,17 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows with an explicit order, cut so that no window over them outgrows a task.
-
-    Build it with :func:`in_order`. The piece column is null for series that were left whole.
-    """
+    """Rows with an explicit order, cut so that no window over them outgrows a task. Build it with :func:`in_order`."""
 
     rows: DataFrame
     by: tuple[str, ...]
     series: tuple[str, ...]
-    is_cut: bool
+    series_of_piece: Sequence[int]
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the rows' own columns."""
+        return [name for name in self.rows.columns if name not in (PIECE, IN_TAIL)]
 
     @property
     def partition(self) -> WindowSpec:
@@ -78,19 +73,13 @@ class OrderedRows:
         return self.with_rows(self.rows.where(condition))
 
     def pieces(self, *measures: Column, weight: str | None = None) -> list[list[Piece]]:
-        """The pieces of every cut series in order, with any further aggregates; at most two per cut."""
-        if not self.is_cut:
+        """The non-empty pieces of every cut series in order, with any further aggregates; at most two per cut."""
+        if not self.series_of_piece:
             return []
-        series = F.to_json(F.struct(*columns(self.series)), _EXACT_TIMES) if self.series else F.lit("")
-        sizes = (
-            self.rows.where(F.col(PIECE).isNotNull())
-            .groupBy(PIECE, *columns(self.series))
-            .agg(_size(weight).alias("_size"), *measures)
-            .withColumn("_series", series)
-        )
-        chains: dict[str, list[Piece]] = defaultdict(list)
-        for row in sorted(sizes.collect(), key=lambda row: row[PIECE]):
-            chain = chains[row["_series"]]
+        sizes = self.rows.groupBy(PIECE).agg(_size(weight).alias("_size"), *measures).collect()
+        chains: dict[int, list[Piece]] = defaultdict(list)
+        for row in sorted(row for row in sizes if row[PIECE] is not None):
+            chain = chains[self.series_of_piece[row[PIECE]]]
             start = chain[-1].end if chain else 0
             chain.append(Piece(row[PIECE], start, start + row["_size"], row))
         return list(chains.values())
@@ -106,20 +95,18 @@ class OrderedRows:
         else:
             so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             before = F.sum(column(weight)).over(so_far) - column(weight)
-        position = before + piece_offset(piece_starts(chains))
-        return self.rows.withColumns({POS: position, SERIES_ROWS: self.series_rows(chains, weight)}).drop(PIECE)
+        added = {POS: before + piece_offset(piece_starts(chains)), SERIES_ROWS: self.series_rows(chains, weight)}
+        return self.rows.withColumns(added).drop(PIECE, IN_TAIL)
 
     def series_rows(self, chains: Sequence[Sequence[Piece]], weight: str | None = None) -> Column:
         """The length of each row's series, given the result of :meth:`pieces`."""
         if chains and not self.series:
             return F.lit(chains[0][-1].end).cast("bigint")
         lengths = {piece.id: chain[-1].end for chain in chains for piece in chain}
-        return F.coalesce(per_piece(lengths, "bigint"), _size(weight).over(self.partition))
+        return F.coalesce(looked_up(lengths, "bigint", F.col(PIECE)), _size(weight).over(self.partition))
 
 
-def in_order(
-    rows: DataFrame, by: Sequence[str], series: Sequence[str] = (), n_rows: int | None = None
-) -> OrderedRows:
+def in_order(rows: DataFrame, by: Sequence[str], series: Sequence[str] = (), n_rows: int | None = None) -> OrderedRows:
     """Order each series, or the whole table, by the ``by`` columns: ascending, nulls last.
 
     ``by`` must tell the rows of a series apart, so end it with a unique id. ``rows`` is scanned more than
@@ -130,11 +117,8 @@ def in_order(
         raise ValueError("name at least one column to order by")
     n_rows = rows.count() if n_rows is None else n_rows
     piece_rows = _rows_per_piece(rows.sparkSession, n_rows, has_series=bool(series))
-    keyed = rows.withColumn("_key", _sort_key(by, series))
-    cuts = _choose_cuts(keyed, piece_rows) if n_rows > piece_rows else []
-    if not cuts:
-        return OrderedRows(rows.withColumn(PIECE, F.lit(None).cast("int")), tuple(by), tuple(series), False)
-    return OrderedRows(_assign_pieces(keyed, cuts, bool(series)), tuple(by), tuple(series), True)
+    cut = cut_into_pieces(rows, by, series, piece_rows) if n_rows > piece_rows else left_whole(rows)
+    return OrderedRows(cut.rows, tuple(by), tuple(series), cut.series_of_piece)
 
 
 def with_positions(rows: DataFrame, by: Sequence[str], series: Sequence[str] = ()) -> DataFrame:
@@ -142,12 +126,11 @@ def with_positions(rows: DataFrame, by: Sequence[str], series: Sequence[str] = (
     return in_order(rows, by, series).numbered()
 
 
-def per_piece(values: Mapping[int, Any], data_type: str) -> Column:
-    """Look up a value by the row's piece; null for pieces without one and for uncut series."""
+def looked_up(values: Mapping[int, Any], data_type: str, number: Column) -> Column:
+    """The value that belongs to a small non-negative number such as the row's piece; null if there is none."""
     if not values:
         return F.lit(None).cast(data_type)
-    table = [values.get(piece) for piece in range(max(values) + 1)]
-    return F.get(constant(table, f"array<{data_type}>"), F.col(PIECE))
+    return F.get(constant([values.get(n) for n in range(max(values) + 1)], f"array<{data_type}>"), number)
 
 
 def piece_starts(chains: Sequence[Sequence[Piece]]) -> dict[int, int]:
@@ -157,7 +140,7 @@ def piece_starts(chains: Sequence[Sequence[Piece]]) -> dict[int, int]:
 
 def piece_offset(offsets: Mapping[int, int]) -> Column:
     """Look up a position offset by the row's piece; 0 for uncut series."""
-    return F.coalesce(per_piece(offsets, "bigint"), F.lit(0))
+    return F.coalesce(looked_up(offsets, "bigint", F.col(PIECE)), F.lit(0))
 
 
 def _size(weight: str | None) -> Column:
@@ -165,52 +148,8 @@ def _size(weight: str | None) -> Column:
 
 
 def _rows_per_piece(spark: SparkSession, n_rows: int, has_series: bool) -> int:
-    fair_share = math.ceil(n_rows / (4 * spark.sparkContext.defaultParallelism))
-    wanted = max(min(fair_share, LARGEST_PIECE), SHORTEST_CUT_SERIES if has_series else 1)
-    return max(size_setting(spark, "rowsPerPiece", wanted), math.ceil(n_rows / MOST_CUTS))
-
-
-def _sort_key(by: Sequence[str], series: Sequence[str]) -> Column:
-    """A struct that compares like the wanted order: by series first, then by place with nulls last."""
-
-    def struct(fields: Sequence[str]) -> str:
-        return "struct(" + ", ".join(f"{field} AS f{i}" for i, field in enumerate(fields)) + ")"
-
-    place = [field for name in map(quoted, by) for field in (f"isnull({name})", name)]
-    return F.expr(f"struct({struct([*map(quoted, series)] or ['0'])} AS series, {struct(place)} AS place)")
-
-
-def _choose_cuts(keyed: DataFrame, piece_rows: int) -> list[str]:
-    """Keys, as JSON, that lie about ``piece_rows`` apart within every series that is longer than that."""
-    stride = min(SAMPLES_PER_PIECE, piece_rows)
-    sample = (
-        keyed.select("_key")
-        .sample(fraction=stride / piece_rows, seed=0)
-        .select(
-            F.to_json("_key", _EXACT_TIMES).alias("key"),
-            F.to_json("_key.series", _EXACT_TIMES).alias("series"),
-            "_key.place.*",
-        )
-        .toArrow()
-    )
-    ascending = sample.sort_by([(name, "ascending") for name in sample.column_names[1:]])
-    keys = ascending.select(["key", "series"]).to_pandas()
-    place = keys.groupby("series").cumcount()
-    return keys["key"][(place > 0) & (place % stride == 0)].tolist()
-
-
-def _assign_pieces(keyed: DataFrame, cuts: Sequence[str], has_series: bool) -> DataFrame:
-    """Count the cuts at or before each key by binary search, one projection per step."""
-    key_type = keyed.schema["_key"].dataType.simpleString()
-    table = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{key_type}>", _EXACT_TIMES))
-    key, passed = F.col("_key"), F.col(PIECE)
-    searched = keyed.withColumn(PIECE, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = passed + (1 << bit)
-        searched = searched.withColumn(PIECE, F.when(F.get(table, further - 1) <= key, further).otherwise(passed))
-    if has_series:
-        # Between two cuts lie the end of one cut series, any uncut series, and the start of the next cut one.
-        continues = F.get(table, passed - 1)["series"] == key["series"]
-        begins = F.get(table, passed)["series"] == key["series"]
-        searched = searched.withColumn(PIECE, F.when(continues, 2 * passed).when(begins, 2 * passed + 1))
-    return searched.drop("_key")
+    """Many pieces per core even out the tasks. A series is only worth cutting if it could hold up its task."""
+    per_core = math.ceil(n_rows / spark.sparkContext.defaultParallelism)
+    smallest = SHORTEST_CUT_SERIES if has_series else min(SMALL_PIECE, per_core)
+    wanted = max(min(per_core // PIECES_PER_CORE, LARGE_PIECE), smallest)
+    return max(size_setting(spark, "rowsPerPiece", wanted), math.ceil(n_rows / MOST_CUTS), 1)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from itertools import takewhile
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.functions.columns import column
-from tidecast.operators.order import PIECE, POS, SERIES_ROWS, OrderedRows, per_piece, piece_offset, piece_starts
+from tidecast.functions.columns import column, columns
+from tidecast.operators.order import POS, SERIES_ROWS, OrderedRows, Piece, looked_up, piece_offset
+from tidecast.operators.pieces import IN_TAIL, PIECE
 
 Lag = Callable[[Column, int], Column]
 
@@ -17,42 +17,43 @@ Lag = Callable[[Column, int], Column]
 def look_back(ordered: OrderedRows, steps: int, derive: Callable[[Lag], Mapping[str, Column]]) -> DataFrame:
     """Add ``pos``, ``series_rows`` and columns that depend on up to ``steps`` earlier rows of the series.
 
-    ``derive`` receives ``lag(value, k)`` and returns the new columns. Every piece borrows the last rows of
-    the pieces before it. Those are picked by a map-side top-k, so the table itself is shuffled only once.
+    ``derive`` receives ``lag(value, k)`` and returns the new columns. The tail of every piece is also sent to
+    the next piece, so one scan and one shuffle give every row its predecessors.
     """
     if steps < 0:
         raise ValueError(f"cannot look back {steps} rows")
-    chains = ordered.pieces()
-    offsets = piece_starts(chains)
-    borrowers: dict[int, list[int]] = {}
-    for chain in chains:
-        for place, lender in enumerate(chain):
-            following = (chain[later] for later in range(place + 1, len(chain)))
-            for borrower in takewhile(lambda piece: piece.start - lender.end < steps, following):
-                borrowers.setdefault(lender.id, []).append(borrower.id)
-                offsets[borrower.id] -= min(steps, lender.end - lender.start)
-
-    rows = ordered.rows.withColumn("_own", F.lit(True))
-    if borrowers:
-        rows = rows.unionByName(_borrowed(ordered, steps, borrowers).withColumn("_own", F.lit(False)))
-    window = ordered.window
+    chains = ordered.pieces(F.count_if(IN_TAIL).alias("n_tail"))
+    receivers, offsets = _plan_loans(chains, steps)
+    rows, window = ordered.rows.withColumn("_copy", F.lit(0)), ordered.window
+    if chains:
+        sent_to = looked_up(receivers, "array<int>", F.expr(f"2 * {PIECE} + int({IN_TAIL})"))
+        rows = ordered.rows.select(*columns(ordered.columns), F.posexplode_outer(sent_to).alias("_copy", PIECE))
     added = {
         **derive(lambda value, k: F.lag(value, k).over(window) if k else value),
         POS: F.row_number().over(window) - 1 + piece_offset(offsets),
         SERIES_ROWS: ordered.series_rows(chains),
     }
-    return rows.withColumns(added).where("_own").drop("_own", PIECE)
+    return rows.withColumns(added).where("coalesce(_copy, 0) = 0").drop("_copy", PIECE, IN_TAIL)
+
 
+def _plan_loans(chains: Sequence[Sequence[Piece]], steps: int) -> tuple[dict[int, list[int]], dict[int, int]]:
+    """The pieces that receive each body (``2 * piece``) and tail (``2 * piece + 1``), and where each then starts.
 
-def _borrowed(ordered: OrderedRows, steps: int, borrowers: Mapping[int, list[int]]) -> DataFrame:
-    backwards = Window.partitionBy(PIECE).orderBy(*(column(name).desc_nulls_first() for name in ordered.by))
-    return (
-        ordered.rows.where(F.col(PIECE).isNotNull())
-        .withColumn("_from_end", F.row_number().over(backwards))
-        .where(F.col("_from_end") <= steps)
-        .withColumn(PIECE, F.explode(per_piece(borrowers, "array<int>")))
-        .drop("_from_end")
-    )
+    A piece borrows whole stretches until it has ``steps`` earlier rows; normally one tail is enough.
+    """
+    receivers, offsets = {}, {}
+    for chain in chains:
+        earlier: list[tuple[int, int]] = []
+        for piece in chain:
+            offsets[piece.id] = piece.start
+            for stretch, start in reversed(earlier):
+                if piece.start - offsets[piece.id] >= steps:
+                    break
+                receivers[stretch].append(piece.id)
+                offsets[piece.id] = start
+            earlier += [(2 * piece.id, piece.start), (2 * piece.id + 1, piece.end - piece.measures.n_tail)]
+            receivers |= {stretch: [piece.id] for stretch, _ in earlier[-2:]}
+    return receivers, offsets
 
 
 def history_windows(ordered: OrderedRows, value: Column, length: int, ahead: int = 0) -> DataFrame:
@@ -95,7 +96,7 @@ def look_ahead(
     """
     if steps < 0 or behind < 0:
         raise ValueError("steps and behind must not be negative")
-    own = [name for name in ordered.rows.columns if name != PIECE and name not in ordered.series]
+    own = [name for name in ordered.columns if name not in ordered.series]
 
     def seen_from_the_last_row(lag: Lag) -> dict[str, Column]:
         moved = {name: lag(column(name), steps) for name in own}

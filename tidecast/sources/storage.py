@@ -1,7 +1,7 @@
 """Shared storage: lineage cuts, output folders, result tables and small JSON documents.
 
 Everything goes through Hadoop file systems, so paths may name HDFS or an object store. Nothing here
-overwrites or removes an existing path.
+overwrites a path, and only this application's own working tables are ever removed.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tidecast-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidecast-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -34,9 +33,17 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a reliable checkpoint, which survives the loss of any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once into a working table in the shared folder, which survives the loss of any executor.
+
+    Unlike a ``checkpoint()``, the table is compressed and later scans read only the columns that they need.
+    Its folder is new, and is removed when this application ends.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/tidecast-work/{uuid.uuid4().hex}"
+    stored = store_table(rows, path)
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return stored
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
