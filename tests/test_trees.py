@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rmse
-from tidecast.models import boosting, trees
+from tests.support import frame, rmse, tuples
+from tidecast.models import boosting, selection, trees
 from tidecast.models.binning import Bins
-from tidecast.models.boosting import BoostedTrees, BoostingParams, BoostingProblem
+from tidecast.models.boosting import BoostingProblem
+from tidecast.models.ensemble import BoostedTrees, BoostingParams, next_step, open_histogram, opening_step, replay
 from tidecast.models.features import FeatureSet
 from tidecast.models.selection import SelectionParams, select_features
-from tidecast.models.trees import best_splits, grow_in_block, on_grid
+from tidecast.models.trees import best_splits, on_grid
 
 FEATURES = FeatureSet(["a", "noise", "constant"], {"kind": ["p", "q", "r", "s"]})
 
@@ -27,25 +28,35 @@ def planted(spark):
     return frame(spark, rows, schema).checkpoint()
 
 
-def _brute_force_leaves(columns, n_numeric, statistics, rows, depth):
-    """Each row's leaf value when every threshold and every flag is tried at every node."""
+def _brute_force_split(columns, n_numeric, statistics, rows):
+    """The two sides of the best split when every threshold and every flag is tried, or None."""
 
     def score(part):
         return statistics[0, part].sum() ** 2 / (statistics[1, part].sum() + 1)
 
     best, sides = score(rows) + 1e-6, None
-    for n, values in enumerate(columns if depth else []):
+    for n, values in enumerate(columns):
         for value in np.unique(values[rows]):
             goes_left = values[rows] <= value if n < n_numeric else (values[rows] == value) & (value >= 0)
             left, right = rows[goes_left], rows[~goes_left]
             if min(statistics[1, left].sum(), statistics[1, right].sum()) >= 1 and score(left) + score(right) > best:
                 best, sides = score(left) + score(right), (left, right)
+    return sides
+
+
+def _brute_force_leaves(columns, n_numeric, statistics, rows, depth):
+    """Each row's leaf value in a tree of brute-force splits."""
+    sides = _brute_force_split(columns, n_numeric, statistics, rows) if depth else None
     if sides is None:
         return dict.fromkeys(rows, statistics[0, rows].sum() / (statistics[1, rows].sum() + 1))
     left, right = (_brute_force_leaves(columns, n_numeric, statistics, side, depth - 1) for side in sides)
     return left | right
 
 
+def _same_steps(one, other):
+    return all(all(map(np.array_equal, *pair)) for pair in zip(one.steps, other.steps, strict=True))
+
+
 @pytest.mark.parametrize("depth", [1, 3, 12])
 @pytest.mark.parametrize("seed", range(3))
 def test_histogram_trees_equal_exhaustive_search(seed, depth):
@@ -53,26 +64,69 @@ def test_histogram_trees_equal_exhaustive_search(seed, depth):
     columns = [random.integers(0, 200, n), random.integers(0, 3, n), random.integers(-1, 5, n)]
     bins = Bins([np.arange(199) + 0.5, [0.5, 1.5]], [5])
     statistics = on_grid(np.array([random.normal(size=n), random.uniform(0.1, 1, n)]))
-    binned = bins.apply(columns)
-    tree, leaves = grow_in_block(bins, binned, statistics, depth, lambda *found: best_splits(bins, found[-1], 1, bins.is_split))
+    binned, params = bins.apply(columns), BoostingParams(trees=1, depth=depth, rate=1.0)
+    steps, leaves = [opening_step(1)], np.zeros((1, n))
+    while len(steps[-1].open_tree):
+        members = replay(steps, bins, binned, None)
+        histogram = open_histogram(steps[-1], bins, binned, statistics[:1] + 1j * statistics[1:], members)
+        steps.append(next_step(steps[-1], len(steps), best_splits(bins, histogram, 1), params, 1))
+    replay(steps, bins, binned, leaves)
     expected = _brute_force_leaves(columns, 2, statistics, np.arange(n), depth)
-    assert tree.value[leaves] == pytest.approx([expected[row] for row in range(n)])
-    assert (tree.leaves(bins, binned) == leaves).all()
+    assert leaves[0] == pytest.approx([expected[row] for row in range(n)])
+
+
+def test_staggered_boosting_equals_a_plain_loop_over_nodes(spark):
+    random, n, params = np.random.default_rng(1), 200, BoostingParams(trees=9, depth=3, rate=0.3)
+    columns = [random.integers(0, 30, n), random.integers(0, 3, n), random.integers(-1, 4, n)]
+    target = np.sin(columns[0] / 4) * columns[1] + (columns[2] == 1) + random.normal(size=n) / 4
+    rows = frame(spark, zip(range(n), *columns, target), "id long, a long, b long, kind int, y double")
+    features = FeatureSet(["a", "b"], FEATURES.coded)
+    model = BoostingProblem(rows.withColumn("split", F.lit("train")), features, "y").fit(params)
+
+    expected, nodes = np.full(n, model.objective.base[0] * model.objective.unit), []
+    for number in range(params.trees + params.depth - 1):
+        statistics = np.array([target - expected, np.ones(n)])
+        growing, nodes = nodes + [(np.arange(n), 1)] * (number < params.trees), []
+        for members, level in growing:
+            sides = _brute_force_split(columns, 2, statistics, members)
+            for side in sides or [members]:
+                if sides and level < params.depth and len(side) > 1:
+                    nodes.append((side, level + 1))
+                else:
+                    expected[side] += params.rate * statistics[0, side].sum() / (len(side) + 1)
+    predicted = rows.withColumn("predicted", model.predict(list(map(F.col, features.columns))))
+    assert [value for _, value in tuples(predicted, "id", "predicted")] == pytest.approx(expected, abs=1e-5)
 
 
 @pytest.mark.parametrize(("target", "n_classes"), [("y", 0), ("three", 3)])
-def test_boosting_across_blocks_gives_the_trees_of_a_single_block(planted, configure, monkeypatch, target, n_classes):
-    candidates = [BoostingParams(trees=3, depth=2, rate=0.5), BoostingParams(trees=1, depth=4, rate=0.3)]
-    whole = BoostingProblem(planted, FEATURES, target, n_classes)
-    configure(cellsPerBlock=3_000)
-    monkeypatch.setattr(trees, "HISTOGRAMS_PER_REDUCER", 3)
-    monkeypatch.setattr(trees, "NODES_PER_REDUCER", 2)
-    monkeypatch.setattr(boosting, "STEPS_PER_CHECKPOINT", 2)
-    spread = BoostingProblem(planted, FEATURES, target, n_classes)
-    assert whole.n_blocks == 1 < spread.n_blocks
-    assert spread.losses(candidates) == pytest.approx(whole.losses(candidates), rel=1e-12)
-    for one, other in zip(whole.fit(candidates[0]).trees, spread.fit(candidates[0]).trees, strict=True):
-        assert np.array_equal(one.split, other.split) and np.array_equal(one.value, other.value)
+def test_trees_and_losses_do_not_depend_on_how_the_work_is_divided(planted, configure, monkeypatch, target, n_classes):
+    candidates = [BoostingParams(trees=5, depth=3, rate=0.5), BoostingParams(trees=1, depth=4, rate=0.3)]
+    coarse = BoostingProblem(planted, FEATURES, target, n_classes)
+    losses, model = coarse.losses(candidates), coarse.fit(candidates[0])
+
+    configure(broadcastCells=0, histogramEntries=1_000)
+    monkeypatch.setattr("tidecast.models.blocks.LARGE_TASK_CELLS", 3_000)
+    monkeypatch.setattr(trees, "HISTOGRAMS_PER_REDUCER", 4)
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 200)
+    monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 2)
+    monkeypatch.setattr(boosting, "PASSES_PER_LINEAGE_CUT", 4)
+    fine = BoostingProblem(planted, FEATURES, target, n_classes)
+    assert 1 < coarse.n_tasks < fine.n_tasks
+    assert fine.losses(candidates) == pytest.approx(losses, rel=1e-12)
+    assert _same_steps(fine.fit(candidates[0]), model)
+
+
+def test_a_fit_survives_the_loss_of_all_cached_margins(spark, planted, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 2)
+    problem, params = BoostingProblem(planted, FEATURES, "y"), BoostingParams(trees=6, depth=2)
+    undisturbed = problem.fit(params)
+
+    def find_splits_after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return trees.find_splits(*arguments)
+
+    monkeypatch.setattr(boosting, "find_splits", find_splits_after_a_loss)
+    assert _same_steps(problem.fit(params), undisturbed)
 
 
 def test_a_regression_model_learns_reports_its_true_loss_and_survives_saving(spark, planted, tmp_path):
@@ -101,7 +155,7 @@ def test_only_training_rows_shape_the_trees(planted):
     is_train = F.col("split") == "train"
     spoilt = planted.withColumns({name: F.when(is_train, F.col(name)).otherwise(-1e6) for name in ("a", "y")})
     honest, other = (BoostingProblem(rows, FEATURES, "y").fit(BoostingParams(trees=3)) for rows in (planted, spoilt))
-    assert all(np.array_equal(one.value, two.value) for one, two in zip(honest.trees, other.trees))
+    assert _same_steps(honest, other)
 
 
 def test_boosting_needs_training_rows_and_sound_parameters(planted):
@@ -112,14 +166,21 @@ def test_boosting_needs_training_rows_and_sound_parameters(planted):
 
 
 @pytest.mark.parametrize(("target", "n_classes"), [("y", 0), ("three", 3)])
-def test_selection_confirms_the_planted_features_however_rows_are_stored(planted, target, n_classes):
+def test_selection_confirms_the_planted_features_however_rows_are_stored(planted, configure, target, n_classes):
     params = SelectionParams(trees=30)
-    selection = select_features(planted, FEATURES, target, "id", n_classes, params)
-    assert selection.n_rows == 4_200
-    assert {"a", "kind_r"} <= set(selection.confirmed) and selection.hits["constant"] == 0
-    assert select_features(planted.repartition(5), FEATURES, target, "id", n_classes, params) == selection
+    found = select_features(planted, FEATURES, target, "id", n_classes, params)
+    assert found.n_rows == 4_200
+    assert {"a", "kind_r"} <= set(found.confirmed) and found.hits["constant"] == 0
+    configure(histogramEntries=50_000)
+    assert select_features(planted.repartition(5), FEATURES, target, "id", n_classes, params) == found
     if not n_classes:
-        assert selection.selected == ["a", "kind_r"]
+        assert found.selected == ["a", "kind_r"]
+
+
+def test_selection_also_works_when_the_trees_divide_the_rows_among_them(planted, monkeypatch):
+    monkeypatch.setattr(selection, "ROWS_PER_TREE", 100)
+    found = select_features(planted, FEATURES, "y", "id", params=SelectionParams(trees=10))
+    assert found.selected == ["a", "kind_r"]
 
 
 def test_selection_keeps_everything_when_nothing_is_confirmed(planted):

@@ -1,18 +1,16 @@
-"""Binned feature blocks, the form in which tree models read a table."""
+"""The value ranges at which trees may split their features."""
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from tidecast.operators.quantiles import Histogram
+from tidecast.models.features import FeatureSet
+from tidecast.operators.quantiles import Histogram, histograms
 
-# A DataFrame of blocks has one row per block; the payload is a packed tuple of NumPy arrays.
-BLOCK_SCHEMA = "payload binary"
+NO_SPLIT = -1
 
 
 class Bins:
@@ -20,15 +18,16 @@ class Bins:
 
     A split is named by a bin. For a numeric column it sends that bin and all lower ones left; for a coded
     column only that bin, which is the same as testing one flag. Each coded column starts with a bin for
-    "no flag set". The lookup tables end with an entry for the split -1, which sends every row left.
+    "no flag set". The lookup tables end with an entry for ``NO_SPLIT``, which sends every row left.
     """
 
     def __init__(self, thresholds: Sequence[Sequence[float]], n_codes: Sequence[int]) -> None:
         self.thresholds = [np.asarray(cuts, dtype=float) for cuts in thresholds]
         self.n_codes = list(n_codes)
         widths = np.array([len(cuts) + 1 for cuts in thresholds] + [n + 1 for n in n_codes], dtype=np.intp)
-        self.n_columns, self.n_bins = len(widths), int(widths.sum())
+        self.n_columns, self.n_bins, self.n_features = len(widths), int(widths.sum()), len(thresholds) + sum(n_codes)
         self.starts = np.cumsum(widths) - widths
+        self.dtype = np.min_scalar_type(self.n_bins)
 
         own = np.arange(self.n_bins)
         column = np.repeat(np.arange(self.n_columns), widths)
@@ -37,58 +36,30 @@ class Bins:
         flag_no = np.cumsum(self.is_coded & self.is_split) - 1
         self.feature = np.where(self.is_coded, len(thresholds) + flag_no, column)
         self.column = np.append(column, 0)
-        self.lowest_left = np.append(np.where(self.is_coded, own, 0), 0)
-        self.highest_left = np.append(own, self.n_bins)
+        self.lowest_left = np.append(np.where(self.is_coded, own, 0), 0).astype(self.dtype)
+        self.highest_left = np.append(own, self.n_bins).astype(self.dtype)
 
     def apply(self, values: Sequence[np.ndarray]) -> np.ndarray:
         """The bin of every value, one row per feature column."""
         numeric = [np.searchsorted(cuts, column) for cuts, column in zip(self.thresholds, values)]
         coded = [column.astype(np.intp) + 1 for column in values[len(numeric) :]]
-        return (np.stack(numeric + coded) + self.starts[:, None]).astype(np.min_scalar_type(self.n_bins))
+        return (np.stack(numeric + coded) + self.starts[:, None]).astype(self.dtype)
 
 
-def crowded_cells(histogram: Histogram, n_bins: int) -> np.ndarray:
-    """The cells that hold the rows of several bins, and so need a closer look."""
-    return np.flatnonzero(histogram.counts > max(4 * histogram.n_values / n_bins, 16))
+def fit_bins(rows: DataFrame, features: FeatureSet, target: str, n_bins: int) -> tuple[Bins, Histogram]:
+    """Up to ``n_bins`` about equally filled bins per numeric feature, and the target's histogram from the same scans."""
 
+    def crowded_cells(cells: Histogram) -> np.ndarray:
+        return np.flatnonzero(cells.counts > max(4 * cells.n_values / n_bins, 16))
 
-def equal_frequency_thresholds(histogram: Histogram, n_bins: int) -> np.ndarray:
-    """Cut a column into at most ``n_bins`` about equally filled ranges, halfway between cells."""
-    after = np.arange(len(histogram.counts) - 1)
-    if len(after) >= n_bins:
-        ranks = np.arange(1, n_bins) * (histogram.n_values / n_bins)
-        after = np.unique(np.minimum(np.searchsorted(np.cumsum(histogram.counts), ranks), after[-1]))
-    return histogram.highs[after] / 2 + histogram.lows[after + 1] / 2
-
-
-def pack(parts: Iterable[Any]) -> bytes:
-    """Serialise arrays for a binary column that only passes between stages of the same job."""
-    return pickle.dumps(tuple(parts), pickle.HIGHEST_PROTOCOL)
-
-
-def unpack_all(table: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
-    """The contents of every ``payload`` in an Arrow table."""
-    return (pickle.loads(cell.as_buffer()) for cell in table["payload"])
+    found = histograms(rows, [*features.numeric, target], crowded_cells)
+    thresholds = [_thresholds(found[name], n_bins) for name in features.numeric]
+    return Bins(thresholds, [len(values) for values in features.coded.values()]), found[target]
 
 
-def payload_batch(parts: Iterable[Any]) -> pa.RecordBatch:
-    """One row of a DataFrame of blocks."""
-    return pa.record_batch({"payload": [pack(parts)]})
-
-
-def regrouped(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[list[np.ndarray]]:
-    """Join a partition's Arrow batches into runs of about ``n_rows`` rows, each as a list of columns."""
-    held, n_held = [], 0
-    for batch in batches:
-        for start in range(0, batch.num_rows, n_rows):
-            held.append(batch.slice(start, n_rows))
-            n_held += held[-1].num_rows
-            if n_held >= n_rows:
-                yield _as_columns(held)
-                held, n_held = [], 0
-    if held:
-        yield _as_columns(held)
-
-
-def _as_columns(batches: Sequence[pa.RecordBatch]) -> list[np.ndarray]:
-    return [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
+def _thresholds(cells: Histogram, n_bins: int) -> np.ndarray:
+    after = np.arange(len(cells.counts) - 1)
+    if len(after) >= n_bins:
+        ranks = np.arange(1, n_bins) * (cells.n_values / n_bins)
+        after = np.unique(np.minimum(np.searchsorted(np.cumsum(cells.counts), ranks), after[-1]))
+    return cells.highs[after] / 2 + cells.lows[after + 1] / 2

@@ -1,227 +1,52 @@
-"""Gradient-boosted trees with second-order leaves, for regression and for two or more classes.
+"""Fitting and comparing gradient-boosted trees on Spark, for regression and for two or more classes.
 
-Spark ML's boosting fits one model at a time, knows only two classes and needs a job per tree level, which
-puts a search over 100 candidates with hundreds of deep trees out of reach. Here all candidates and classes
-advance in the same passes over the blocks. When the binned table is measured to fit one block, there is
-nothing to exchange between tasks, and Spark spreads the candidates over tasks instead. Both ways read
-every training row and give the same trees.
+Spark ML's boosting fits one model at a time, knows only two classes and runs a job per tree level: some 290,000
+scans for a search over 100 deep candidates. Here trees grow staggered (see :mod:`~tidecast.models.ensemble`),
+and all classes and all candidates of a wave share their scans, which leaves about 1,500.
+
+A fit always divides the rows among tasks. A search does too, unless the binned table is measured to be small
+enough to broadcast; then it divides the candidates instead. Both ways give the same trees.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import column, columns
-from tidecast.models.binning import (
-    BLOCK_SCHEMA,
-    Bins,
-    crowded_cells,
-    equal_frequency_thresholds,
-    payload_batch,
-    regrouped,
-    unpack_all,
+from tidecast.models.binning import Bins, fit_bins
+from tidecast.models.blocks import BLOCK_SCHEMA, Arrays, map_blocks, packed, regrouped, task_count, unpacked
+from tidecast.models.ensemble import (
+    LEAF_RIDGE,
+    BoostedTrees,
+    BoostingParams,
+    Step,
+    next_step,
+    open_histogram,
+    opening_step,
+    replay,
 )
 from tidecast.models.features import FeatureSet
-from tidecast.models.trees import NodeHistogram, Splits, Tree, best_splits, grow_in_block, grow_trees, on_grid
-from tidecast.operators.quantiles import Histogram, histograms
-from tidecast.operators.splits import SPLIT, TRAIN, VAL, only
-from tidecast.runtime import size_setting, small_frame
-from tidecast.sources.storage import materialise, read_document, write_document
+from tidecast.models.objectives import Objective, fit_objective
+from tidecast.models.trees import Members, NodeHistogram, Splits, best_splits, find_splits
+from tidecast.operators.splits import TRAIN, VAL, only
+from tidecast.runtime import size_setting
+from tidecast.sources.storage import materialise
 
 BINS_PER_FEATURE = 256
-LEAF_RIDGE = 1.0
-CELLS_PER_BLOCK = 8_000_000
-STEPS_PER_CHECKPOINT = 10
-
-_SMALLEST_CURVATURE = 1e-6
-_TREE_SCHEMA = "number int, depth int, split array<int>, value array<double>, gain array<double>"
-
-
-@dataclass(frozen=True)
-class BoostingParams:
-    """The number of boosting steps, the depth of each tree and the learning rate. Nothing is drawn at random."""
-
-    trees: int = 100
-    depth: int = 5
-    rate: float = 0.1
-
-    def __post_init__(self) -> None:
-        if not (self.trees >= 1 and self.depth >= 1 and self.rate > 0):
-            raise ValueError(f"trees, depth and rate must be positive: {self}")
-
-
-@dataclass(frozen=True)
-class Objective:
-    """Squared error (``n_classes`` 0), logistic loss or softmax. Margins start at ``base``, one per output."""
-
-    n_classes: int
-    base: Sequence[float]
-    unit: float = 1.0
-
-    @classmethod
-    def fit(cls, target: Histogram, n_classes: int) -> Objective:
-        """Start from the mean or the class shares of the training target."""
-        values = target.lows / 2 + target.highs / 2
-        if not n_classes:
-            mean = np.average(values, weights=target.counts)
-            unit = float(np.average(np.abs(values - mean), weights=target.counts)) or 1.0
-            return cls(0, [float(mean / unit)], unit)
-        shares = np.log(np.bincount(values.astype(int), target.counts, max(n_classes, 2)) + 1e-9)
-        return cls(n_classes, (shares - shares.max() if n_classes > 2 else np.diff(shares)).tolist())
-
-    def start(self, n_rows: int) -> np.ndarray:
-        """The margins before the first tree, one row per output."""
-        return np.repeat(np.array(self.base)[:, None], n_rows, axis=1)
-
-    def probabilities(self, margins: np.ndarray) -> np.ndarray:
-        """One row of probabilities per class."""
-        if len(margins) == 1:
-            positive = 0.5 + 0.5 * np.tanh(margins[0] / 2)
-            return np.array([1 - positive, positive])
-        odds = np.exp(margins - margins.max(axis=0))
-        return odds / odds.sum(axis=0)
-
-    def statistics(self, margins: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """For each output, every row's negative gradient and curvature."""
-        if not self.n_classes:
-            return on_grid(np.stack([target / self.unit - margins, np.ones_like(margins)], axis=1))
-        expected = self.probabilities(margins)
-        observed = target == np.arange(len(expected))[:, None]
-        curvature = np.maximum(expected * (1 - expected) * min(len(margins), 2), _SMALLEST_CURVATURE)
-        return on_grid(np.stack([observed - expected, curvature], axis=1)[-len(margins) :])
-
-    def error_sum(self, margins: np.ndarray, target: np.ndarray) -> float:
-        """The summable part of the validation loss: squared error, or minus the number of right classes."""
-        if not self.n_classes:
-            return float(np.square(margins[0] * self.unit - target).sum())
-        return -float((self.probabilities(margins).argmax(axis=0) == target).sum())
-
-    def loss(self, error_sum: float, n_rows: int) -> float:
-        """RMSE, or minus the accuracy."""
-        if not n_rows:
-            raise ValueError("there are no validation rows to compare candidates on")
-        return error_sum / n_rows if self.n_classes else math.sqrt(error_sum / n_rows)
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """A fitted model. Tree ``i`` adds to the margin of output ``i % outputs``."""
-
-    bins: Bins
-    objective: Objective
-    trees: Sequence[Tree]
-
-    def predict(self, features: Sequence[Column]) -> Column:
-        """The predicted value or, for a classifier, the array of class probabilities. Works on streams too."""
-        n_classes = self.objective.n_classes
-
-        def predict(*values: pa.Array) -> pa.Array:
-            binned = self.bins.apply([value.to_numpy(zero_copy_only=False) for value in values])
-            margins = self.objective.start(binned.shape[1])
-            for number, tree in enumerate(self.trees):
-                margins[number % len(margins)] += tree.value[tree.leaves(self.bins, binned)]
-            if not n_classes:
-                return pa.array(margins[0] * self.objective.unit)
-            flat = self.objective.probabilities(margins)[:n_classes].T.ravel()
-            return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, n_classes, dtype=np.int32), flat)
-
-        return F.arrow_udf(predict, "array<double>" if n_classes else "double")(*features)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the trees as a Parquet table and everything else as a document."""
-        records = [(n, tree.depth, tree.split, tree.value, tree.gain) for n, tree in enumerate(self.trees)]
-        small_frame(spark, records, _TREE_SCHEMA).coalesce(1).write.parquet(f"{folder}/trees")
-        bins = {"thresholds": [cuts.tolist() for cuts in self.bins.thresholds], "n_codes": self.bins.n_codes}
-        write_document(spark, f"{folder}/boosting.json", {"bins": bins, "objective": asdict(self.objective)})
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
-        """Read a saved model."""
-        saved = read_document(spark, f"{folder}/boosting.json")
-        table = spark.read.schema(_TREE_SCHEMA).parquet(f"{folder}/trees").toArrow().sort_by("number").to_pandas()
-        trees = [Tree(row.split, row.value, row.gain, row.depth) for row in table.itertuples()]
-        return cls(Bins(**saved["bins"]), Objective(**saved["objective"]), trees)
-
-
-class _Block(NamedTuple):
-    """Binned train and validation rows and, during a fit across blocks, every candidate's margins for them."""
-
-    train: np.ndarray
-    train_target: np.ndarray
-    val: np.ndarray
-    val_target: np.ndarray
-    train_margins: np.ndarray | None = None
-    val_margins: np.ndarray | None = None
-
-
-@dataclass(frozen=True)
-class _Booster:
-    """What tasks do with a block. Candidate ``c`` and output ``k`` share the tree number ``c * outputs + k``."""
-
-    bins: Bins
-    objective: Objective
-    candidates: Sequence[BoostingParams]
-
-    @property
-    def outputs(self) -> int:
-        return len(self.objective.base)
-
-    def choose(self, _tree: int, _depth: int, histogram: NodeHistogram) -> Splits:
-        return best_splits(self.bins, histogram, LEAF_RIDGE, self.bins.is_split)
-
-    def with_margins(self, contents: tuple) -> _Block:
-        block = _Block(*contents)
-        if block.train_margins is not None:
-            return block
-        train, val = (
-            np.stack([self.objective.start(len(target))] * len(self.candidates))
-            for target in (block.train_target, block.val_target)
-        )
-        return block._replace(train_margins=train, val_margins=val)
-
-    def sample(self, contents: tuple, numbers: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        block, wanted = self.with_margins(contents), set(numbers)
-        for candidate in sorted({number // self.outputs for number in wanted}):
-            statistics = self.objective.statistics(block.train_margins[candidate], block.train_target)
-            for number, own in enumerate(statistics, start=candidate * self.outputs):
-                if number in wanted:
-                    yield number, block.train, own
+ROWS_PER_BLOCK = 16_000
+BROADCAST_CELLS = 2_000_000
+PASSES_PER_CACHE = 7
+PASSES_PER_LINEAGE_CUT = 5 * PASSES_PER_CACHE
 
-    def advanced(self, contents: tuple, trees: Mapping[int, Tree]) -> _Block:
-        block = self.with_margins(contents)
-        for number, tree in trees.items():
-            for binned, margins in ((block.train, block.train_margins), (block.val, block.val_margins)):
-                margins[divmod(number, self.outputs)] += tree.value[tree.leaves(self.bins, binned)]
-        return block
-
-    def boost_whole_block(self, block: _Block, params: BoostingParams) -> tuple[list[Tree], float]:
-        train, val = (self.objective.start(len(target)) for target in (block.train_target, block.val_target))
-        binned, trees = block.train.astype(np.intp), []
-        for _ in range(params.trees):
-            for output, statistics in enumerate(self.objective.statistics(train, block.train_target)):
-                tree, leaves = grow_in_block(self.bins, binned, statistics, params.depth, self.choose)
-                trees.append(tree := _shrunk(tree, params))
-                train[output] += tree.value[leaves]
-                val[output] += tree.value[tree.leaves(self.bins, block.val)]
-        return trees, self.objective.error_sum(val, block.val_target)
-
-
-def _shrunk(tree: Tree, params: BoostingParams) -> Tree:
-    return tree._replace(value=tree.value * params.rate, n_open=0)
-
-
-class _Outcome(NamedTuple):
-    trees: list[Tree]
-    error_sum: float
-    n_val: int
+_ERROR_SCHEMA = "candidate bigint, error double"
 
 
 class BoostingProblem:
@@ -233,109 +58,169 @@ class BoostingProblem:
     def __init__(self, rows: DataFrame, features: FeatureSet, target: str, n_classes: int = 0) -> None:
         if not features.columns:
             raise ValueError("boosted trees need at least one feature")
-        found = histograms(
-            only(rows, TRAIN), [*features.numeric, target], lambda cells: crowded_cells(cells, BINS_PER_FEATURE)
-        )
-        n_train = found[target].n_values
-        if not n_train:
+        self.rows, self.inputs = rows, [column(target).cast("double"), *columns(features.columns)]
+        self.bins, targets = fit_bins(only(rows, TRAIN), features, target, BINS_PER_FEATURE)
+        self.n_train = targets.n_values
+        if not self.n_train:
             raise ValueError("there are no training rows")
-        self.spark = rows.sparkSession
-        self.objective = Objective.fit(found[target], n_classes)
-        self.bins = Bins(
-            [equal_frequency_thresholds(found[name], BINS_PER_FEATURE) for name in features.numeric],
-            [len(values) for values in features.coded.values()],
-        )
-        used = rows.where(F.col(SPLIT).isin(TRAIN, VAL))
-        block_rows = math.ceil(size_setting(self.spark, "cellsPerBlock", CELLS_PER_BLOCK) / self.bins.n_columns)
-        self.n_blocks = math.ceil(used.count() / block_rows)
-        inputs = used.select(F.col(SPLIT) == TRAIN, column(target).cast("double"), *columns(features.columns))
-        self.blocks = materialise(_bin_rows(inputs, self.bins, block_rows))
+        self.objective = fit_objective(targets, n_classes)
+        self.n_tasks = task_count(rows.sparkSession, self.n_train * self.bins.n_columns * self.objective.outputs)
+        self.train_blocks = self._blocks(TRAIN)
 
     def fit(self, params: BoostingParams = BoostingParams()) -> BoostedTrees:
         """Fit one model on the train rows."""
-        return BoostedTrees(self.bins, self.objective, self._boost([params], keep_trees=True)[0].trees)
+        with closing(_Wave(self, self.train_blocks, [params])) as wave:
+            steps = [decided[0] for decided in iter(wave.run_pass, {})]
+        return BoostedTrees(self.bins, self.objective, [opening_step(self.objective.outputs), *steps])
 
     def losses(self, candidates: Sequence[BoostingParams]) -> list[float]:
         """Fit all candidates on the train rows and return their validation losses."""
-        outcomes = self._boost(candidates, keep_trees=False)
-        return [self.objective.loss(outcome.error_sum, outcome.n_val) for outcome in outcomes]
-
-    def _boost(self, candidates: Sequence[BoostingParams], keep_trees: bool) -> list[_Outcome]:
-        booster = _Booster(self.bins, self.objective, candidates)
-        if self.n_blocks == 1:
-            return _boost_per_candidate(self.blocks, booster, keep_trees)
-        return _boost_across_blocks(self.blocks, self.blocks.count(), booster, keep_trees)
-
-
-def _bin_rows(inputs: DataFrame, bins: Bins, block_rows: int) -> DataFrame:
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for is_train, target, *values in regrouped(batches, block_rows):
-            binned = bins.apply(values)
-            yield payload_batch(part.compress(own, axis=-1) for own in (is_train, ~is_train) for part in (binned, target))
-
-    return inputs.mapInArrow(to_blocks, BLOCK_SCHEMA)
-
-
-def _boost_across_blocks(blocks: DataFrame, n_blocks: int, booster: _Booster, keep_trees: bool) -> list[_Outcome]:
-    """Data-parallel boosting. Margins stay with their blocks: cached at every step, checkpointed every few."""
-    kept: list[list[Tree]] = [[] for _ in booster.candidates]
-    params_of = dict(enumerate(params for params in booster.candidates for _ in range(booster.outputs)))
-    cached: list[DataFrame] = []
-    try:
-        for step in range(1, max(params.trees for params in booster.candidates) + 1):
-            depths = {number: params.depth for number, params in params_of.items() if step <= params.trees}
-            grown = grow_trees(blocks, n_blocks, booster.bins, depths, booster.sample, booster.choose)
-            trees = {number: _shrunk(tree, params_of[number]) for number, tree in grown.items()}
-            if keep_trees:
-                for number, tree in trees.items():
-                    kept[number // booster.outputs].append(tree)
-            while len(cached) > 1:
-                cached.pop(0).unpersist()
-            blocks = _add_trees(blocks, booster, trees)
-            if step % STEPS_PER_CHECKPOINT:
-                cached.append(blocks.persist())
-            else:
-                blocks = materialise(blocks)
-        return [_Outcome(trees, *errors) for trees, errors in zip(kept, _validation_errors(blocks, booster))]
-    finally:
-        for stale in cached:
-            stale.unpersist()
-
-
-def _add_trees(blocks: DataFrame, booster: _Booster, trees: Mapping[int, Tree]) -> DataFrame:
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (payload_batch(booster.advanced(block, trees)) for batch in batches for block in unpack_all(batch))
-
-    return blocks.mapInArrow(add, BLOCK_SCHEMA)
-
-
-def _validation_errors(blocks: DataFrame, booster: _Booster) -> list[tuple[float, int]]:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (_Block(*contents) for batch in batches for contents in unpack_all(batch)):
-            errors = [booster.objective.error_sum(margins, block.val_target) for margins in block.val_margins]
-            sizes = [len(block.val_target)] * len(errors)
-            yield pa.record_batch({"candidate": np.arange(len(errors)), "error": errors, "n": sizes})
-
-    sums = blocks.mapInArrow(measure, "candidate bigint, error double, n bigint").groupBy("candidate").sum("error", "n")
-    return [(error, n_val) for _, error, n_val in sorted(sums.collect())]
-
-
-def _boost_per_candidate(blocks: DataFrame, booster: _Booster, keep_trees: bool) -> list[_Outcome]:
-    """Candidate-parallel boosting: the shuffle hands each task a copy of the one block, costliest fit first."""
-    candidates = booster.candidates
-    queue = sorted(range(len(candidates)), key=lambda n: -candidates[n].trees * candidates[n].depth)
+        n_val, blocks = self._with_validation
+        n_cells = (self.n_train + n_val) * self.bins.n_columns
+        if n_cells <= size_setting(blocks.sparkSession, "broadcastCells", BROADCAST_CELLS):
+            errors = _errors_per_candidate(blocks, self.bins, self.objective, candidates)
+        else:
+            with closing(_Wave(self, blocks, candidates)) as wave:
+                errors = wave.final_errors()
+        return [self.objective.loss(error, n_val) for error in errors]
+
+    @cached_property
+    def _with_validation(self) -> tuple[int, DataFrame]:
+        if not (n_val := only(self.rows, VAL).count()):
+            raise ValueError("there are no validation rows to compare candidates on")
+        return n_val, self.train_blocks.union(self._blocks(VAL))
+
+    def _blocks(self, split: str) -> DataFrame:
+        """Blocks of ``(is_train, binned, target)``."""
+        bins = self.bins
+
+        def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for target, *values in regrouped(batches, ROWS_PER_BLOCK):
+                yield packed([split == TRAIN, bins.apply(values), target])
+
+        spread = only(self.rows, split).select(*self.inputs).repartition(self.n_tasks)
+        return materialise(spread.mapInArrow(bin_rows, BLOCK_SCHEMA))
+
+
+class _Backlog(NamedTuple):
+    """A candidate's latest steps. Stored margins include the first ``n_stored``, which only route rows."""
+
+    steps: tuple[Step, ...]
+    n_stored: int = 0
+
+    def catch_up(self, bins: Bins, binned: np.ndarray, margins: np.ndarray) -> Members:
+        routed = replay(self.steps[: self.n_stored], bins, binned, None)
+        return replay(self.steps[self.n_stored :], bins, binned, margins, routed)
+
+
+class _BlockWork(NamedTuple):
+    """What tasks do with a block. Once margins are stored, a block has one further array per candidate."""
+
+    bins: Bins
+    objective: Objective
+    backlogs: Sequence[_Backlog]
+
+    def margins(self, block: Arrays) -> Arrays:
+        return block[3:] or [self.objective.start(len(block[2])) for _ in self.backlogs]
+
+    def count(self, block: Arrays) -> Iterator[tuple[int, NodeHistogram]]:
+        is_train, binned, target = block[:3]
+        for candidate, (backlog, margins) in enumerate(zip(self.backlogs, self.margins(block))):
+            if is_train and len(backlog.steps[-1].open_tree):
+                members = backlog.catch_up(self.bins, binned, margins)
+                statistics = self.objective.statistics(margins, target)
+                yield candidate, open_histogram(backlog.steps[-1], self.bins, binned, statistics, members)
+
+    def choose(self, _candidate: int, histogram: NodeHistogram) -> Splits:
+        return best_splits(self.bins, histogram, LEAF_RIDGE)
+
+    def advance(self, block: Arrays) -> Arrays:
+        margins = self.margins(block)
+        for backlog, own in zip(self.backlogs, margins):
+            if backlog.n_stored < len(backlog.steps):
+                backlog.catch_up(self.bins, block[1], own)
+        return [*block[:3], *margins]
+
+    def measure(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, target, *margins in (self.advance(block) for block in unpacked(batches) if not block[0]):
+            errors = [self.objective.error_sum(own, target) for own in margins]
+            yield pa.record_batch({"candidate": np.arange(len(errors)), "error": errors})
+
+
+class _Wave:
+    """Candidates that are boosted together over the same blocks.
+
+    Margins stay with their blocks. They are cached every few passes and written to the shared folder every few
+    caches, so a lost executor costs a bounded replay.
+    """
+
+    def __init__(self, problem: BoostingProblem, blocks: DataFrame, candidates: Sequence[BoostingParams]) -> None:
+        self.candidates, self.n_tasks, self.n_passes = candidates, problem.n_tasks, 0
+        self.backlogs = [_Backlog((opening_step(problem.objective.outputs),))] * len(candidates)
+        self.work = _BlockWork(problem.bins, problem.objective, self.backlogs)
+        self.versions = [blocks]
+
+    def run_pass(self) -> dict[int, Step]:
+        """The next step of every unfinished candidate; none when all are done."""
+        work, backlogs = self.work, self.backlogs
+        if not (n_nodes := sum(len(backlog.steps[-1].open_tree) for backlog in backlogs)):
+            return {}
+        self.n_passes += 1
+        if self.n_passes % PASSES_PER_CACHE == 0:
+            self._store_margins()
+        decided = {}
+        for n, splits in find_splits(self.versions[-1], self.n_tasks, work.bins, n_nodes, work.count, work.choose).items():
+            steps, n_stored = backlogs[n]
+            decided[n] = next_step(steps[-1], self.n_passes, splits, self.candidates[n], work.objective.outputs)
+            backlogs[n] = _Backlog((*steps, decided[n]), n_stored)
+        return decided
+
+    def final_errors(self) -> list[float]:
+        """Finish all candidates and return their validation error sums."""
+        while self.run_pass():
+            pass
+        return _sum_errors(self.versions[-1].mapInArrow(self.work.measure, _ERROR_SCHEMA))
+
+    def close(self, keep: int = 0) -> None:
+        """Release the cached margins, oldest first."""
+        while len(self.versions) > keep:
+            self.versions.pop(0).unpersist()
+
+    def _store_margins(self) -> None:
+        self.close(keep=1)
+        advanced = map_blocks(self.versions[-1], self.work._replace(backlogs=tuple(self.backlogs)).advance)
+        self.versions.append((advanced if self.n_passes % PASSES_PER_LINEAGE_CUT else materialise(advanced)).persist())
+        for n, params in enumerate(self.candidates):
+            unfinished_trees = self.backlogs[n].steps[-params.depth :]
+            self.backlogs[n] = _Backlog(unfinished_trees, len(unfinished_trees))
+
+
+def _errors_per_candidate(
+    blocks: DataFrame, bins: Bins, objective: Objective, candidates: Sequence[BoostingParams]
+) -> list[float]:
+    """Give each candidate a task with its own copy of a small table, the costliest candidate first."""
+    queue = sorted(enumerate(candidates), key=lambda entry: -entry[1].trees * entry[1].depth)
 
     def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = pa.Table.from_batches(list(batches))
-        candidate = queue[received["task"][0].as_py()]
-        block = _Block(*map(np.hstack, zip(*unpack_all(received))))
-        trees, error_sum = booster.boost_whole_block(block, candidates[candidate])
-        plain = [tuple(tree) for tree in trees] if keep_trees else []
-        yield payload_batch((candidate, plain, error_sum, len(block.val_target)))
+        received = list(batches)
+        candidate, params = queue[received[0]["task"][0].as_py()]
+        (train, train_target), (val, val_target) = (
+            map(np.hstack, zip(*(arrays for is_train, *arrays in unpacked(received) if is_train == side)))
+            for side in (True, False)
+        )
+        steps, margins = [opening_step(objective.outputs)], objective.start(len(train_target))
+        members = replay(steps, bins, train, margins)
+        while len(steps[-1].open_tree):
+            histogram = open_histogram(steps[-1], bins, train, objective.statistics(margins, train_target), members)
+            splits = best_splits(bins, histogram, LEAF_RIDGE)
+            steps.append(next_step(steps[-1], len(steps), splits, params, objective.outputs))
+            members = replay(steps[-1:], bins, train, margins, members)
+        replay(steps, bins, val, margins := objective.start(len(val_target)))
+        yield pa.record_batch({"candidate": [candidate], "error": [objective.error_sum(margins, val_target)]})
 
     copies = blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(queue) - 1))))
-    results = copies.repartitionById(len(queue), "task").mapInArrow(boost, BLOCK_SCHEMA).toArrow()
-    return [
-        _Outcome([Tree(*tree) for tree in trees], error_sum, n_val)
-        for _, trees, error_sum, n_val in sorted(unpack_all(results), key=lambda result: result[0])
-    ]
+    return _sum_errors(copies.repartitionById(len(queue), "task").mapInArrow(boost, _ERROR_SCHEMA))
+
+
+def _sum_errors(errors: DataFrame) -> list[float]:
+    return [error for _, error in sorted(errors.groupBy("candidate").sum("error").collect())]

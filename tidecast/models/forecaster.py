@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import column, columns, constant, quoted
-from tidecast.models.binning import regrouped
+from tidecast.models.blocks import regrouped
 from tidecast.models.design import Design, Entries, History, Moments
 from tidecast.models.features import FeatureSet
 from tidecast.models.posterior import AdditiveParams, Coefficients, fit_coefficients

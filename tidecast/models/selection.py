@@ -1,16 +1,20 @@
 """All-relevant feature selection against shuffled copies (Kursa and Rudnicki, 2010).
 
 Each repeat fits a shallow random forest on the candidates plus a freshly shuffled copy of each. A candidate
-scores a hit when it matters more than the median copy. Every row takes part, and the forests of all
-repeats grow together, so the whole selection reads the table once per tree level.
+scores a hit when it matters more than the median copy. The forests of all repeats grow together, so the
+whole selection reads the table once per tree level, and a text column costs the same for any number of flags.
+
+Every row takes part in every forest. In a small table it is drawn as often as there are trees, which is the
+usual bootstrap. In a large one, where bootstrapped trees would all come out alike, it joins fewer trees, down
+to one, and the trees divide the table among them (Breiman, 1999).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +22,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import column, columns, number
-from tidecast.models.binning import BLOCK_SCHEMA, Bins, crowded_cells, equal_frequency_thresholds, payload_batch
+from tidecast.models.binning import NO_SPLIT, Bins, fit_bins
+from tidecast.models.blocks import BLOCK_SCHEMA, Arrays, packed, task_count
 from tidecast.models.features import FeatureSet
-from tidecast.models.trees import NodeHistogram, Splits, Tree, best_splits, grow_trees, on_grid
-from tidecast.operators.quantiles import Histogram, histograms
+from tidecast.models.objectives import fit_objective
+from tidecast.models.trees import (
+    Members,
+    NodeHistogram,
+    Splits,
+    best_splits,
+    branches,
+    count_histogram,
+    find_splits,
+    on_grid,
+)
 from tidecast.operators.sampling import DEFAULT_SEED
 from tidecast.sources.storage import materialise
 
 BINS_PER_FEATURE = 64
-CELLS_PER_BLOCK = 2_000_000
+ROWS_PER_TREE = 20_000
+DRAWS_PER_BLOCK = 250_000
 
-_FEWEST_BLOCKS = 8
-_FEWEST_BLOCK_ROWS = 2_000
 _NO_RIDGE = 1e-9
 
 
@@ -63,48 +76,51 @@ class Selection:
         return self.confirmed or list(self.hits)
 
 
-@dataclass(frozen=True)
-class _Forests:
-    """What tasks do for the forests. ``bins`` covers the numeric columns, their copies, then the coded ones alike."""
+class _Forests(NamedTuple):
+    """The forests so far. ``bins`` covers the numeric columns, their copies, then the coded ones alike.
+
+    ``levels`` holds each repeat's splits level by level. Node ``n`` has the children ``2n`` and ``2n + 1``.
+    """
 
     bins: Bins
     params: SelectionParams
     n_classes: int
-    n_features: int
+    draws_per_row: int
+    levels: tuple[Mapping[int, Splits], ...] = ()
 
-    def sample(self, contents: tuple, numbers: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Shuffle the copies once per repeat and draw a Poisson bootstrap per tree, all from seeds."""
-        block_no, original, target = contents
+    def count(self, block: Arrays) -> Iterator[tuple[int, NodeHistogram]]:
+        """Shuffle the copies and deal the rows to trees, both from seeds, and count the next level of each repeat."""
+        block_no, original, target = block
         is_copy = _is_copy(len(self.bins.thresholds) // 2, len(self.bins.n_codes) // 2)
-        targets = target == np.arange(self.n_classes)[:, None] if self.n_classes else target[None]
-        statistics = np.vstack([targets, np.ones(len(target))])
-        for repeat, trees in groupby(sorted(numbers), lambda number: number // self.params.trees):
-            binned = original.copy()
-            binned[is_copy] = self._random(0, repeat, block_no).permuted(original[is_copy], axis=1)
-            for number in trees:
-                weights = self._random(1, number, block_no).poisson(size=len(target))
-                drawn = weights.nonzero()[0]
-                yield number, binned.take(drawn, axis=1), statistics.take(drawn, axis=1) * weights[drawn]
-
-    def choose(self, tree: int, depth: int, histogram: NodeHistogram) -> Splits:
-        """Regression trees try every feature; classification trees a random square root of them per level."""
-        allowed = self.bins.is_split
-        if self.n_classes:
-            tried = self._random(2, tree, depth).permutation(self.n_features) < math.isqrt(self.n_features)
-            allowed = allowed & tried[self.bins.feature]
-        return best_splits(self.bins, histogram, _NO_RIDGE, allowed)
-
-    def importances(self, trees: Mapping[int, Tree]) -> np.ndarray:
-        """Per repeat and feature, its share of each tree's fall in impurity, summed over the trees."""
-        totals = np.zeros((self.params.repeats, self.n_features))
-        for number, tree in trees.items():
-            if (inner := tree.split >= 0).any():
-                features = self.bins.feature[tree.split[inner]]
-                np.add.at(totals[number // self.params.trees], features, tree.gain[inner] / tree.gain.sum())
-        return totals
-
-    def _random(self, *stream: int) -> np.random.Generator:
-        return np.random.default_rng([self.params.seed, *stream])
+        row = np.arange(len(target)).repeat(self.draws_per_row)
+        statistics = (target[row] == np.arange(self.n_classes)[:, None] if self.n_classes else target[None, row]) + 1j
+        for repeat in range(self.params.repeats):
+            random, binned = np.random.default_rng([self.params.seed, 0, repeat, int(block_no)]), original.copy()
+            binned[is_copy] = random.permuted(original[is_copy], axis=1)
+            members = Members(row, random.integers(self.params.trees, size=len(row)))
+            for depth, level in enumerate(self.levels):
+                split = np.full(self.params.trees << depth, NO_SPLIT)
+                split[level[repeat].node] = level[repeat].bin
+                members = Members(row, branches(self.bins, binned, members, split))
+            yield repeat, count_histogram(self.bins, binned, members, statistics)
+
+    def choose(self, repeat: int, histogram: NodeHistogram) -> Splits:
+        """Regression trees try every feature; classification trees a random square root of them at each node."""
+        if not self.n_classes:
+            return best_splits(self.bins, histogram, _NO_RIDGE)
+        depth, n_features = len(self.levels), self.bins.n_features
+        is_tried = np.tile(np.arange(n_features) < math.isqrt(n_features), (self.params.trees << depth, 1))
+        is_tried = np.random.default_rng([self.params.seed, 1, repeat, depth]).permuted(is_tried, axis=1)
+        node, own_bin = np.divmod(histogram.keys, self.bins.n_bins)
+        return best_splits(self.bins, histogram, _NO_RIDGE, is_tried[node, self.bins.feature[own_bin]])
+
+    def importances(self, repeat: int) -> np.ndarray:
+        """Each feature's share of a tree's fall in impurity, summed over the trees of one repeat."""
+        levels = [level[repeat] for level in self.levels]
+        parts = ((splits.node >> depth, splits.bin, splits.gain) for depth, splits in enumerate(levels))
+        tree, split, gain = map(np.concatenate, zip(*parts))
+        tree, split, gain = (values[split != NO_SPLIT] for values in (tree, split, gain))
+        return np.bincount(self.bins.feature[split], gain / np.bincount(tree, gain)[tree], self.bins.n_features)
 
 
 def _is_copy(n_numeric: int, n_coded: int) -> np.ndarray:
@@ -120,43 +136,43 @@ def select_features(
     params: SelectionParams = SelectionParams(),
 ) -> Selection:
     """Test every numeric feature and flag. ``rows`` has no missing values; a class target holds class codes."""
-    found = histograms(rows, [*features.numeric, target], lambda cells: crowded_cells(cells, BINS_PER_FEATURE))
-    n_rows = found[target].n_values
+    own, targets = fit_bins(rows, features, target, BINS_PER_FEATURE)
+    n_rows = targets.n_values
     if not n_rows or not features.names:
         return Selection(n_rows, dict.fromkeys(features.names, 0), params.repeats)
-    thresholds = [equal_frequency_thresholds(found[name], BINS_PER_FEATURE) for name in features.numeric]
-    bins = Bins(2 * thresholds, 2 * [len(values) for values in features.coded.values()])
-    n_blocks = max(
-        math.ceil(n_rows * bins.n_columns / CELLS_PER_BLOCK), min(_FEWEST_BLOCKS, n_rows // _FEWEST_BLOCK_ROWS)
-    )
-    centre, spread = (0.0, 1.0) if n_classes else _centre_and_spread(found[target])
-    scaled_target = (number(target) - centre) / spread
-    inputs = rows.select(column(id_column), scaled_target, *map(number, features.numeric), *columns(features.coded))
-    blocks = materialise(_random_blocks(inputs, bins, n_blocks, params.seed))
-
-    forests = _Forests(bins, params, n_classes, 2 * len(features.names))
-    depths = dict.fromkeys(range(params.repeats * params.trees), params.depth)
-    importances = forests.importances(grow_trees(blocks, n_blocks, bins, depths, forests.sample, forests.choose))
+    bins = Bins(2 * own.thresholds, 2 * own.n_codes)
+    forests = _Forests(bins, params, n_classes, min(params.trees, math.ceil(params.trees * ROWS_PER_TREE / n_rows)))
+    n_draws = n_rows * forests.draws_per_row
+    n_tasks = task_count(rows.sparkSession, n_draws * bins.n_columns)
+
+    outcome = number(target)
+    if not n_classes:
+        _, (centre,), unit = fit_objective(targets, 0)
+        outcome = outcome / unit - centre
+    inputs = rows.select(column(id_column), outcome, *map(number, features.numeric), *columns(features.coded))
+    n_blocks = n_tasks * math.ceil(n_draws / n_tasks / DRAWS_PER_BLOCK)
+    blocks = materialise(_random_blocks(inputs, bins, n_blocks, n_tasks, params.seed))
+    for depth in range(params.depth):
+        n_nodes = params.repeats * (params.trees << depth)
+        level = find_splits(blocks, n_tasks, bins, n_nodes, forests.count, forests.choose)
+        forests = forests._replace(levels=(*forests.levels, level))
+
+    importances = np.array([forests.importances(repeat) for repeat in range(params.repeats)])
     is_copy = _is_copy(len(features.numeric), len(features.flags))
     bar = np.percentile(importances[:, is_copy], params.percentile, axis=1, keepdims=True)
     hits = (importances[:, ~is_copy] > bar).sum(axis=0)
     return Selection(n_rows, dict(zip(features.names, hits.tolist())), params.repeats)
 
 
-def _centre_and_spread(target: Histogram) -> tuple[float, float]:
-    centre = float(np.average(target.lows, weights=target.counts))
-    return centre, float(np.average(np.abs(target.lows - centre), weights=target.counts)) or 1.0
-
-
-def _random_blocks(inputs: DataFrame, bins: Bins, n_blocks: int, seed: int) -> DataFrame:
+def _random_blocks(inputs: DataFrame, bins: Bins, n_blocks: int, n_tasks: int, seed: int) -> DataFrame:
     """Deal the rows into random blocks, so that shuffling a column within blocks detaches it from the target."""
     n_numeric = len(bins.thresholds) // 2
 
     def to_block(group: pa.Table) -> pa.Table:
         _, target, *values, block_no = (part.to_numpy() for part in group.sort_by("c0").columns)
         binned = bins.apply(2 * values[:n_numeric] + 2 * values[n_numeric:])
-        return pa.table(payload_batch((int(block_no[0]), binned, on_grid(target))))
+        return pa.table(packed([block_no[0], binned, on_grid(target)]))
 
     plain = inputs.toDF(*(f"c{n}" for n in range(len(inputs.columns))))
     dealt = plain.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "c0"), F.lit(n_blocks)).cast("int"))
-    return dealt.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(to_block, BLOCK_SCHEMA)
+    return dealt.repartitionById(n_tasks, "block").groupBy("block").applyInArrow(to_block, BLOCK_SCHEMA)

@@ -1,13 +1,15 @@
-"""Growing many decision trees in shared passes over the data.
+"""Finding the best split of many tree nodes in one pass over a table.
 
-One pass adds a level to every tree: blocks count histograms, Spark shuffles them by tree and node range,
-and the reducers pick the splits. Only the chosen splits are collected. The trees of a whole forest, or of
-all candidates in a search wave, thus cost as many passes as a single tree.
+Tasks count histograms for their blocks, Spark shuffles them by model and node range, and the reducers pick
+the splits. All nodes of a forest, or of every candidate in a search wave, share the pass.
+
+A row's statistic is a complex number, its target plus ``1j`` times its weight, so one addition serves both.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -16,220 +18,190 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.models.binning import Bins, pack, unpack_all
+from tidecast.models.binning import NO_SPLIT, Bins
+from tidecast.models.blocks import BLOCK_SCHEMA, Arrays, packed, unpacked
+from tidecast.runtime import size_setting
 
-NODES_PER_REDUCER = 64
-HISTOGRAMS_PER_REDUCER = 128
 SMALLEST_GAIN = 1e-6
+SMALLEST_LEAF_WEIGHT = 1.0
+
+HISTOGRAM_ENTRIES = 4_000_000
+HISTOGRAMS_PER_REDUCER = 64
 
 _GRID = 2.0**20
-_PARTIAL_SCHEMA = "tree bigint, nodes bigint, payload binary"
+_KEYED_SCHEMA = f"model bigint, nodes bigint, {BLOCK_SCHEMA}"
+
+
+class Members(NamedTuple):
+    """Which row of a block sits in which open node. A row is a member once for every tree that is growing."""
+
+    row: np.ndarray
+    node: np.ndarray
 
 
 class NodeHistogram(NamedTuple):
-    """Sums per occupied ``node * n_bins + bin``, ascending: one row per target, then one of weights."""
+    """The summed statistics of every occupied ``node * n_bins + bin``, ascending; ``sums`` has a row per target."""
 
     keys: np.ndarray
     sums: np.ndarray
 
 
 class Splits(NamedTuple):
-    """For each open node: its best split or -1, the gain, and the values of the node and its two children."""
+    """For each node: its best split or ``NO_SPLIT``, the gain, and the first target's sums on the two sides."""
 
     node: np.ndarray
     bin: np.ndarray
     gain: np.ndarray
-    values: np.ndarray
+    sides: np.ndarray
 
 
-class Tree(NamedTuple):
-    """Nodes in level order. ``split`` is -1 at leaves; the last ``n_open`` nodes may still be split."""
+def on_grid(values: np.ndarray) -> np.ndarray:
+    """Snap values to a binary grid. Sums of billions of them are exact, so trees do not depend on the partitioning."""
+    return np.rint(values * _GRID) / _GRID
+
+
+def branches(bins: Bins, binned: np.ndarray, members: Members, split: np.ndarray) -> np.ndarray:
+    """``2 * node`` for the members that their node's split sends left, and ``2 * node + 1`` for the others."""
+    row, node = members
+    found = binned.take((bins.column[split] * binned.shape[1]).take(node) + row)
+    goes_right = found > bins.highest_left[split].take(node)
+    if bins.n_codes:
+        goes_right |= found < bins.lowest_left[split].take(node)
+    return node + node + goes_right
 
-    split: np.ndarray
-    value: np.ndarray
-    gain: np.ndarray
-    depth: int = 0
-    n_open: int = 0
-
-    @classmethod
-    def root(cls) -> Tree:
-        """A tree of one open node."""
-        return cls(np.full(1, -1), np.zeros(1), np.zeros(1), n_open=1)
-
-    @property
-    def first_open(self) -> int:
-        """The number of the first open node."""
-        return len(self.split) - self.n_open
-
-    def extended(self, splits: Splits) -> Tree:
-        """The tree with its open nodes split or closed."""
-        children = splits.values[splits.bin >= 0, 1:].ravel()
-        split = np.concatenate([self.split, np.full(len(children), -1)])
-        value = np.concatenate([self.value, children])
-        gain = np.concatenate([self.gain, np.zeros(len(children))])
-        nodes = self.first_open + splits.node
-        split[nodes], value[nodes], gain[nodes] = splits.bin, splits.values[:, 0], splits.gain
-        return Tree(split, value, gain, self.depth + bool(len(children)), len(children))
-
-    def descend(self, bins: Bins, binned: np.ndarray, node: np.ndarray, levels: int) -> np.ndarray:
-        """Move every row down from its node; rows stay at leaves."""
-        is_inner = self.split >= 0
-        left = np.where(is_inner, 2 * is_inner.cumsum() - 1, np.arange(len(self.split)))
-        offset = bins.column[self.split] * len(node)
-        lowest, highest = bins.lowest_left[self.split], bins.highest_left[self.split]
-        cells, rows = binned.ravel(), np.arange(len(node))
-        for _ in range(levels):
-            found = cells[offset[node] + rows]
-            goes_right = found > highest[node]
-            if bins.n_codes:
-                goes_right |= found < lowest[node]
-            node = left[node] + goes_right
-        return node
-
-    def leaves(self, bins: Bins, binned: np.ndarray) -> np.ndarray:
-        """The node at which each row ends."""
-        return self.descend(bins, binned, np.zeros(binned.shape[1], dtype=np.intp), self.depth)
-
-
-def on_grid(statistics: np.ndarray) -> np.ndarray:
-    """Snap values to a binary grid. Their sums are then exact, so trees do not depend on the partitioning."""
-    return np.rint(statistics * _GRID) / _GRID
-
-
-def count_histogram(bins: Bins, binned: np.ndarray, node: np.ndarray, statistics: np.ndarray) -> NodeHistogram:
-    """Sum the rows' statistics per node and bin. The last statistic is a positive weight."""
-    keys = (binned + node * bins.n_bins).ravel()
-    return _sum_by_key(keys, np.repeat(statistics, bins.n_columns, axis=0).reshape(len(statistics), -1))
-
-
-def _sum_by_key(keys: np.ndarray, terms: np.ndarray) -> NodeHistogram:
-    if keys.max() > 16 * len(keys):
-        occupied, slots = np.unique(keys, return_inverse=True)
-        return NodeHistogram(occupied, np.array([np.bincount(slots, row) for row in terms]))
-    sums = [np.bincount(keys, row) for row in terms]
-    occupied = (sums[-1] > 0).nonzero()[0]
-    return NodeHistogram(occupied, np.array([row[occupied] for row in sums]))
-
-
-def best_splits(bins: Bins, histogram: NodeHistogram, ridge: float, allowed: np.ndarray) -> Splits:
-    """Each node's best split among the ``allowed`` bins that leaves a weight of at least 1 on both sides.
+
+def count_histogram(bins: Bins, binned: np.ndarray, members: Members, statistics: np.ndarray) -> NodeHistogram:
+    """Sum the members' statistics per node and bin."""
+    first_key = members.node * bins.n_bins
+    keys = (first_key + column.take(members.row) for column in binned)
+    return _sum_by_key(keys, bins.n_columns, first_key.max() + bins.n_bins, statistics)
+
+
+def _sum_by_key(keys: Iterable[np.ndarray], n_lists: int, n_slots: int, terms: np.ndarray) -> NodeHistogram:
+    """Add every term under its key in each list: in a dense array if that would be well filled, else by sorting."""
+    n_terms = terms.shape[1]
+    if n_slots <= 4 * n_lists * n_terms:
+        sums = np.zeros((len(terms), n_slots), complex)
+        for own_keys in keys:
+            for total, own_terms in zip(sums, terms):
+                np.add.at(total, own_keys, own_terms)
+        occupied = np.flatnonzero(sums[0].imag > 0)
+        return NodeHistogram(occupied, sums.take(occupied, axis=1))
+    shift = n_terms.bit_length()
+    tagged = np.sort([own_keys << shift | np.arange(n_terms) for own_keys in keys], axis=None)
+    starts = _run_starts(tagged >> shift)
+    sums = np.add.reduceat(terms.take(tagged & ((1 << shift) - 1), axis=1), starts, axis=1)
+    return NodeHistogram(tagged[starts] >> shift, sums)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+
+
+def _merged(histograms: Iterable[Arrays]) -> NodeHistogram:
+    keys, sums = map(np.hstack, zip(*histograms))
+    return _sum_by_key([keys], 1, keys.max() + 1, sums)
+
+
+def best_splits(bins: Bins, histogram: NodeHistogram, ridge: float, allowed: np.ndarray | bool = True) -> Splits:
+    """Each node's best split among the ``allowed`` entries that leaves enough weight on both sides.
 
     A side scores ``sum(target)^2 / (weight + ridge)``. That is the second-order gain of boosting, the fall in
     variance for a numeric target, and the fall in Gini impurity for class indicators.
     """
     keys, sums = histogram
-    node = keys // bins.n_bins
-    own_bin = keys - node * bins.n_bins
-    bounds = np.concatenate([[True], node[1:] != node[:-1], [True]]).nonzero()[0]
-    starts, sizes = bounds[:-1], bounds[1:] - bounds[:-1]
-
-    # Within a node, every column's bins add up to the node's total, so one running sum serves all columns.
-    total = np.add.reduceat(sums, starts, axis=1) / bins.n_columns
-    right = total.repeat(sizes, axis=1)
-    left = sums.copy()
-    left[:, starts[1:]] -= total[:, :-1] * bins.n_columns
+    starts = _run_starts(keys // bins.n_bins)
+    node = keys[starts] // bins.n_bins
+    sizes = np.diff(starts, append=len(keys))
+
+    # The bins of each column of a node form a run, and every such run adds up to the node's total.
+    runs = keys.searchsorted(node[:, None] * bins.n_bins + bins.starts).ravel()
+    totals = np.add.reduceat(sums, runs, axis=1)
+    total, left = totals[:, :: bins.n_columns], sums.copy()
+    left[:, runs[1:]] -= totals[:, :-1]
     left = left.cumsum(axis=1)
-    left -= bins.column[own_bin] * right
     if bins.n_codes:
-        np.copyto(left, sums, where=bins.is_coded[own_bin])
-    right -= left
+        own_bin = keys - (node * bins.n_bins).repeat(sizes)
+        np.copyto(left, sums, where=bins.is_coded.take(own_bin))
+        allowed = allowed & bins.is_split.take(own_bin)
+    right = total.repeat(sizes, axis=1) - left
 
     def score(side: np.ndarray) -> np.ndarray:
-        return sum(map(np.square, side[1:-1]), np.square(side[0])) / (side[-1] + ridge)
+        return sum(map(np.square, side.real[1:]), np.square(side.real[0])) / (side.imag[0] + ridge)
 
-    scores = (score(left) + score(right)) * (allowed[own_bin] & (np.minimum(left[-1], right[-1]) >= 1))
+    scores = score(left) + score(right)
+    scores *= allowed & (np.minimum(left.imag[0], right.imag[0]) >= SMALLEST_LEAF_WEIGHT)
     best = np.maximum.reduceat(scores, starts)
-    winners = (scores == best.repeat(sizes)).nonzero()[0]
+    winners = np.flatnonzero(scores == best.repeat(sizes))
     winner = winners[winners.searchsorted(starts)]
     gain = best - score(total)
     is_worthwhile = gain > SMALLEST_GAIN + 1e-12 * best
 
     # A numeric split moves to the middle of the empty bins that follow it.
-    chosen, following = own_bin[winner], own_bin.take(winner + 1, mode="clip")
+    chosen, following = keys.take([winner, winner + 1], mode="clip") % bins.n_bins
     chosen = np.where(bins.is_coded[chosen], chosen, (chosen + following - 1) // 2)
-    values = np.array([side[0] / (side[-1] + ridge) for side in (total, left[:, winner], right[:, winner])])
-    return Splits(node[starts], np.where(is_worthwhile, chosen, -1), gain * is_worthwhile, values.T)
-
-
-# Given a block's contents and some tree numbers, yields each number with the binned rows and statistics it sees.
-Sampler = Callable[[tuple, Iterable[int]], Iterator[tuple[int, np.ndarray, np.ndarray]]]
-# Given a tree's number, its depth and a merged histogram, returns the splits.
-Chooser = Callable[[int, int, NodeHistogram], Splits]
-
-
-def grow_trees(
-    blocks: DataFrame, n_blocks: int, bins: Bins, depths: Mapping[int, int], sample: Sampler, choose: Chooser
-) -> dict[int, Tree]:
-    """Grow the numbered trees to their depths over all blocks, with one Spark job per level."""
-    trees = dict.fromkeys(depths, Tree.root())
-    while growing := {n: tree for n, tree in trees.items() if tree.n_open and tree.depth < depths[n]}:
-        partials = _count_level(blocks, bins, growing, sample)
-        found = _choose_level(partials, n_blocks, max(tree.depth for tree in growing.values()), choose)
-        for number, tree in growing.items():
-            trees[number] = tree.extended(found[number]) if number in found else tree._replace(n_open=0)
-    return trees
-
-
-def _partial(tree: int, nodes: int, contents: Iterable[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"tree": [int(tree)], "nodes": [int(nodes)], "payload": [pack(contents)]})
-
-
-def _count_level(blocks: DataFrame, bins: Bins, trees: Mapping[int, Tree], sample: Sampler) -> DataFrame:
-    """Every block's histogram of the open nodes of every tree, cut into node ranges."""
-
-    def count_tree(number: int, binned: np.ndarray, statistics: np.ndarray) -> Iterator[pa.RecordBatch]:
-        node = trees[number].leaves(bins, binned) - trees[number].first_open
-        if not (is_open := node >= 0).all():
-            binned, node, statistics = (part.compress(is_open, axis=-1) for part in (binned, node, statistics))
-        if len(node):
-            keys, sums = count_histogram(bins, binned, node, statistics)
-            ranges, starts = np.unique(keys // (bins.n_bins * NODES_PER_REDUCER), return_index=True)
-            for nodes, start, end in zip(ranges, starts, [*starts[1:], len(keys)]):
-                yield _partial(number, nodes, (keys[start:end], sums[:, start:end]))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in unpack_all(batch)):
-            for seen in sample(block, trees):
-                yield from count_tree(*seen)
-
-    return blocks.mapInArrow(count, _PARTIAL_SCHEMA)
-
-
-def _choose_level(partials: DataFrame, n_blocks: int, depth: int, choose: Chooser) -> dict[int, Splits]:
-    """Add up the blocks' histograms, in stages if there are many, and pick the splits on the executors."""
-
-    def merged(group: pa.Table) -> tuple[int, int, NodeHistogram]:
-        keys, sums = zip(*unpack_all(group))
-        return group["tree"][0].as_py(), group["nodes"][0].as_py(), _sum_by_key(np.hstack(keys), np.hstack(sums))
-
-    def merge(group: pa.Table) -> pa.Table:
-        return pa.table(_partial(*merged(group)))
-
-    def merge_and_choose(group: pa.Table) -> pa.Table:
-        tree, nodes, histogram = merged(group)
-        return pa.table(_partial(tree, nodes, choose(tree, depth, histogram)))
-
-    while n_blocks > HISTOGRAMS_PER_REDUCER:
-        n_blocks = math.ceil(n_blocks / HISTOGRAMS_PER_REDUCER)
-        salted = partials.withColumn("salt", F.pmod(F.xxhash64("payload"), F.lit(n_blocks)))
-        partials = salted.groupBy("tree", "nodes", "salt").applyInArrow(merge, _PARTIAL_SCHEMA)
-    chosen = partials.groupBy("tree", "nodes").applyInArrow(merge_and_choose, _PARTIAL_SCHEMA).toArrow()
-    ranges: dict[int, list[tuple]] = {}
-    for tree, splits in zip(chosen["tree"].to_pylist(), unpack_all(chosen)):
-        ranges.setdefault(tree, []).append(splits)
-    return {tree: Splits(*map(np.concatenate, zip(*parts))) for tree, parts in ranges.items()}
-
-
-def grow_in_block(
-    bins: Bins, binned: np.ndarray, statistics: np.ndarray, depth: int, choose: Chooser
-) -> tuple[Tree, np.ndarray]:
-    """:func:`grow_trees` for one tree when a single block holds all rows; also returns each row's leaf."""
-    tree, rows = Tree.root(), np.arange(binned.shape[1])
-    node, leaves = np.zeros_like(rows), np.zeros_like(rows)
-    while tree.n_open and tree.depth < depth:
-        if not (is_open := node >= tree.first_open).all():
-            kept = is_open.nonzero()[0]
-            binned, node, statistics, rows = (part.take(kept, axis=-1) for part in (binned, node, statistics, rows))
-        tree = tree.extended(choose(0, tree.depth, count_histogram(bins, binned, node - tree.first_open, statistics)))
-        leaves[rows] = node = tree.descend(bins, binned, node, 1)
-    return tree, leaves
+    goes_left = np.where(is_worthwhile, left[0, winner], total[0])
+    sides = np.column_stack([goes_left, total[0] - goes_left])
+    return Splits(node, np.where(is_worthwhile, chosen, NO_SPLIT), gain * is_worthwhile, sides)
+
+
+def find_splits(
+    blocks: DataFrame,
+    n_tasks: int,
+    bins: Bins,
+    n_nodes: int,
+    count: Callable[[Arrays], Iterable[tuple[int, NodeHistogram]]],
+    choose: Callable[[int, NodeHistogram], Splits],
+) -> dict[int, Splits]:
+    """One Spark job that splits the ``n_nodes`` open nodes of some numbered models.
+
+    ``count`` gives a block's histogram for each model, and ``choose`` the splits for a range of a model's nodes.
+    If the shape of the models proves that all tasks' histograms together are small, the shuffle is left out.
+    """
+    most_entries = size_setting(blocks.sparkSession, "histogramEntries", HISTOGRAM_ENTRIES)
+    is_small = n_tasks * n_nodes * bins.n_bins <= most_entries
+    range_keys = bins.n_bins * (n_nodes if is_small else max(most_entries // HISTOGRAMS_PER_REDUCER // bins.n_bins, 1))
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = defaultdict(list), 0
+        for model, histogram in (counted for block in unpacked(batches) for counted in count(block)):
+            held[model].append(histogram)
+            n_held += len(histogram.keys)
+            if n_held > most_entries:
+                yield from _in_node_ranges(held, range_keys)
+                held, n_held = defaultdict(list), 0
+        yield from _in_node_ranges(held, range_keys)
+
+    partials = blocks.mapInArrow(count_partition, _KEYED_SCHEMA)
+    if is_small:
+        return {model: choose(model, _merged(parts)) for model, parts in _collect_by_model(partials).items()}
+    while n_tasks > HISTOGRAMS_PER_REDUCER:
+        n_tasks = math.ceil(n_tasks / HISTOGRAMS_PER_REDUCER)
+        salted = partials.withColumn("salt", F.pmod(F.xxhash64("arrays"), F.lit(n_tasks)))
+        partials = _reduce_ranges(salted, lambda _, histogram: histogram)
+    chosen = _collect_by_model(_reduce_ranges(partials, choose))
+    return {model: Splits(*map(np.concatenate, zip(*parts))) for model, parts in chosen.items()}
+
+
+def _in_node_ranges(histograms: Mapping[int, Iterable[NodeHistogram]], range_keys: int) -> Iterator[pa.RecordBatch]:
+    for model, own in histograms.items():
+        keys, sums = _merged(own)
+        starts = _run_starts(keys // range_keys)
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            yield packed([keys[start:end], sums[:, start:end]], model=model, nodes=keys[start] // range_keys)
+
+
+def _reduce_ranges(partials: DataFrame, finish: Callable[[int, NodeHistogram], Arrays]) -> DataFrame:
+    def reduce_range(group: pa.Table) -> pa.Table:
+        model, nodes = group["model"][0].as_py(), group["nodes"][0].as_py()
+        return pa.table(packed(finish(model, _merged(unpacked([group]))), model=model, nodes=nodes))
+
+    keys = [name for name in partials.columns if name != "arrays"]
+    return partials.groupBy(*keys).applyInArrow(reduce_range, _KEYED_SCHEMA)
+
+
+def _collect_by_model(ranges: DataFrame) -> dict[int, list[Arrays]]:
+    table, found = ranges.toArrow().sort_by("nodes"), defaultdict(list)
+    for model, arrays in zip(table["model"].to_pylist(), unpacked([table])):
+        found[model].append(arrays)
+    return found

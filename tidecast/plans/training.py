@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.columns import all_of, column, columns, is_text, number
 from tidecast.functions.dates import epoch_days, mixed_timestamp, stand_in_epoch_days
-from tidecast.models.boosting import BoostedTrees, BoostingParams, BoostingProblem
+from tidecast.models.boosting import BoostingProblem
+from tidecast.models.ensemble import BoostedTrees, BoostingParams
 from tidecast.models.features import FeatureSet
 from tidecast.models.forecaster import Forecaster, ForecastProblem
 from tidecast.models.posterior import AdditiveParams
