@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -102,39 +103,47 @@ class Design:
         return segment, time - segment * self.segment_length
 
     def dense_terms(self, days: np.ndarray, target: np.ndarray, regressors: Sequence[np.ndarray]) -> np.ndarray:
-        """``z`` without the flags, one row per input row."""
-        angles = np.outer(days, self.frequencies)
+        """``z`` without the flags, one column per input row."""
+        waves = []
+        for period, order in self.seasons:
+            waves += accumulate([np.exp(2j * math.pi * (days % period) / period)] * order, np.multiply)
         scaled = [(values - centre) / scale for values, centre, scale in zip(regressors, self.centres, self.scales)]
-        return np.column_stack([np.ones(len(days)), target / self.target_unit, np.sin(angles), np.cos(angles), *scaled])
+        leading = [np.ones(len(days)), target / self.target_unit]
+        return np.array([*leading, *map(np.imag, waves), *map(np.real, waves), *scaled])
 
     def moment_entries(self, days: np.ndarray, target: np.ndarray, features: Sequence[np.ndarray]) -> Iterator[Entries]:
         """The moments of some rows. A flag contributes only where it is set, so wide tables stay cheap."""
         segment, u = self.locate(days)
         regressors, codes = features[: len(self.centres)], features[len(self.centres) :]
         first_terms = self.n_dense + np.cumsum([0, *self.n_codes])
-        for number in np.unique(segment):
+        for number in np.flatnonzero(np.bincount(segment)):
             own = np.flatnonzero(segment == number)
             dense = self.dense_terms(days[own], target[own], [values[own] for values in regressors])
-            powers = np.vander(u[own], 3, increasing=True)
+            powers = _powers(u[own])
             yield Entries.grid(number, np.arange(self.n_dense), _dense_moments(dense, powers))
             flags = [np.where(code[own] < 0, -1, first + code[own]) for code, first in zip(codes, first_terms)]
             for flag in flags:
-                terms, sums = _sum_by(flag, powers[:, :, None] * dense[:, None, :])
-                yield Entries.grid(number, terms, sums.transpose(1, 2, 0))
+                yield Entries.grid(number, *_sum_by(flag, dense, powers))
                 for other in flags:
-                    pairs, sums = _sum_by(np.where(other < 0, -1, flag * self.n_terms + other), powers)
-                    yield Entries(np.full(len(pairs), number), *np.divmod(pairs, self.n_terms), sums.T)
+                    pairs, sums = _sum_by(np.where(other < 0, -1, flag * self.n_terms + other), dense[:1], powers)
+                    yield Entries(np.full(len(pairs), number), *np.divmod(pairs, self.n_terms), sums[:, 0])
+
+
+def _powers(u: np.ndarray) -> np.ndarray:
+    return np.array([np.ones(len(u)), u, u * u])
 
 
 def _dense_moments(dense: np.ndarray, powers: np.ndarray) -> np.ndarray:
-    return (dense.T * powers.T[:, None, :]) @ dense
+    return np.array([(dense * power) @ dense.T for power in powers])
 
 
-def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct non-negative keys and the sums of their values."""
+def _sum_by(keys: np.ndarray, terms: np.ndarray, powers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct non-negative keys and, by power, term and key, the sums of term times power."""
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)
-    return distinct[distinct >= 0], np.add.reduceat(values[order], starts)[distinct >= 0]
+    terms = terms.take(order, axis=1)
+    sums = np.array([np.add.reduceat(terms * power[order], starts, axis=1) for power in powers])
+    return distinct[distinct >= 0], sums[..., distinct >= 0]
 
 
 class Entries(NamedTuple):
@@ -171,11 +180,10 @@ class Moments:
 
     @classmethod
     def from_rows(cls, design: Design, days: np.ndarray, terms: np.ndarray) -> Moments:
-        """The moments of one series without flags, given its dense terms."""
+        """The moments of one series in date order without flags, given its dense terms."""
         segment, u = design.locate(days)
-        powers = np.vander(u, 3, increasing=True)
-        members = (segment == number for number in range(design.n_changepoints + 1))
-        return cls(np.array([_dense_moments(terms[own], powers[own]) for own in members]))
+        powers, ends = _powers(u), segment.searchsorted(np.arange(design.n_changepoints + 2))
+        return cls(np.array([_dense_moments(terms[:, a:b], powers[:, a:b]) for a, b in pairwise(ends)]))
 
     @property
     def n_rows(self) -> float:

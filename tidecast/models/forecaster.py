@@ -20,7 +20,7 @@ from tidecast.models.posterior import AdditiveParams, Coefficients, fit_coeffici
 from tidecast.operators.splits import SPLIT, TRAIN, VAL
 from tidecast.sources.storage import read_document, write_document
 
-_CELLS_PER_RUN = 4_000_000
+_CELLS_PER_RUN = 2_000_000
 _ENTRY_KEYS = ("is_train", "segment", "i", "j")
 _ENTRY_SUMS = ("sum0", "sum1", "sum2")
 _ENTRY_SCHEMA = "is_train boolean, segment bigint, i bigint, j bigint, sum0 double, sum1 double, sum2 double"
@@ -46,12 +46,17 @@ class Forecaster:
 
     def _effect(self, features: FeatureSet) -> Column:
         design, weights = self.design, iter(self.coefficients.weights.tolist())
-        waves = [f"{wave}(_days * {frequency!r}D)" for wave in ("sin", "cos") for frequency in design.frequencies]
+        sines, cosines = (list(islice(weights, len(design.frequencies))) for _ in range(2))
+        # A sine and a cosine of one frequency add up to a single shifted sine.
+        waves = [
+            f"{math.hypot(sine, cosine)!r}D * sin(_days * {frequency!r}D + ({math.atan2(cosine, sine)!r}D))"
+            for frequency, sine, cosine in zip(design.frequencies, sines, cosines)
+        ]
         regressors = [
-            f"((double({quoted(name)}) - ({centre!r}D)) / {scale!r}D)"
+            f"({next(weights) / scale!r}D) * (double({quoted(name)}) - ({centre!r}D))"
             for name, centre, scale in zip(features.numeric, design.centres, design.scales)
         ]
-        effect = F.expr(_balanced_sum([f"({next(weights)!r}D) * {term}" for term in waves + regressors]))
+        effect = F.expr(_balanced_sum(waves + regressors))
         for name, n_codes in zip(features.coded, design.n_codes):
             table = constant(list(islice(weights, n_codes)), "array<double>")
             effect += F.coalesce(F.get(table, column(name)), F.lit(0.0))

@@ -63,12 +63,12 @@ class _SeriesFit:
         self.design = Design.fit(history)
         self.segment, self.u = self.design.locate(days)
         self.terms = self.design.dense_terms(days, self.actual, regressors)
-        self.moments = Moments.from_rows(self.design, days[:n_train], self.terms[:n_train])
+        self.moments = Moments.from_rows(self.design, days[:n_train], self.terms[:, :n_train])
 
     def components(self, params: AdditiveParams) -> dict[str, np.ndarray]:
         lines, weights, is_multiplicative = fit_coefficients(self.design, self.moments, params)
         trend = (lines[self.segment, 0] + lines[self.segment, 1] * self.u) * self.design.target_unit
-        effect = self.terms[:, 2:] @ weights * (1 if is_multiplicative else self.design.target_unit)
+        effect = weights @ self.terms[2:] * (1 if is_multiplicative else self.design.target_unit)
         predicted = trend * (1 + effect) if is_multiplicative else trend + effect
         return {"trend": trend, "effect": effect, "predicted": predicted}
 

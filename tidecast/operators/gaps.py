@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import number, quoted
 from tidecast.operators.order import POS, OrderedRows, Piece, piece_offset, piece_starts
 from tidecast.operators.pieces import PIECE
 from tidecast.runtime import small_frame
-from tidecast.sources.storage import materialise
+from tidecast.sources.storage import materialise, working_table
 
 _LINE = "struct<p: bigint, a: double, q: bigint, b: double>"
 _OPEN_GAPS = f"struct<first_known: bigint, head: {_LINE}, tail: {_LINE}>"
@@ -28,20 +28,21 @@ def interpolate(ordered: OrderedRows, names: Sequence[str], with_positions: bool
 
     A gap at position ``i`` between ``a`` at ``p`` and ``b`` at ``q`` becomes ``a + (b-a)(i-p)/(q-p)``. Gaps at
     either end take the nearest value, and a series without values keeps its nulls. The columns come back
-    as doubles, from a checkpoint, so the result is cheap to read again. ``with_positions`` adds ``pos`` for free.
+    as doubles, from storage, so the result is cheap to read again. ``with_positions`` adds ``pos`` for free.
 
-    One shuffle closes the gaps inside each piece. Gaps that touch the edge of a piece are then closed from
-    the first and last known value of every piece, a table of at most two rows per cut.
+    One shuffle closes the gaps inside each piece. The rows in gaps that touch the edge of a piece are then
+    filled on their own, from the first and last known value of every piece: at most two rows per cut.
     """
     if not names and not with_positions:
         return ordered
-    inside = ordered.with_rows(materialise(_fill_inside_pieces(ordered, names)))
-    slots = {name: f"_gaps{n}" for n, name in enumerate(names)}
-    chains = inside.pieces(*(_outermost_known(name).alias(slot) for name, slot in slots.items()))
-    filled = _fill_across_pieces(inside.rows, chains, slots) if chains else inside.rows
+    filled = working_table(_fill_inside_pieces(ordered, names))
+    edges, slots = filled.where("_at_edge"), {name: f"_gaps{n}" for n, name in enumerate(names)}
+    outermost = [_outermost_known(name).alias(slot) for name, slot in slots.items()]
+    if chains := ordered.with_rows(edges).pieces(*outermost, size="max(_i) + 1"):
+        filled = filled.where("NOT _at_edge").unionByName(materialise(_fill_across_pieces(edges, chains, slots)))
     if with_positions:
         filled = filled.withColumn(POS, F.col("_i") + piece_offset(piece_starts(chains)))
-    return ordered.with_rows(filled.drop("_i"))
+    return ordered.with_rows(filled.drop("_i", "_at_edge"))
 
 
 def _on_line(p: str, a: str, q: str, b: str) -> str:
@@ -53,19 +54,22 @@ def _known_place(name: str) -> str:
 
 
 def _fill_inside_pieces(ordered: OrderedRows, names: Sequence[str]) -> DataFrame:
+    """Also adds the place ``_i`` in the piece, and ``_at_edge`` where some column has no known value on one side."""
     window = ordered.window
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     rows = ordered.rows.withColumns({name: number(name) for name in names})
     rows = rows.withColumn("_i", F.row_number().over(window) - 1)
     neighbours, filled = {}, {}
     for n, name in enumerate(names):
         p, a, q, b = (f"_{part}{n}" for part in "paqb")
-        neighbours[p] = F.expr(f"lag({_known_place(name)}) IGNORE NULLS").over(window)
-        neighbours[a] = F.expr(f"lag({quoted(name)}) IGNORE NULLS").over(window)
-        neighbours[q] = F.expr(f"lead({_known_place(name)}) IGNORE NULLS").over(window)
-        neighbours[b] = F.expr(f"lead({quoted(name)}) IGNORE NULLS").over(window)
+        # A frame up to the end of the piece would be evaluated afresh for every row; lead takes linear time.
+        for before, after, known in ((p, q, _known_place(name)), (a, b, quoted(name))):
+            neighbours[before] = F.expr(f"last({known}) IGNORE NULLS").over(earlier)
+            neighbours[after] = F.expr(f"lead({known}) IGNORE NULLS").over(window)
         series_end = f"if({PIECE} IS NULL, coalesce({a}, {b}), null)"
         filled[name] = F.expr(f"coalesce({quoted(name)}, {_on_line(p, a, q, b)}, {series_end})")
-    return rows.withColumns(neighbours).withColumns(filled).drop(*neighbours)
+    at_edge = " OR ".join(f"_p{n} IS NULL OR _q{n} IS NULL" for n in range(len(names))) or "true"
+    return rows.withColumns(neighbours).withColumns({**filled, "_at_edge": F.expr(at_edge)}).drop(*neighbours)
 
 
 def _fill_across_pieces(rows: DataFrame, chains: Sequence[Sequence[Piece]], slots: Mapping[str, str]) -> DataFrame:

@@ -17,7 +17,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidecast.functions.columns import column, columns, constant
+from tidecast.functions.columns import column, columns, constant, quoted
 from tidecast.operators.pieces import IN_TAIL, PIECE, cut_into_pieces, left_whole
 from tidecast.runtime import size_setting
 
@@ -72,11 +72,11 @@ class OrderedRows:
         """Keep some rows; positions are counted among those that remain."""
         return self.with_rows(self.rows.where(condition))
 
-    def pieces(self, *measures: Column, weight: str | None = None) -> list[list[Piece]]:
+    def pieces(self, *measures: Column, size: str = "count(1)") -> list[list[Piece]]:
         """The non-empty pieces of every cut series in order, with any further aggregates; at most two per cut."""
         if not self.series_of_piece:
             return []
-        sizes = self.rows.groupBy(PIECE).agg(_size(weight).alias("_size"), *measures).collect()
+        sizes = self.rows.groupBy(PIECE).agg(F.expr(size).alias("_size"), *measures).collect()
         chains: dict[int, list[Piece]] = defaultdict(list)
         for row in sorted(row for row in sizes if row[PIECE] is not None):
             chain = chains[self.series_of_piece[row[PIECE]]]
@@ -89,7 +89,7 @@ class OrderedRows:
 
         With ``weight``, a row stands for that many rows and ``pos`` is the first of their positions.
         """
-        chains = self.pieces(weight=weight)
+        chains = self.pieces(size=_size(weight))
         if weight is None:
             before = F.row_number().over(self.window) - 1
         else:
@@ -103,7 +103,7 @@ class OrderedRows:
         if chains and not self.series:
             return F.lit(chains[0][-1].end).cast("bigint")
         lengths = {piece.id: chain[-1].end for chain in chains for piece in chain}
-        return F.coalesce(looked_up(lengths, "bigint", F.col(PIECE)), _size(weight).over(self.partition))
+        return F.coalesce(looked_up(lengths, "bigint", F.col(PIECE)), F.expr(_size(weight)).over(self.partition))
 
 
 def in_order(rows: DataFrame, by: Sequence[str], series: Sequence[str] = (), n_rows: int | None = None) -> OrderedRows:
@@ -143,8 +143,8 @@ def piece_offset(offsets: Mapping[int, int]) -> Column:
     return F.coalesce(looked_up(offsets, "bigint", F.col(PIECE)), F.lit(0))
 
 
-def _size(weight: str | None) -> Column:
-    return F.count(F.lit(1)) if weight is None else F.sum(column(weight))
+def _size(weight: str | None) -> str:
+    return "count(1)" if weight is None else f"sum({quoted(weight)})"
 
 
 def _rows_per_piece(spark: SparkSession, n_rows: int, has_series: bool) -> int:

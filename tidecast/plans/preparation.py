@@ -47,7 +47,7 @@ from tidecast.operators.schema import (
 from tidecast.operators.splits import SPLIT, TRAIN, SplitRatios, only, with_split
 from tidecast.operators.windows import Lag, check_window, look_ahead
 from tidecast.runtime import collect_at_most
-from tidecast.sources.storage import materialise
+from tidecast.sources.storage import materialise, working_table
 
 MOST_CLASSES = 1_000
 
@@ -273,7 +273,7 @@ def _shift_and_lag(ordered: OrderedRows, recipe: Recipe, features: FeatureSet) -
 
 
 def _split(numbered: DataFrame, recipe: Recipe) -> DataFrame:
-    rows = materialise(with_split(numbered, recipe.ratios))
+    rows = with_split(numbered, recipe.ratios)
     if recipe.shuffle_train:
-        return materialise(shuffle_train(rows, recipe.id_column, POS, recipe.seed))
-    return rows
+        rows = shuffle_train(materialise(rows), recipe.id_column, POS, recipe.seed)
+    return working_table(rows)

@@ -22,8 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidecast-"))
-        folder = context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="tidecast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -33,10 +34,15 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a working table in the shared folder, which survives the loss of any executor.
+    """Compute rows once into a reliable checkpoint, which survives the loss of any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
-    Unlike a ``checkpoint()``, the table is compressed and later scans read only the columns that they need.
-    Its folder is new, and is removed when this application ends.
+
+def working_table(rows: DataFrame) -> DataFrame:
+    """:func:`materialise` as Parquet, for wide rows of which many later scans need only a few columns.
+
+    The table gets a new folder of its own, which is removed when this application ends.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/tidecast-work/{uuid.uuid4().hex}"
