@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import frame, rmse, tuples
-from tidecast.cli import main, read_description
+from tidecast.cli import main
 from tidecast.jobs import configured, preparing
 from tidecast.jobs.datasets import RAW_TABLES
 from tidecast.plans.preparation import Recipe, prepare_classification, prepare_regression
+from tidecast.plans.run_files import read_run_file
 from tidecast.plans.runs import RunDescription
 
 EXAMPLES = sorted((Path(__file__).parent.parent / "examples").glob("*.yaml"))
@@ -91,7 +92,7 @@ def test_unsound_descriptions_fail_before_any_data_is_read(settings):
 @pytest.mark.parametrize("path", EXAMPLES, ids=lambda path: path.name)
 def test_the_example_descriptions_are_sound(path):
     pytest.importorskip("yaml")
-    assert read_description(str(path)).target_col
+    assert read_run_file(str(path)).description.target_col
 
 
 def test_the_wide_export_holds_every_flag_scaled_as_reported(spark, tiny_dir, tmp_path):

@@ -104,8 +104,7 @@ def test_trees_and_losses_do_not_depend_on_how_the_work_is_divided(planted, conf
     coarse = BoostingProblem(planted, FEATURES, target, n_classes)
     losses, model = coarse.losses(candidates), coarse.fit(candidates[0])
 
-    configure(broadcastCells=0, histogramEntries=1_000)
-    monkeypatch.setattr("tidecast.models.blocks.LARGE_TASK_CELLS", 3_000)
+    configure(broadcastCells=0, histogramEntries=1_000, cellsPerTask=3_000)
     monkeypatch.setattr(trees, "HISTOGRAMS_PER_REDUCER", 4)
     monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 200)
     monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 2)

@@ -3,39 +3,35 @@
 from __future__ import annotations
 
 import argparse
-import json
 from collections.abc import Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidecast.operators.splits import SPLIT
-from tidecast.plans.runs import RunDescription
+from tidecast.plans.run_files import read_run_file
 from tidecast.plans.training import Model
 from tidecast.runtime import build_session
 from tidecast.sources.csv_files import read_csv, read_csv_through_copy
 
-
-def read_description(path: str) -> RunDescription:
-    """Read a run description from a JSON file or, if PyYAML is installed, a YAML file."""
-    text = Path(path).read_text(encoding="utf-8")
-    if path.endswith(".json"):
-        return RunDescription.from_mapping(json.loads(text))
-    try:
-        import yaml
-    except ImportError as error:
-        raise SystemExit("YAML descriptions need PyYAML; install it or use a .json file") from error
-    return RunDescription.from_mapping(yaml.safe_load(text))
+FORMATS = ("csv", "parquet")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print a short summary of its result."""
-    args = _parser().parse_args(argv)
-    description = None if args.command == "score" else read_description(args.description)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        description, named_input = (None, None) if args.command == "score" else read_run_file(args.description)
+    except (OSError, ValueError) as error:
+        parser.error(str(error))
+    if not (path := args.input or named_input):
+        parser.error("name the table with --input")
+    if (file_format := args.format or path.rstrip("/").rpartition(".")[2]) not in FORMATS:
+        parser.error(f"cannot tell the format of {path}; pass --format")
+
     spark = build_session()
-    rows = _read_input(spark, args)
+    rows = spark.read.parquet(path) if file_format == "parquet" else _read_csv(spark, path, args)
     if args.command == "export":
-        description.export(rows, args.output).rows.groupBy(SPLIT).count().show()
+        print(description.export(rows, args.output).split_sizes)
     elif args.command == "train":
         description.train(rows, args.output).scores.show()
     else:
@@ -45,15 +41,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--input", required=True, help="a file or a folder of files")
+    common.add_argument("--input", help="a file or a folder of files; by default the one that the description names")
     common.add_argument("--output", required=True, help="a new folder on shared storage")
-    common.add_argument("--format", choices=["csv", "parquet"], help="of the input; by default from its suffix")
+    common.add_argument("--format", choices=FORMATS, help="of the input; by default from its suffix")
+    common.add_argument("--line-column", default="row_id", help="name for the line numbers of a CSV input")
     common.add_argument("--line-breaks", action="store_true", help="quoted CSV fields may hold line breaks")
     common.add_argument("--copy", help="keep a Parquet copy of a CSV input here, and prefer it next time")
 
     parser = argparse.ArgumentParser(prog="tidecast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, summary in (("export", "prepare a table and write it as CSV"), ("train", "prepare, tune, fit and score")):
+    summaries = {"export": "prepare a table and write it as CSV", "train": "prepare, tune, fit and score"}
+    for name, summary in summaries.items():
         commands.add_parser(name, parents=[common], help=summary).add_argument("description", help="YAML or JSON file")
     score = commands.add_parser("score", parents=[common], help="add a saved model's predictions to rows")
     score.add_argument("model", help="the model folder of a training run")
@@ -61,12 +59,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _read_input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    chosen = args.format or args.input.rstrip("/").rpartition(".")[2]
-    if chosen == "parquet":
-        return spark.read.parquet(args.input)
-    if chosen != "csv":
-        raise SystemExit(f"cannot tell the format of {args.input}; pass --format")
-    if args.copy:
-        return read_csv_through_copy(spark, args.input, args.copy, line_breaks=args.line_breaks)
-    return read_csv(spark, args.input, line_breaks=args.line_breaks)
+def _read_csv(spark: SparkSession, path: str, args: argparse.Namespace) -> DataFrame:
+    options = {"id_column": args.line_column, "line_breaks": args.line_breaks}
+    return read_csv_through_copy(spark, path, args.copy, **options) if args.copy else read_csv(spark, path, **options)

@@ -26,7 +26,7 @@ from tidecast.operators.metrics import at_threshold, outcome_counts
 from tidecast.operators.order import POS, in_order
 from tidecast.operators.splits import SPLIT, TEST, TRAIN, SplitRatios, only, split_by_id, with_split
 from tidecast.operators.windows import history_windows
-from tidecast.plans.preparation import Prepared, Recipe, prepare_regression
+from tidecast.plans.preparation import Prepared, Recipe, complete_measures, prepare_regression
 from tidecast.plans.training import BOOSTED, Model, Trainer, train
 from tidecast.runtime import side_by_side
 from tidecast.sources.storage import materialise, output_folder, store_table
@@ -109,7 +109,9 @@ def score_saved_classifier(
     The probability from before saving is returned too, as evidence that the stored model is the same one.
     """
     folder = output_folder(spark, output_dir, "purchase-scores")
-    users = split_by_id(users_with_flags(spark, data_dir), "row_id")
+    users = users_with_flags(spark, data_dir)
+    # New users must be scorable too, so a feature has to be complete in the whole table.
+    users = split_by_id(users.select(*complete_measures(users, without=[])), "row_id")
     history = prepared_users(only(users, TRAIN).drop(SPLIT), "is_purchaser", SplitRatios(train=1.0, val=0.0))
     fitted = Trainer(history, BOOSTED).fit()
     fitted.save(spark, f"{folder}/model")

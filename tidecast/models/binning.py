@@ -39,6 +39,11 @@ class Bins:
         self.lowest_left = np.append(np.where(self.is_coded, own, 0), 0).astype(self.dtype)
         self.highest_left = np.append(own, self.n_bins).astype(self.dtype)
 
+    @property
+    def knows_gaps(self) -> list[bool]:
+        """For each numeric column, whether missing values have a bin."""
+        return [np.inf in cuts for cuts in self.thresholds]
+
     def apply(self, values: Sequence[np.ndarray]) -> np.ndarray:
         """The bin of every value, one row per feature column."""
         numeric = [np.searchsorted(cuts, column) for cuts, column in zip(self.thresholds, values)]
@@ -53,13 +58,14 @@ def fit_bins(rows: DataFrame, features: FeatureSet, target: str, n_bins: int) ->
         return np.flatnonzero(cells.counts > max(4 * cells.n_values / n_bins, 16))
 
     found = histograms(rows, [*features.numeric, target], crowded_cells)
-    thresholds = [_thresholds(found[name], n_bins) for name in features.numeric]
+    thresholds = [_thresholds(found[name], n_bins, found[target].n_values) for name in features.numeric]
     return Bins(thresholds, [len(values) for values in features.coded.values()]), found[target]
 
 
-def _thresholds(cells: Histogram, n_bins: int) -> np.ndarray:
+def _thresholds(cells: Histogram, n_bins: int, n_rows: int) -> np.ndarray:
+    """Cuts halfway between cells. If the column has gaps, a last cut at infinity gives them a bin of their own."""
     after = np.arange(len(cells.counts) - 1)
     if len(after) >= n_bins:
         ranks = np.arange(1, n_bins) * (cells.n_values / n_bins)
         after = np.unique(np.minimum(np.searchsorted(np.cumsum(cells.counts), ranks), after[-1]))
-    return cells.highs[after] / 2 + cells.lows[after + 1] / 2
+    return np.append(cells.highs[after] / 2 + cells.lows[after + 1] / 2, [np.inf] * (cells.n_values < n_rows))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.columns import column, columns
 from tidecast.models.binning import Bins, fit_bins
-from tidecast.models.blocks import BLOCK_SCHEMA, Arrays, map_blocks, packed, regrouped, task_count, unpacked
+from tidecast.models.blocks import BLOCK_SCHEMA, Arrays, map_blocks, packed, regrouped, unpacked
 from tidecast.models.ensemble import (
     LEAF_RIDGE,
     BoostedTrees,
@@ -37,7 +37,7 @@ from tidecast.models.features import FeatureSet
 from tidecast.models.objectives import Objective, fit_objective
 from tidecast.models.trees import Members, NodeHistogram, Splits, best_splits, find_splits
 from tidecast.operators.splits import TRAIN, VAL, only
-from tidecast.runtime import size_setting
+from tidecast.runtime import size_setting, task_count
 from tidecast.sources.storage import materialise
 
 BINS_PER_FEATURE = 256

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.columns import column, columns, number
 from tidecast.models.binning import NO_SPLIT, Bins, fit_bins
-from tidecast.models.blocks import BLOCK_SCHEMA, Arrays, packed, task_count
+from tidecast.models.blocks import BLOCK_SCHEMA, Arrays, packed
 from tidecast.models.features import FeatureSet
 from tidecast.models.objectives import fit_objective
 from tidecast.models.trees import (
@@ -37,6 +37,7 @@ from tidecast.models.trees import (
     on_grid,
 )
 from tidecast.operators.sampling import DEFAULT_SEED
+from tidecast.runtime import task_count
 from tidecast.sources.storage import materialise
 
 BINS_PER_FEATURE = 64

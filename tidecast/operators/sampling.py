@@ -6,7 +6,9 @@ every run, however the input is stored and whichever tasks are retried.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 from tidecast.functions.columns import column
 from tidecast.operators.encoding import value_codes
 from tidecast.operators.lookup import attach
-from tidecast.operators.order import POS, SERIES_ROWS, in_order
+from tidecast.operators.order import POS, SERIES_ROWS, in_order, looked_up
+from tidecast.operators.quantiles import resolve_ranks
 from tidecast.operators.splits import SPLIT, TRAIN
 from tidecast.sources.storage import materialise
 
@@ -23,6 +26,8 @@ DEFAULT_SEED = 42
 # A balanced class holds at most this multiple of the smallest class.
 CLASS_SIZE_RATIO = 1.2
 
+_MOST_DRAWS = 4
+
 
 def _lot(id_column: str, seed: int, purpose: str) -> Column:
     """A pseudo-random number per row. Draws for different purposes are independent of each other."""
@@ -52,6 +57,32 @@ def shuffle_train(rows: DataFrame, id_column: str, into: str, seed: int = DEFAUL
     return moved.unionByName(others).withColumn(into, F.col("_new")).drop("_new")
 
 
+def class_cap(sizes: Sequence[int]) -> int:
+    """The most rows that a balanced class may keep."""
+    return math.floor(min(sizes, default=0) * CLASS_SIZE_RATIO)
+
+
+def undersample(rows: DataFrame, code: str, sizes: Sequence[int], id_column: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Cut coded classes of known ``sizes`` to exactly the :func:`class_cap`, as a filter that needs no shuffle.
+
+    Every row gets a ticket that sorts by class and then at random; a few narrow scans find each class's last
+    winning ticket. In the rare case that two rows share that ticket, the draw is repeated.
+    """
+    cap, starts = class_cap(sizes), accumulate(sizes, initial=0)
+    ends = {number: start + cap for number, (size, start) in enumerate(zip(sizes, starts)) if size > cap}
+    if not ends:
+        return rows
+    lot_bits, ranks = 62 - len(sizes).bit_length(), [rank for end in ends.values() for rank in (end - 1, end)]
+    for draw in range(_MOST_DRAWS):
+        lot = F.shiftrightunsigned(_lot(id_column, seed, f"draw {draw}"), 64 - lot_bits)
+        ticket = F.shiftleft(column(code).cast("bigint"), lot_bits) + lot
+        tickets = resolve_ranks(rows.select(ticket.alias("ticket")), ["ticket"], lambda _: ranks)["ticket"]
+        if all(tickets.value_at(end - 1) < tickets.value_at(end) for end in ends.values()):
+            first_losers = {number: tickets.value_at(end) for number, end in ends.items()}
+            return rows.where(F.coalesce(ticket < looked_up(first_losers, "bigint", column(code)), F.lit(True)))
+    raise ValueError(f"the id column {id_column!r} is not unique")
+
+
 def balance_plan(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
     """One row per target and class: its code and size, the target's ``cap``, and the size after balancing."""
     classes = materialise(value_codes(rows, targets))

@@ -11,7 +11,7 @@ from tidecast.operators.scaling import Scaler
 from tidecast.operators.schema import require_distinct
 from tidecast.operators.splits import SPLIT, TEST, only
 from tidecast.plans.preparation import Prepared
-from tidecast.runtime import side_by_side, small_frame
+from tidecast.runtime import side_by_side, small_frame, task_count
 from tidecast.sources.csv_files import RFC_4180, write_csv
 from tidecast.sources.storage import write_document
 
@@ -19,16 +19,17 @@ from tidecast.sources.storage import write_document
 def export_table(prepared: Prepared, folder: str) -> None:
     """Write all splits, scaled, as one CSV table, together with what is needed to undo the preparation.
 
-    ``table`` holds the id, ``pos`` and ``split``, a column per feature and flag, the target and ``date``. Part
-    files have no order among them, so ``pos`` carries it. Beside the table go ``feature_scaler.json``,
-    ``target_scaler.json`` or ``labels.json``, and any ``bad_dates``.
+    ``table`` holds the id, ``pos`` and ``split``, a column per feature and flag, the target and ``date``. Its part
+    files continue one another in row order. Beside it go ``feature_scaler.json``, ``target_scaler.json`` or
+    ``labels.json``, and any ``bad_dates``.
     """
-    spark, recipe, scaler = prepared.rows.sparkSession, prepared.recipe, prepared.scaler
+    spark, recipe = prepared.rows.sparkSession, prepared.recipe
+    scaler, rows = side_by_side(spark, [lambda: prepared.scaler, lambda: _in_file_order(prepared)])
     keys = [name for name in (recipe.id_column, POS, SPLIT) if name in prepared.rows.columns]
     require_distinct([*keys, *prepared.features.names, recipe.target, *(["date"] if recipe.date else [])], "columns")
     # A flag has two values, so they are formatted once here instead of once per cell.
     features = prepared.features.scaled_sql(scaler, flag_type="string")
-    rows = prepared.rows if prepared.labels is not None else scaler.subset([recipe.target]).transform(prepared.rows)
+    rows = rows if prepared.labels is not None else scaler.subset([recipe.target]).transform(rows)
     table = rows.selectExpr(
         *map(quoted, keys),
         *(f"{value} AS {quoted(name)}" for name, value in features.items()),
@@ -39,6 +40,17 @@ def export_table(prepared: Prepared, folder: str) -> None:
     save_fitted_state(prepared, folder)
 
 
+def _in_file_order(prepared: Prepared) -> DataFrame:
+    """Divide the rows by the size they will have once their flags are spelt out, while they are still narrow."""
+    rows, n_rows = prepared.rows, sum(prepared.split_sizes.values())
+    n_files = task_count(rows.sparkSession, n_rows * (len(rows.columns) + len(prepared.features.flags)))
+    if POS not in rows.columns:
+        row_id = column(prepared.recipe.id_column)
+        return rows.repartitionByRange(n_files, row_id).sortWithinPartitions(row_id)
+    file_no = F.expr(f"int({POS} div {n_rows // n_files + 1})")
+    return rows.repartitionById(n_files, file_no).sortWithinPartitions(POS)
+
+
 def save_fitted_state(prepared: Prepared, folder: str) -> None:
     """Write the feature scaler, and the target scaler or the mapping from labels to codes."""
     spark = prepared.rows.sparkSession

@@ -6,17 +6,15 @@ cleaned elsewhere, :func:`prepare_as_is`. Small aggregates decide the schema; th
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import (
-    all_finite,
     all_present,
     clean_name,
     column,
@@ -34,7 +32,7 @@ from tidecast.operators.gaps import interpolate
 from tidecast.operators.order import POS, SERIES_ROWS, OrderedRows, in_order
 from tidecast.operators.outliers import fit_fences
 from tidecast.operators.profile import profile_table
-from tidecast.operators.sampling import CLASS_SIZE_RATIO, DEFAULT_SEED, shuffle_train, shuffled_positions
+from tidecast.operators.sampling import DEFAULT_SEED, class_cap, shuffle_train, shuffled_positions, undersample
 from tidecast.operators.scaling import Scaler, check_scaler_kind, fit_scaler, flag_scale
 from tidecast.operators.schema import (
     as_numbers,
@@ -44,9 +42,9 @@ from tidecast.operators.schema import (
     require_columns,
     require_distinct,
 )
-from tidecast.operators.splits import SPLIT, TRAIN, SplitRatios, only, with_split
+from tidecast.operators.splits import SPLIT, SPLITS, TRAIN, SplitRatios, only, with_split
 from tidecast.operators.windows import Lag, check_window, look_ahead
-from tidecast.runtime import collect_at_most
+from tidecast.runtime import collect_at_most, side_by_side
 from tidecast.sources.storage import materialise, working_table
 
 MOST_CLASSES = 1_000
@@ -101,6 +99,12 @@ class Prepared:
     labels: Sequence[Any] | None = None
     bad_dates: DataFrame | None = None
 
+    @cached_property
+    def split_sizes(self) -> Mapping[str, int]:
+        """The number of train, validation and test rows."""
+        found = dict(self.rows.groupBy(SPLIT).count().collect())
+        return {split: found.get(split, 0) for split in SPLITS}
+
     @cached_property
     def flag_counts(self) -> Mapping[tuple[str, str], Mapping[int, int]]:
         """Rows per code for each split and coded column: at most three counts per flag."""
@@ -118,8 +122,10 @@ class Prepared:
         target = [self.recipe.target] if self.labels is None else []
         if kind is None:
             return Scaler.identity([*self.features.names, *target])
-        scales = dict(fit_scaler(only(self.rows, TRAIN), [*self.features.numeric, *target], kind).scales)
-        in_train = {name: self.flag_counts.get((TRAIN, name), {}) for name in self.features.coded}
+        fit_measures = partial(fit_scaler, only(self.rows, TRAIN), [*self.features.numeric, *target], kind)
+        measures, counts = side_by_side(self.rows.sparkSession, [fit_measures, lambda: self.flag_counts])
+        scales = dict(measures.scales)
+        in_train = {name: counts.get((TRAIN, name), {}) for name in self.features.coded}
         n_train = max((sum(counts.values()) for counts in in_train.values()), default=0)
         for flag in self.features.flags:
             scales[flag.name] = flag_scale(in_train[flag.column].get(flag.code, 0), n_train, kind)
@@ -186,12 +192,9 @@ def prepare_classification(raw: DataFrame, recipe: Recipe) -> Prepared:
         rows = materialise(shifted.drop(POS, SERIES_ROWS))
 
     rows, sizes = code_classes(rows, recipe.target)
-    cap = math.floor(min(sizes.values(), default=0) * CLASS_SIZE_RATIO)
-    n_rows, n_kept = sum(sizes.values()), sum(min(size, cap) for size in sizes.values())
-    if n_kept < n_rows:
-        drawn = shuffled_positions(rows, recipe.id_column, recipe.seed, within=[recipe.target], n_rows=n_rows)
-        rows = materialise(drawn.where(F.col(POS) < cap).drop(POS, SERIES_ROWS))
-    shuffled = shuffled_positions(rows, recipe.id_column, recipe.seed, n_rows=n_kept)
+    counts = list(sizes.values())
+    balanced = undersample(rows, recipe.target, counts, recipe.id_column, recipe.seed)
+    shuffled = shuffled_positions(balanced, recipe.id_column, recipe.seed, n_rows=len(counts) * class_cap(counts))
     return Prepared(materialise(with_split(shuffled, recipe.ratios)), recipe, features, list(sizes), bad_dates)
 
 
@@ -208,11 +211,11 @@ def prepare_as_is(raw: DataFrame, recipe: Recipe, classify: bool = False) -> Pre
     return Prepared(split, recipe, features, list(sizes) if classify else None, bad_dates)
 
 
-def require_complete(prepared: Prepared) -> Prepared:
-    """Fail if a table taken as it is has gaps in its features, target or date, which no model could use."""
+def require_complete(prepared: Prepared, allow_feature_gaps: bool = False) -> Prepared:
+    """Fail if a table taken as it is lacks a target or, unless its model can do without, a feature or date."""
     recipe = prepared.recipe
-    measures = [recipe.target, *prepared.features.numeric]
-    is_usable = all_finite(measures) & all_present([*measures, *recipe.roles])
+    measures = [recipe.target, *([] if allow_feature_gaps else prepared.features.numeric)]
+    is_usable = all_present([*measures, *([] if allow_feature_gaps else recipe.roles)])
     if unusable := as_numbers(prepared.rows, measures).where(~is_usable).take(1):
         raise ValueError(f"the table is not fully prepared; this row has missing values: {unusable[0]}")
     return prepared

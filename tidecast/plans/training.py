@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
+from itertools import compress
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,8 +62,8 @@ class Model:
     def score(self, raw: DataFrame, threshold: float | None = None) -> DataFrame:
         """:meth:`predict` for rows as they come: names are cleaned, text is coded and a text date is read.
 
-        Nothing is interpolated, so rows never affect one another. A row that lacks a numeric feature or its
-        date gets a null prediction.
+        Nothing is interpolated, so rows never affect one another. A row gets a null prediction if it lacks
+        its date, or a numeric feature that was never missing in training.
         """
         rows = normalise_names(raw)
         date = self.date if self.kind == ADDITIVE else None
@@ -72,7 +73,8 @@ class Model:
         texts = {f"_text{n}": name for n, name in enumerate(self.features.coded)}
         coded = self.features.encode(rows.withColumns({slot: column(name) for slot, name in texts.items()}))
         scored = self.predict(coded, threshold).withColumns({name: F.col(slot) for slot, name in texts.items()})
-        is_complete = all_of(number(name).isNotNull() for name in self.features.numeric)
+        optional = set(compress(self.features.numeric, self.estimator.bins.knows_gaps)) if self.kind == BOOSTED else ()
+        is_complete = all_of(number(name).isNotNull() for name in self.features.numeric if name not in optional)
         outputs = ["predicted"] if self.labels is None else ["probabilities", "predicted"]
         return scored.withColumns({name: F.when(is_complete, F.col(name)) for name in outputs}).drop(*texts)
 

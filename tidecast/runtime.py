@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -21,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SMALL_TASK_CELLS = 100_000
+LARGE_TASK_CELLS = 32_000_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Every job also runs on a session of your own."""
@@ -33,6 +37,15 @@ def size_setting(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(f"spark.tidecast.{name}", str(default)))
 
 
+def task_count(spark: SparkSession, n_cells: int) -> int:
+    """How many tasks share work that grows with a table's cells rather than its bytes.
+
+    At least two, then up to one per core, then as many as keep each task bounded.
+    """
+    worthwhile = min(n_cells // SMALL_TASK_CELLS, spark.sparkContext.defaultParallelism)
+    return max(2, worthwhile, math.ceil(n_cells / size_setting(spark, "cellsPerTask", LARGE_TASK_CELLS)))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn fitted state or a report into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)
