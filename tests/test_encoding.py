@@ -14,7 +14,7 @@ from tidecast.jobs.ordering import shuffle_train_rows
 from tidecast.models.features import MOST_FLAGS, FeatureSet
 from tidecast.operators.encoding import decode, encode, value_codes
 from tidecast.operators.lookup import attach
-from tidecast.operators.sampling import mark_balanced
+from tidecast.operators.sampling import mark_balanced, undersample
 from tidecast.operators.scaling import Scaler
 from tidecast.operators.schema import drop_columns, normalise_names
 from tidecast.sources.storage import materialise
@@ -73,7 +73,8 @@ def test_too_many_flags_are_an_error_not_a_truncation(spark):
 
 
 def test_the_balancing_draw_is_exact_unbiased_and_independent_of_storage(spark, configure):
-    rows = spark.range(6_000).selectExpr("id", "CASE id % 12 WHEN 0 THEN 'rare' WHEN 1 THEN null ELSE 'common' END AS y")
+    label = "CASE id % 12 WHEN 0 THEN 'rare' WHEN 1 THEN null ELSE 'common' END"
+    rows = spark.range(6_000).selectExpr("id", f"{label} AS y")
     kept = tuples(mark_balanced(rows, "y", "id").where("kept"), "id", "y")
     assert Counter(label for _, label in kept) == {"rare": 500, "common": 600}
     assert np.mean([row_id for row_id, label in kept if label == "common"]) == pytest.approx(3_000, abs=250)
@@ -82,6 +83,20 @@ def test_the_balancing_draw_is_exact_unbiased_and_independent_of_storage(spark,
     assert tuples(mark_balanced(rows, "y", "id", seed=1).where("kept"), "id", "y") != kept
 
 
+def test_undersampling_is_an_exact_unbiased_filter(spark, capsys):
+    rows = spark.range(60_000).selectExpr("id", "int(CASE id % 12 WHEN 0 THEN 1 ELSE id % 2 * 2 END) AS code")
+    sizes = [25_000, 5_000, 30_000]
+    balanced = undersample(rows, "code", sizes, "id")
+    balanced.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    kept = tuples(balanced)
+    assert Counter(code for _, code in kept) == {0: 6_000, 1: 5_000, 2: 6_000}
+    assert np.mean([row_id for row_id, code in kept if code != 1]) == pytest.approx(30_000, abs=600)
+    assert tuples(undersample(rows.repartition(3), "code", sizes, "id")) == kept
+    with pytest.raises(ValueError, match="not unique"):
+        undersample(rows.withColumn("id", F.lit(1)), "code", sizes, "id")
+
+
 def test_balanced_tiers_keep_the_planned_number_of_users(spark, data_dir):
     tiers = balance_classes(spark, data_dir).toPandas().groupby("tier")
     cap = math.floor(1.2 * tiers.size().min())

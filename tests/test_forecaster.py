@@ -79,7 +79,8 @@ def test_the_fit_reaches_the_posterior_mode_of_the_raw_design_matrix(planted, pa
     ids=["one row", "one instant", "all zero", "constant"],
 )
 def test_degenerate_histories_forecast_their_level(spark, days, values):
-    rows = frame(spark, [("train", float(day), value) for day, value in zip(days, values)], "split string, d double, y double")
+    history = [("train", float(day), value) for day, value in zip(days, values)]
+    rows = frame(spark, history, "split string, d double, y double")
     problem = ForecastProblem(rows, F.col("d"), FeatureSet(), "y")
     for params in VARIANTS:
         later = problem.fit(params).predict(spark.range(1), F.lit(days[-1] + 1.0), FeatureSet(), "y")

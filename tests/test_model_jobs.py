@@ -8,14 +8,14 @@ import pytest
 
 from tests.support import assert_matches_sql, duck, rmse
 from tidecast.jobs import boosting, forecasting, preparing, tuning
-from tidecast.jobs.preparing_sql import PREPARED_AIR, PREPARED_RETAIL, prepared_table
+from tidecast.jobs.preparing_sql import PREPARED_AIR, PREPARED_MEALS, PREPARED_RETAIL, prepared_table
 from tidecast.jobs.shared_sql import split
 
-MEAL_MEASURES = ["week_no", "area_km2", "base_price", "checkout_price", "emailed", "featured", "rating"]
 RETAIL_MEASURES = ["retail_sales", "retail_transfers", "warehouse_sales"]
 
-MEALS = prepared_table("meal_orders", "row_id", "num_orders", MEAL_MEASURES, ["category", "cuisine"])
-UNDATED_RETAIL = prepared_table("retail_months", "row_id", "retail_sales_future", RETAIL_MEASURES, ["supplier", "item_type"])
+UNDATED_RETAIL = prepared_table(
+    "retail_months", "row_id", "retail_sales_future", RETAIL_MEASURES, ["supplier", "item_type"]
+)
 ORDERS = f"WITH kept AS {split('factory_orders', 'row_id', train=0.7, val=0.15, each=True)}"
 LATEST_DAYS = """(SELECT * FROM store_demand WHERE sale_date IS NOT NULL AND units IS NOT NULL AND promo IS NOT NULL
                   QUALIFY row_id = max(row_id) OVER (PARTITION BY store_id, item_id, sale_date))"""
@@ -29,7 +29,7 @@ def _by_split(rows):
 @pytest.mark.parametrize(
     ("job", "kept", "key", "target"),
     [
-        (boosting.train_boosted_regression, MEALS, "row_id", "num_orders"),
+        (boosting.train_boosted_regression, PREPARED_MEALS, "row_id", "num_orders"),
         (boosting.train_boosted_wide, UNDATED_RETAIL, "row_id", "retail_sales_future"),
         (boosting.train_boosted_prepared, ORDERS, "row_id", "planned_qty"),
         (forecasting.train_additive_forecast, PREPARED_AIR, "reading_id", "nox"),
@@ -52,7 +52,8 @@ def test_a_regression_run_uses_the_right_rows_and_beats_the_mean(spark, data_dir
 def test_one_model_over_recent_history_beats_repeating_the_last_value(spark, data_dir):
     result = boosting.boosted_history_forecast(spark, data_dir)
     sql = f"""{DEMAND} SELECT row_id, store_id, item_id, split,
-              lag(units::DOUBLE) OVER (PARTITION BY store_id, item_id ORDER BY pos) AS last_units, units::DOUBLE AS actual
+              lag(units::DOUBLE) OVER (PARTITION BY store_id, item_id ORDER BY pos) AS last_units,
+              units::DOUBLE AS actual
               FROM kept QUALIFY pos >= 7"""
     assert_matches_sql(result.drop("predicted"), data_dir, sql)
     *_, test = _by_split(result.toPandas())
@@ -65,7 +66,8 @@ def test_series_forecasts_beat_each_series_mean(spark, data_dir, job):
     sql = f"{DEMAND} SELECT row_id, sale_date, split, units::DOUBLE AS actual FROM kept WHERE n >= 3"
     assert_matches_sql(result.select("row_id", "sale_date", "split", "actual"), data_dir, sql)
     rows = result.toPandas()
-    rows["mean"] = rows["actual"].where(rows["split"] == "train").groupby([rows["store_id"], rows["item_id"]]).transform("mean")
+    in_train = rows["actual"].where(rows["split"] == "train")
+    rows["mean"] = in_train.groupby([rows["store_id"], rows["item_id"]]).transform("mean")
     *_, test = _by_split(rows)
     assert rmse(test["actual"], test["predicted"]) < 0.7 * rmse(test["actual"], test["mean"])
     if "trend" in rows:
@@ -173,5 +175,6 @@ def test_a_search_in_instalments_equals_an_unbroken_one(spark, data_dir):
     assert resumed["attempt"].tolist() == [1] * 40 + [2] * 60
     assert resumed.drop(columns="attempt").equals(unbroken.drop(columns="attempt"))
     assert len(resumed.groupby(["seasonality_mode", "growth"])) == 4
-    ((spread,),) = duck(data_dir).sql(f"{ORDERS} SELECT stddev_pop(planned_qty) FROM kept WHERE split = 'val'").fetchall()
+    sql = f"{ORDERS} SELECT stddev_pop(planned_qty) FROM kept WHERE split = 'val'"
+    ((spread,),) = duck(data_dir).sql(sql).fetchall()
     assert resumed["loss"].min() < 0.5 * spread

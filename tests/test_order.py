@@ -27,7 +27,9 @@ def series():
     """Each series' ``(key, id, step, value)`` rows in order: steps repeat and end in nulls, values have long gaps."""
     random, found, next_id = np.random.default_rng(3), {}, 0
     for key, length in SERIES_LENGTHS.items():
-        values = [None if random.random() < 0.4 or 20 < i < 45 or key == "dead" else random.normal() for i in range(length)]
+        values = [
+            None if random.random() < 0.4 or 20 < i < 45 or key == "dead" else random.normal() for i in range(length)
+        ]
         steps = [None if i > length - 3 else i // 3 for i in range(length)]
         found[key] = [(key, next_id + 10 * i, steps[i], values[i]) for i in range(length)]
         next_id -= 10_000
@@ -36,7 +38,8 @@ def series():
 
 @pytest.fixture
 def ordered(spark, series, any_piece_size):
-    rows = frame(spark, [row for own in series.values() for row in own], "`the key` string, id long, step int, `x.y` double")
+    schema = "`the key` string, id long, step int, `x.y` double"
+    rows = frame(spark, [row for own in series.values() for row in own], schema)
     return in_order(rows, ["step", "id"], ["the key"])
 
 
@@ -82,7 +85,9 @@ def test_non_finite_values_are_gaps_and_ends_take_the_nearest_value(spark):
 
 def test_a_hot_series_is_spread_even_when_all_its_times_are_equal(spark, configure):
     configure(rowsPerPiece=2_000)
-    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id div 100) AS key", "timestamp_ntz'2021-01-01' AS t")
+    rows = spark.range(90_000).selectExpr(
+        "id", "if(id % 3 = 0, -1, id div 100) AS key", "timestamp_ntz'2021-01-01' AS t"
+    )
     sizes = in_order(rows, ["t", "id"], ["key"]).rows.groupBy("key", PIECE).count()
     assert sizes.agg(F.max("count")).first()[0] < 4_500
     assert tuples(sizes.where(F.col(PIECE).isNotNull()).select("key").distinct()) == [(-1,)]
@@ -103,6 +108,45 @@ def test_extreme_keys_survive_the_trip_through_the_cuts(spark):
         assert tuples(with_positions(rows, [key]), "pos", "id") == list(enumerate(ids))
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        "(1L << 62) + k",
+        "-(1L << 62) - k * 1000",
+        "timestamp_ntz'1970-01-01' + make_dt_interval(0, 0, 0, (k - 3) * 0.4)",
+        "timestamp_ntz'9999-12-31' + make_dt_interval(0, 0, 0, k * 0.000001)",
+        "timestamp_micros(k * 400000 - 1000000)",
+        "date_add(date'1969-12-29', int(k))",
+        "array(-0D, 0D, double('NaN'), double('-inf'), 1e305D, 1e306D, 1D)[k]",
+        "concat(repeat('same start ', 20), k)",
+        "cast(k AS decimal(30, 2))",
+        "k > 2",
+    ],
+)
+def test_heavily_tied_keys_of_any_type_are_cut_evenly_and_numbered_exactly(spark, configure, key):
+    configure(rowsPerPiece=40)
+    rows = spark.range(1_500).selectExpr("id", "nullif(pmod(hash(id), 8), 7) AS k").selectExpr("id", f"{key} AS key")
+    ordered = in_order(rows, ["key", "id"])
+    expected = [row.id for row in rows.sort(F.asc_nulls_last("key"), "id").select("id").collect()]
+    assert tuples(ordered.numbered(), "pos", "id") == list(enumerate(expected))
+    assert max(piece.end - piece.start for piece in ordered.pieces()[0]) < 100
+
+
+def test_as_many_pieces_as_a_huge_table_has_leave_the_plan_workable(spark, configure):
+    configure(rowsPerPiece=1)
+    rows = spark.range(130_000).selectExpr("id", "id % 2 AS key", "id div 1000 AS t", "if(id % 14 < 2, id, null) AS x")
+    ordered = in_order(rows, ["t", "id"], ["key"])
+    assert len(ordered.series_of_piece) > 30_000
+    shifted = shift_target(interpolate(ordered, ["x"]), "x", 3).where("id < 129900")
+    assert tuples(shifted.groupBy(F.expr("pos = id div 2 AND x = id + 6")).count()) == [(True, 129_900)]
+
+
+def test_windows_scan_and_shuffle_their_table_once(spark, capsys):
+    history_windows(in_order(spark.range(1_000), ["id"]), F.col("id"), length=3).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Range (") == 1
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
 def test_tables_shorter_than_the_shift_give_no_rows(spark, n_rows):
     rows = interpolate(in_order(spark.range(n_rows).selectExpr("id", "id AS y"), ["id"]), ["y"])

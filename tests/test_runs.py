@@ -13,15 +13,17 @@ from tests.support import frame, rmse, tuples
 from tidecast.cli import main
 from tidecast.jobs import configured, preparing
 from tidecast.jobs.datasets import RAW_TABLES
+from tidecast.operators.profile import unusable_columns
 from tidecast.plans.preparation import Recipe, prepare_classification, prepare_regression
 from tidecast.plans.run_files import read_run_file
 from tidecast.plans.runs import RunDescription
+from tidecast.plans.training import Model
 
 EXAMPLES = sorted((Path(__file__).parent.parent / "examples").glob("*.yaml"))
 
 
 def _read_export(folder):
-    return pd.concat(pd.read_csv(part) for part in (folder / "table").glob("*.csv")).sort_values("pos")
+    return pd.concat(pd.read_csv(part) for part in sorted((folder / "table").glob("*.csv")))
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +36,8 @@ def shop(spark):
     rows[4] = (*rows[4][:3], None, *rows[4][4:])
     rows[7] = (*rows[7][:6], 9_000.0)
     rows.append((1_000, "2021-02-30", *rows[0][2:]))
-    schema = "row_id long, `sale day` string, printed string, `air temp` double, sparse double, kind string, `cups sold` double"
+    schema = "row_id long, `sale day` string, printed string, `air temp` double, sparse double, kind string"
+    schema += ", `cups sold` double"
     return frame(spark, rows, schema).checkpoint()
 
 
@@ -95,9 +98,53 @@ def test_the_example_descriptions_are_sound(path):
     assert read_run_file(str(path)).description.target_col
 
 
+def _sectioned_file(folder, fixed, searched=None):
+    data = {"traindir": "in.csv", "target": "y", "train_val_test_ratio": [0.6, 0.3], "n_hist": 2, "date_col": None}
+    model = {"load_model": False, "hyperparameter_defaults": fixed, "hyperparameter_tuning": searched}
+    run = {"tasktype": "Classification", "model": "xgboost", "modelpath": "saved"}
+    (folder / "run.json").write_text(json.dumps({"init_config": run, "data_config": data, "model_config": model}))
+    return f"{folder}/run.json"
+
+
+def test_a_sectioned_file_becomes_the_same_description_as_a_flat_one(tmp_path):
+    searched = [
+        {"name": "max_depth", "type": "randint", "bounds": [2, 6]},
+        {"name": "booster", "type": "choice", "values": ["gbtree", "dart"]},
+    ]
+    found = read_run_file(_sectioned_file(tmp_path, {"n_estimators": 7, "device": "cuda"}, searched))
+    flat = {"task_type": "Classification", "target_col": "y", "train_ratio": 0.6, "val_ratio": 0.3, "n_hist": 2}
+    flat |= {"params": {"trees": 7}, "search_space": [{"param": "depth", "kind": "randint", "low": 2, "high": 6}]}
+    assert found == (RunDescription.from_mapping({**flat, "mixed_dates": True, "allow_gaps": True}), "in.csv")
+
+
+@pytest.mark.parametrize("fixed", [{"booster": "gblinear"}, {"objective": "count:poisson"}, {"subsample": 0.5}])
+def test_a_parameter_that_would_change_the_model_is_never_ignored(tmp_path, fixed):
+    with pytest.raises(ValueError, match="no parameters"):
+        read_run_file(_sectioned_file(tmp_path, fixed))
+
+
+def test_boosted_trees_learn_from_gaps_in_a_prepared_table_when_allowed(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id", "nullif(id % 4, 0) AS x", "id % 3 AS z", "if(id % 4 = 0, 50, id % 4) AS y")
+    description = RunDescription("regression", "y", preprocessed=True, allow_gaps=True, params={"trees": 8, "rate": 1})
+    description.train(rows, str(tmp_path))
+    new = frame(spark, [(0, None, 1), (1, 3, 1), (2, 3, None)], "id long, x long, z long")
+    scored = tuples(Model.load(spark, f"{tmp_path}/model").score(new), "id", "predicted")
+    assert scored == [(0, pytest.approx(50, abs=0.1)), (1, pytest.approx(3, abs=0.1)), (2, None)]
+
+
+def test_unusable_columns_are_found_by_their_values_and_dropped_on_request(spark):
+    rows = spark.range(50).selectExpr(
+        "id * 7 AS row_id", "49 - id AS down", "id + 1 AS up", "id AS y", "2.5 AS same", "'1/2/2021' AS printed"
+    )
+    assert unusable_columns(rows, "row_id") == {"up": "row_number", "same": "constant", "printed": "date"}
+    assert unusable_columns(rows.selectExpr("row_id", "up", "down AS index"), "row_id") == {"index": "row_number"}
+    assert RunDescription("regression", "y", drop_unusable=True).prepare(rows).features.names == ["down"]
+
+
 def test_the_wide_export_holds_every_flag_scaled_as_reported(spark, tiny_dir, tmp_path):
     report = preparing.prepare_wide_export(spark, tiny_dir, str(tmp_path)).toPandas().set_index("column_name")
     table = _read_export(tmp_path)
+    assert table["pos"].tolist() == list(range(len(table)))
     features = sorted(set(report.index) - {"retail_sales_future"})
     assert table.columns.tolist() == ["row_id", "pos", "split", *features, "retail_sales_future", "date"]
     train, test = (table.loc[table["split"] == name, report.index] for name in ("train", "test"))
@@ -122,7 +169,10 @@ def described_runs(tiny_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "written"),
-    [(configured.run_configured_exports, "feature_scaler.json"), (configured.run_configured_training, "model/model.json")],
+    [
+        (configured.run_configured_exports, "feature_scaler.json"),
+        (configured.run_configured_training, "model/model.json"),
+    ],
 )
 def test_configured_runs_report_every_description_and_finish_the_sound_ones(spark, described_runs, job, written):
     report = job(spark, str(described_runs), f"{described_runs}/out")
@@ -134,12 +184,14 @@ def test_configured_runs_report_every_description_and_finish_the_sound_ones(spar
 @pytest.mark.parametrize("kind", ["boosted", "additive"])
 def test_the_command_line_goes_from_a_csv_file_to_scores_of_new_rows(spark, tmp_path, kind):
     random, n = np.random.default_rng(0), 300
-    table = pd.DataFrame({"Date": pd.date_range("2021-01-01", periods=n).strftime("%m/%d/%Y"), "air temp": random.random(n)})
+    dates = pd.date_range("2021-01-01", periods=n).strftime("%m/%d/%Y")
+    table = pd.DataFrame({"Date": dates, "air temp": random.random(n)})
     table["shop's name"] = random.choice(["north", "south"], n)
     table["NOx(GT)"] = 50 + 20 * table["air temp"] + 10 * (table["shop's name"] == "north")
     table.loc[5, "air temp"] = None
     table.to_csv(tmp_path / "in.csv", index=False)
-    description = {"task_type": "Regression", "model_kind": kind, "target_col": "NOx(GT)", "date_col": "Date", "mixed_dates": True}
+    description = {"task_type": "Regression", "model_kind": kind, "target_col": "NOx(GT)"}
+    description |= {"date_col": "Date", "mixed_dates": True}
     (tmp_path / "run.json").write_text(json.dumps(description))
 
     source = ["--input", f"{tmp_path}/in.csv", "--copy", f"{tmp_path}/copy"]

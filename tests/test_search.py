@@ -17,7 +17,9 @@ SPACE = [
 
 
 def bowl(candidates):
-    return [(p["n"] - 3) ** 2 + (p["x"] - 2) ** 2 + (math.log(p["rate"]) + 5) ** 2 + (p["mode"] != "b") for p in candidates]
+    return [
+        (p["n"] - 3) ** 2 + (p["x"] - 2) ** 2 + (math.log(p["rate"]) + 5) ** 2 + (p["mode"] != "b") for p in candidates
+    ]
 
 
 def test_trials_stay_in_range_and_improve_on_random_ones(spark, tmp_path):

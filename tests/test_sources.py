@@ -20,7 +20,9 @@ def _records(spark, texts):
 
 def test_csv_types_come_from_all_values(spark, tmp_path):
     path = tmp_path / "in.csv"
-    path.write_text('n,load (k.W),ok,note,huge,none\n1,NA,True,"a, ""b""\nc",1,\n+2,1e2,false, 7,99999999999999999999,N/A\n')
+    path.write_text(
+        'n,load (k.W),ok,note,huge,none\n1,NA,True,"a, ""b""\nc",1,\n+2,1e2,false, 7,99999999999999999999,N/A\n'
+    )
     rows = read_csv(spark, str(path), line_breaks=True)
     assert [kind for _, kind in rows.dtypes] == ["bigint", "bigint", "double", "boolean", "string", "double", "double"]
     assert tuples(rows) == [(0, 1, None, True, 'a, "b"\nc', 1.0, None), (1, 2, 100.0, False, " 7", 1e20, None)]

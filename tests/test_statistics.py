@@ -58,7 +58,8 @@ def test_values_on_a_fence_are_kept(spark):
     ("kind", "centre", "scale"), [("standard", 4, math.sqrt(12.5)), ("minmax", 1, 9), ("robust", 2.5, 3)]
 )
 def test_scalers_fit_save_and_invert(spark, tmp_path, kind, centre, scale):
-    rows = frame(spark, [(a, 0.1, None) for a in (1.0, 2.0, 3.0, 10.0, math.nan)], "a double, constant double, empty int")
+    values = [(a, 0.1, None) for a in (1.0, 2.0, 3.0, 10.0, math.nan)]
+    rows = frame(spark, values, "a double, constant double, empty int")
     fit_scaler(rows, rows.columns, kind).save(spark, f"{tmp_path}/scaler.json")
     scaler = Scaler.load(spark, f"{tmp_path}/scaler.json")
     assert scaler.scales == {"a": pytest.approx((4, centre, scale)), "constant": (5, 0.1, 1), "empty": (0, None, None)}
@@ -113,7 +114,8 @@ def test_r2_handles_constant_single_and_shifted_actuals(spark):
         "plain": [(1, 1), (2, 3), (3, 3)],
         "shifted": [(1e9 + 1, 1e9 + 1), (1e9 + 2, 1e9 + 3), (1e9 + 3, 1e9 + 3)],
     }
-    rows = frame(spark, [(key, *pair) for key, own in cases.items() for pair in own], "k string, actual double, predicted double")
+    pairs = [(key, *pair) for key, own in cases.items() for pair in own]
+    rows = frame(spark, pairs, "k string, actual double, predicted double")
     found = dict(tuples(regression_scores(rows, ["k"]), "k", "r2"))
     assert [found[key] for key in cases] == [None, 1, 0, pytest.approx(0.5), pytest.approx(0.5)]
 

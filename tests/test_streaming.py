@@ -102,7 +102,8 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
 def test_a_resumed_stream_keeps_the_state_it_was_started_with(spark, source, tmp_path, job, table):
     next(_deliveries(source, tmp_path, table, [1.0], in_order=True))
     first = tuples(job(spark, str(tmp_path), f"{tmp_path}/out").drop("is_new"))
-    rows = pq.read_table(f"{source}/{table}.parquet").sort_by(pq.read_table(f"{source}/{table}.parquet").column_names[0])
+    rows = pq.read_table(f"{source}/{table}.parquet")
+    rows = rows.sort_by(rows.column_names[0])
     resent = rows[:150].set_column(0, rows.column_names[0], [np.arange(150) + 10**15])
     pq.write_table(resent, tmp_path / f"{table}.parquet/resent.parquet")
     second = tuples(job(spark, str(tmp_path), f"{tmp_path}/out").drop("is_new"))

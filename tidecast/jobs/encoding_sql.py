@@ -20,7 +20,8 @@ FROM retail_months
 """
 
 _CLASSES = " UNION ALL ".join(
-    f"""SELECT '{name}' AS target_name, {name}::VARCHAR AS label, (row_number() OVER (ORDER BY {name}) - 1)::INT AS code,
+    f"""SELECT '{name}' AS target_name, {name}::VARCHAR AS label,
+        (row_number() OVER (ORDER BY {name}) - 1)::INT AS code,
             count(*) AS n_rows, (count(*) OVER ())::INT AS n_classes, min(count(*)) OVER () * 12 // 10 AS cap
         FROM user_activity WHERE {name} IS NOT NULL GROUP BY {name}"""
     for name in ("is_churner", "d3_come", "is_purchaser", "tier")

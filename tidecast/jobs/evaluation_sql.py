@@ -28,12 +28,14 @@ GROUP BY model_id, metric
 _CLASSES = f"""
 WITH counts AS (
     SELECT model_id, split_name, label, count(*) FILTER (actual_label = label) AS support,
-        count(*) FILTER (predicted_label = label) AS n_called, count(*) FILTER (actual_label = predicted_label) AS correct
+        count(*) FILTER (predicted_label = label) AS n_called,
+        count(*) FILTER (actual_label = predicted_label) AS correct
     FROM (SELECT *, unnest(list_distinct([actual_label, predicted_label])) AS label FROM {USABLE_LABELS})
     GROUP BY model_id, split_name, label),
 classes AS (
     SELECT *, if(p + r = 0, 0, 2 * p * r / (p + r)) AS f
-    FROM (SELECT *, if(n_called = 0, 0, correct / n_called) AS p, if(support = 0, 0, correct / support) AS r FROM counts))
+    FROM (SELECT *, if(n_called = 0, 0, correct / n_called) AS p, if(support = 0, 0, correct / support) AS r
+          FROM counts))
 """
 
 CLASSIFICATION_SCORES = f"""{_CLASSES}

@@ -87,7 +87,8 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     return small_frame(
         spark,
         [(row.kind, row.split, row.n_rows, baseline[row.split], row.rmse, row.mae, row.kind == best) for row in scores],
-        "model_kind string, split string, n_rows bigint, baseline_rmse double, rmse double, mae double, is_best boolean",
+        "model_kind string, split string, n_rows bigint, baseline_rmse double, rmse double, mae double,"
+        " is_best boolean",
     )
 
 
@@ -115,14 +116,17 @@ def forecast_per_series(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def forecast_multiplicative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store item's units as ``trend * (1 + effect)``, so that seasons and promotions grow with its level."""
-    forecasts = forecast_series(daily_demand(spark, data_dir), DEMAND, AdditiveParams(seasonality_mode="multiplicative"))
+    params = AdditiveParams(seasonality_mode="multiplicative")
+    forecasts = forecast_series(daily_demand(spark, data_dir), DEMAND, params)
     fitted = _with_actual(forecasts).where("predicted IS NOT NULL")
     return fitted.select("row_id", *STORE_ITEM, "sale_date", SPLIT, "actual", "trend", "effect", "predicted")
 
 
 def tune_forecast_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of growth and seasonality mode on every store item, with each item's best one marked."""
-    candidates = [AdditiveParams(growth=growth, seasonality_mode=mode) for growth in GROWTHS for mode in SEASONALITY_MODES]
+    candidates = [
+        AdditiveParams(growth=growth, seasonality_mode=mode) for growth in GROWTHS for mode in SEASONALITY_MODES
+    ]
     compared = compare_on_series(daily_demand(spark, data_dir), DEMAND, candidates)
     return compared.select(*STORE_ITEM, "growth", "seasonality_mode", "loss", "baseline_loss", "is_best")
 

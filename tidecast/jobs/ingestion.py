@@ -11,7 +11,9 @@ from tidecast.sources.storage import output_folder
 from tidecast.sources.tables import read_table
 
 
-def load_csv_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None, key: str = "power") -> DataFrame:
+def load_csv_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, key: str = "power"
+) -> DataFrame:
     """Parse a data set's records into typed rows with a status, quarantining those that do not fit.
 
     The rows are kept as a Parquet copy in ``output_dir``; a later call with the same folder reads that copy.

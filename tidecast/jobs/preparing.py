@@ -5,29 +5,33 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import all_finite, all_present, constant
 from tidecast.jobs.datasets import (
+    MEALS,
     RETAIL,
     RETAIL_MEASURES,
     RETAIL_TEXTS,
     STORE_ITEM,
     USER_FLAGS,
     prepared_air,
+    prepared_meals,
     prepared_retail,
     prepared_users,
 )
 from tidecast.models.features import FeatureSet
 from tidecast.models.selection import Selection, select_features
-from tidecast.operators.order import POS
-from tidecast.operators.splits import SPLIT
+from tidecast.operators.order import POS, with_positions
+from tidecast.operators.scaling import Scaler
+from tidecast.operators.splits import SPLIT, with_split
 from tidecast.operators.windows import check_window
 from tidecast.plans.export import export_table, range_report, save_fitted_state
-from tidecast.plans.preparation import Recipe, code_classes, complete_measures, prepare_regression
+from tidecast.plans.preparation import Prepared, Recipe, code_classes, complete_measures, prepare_regression
 from tidecast.plans.sequences import prepare_each_series, scaled_windows
 from tidecast.runtime import small_frame
+from tidecast.sources.csv_files import read_csv_through_copy
 from tidecast.sources.storage import output_folder
 from tidecast.sources.tables import read_table
 
@@ -39,9 +43,38 @@ def prepare_regression_export(spark: SparkSession, data_dir: str, output_dir: st
     """
     prepared = prepared_air(spark, data_dir)
     export_table(prepared, output_folder(spark, output_dir, "air-export"))
-    features = prepared.features.scaled_array(prepared.scaler).alias("features")
-    target = prepared.scaler.scaled("nox").alias("target")
-    return prepared.rows.select("reading_id", POS, SPLIT, "measured_at", features, target)
+    return prepared.rows.select("reading_id", POS, SPLIT, "measured_at", *_scaled_example(prepared))
+
+
+def prepare_forward_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export readings for predicting NOx three kept rows ahead from the CO and NO2 of this row and the one before.
+
+    Returns one row per example; ``features`` holds the scaled ``co``, ``co_lag1``, ``no2`` and ``no2_lag1``.
+    """
+    readings = read_table(spark, data_dir, "air_readings").select("reading_id", "co", "no2", "nox")
+    recipe = Recipe(target="nox", id_column="reading_id", fw_steps=3, n_hist=2, drop_sparse=False)
+    prepared = prepare_regression(readings, recipe)
+    export_table(prepared, output_folder(spark, output_dir, "forward-export"))
+    return prepared.rows.select("reading_id", POS, SPLIT, *_scaled_example(prepared))
+
+
+def _scaled_example(prepared: Prepared) -> list[Column]:
+    features = prepared.features.scaled_array(prepared.scaler)
+    return [features.alias("features"), prepared.scaler.scaled(prepared.recipe.target).alias("target")]
+
+
+def reload_exported_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the meal orders, then load the files as a later run would load any CSV table that is already prepared.
+
+    Types are inferred, a Parquet ``copy`` is kept, and the split is made anew from the line order alone. Returns
+    every row's new position and split with its target back in orders, which shows that the export lost nothing.
+    """
+    folder = output_folder(spark, output_dir, "reloaded-export")
+    export_table(prepared_meals(spark, data_dir), folder)
+    loaded = read_csv_through_copy(spark, f"{folder}/table", f"{folder}/copy", id_column="line_no", line_breaks=True)
+    rows = with_split(with_positions(loaded.select("line_no", "row_id", MEALS.target), ["line_no"]), MEALS.ratios)
+    orders = Scaler.load(spark, f"{folder}/target_scaler.json").restored(MEALS.target, F.col(MEALS.target))
+    return rows.select(F.col("row_id").cast("bigint"), POS, SPLIT, orders.alias(MEALS.target))
 
 
 def prepare_classification_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,7 +89,7 @@ def prepare_classification_export(spark: SparkSession, data_dir: str, output_dir
 
 
 def prepare_wide_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the retail months with a column for each of hundreds of flags; returns each column's scale and test range."""
+    """Export the retail months with hundreds of flag columns; returns each column's scale and test range."""
     prepared = prepared_retail(spark, data_dir)
     export_table(prepared, output_folder(spark, output_dir, "retail-export"))
     return range_report(prepared)
@@ -71,13 +104,8 @@ def prepare_selected_export(
     recipe = replace(RETAIL, drop=(), date=None, remove_outliers=False)
     prepared = prepare_regression(months.select("row_id", *measures, *RETAIL_TEXTS), recipe).with_selection(preset)
     export_table(prepared, output_folder(spark, output_dir, "selected-export"))
-    return prepared.rows.select(
-        "row_id",
-        SPLIT,
-        constant(sorted(prepared.features.names), "array<string>").alias("feature_names"),
-        prepared.features.scaled_array(prepared.scaler).alias("features"),
-        prepared.scaler.scaled(RETAIL.target).alias("target"),
-    )
+    names = constant(sorted(prepared.features.names), "array<string>").alias("feature_names")
+    return prepared.rows.select("row_id", SPLIT, names, *_scaled_example(prepared))
 
 
 def prepare_series_forward(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,7 +116,9 @@ def prepare_series_forward(spark: SparkSession, data_dir: str, output_dir: str |
     return rows.select("row_id", *STORE_ITEM, "sale_date", SPLIT, "price", "promo", F.col("units").alias("target"))
 
 
-def prepare_window_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = 3) -> DataFrame:
+def prepare_window_sets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = 3
+) -> DataFrame:
     """Scaled windows of ``[co, no2, temperature]`` with the last row's NOx, for sequence models; saves the scalers."""
     check_window(length, 0)
     readings = read_table(spark, data_dir, "air_readings").select("reading_id", "co", "no2", "temperature", "nox")

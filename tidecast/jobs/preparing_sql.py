@@ -9,7 +9,9 @@ def prepared_table(source: str, key: str, target: str, numeric: list[str], texts
     Which features survive depends on the data, so they are listed as rows rather than as columns.
     """
     values = {name: finite(name) for name in numeric} | {name: name for name in texts}
-    dense = ", ".join(f"10 * count({value}) OVER () >= 7 * count(*) OVER () AS has_{name}" for name, value in values.items())
+    dense = ", ".join(
+        f"10 * count({value}) OVER () >= 7 * count(*) OVER () AS has_{name}" for name, value in values.items()
+    )
     complete = " AND ".join(f"(NOT has_{name} OR {name} IS NOT NULL)" for name in values)
     cleaned = fenced(interpolated(f"(SELECT *, {dense} FROM {source})", [*numeric, target], key), target)
     cells = [f"SELECT {key}, split, '{name}' AS name, {name} AS value FROM kept WHERE has_{name}" for name in numeric]
@@ -39,6 +41,27 @@ PREPARED_RETAIL = prepared_table(
     ["supplier", "item_type"],
 )
 
+PREPARED_MEALS = prepared_table(
+    "meal_orders",
+    "row_id",
+    "num_orders",
+    ["week_no", "area_km2", "base_price", "checkout_price", "emailed", "featured", "rating"],
+    ["category", "cuisine"],
+)
+
+SPLIT_MEAL_ORDERS = f"{PREPARED_MEALS} SELECT row_id, pos, split, num_orders FROM kept"
+
+FORWARD_EXAMPLES = f"""
+WITH examples AS (
+    SELECT reading_id, co, no2, lag(co) OVER w AS co_lag1, lag(no2) OVER w AS no2_lag1, lead(nox, 3) OVER w AS later
+    FROM {fenced(interpolated("air_readings", ["co", "no2", "nox"], "reading_id"), "nox")}
+    WHERE co IS NOT NULL AND no2 IS NOT NULL
+    WINDOW w AS (ORDER BY reading_id) QUALIFY co_lag1 IS NOT NULL AND later IS NOT NULL)
+SELECT reading_id, pos, split, [{", ".join(map(standardised, ["co", "co_lag1", "no2", "no2_lag1"]))}] AS features,
+    {standardised("later")} AS target
+FROM {split("examples", "reading_id")}
+"""
+
 SCALED_READINGS = f"""{PREPARED_AIR}
 SELECT reading_id, pos, split, measured_at, features, {standardised("nox")} AS target
 FROM kept JOIN (

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.jobs.datasets import RAW_TABLES, STATION
-from tidecast.operators.profile import flag_width_report, missing_value_report, variation_report
+from tidecast.operators.profile import flag_width_report, missing_value_report, unusable_columns, variation_report
 from tidecast.operators.timeline import time_order_report
+from tidecast.runtime import side_by_side, small_frame
 from tidecast.sources.tables import read_table
 
 
@@ -31,6 +33,17 @@ def find_varying_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return variation_report(read_table(spark, data_dir, "air_readings"), STATION, features)
 
 
+def find_unusable_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the raw tables that a run should drop, with the reason: dates, constants and row numbers."""
+
+    def inspect(name: str) -> list[tuple[str, str, str]]:
+        rows = read_table(spark, data_dir, name)
+        return [(name, *finding) for finding in unusable_columns(rows, rows.columns[0]).items()]
+
+    found = side_by_side(spark, [partial(inspect, name) for name in RAW_TABLES])
+    return small_frame(spark, chain.from_iterable(found), "table_name string, column_name string, reason string")
+
+
 def check_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each station's readings arrived in time order, as steps that go by position assume."""
     return time_order_report(read_table(spark, data_dir, "air_readings"), "measured_at", "reading_id", STATION)

@@ -3,9 +3,10 @@
 from tidecast.jobs.datasets import RAW_TABLES
 from tidecast.jobs.shared_sql import long_values
 
+_EVERY_CELL = """{'type': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} AS "\\0" """
 _CELLS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, * FROM (
-        UNPIVOT (SELECT {{'type': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR}} AS "\\0" FROM {table})
+        UNPIVOT (SELECT {_EVERY_CELL} FROM {table})
         ON COLUMNS(*) INTO NAME column_name VALUE cell)"""
     for table in RAW_TABLES
 )
@@ -19,6 +20,26 @@ FROM (
     FROM ({_CELLS}) GROUP BY 1, 2, 3)
 """
 
+_NUMBERED_CELLS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, * FROM (
+        UNPIVOT (SELECT row_number() OVER (ORDER BY #1) AS line, {_EVERY_CELL} FROM {table})
+        ON COLUMNS(* EXCLUDE line) INTO NAME column_name VALUE cell)"""
+    for table in RAW_TABLES
+)
+_DATE_LIKE = "^([0-9]{4}[-/:][0-9]{1,2}[-/:][0-9]{1,2}|[0-9]{1,2}[-/:][0-9]{1,2}[-/:][0-9]{4})"
+
+UNUSABLE_COLUMNS = f"""
+WITH cells AS (
+    SELECT *, cell.type IN ('BIGINT', 'INTEGER', 'DOUBLE') AS is_numeric, try_cast(cell.text AS DOUBLE) AS number
+    FROM ({_NUMBERED_CELLS}) WHERE column_name NOT IN ('row_id', 'reading_id'))
+SELECT table_name, column_name,
+    CASE WHEN is_numeric AND count(*) IN (count_if(number = line), count_if(number = line - 1)) THEN 'row_number'
+         WHEN is_numeric AND count(DISTINCT number) FILTER (isfinite(number)) < 2 THEN 'constant'
+         WHEN bool_or(cell.type IN ('DATE', 'TIMESTAMP') OR regexp_matches(cell.text, '{_DATE_LIKE}')) THEN 'date'
+    END AS reason
+FROM cells GROUP BY table_name, column_name, is_numeric HAVING reason IS NOT NULL
+"""
+
 _FEATURES = ["co", "nmhc", "no2", "ozone", "temperature", "humidity", "battery_mv", "inlet_m"]
 
 VARYING_COLUMNS = f"""

@@ -87,13 +87,14 @@ def restore_exported_target(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def apply_fitted_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit fences, scalers and supplier flags on the first 80% of retail months; prepare the rest from the saved state."""
+    """Fit and save fences, scalers and supplier flags on the first 80% of retail months; apply them to the rest."""
     folder = output_folder(spark, output_dir, "fitted-preparation")
     measures = ["retail_sales", "retail_transfers"]
     months = split_by_id(as_numbers(read_table(spark, data_dir, "retail_months"), [RETAIL.target]), "row_id")
     fit_preparation(only(months, TRAIN), RETAIL.target, measures, ["supplier"], folder)
 
     fitted = FittedPreparation.load(spark, folder)
-    later = months.where(F.col(SPLIT) != TRAIN).select("row_id", fitted.is_outlier.alias("is_outlier"), *measures, "supplier")
+    is_outlier = fitted.is_outlier.alias("is_outlier")
+    later = months.where(F.col(SPLIT) != TRAIN).select("row_id", is_outlier, *measures, "supplier")
     encoded = encode(fitted.scaler.transform(later), fitted.codes, "supplier", into="supplier_flag")
     return encoded.withColumn("supplier_flag", F.col("supplier_flag").cast("int")).drop("supplier")

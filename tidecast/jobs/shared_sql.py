@@ -56,7 +56,8 @@ def with_fences(source: str, value: str, series: str = "") -> str:
 
 def fenced(source: str, name: str, series: str = "") -> str:
     """The rows whose value lies within the bounds."""
-    return f"(SELECT * FROM {with_fences(source, finite(name), series)} WHERE {name} BETWEEN lower_bound AND upper_bound)"
+    bounded = with_fences(source, finite(name), series)
+    return f"(SELECT * FROM {bounded} WHERE {name} BETWEEN lower_bound AND upper_bound)"
 
 
 def in_train(name: str) -> str:

@@ -39,7 +39,8 @@ from tidecast.streaming.sinks import append_to_table, upsert_into_table
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the typed copy of the power files current, and account for every record of every file."""
     records = stream_table(spark, data_dir, "csv_records").where("dataset_key = 'power'").drop("dataset_key")
-    stored = ingest_csv_records(records, CSV_LAYOUTS["power"], "meter,", output_folder(spark, output_dir, "power-stream"))
+    folder = output_folder(spark, output_dir, "power-stream")
+    stored = ingest_csv_records(records, CSV_LAYOUTS["power"], "meter,", folder)
     return stored.groupBy("file_id").agg(
         F.count_if(F.col("route") == "skipped").alias("n_skipped"),
         F.count_if(F.col("route") == "quarantine").alias("n_rejected"),
@@ -95,7 +96,8 @@ def stream_prepare_rows(spark: SparkSession, data_dir: str, output_dir: str | No
         fit_preparation(history, "nox", measures, [], to)
 
     fitted = FittedPreparation.load(spark, written_once(spark, f"{folder}/fitted", fit))
-    stored = prepare_stream(stream_table(spark, data_dir, "air_readings").select("reading_id", *measures), fitted, folder)
+    readings = stream_table(spark, data_dir, "air_readings").select("reading_id", *measures)
+    stored = prepare_stream(readings, fitted, folder)
     scaled = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in measures]
     return stored.select("reading_id", "status", *scaled)
 

@@ -5,7 +5,8 @@ from tidecast.jobs.ingestion_sql import POWER_RECORDS
 from tidecast.jobs.shared_sql import in_train, interpolated, long_values, split, standardised, with_fences
 
 RECORD_ACCOUNTS = f"""
-SELECT file_id, count(*) FILTER (is_skipped) AS n_skipped, count(*) FILTER (NOT is_skipped AND status <> 'ok') AS n_rejected,
+SELECT file_id, count(*) FILTER (is_skipped) AS n_skipped,
+    count(*) FILTER (NOT is_skipped AND status <> 'ok') AS n_rejected,
     count(*) FILTER (NOT is_skipped AND status = 'ok') AS n_loaded,
     sum(load_kw) FILTER (NOT is_skipped AND status = 'ok') AS total_load_kw
 FROM (SELECT *, record_text = '' OR starts_with(record_text, 'meter,') AS is_skipped FROM {POWER_RECORDS})
@@ -19,7 +20,8 @@ WINDOW w AS (PARTITION BY store_id, item_id, sale_date) QUALIFY row_id = max(row
 """
 
 STATION_STATISTICS = f"""
-SELECT station_id, column_name, count(*) AS n_rows, count(value) AS n_filled, 10 * count(value) >= 7 * count(*) AS is_dense,
+SELECT station_id, column_name, count(*) AS n_rows, count(value) AS n_filled,
+    10 * count(value) >= 7 * count(*) AS is_dense,
     avg(value) AS mean_value, stddev_pop(value) AS deviation, min(value) AS min_value, max(value) AS max_value
 FROM {long_values("air_readings", "station_id", ["co", "nmhc", "no2", "nox", "ozone", "humidity"])}
 GROUP BY station_id, column_name

@@ -40,13 +40,15 @@ def flatten_history_windows(spark: SparkSession, data_dir: str, length: int = 3)
     demand = read_table(spark, data_dir, "store_demand").where(all_present(["sale_date", "units"]) & is_finite("price"))
     units = F.col("units").cast("double")
     features = [units, F.col("price")]
-    windows = history_windows(in_order(demand, ["sale_date", "row_id"], STORE_ITEM), F.array(*features), length, ahead=1)
+    ordered = in_order(demand, ["sale_date", "row_id"], STORE_ITEM)
+    windows = history_windows(ordered, F.array(*features), length, ahead=1)
     return windows.select(*STORE_ITEM, "start_pos", *flat_history(length, len(features)), units.alias("target"))
 
 
 def unlabelled_windows(spark: SparkSession, data_dir: str, length: int = 24) -> DataFrame:
     """Every run of ``length`` readings of a station as ``[co, no2]`` pairs, the input of a sequence model."""
-    readings = read_table(spark, data_dir, "air_readings").where(all_present(["measured_at"]) & all_finite(["co", "no2"]))
+    is_usable = all_present(["measured_at"]) & all_finite(["co", "no2"])
+    readings = read_table(spark, data_dir, "air_readings").where(is_usable)
     windows = history_windows(in_order(readings, ["measured_at", "reading_id"], STATION), F.array("co", "no2"), length)
     return windows.select(*STATION, "start_pos", "reading_id", "history")
 

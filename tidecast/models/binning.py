@@ -52,7 +52,7 @@ class Bins:
 
 
 def fit_bins(rows: DataFrame, features: FeatureSet, target: str, n_bins: int) -> tuple[Bins, Histogram]:
-    """Up to ``n_bins`` about equally filled bins per numeric feature, and the target's histogram from the same scans."""
+    """Up to ``n_bins`` about equally filled bins per numeric feature and, from the same scans, the target's counts."""
 
     def crowded_cells(cells: Histogram) -> np.ndarray:
         return np.flatnonzero(cells.counts > max(4 * cells.n_values / n_bins, 16))

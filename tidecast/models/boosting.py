@@ -169,7 +169,8 @@ class _Wave:
         if self.n_passes % PASSES_PER_CACHE == 0:
             self._store_margins()
         decided = {}
-        for n, splits in find_splits(self.versions[-1], self.n_tasks, work.bins, n_nodes, work.count, work.choose).items():
+        found = find_splits(self.versions[-1], self.n_tasks, work.bins, n_nodes, work.count, work.choose)
+        for n, splits in found.items():
             steps, n_stored = backlogs[n]
             decided[n] = next_step(steps[-1], self.n_passes, splits, self.candidates[n], work.objective.outputs)
             backlogs[n] = _Backlog((*steps, decided[n]), n_stored)

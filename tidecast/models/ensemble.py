@@ -100,7 +100,9 @@ def replay(
     return members
 
 
-def open_histogram(step: Step, bins: Bins, binned: np.ndarray, statistics: np.ndarray, members: Members) -> NodeHistogram:
+def open_histogram(
+    step: Step, bins: Bins, binned: np.ndarray, statistics: np.ndarray, members: Members
+) -> NodeHistogram:
     """The histogram of the nodes that a step left open, given each row's statistics per output."""
     return count_histogram(bins, binned, members, statistics.take(_slots(members, step.open_tree, statistics))[None])
 

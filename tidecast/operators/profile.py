@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,15 @@ from pyspark.sql.types import StructField
 
 from tidecast.functions.columns import column, columns, is_measure, is_numeric, is_temporal, is_text, number
 from tidecast.functions.dates import looks_like_date
+from tidecast.operators.order import POS, with_positions
 from tidecast.operators.schema import columns_of_type, long_numbers
 
 # Regression keeps a column if at least this share of its values is present.
 DENSE_SHARE = 0.7
 
+# Header names that mark a row-number column, in order of preference.
+INDEX_NAMES = ("index", "Unnamed: 0")
+
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -27,6 +32,7 @@ class Profile:
     n_rows: int
     n_filled: dict[str, int]
     date_columns: list[str]
+    extras: list
 
     def is_dense(self, name: str) -> bool:
         """Whether the column is filled enough for regression."""
@@ -37,22 +43,56 @@ class Profile:
         return self.n_filled[name] == self.n_rows
 
 
-def profile_table(rows: DataFrame, detect_dates: bool = False) -> Profile:
-    """Profile all columns at once. With ``detect_dates``, text holding any date-like value counts as a date."""
+def profile_table(rows: DataFrame, detect_dates: bool = False, extras: Sequence[Column] = ()) -> Profile:
+    """Profile all columns at once, along with any ``extras``, which are aggregates of one type.
+
+    With ``detect_dates``, text holding any date-like value counts as a date.
+    """
     texts = columns_of_type(rows, is_text) if detect_dates else []
-    n_rows, n_filled, date_like = rows.agg(
+    n_rows, n_filled, date_like, extra_values = rows.agg(
         F.count(F.lit(1)),
         F.array(*map(_n_filled, rows.schema)),
         F.array(*(F.bool_or(looks_like_date(column(name))) for name in texts)),
+        F.array(*extras),
     ).collect()[0]
-    dates = columns_of_type(rows, is_temporal) + [name for name, found in zip(texts, date_like) if found]
-    return Profile(n_rows, dict(zip(rows.columns, n_filled)), dates)
+    dates = [*columns_of_type(rows, is_temporal), *compress(texts, date_like)]
+    return Profile(n_rows, dict(zip(rows.columns, n_filled)), dates, extra_values)
 
 
 def _n_filled(field: StructField) -> Column:
     return F.count(number(field.name) if is_numeric(field.dataType) else column(field.name))
 
 
+def unusable_columns(rows: DataFrame, id_column: str) -> dict[str, str]:
+    """The columns that must not become features, each with its reason: ``date``, ``constant`` or ``row_number``.
+
+    A numeric column is constant unless two of its finite values differ. At most one column is the row number:
+    the one with a telling name, else the leftmost that counts the rows from 0 or 1 in id order.
+    """
+    numeric = columns_of_type(rows, is_numeric, without=[id_column])
+    extremes = [F.array(F.min(number(name)), F.max(number(name))) for name in numeric]
+    profile = profile_table(rows, detect_dates=True, extras=extremes)
+    ranges = dict(zip(numeric, profile.extras))
+    reasons = {name: "constant" for name, (low, high) in ranges.items() if low == high}
+    reasons |= dict.fromkeys(profile.date_columns, "date")
+    spanning = {
+        name: low
+        for name, (low, high) in ranges.items()
+        if profile.is_complete(name) and low in (0, 1) and high - low == profile.n_rows - 1
+    }
+    counters = [name for name in INDEX_NAMES if name in rows.columns] or _counting_rows(rows, id_column, spanning)
+    return reasons | dict.fromkeys(counters[:1], "row_number")
+
+
+def _counting_rows(rows: DataFrame, id_column: str, starts: Mapping[str, float]) -> list[str]:
+    """The columns that equal their start plus the row's position. Without candidates nothing is shuffled."""
+    if not starts:
+        return []
+    numbered = with_positions(rows.select(column(id_column), F.array(*columns(starts)).alias("_values")), [id_column])
+    checks = [F.bool_and(F.col("_values")[n] == F.col(POS) + start) for n, start in enumerate(starts.values())]
+    return list(compress(starts, numbered.agg(*checks).first()))
+
+
 def missing_value_report(rows: DataFrame) -> DataFrame:
     """One row per column: its fill count and whether regression and classification would keep it."""
     n_rows = F.count(F.lit(1))

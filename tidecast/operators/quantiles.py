@@ -71,7 +71,8 @@ def histograms(
     thousands, so a handful of scans separate any two doubles; most tables need one or two.
     """
     whole_numbers = all(isinstance(rows.schema[name].dataType, IntegralType) for name in names)
-    values = rows.select(*((column(name).cast("bigint") if whole_numbers else number(name)).alias(name) for name in names))
+    typed = {name: column(name).cast("bigint") if whole_numbers else number(name) for name in names}
+    values = rows.select(*(value.alias(name) for name, value in typed.items()))
     found = _count_cells(values, {name: _log_cell(name) for name in names})
     while True:
         coarse = {

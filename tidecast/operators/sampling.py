@@ -62,7 +62,9 @@ def class_cap(sizes: Sequence[int]) -> int:
     return math.floor(min(sizes, default=0) * CLASS_SIZE_RATIO)
 
 
-def undersample(rows: DataFrame, code: str, sizes: Sequence[int], id_column: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def undersample(
+    rows: DataFrame, code: str, sizes: Sequence[int], id_column: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Cut coded classes of known ``sizes`` to exactly the :func:`class_cap`, as a filter that needs no shuffle.
 
     Every row gets a ticket that sorts by class and then at random; a few narrow scans find each class's last

@@ -93,7 +93,7 @@ def range_report(prepared: Prepared) -> DataFrame:
         codes = prepared.flag_counts.get((TEST, flag.column), {})
         extremes[name] = (codes.keys() == {flag.code}, flag.code in codes) if codes else (None, None)
     records = [
-        (name, centre, scale, *(None if None in (value, scale) else (value - centre) / scale for value in extremes[name]))
+        (name, centre, scale, *(None if None in (x, scale) else (x - centre) / scale for x in extremes[name]))
         for name, (_, centre, scale) in scales.items()
     ]
     schema = "column_name string, centre double, scale double, test_min double, test_max double"

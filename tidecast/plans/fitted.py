@@ -41,7 +41,10 @@ def fit_preparation(
 ) -> None:
     """Fit and save fences for the target, standard scalers for ``scaled`` and codes for ``texts``."""
     spark = history.sparkSession
-    steps = [lambda: fit_fences(history, target), lambda: fit_scaler(history, scaled).save(spark, f"{folder}/scaler.json")]
+    steps = [
+        lambda: fit_fences(history, target),
+        lambda: fit_scaler(history, scaled).save(spark, f"{folder}/scaler.json"),
+    ]
     if texts:
         steps.append(lambda: value_codes(history, texts).write.parquet(f"{folder}/codes"))
     fences, *_ = side_by_side(spark, steps)

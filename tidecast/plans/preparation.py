@@ -137,7 +137,8 @@ class Prepared:
         if not preset:
             params = SelectionParams(seed=recipe.seed)
             n_classes = len(self.labels or ())
-            preset = select_features(self.rows, self.features, recipe.target, recipe.id_column, n_classes, params).selected
+            found = select_features(self.rows, self.features, recipe.target, recipe.id_column, n_classes, params)
+            preset = found.selected
         features, rows = self.features.narrowed(self.rows, preset)
         return replace(self, rows=rows, features=features)
 
@@ -271,7 +272,8 @@ def _shift_and_lag(ordered: OrderedRows, recipe: Recipe, features: FeatureSet) -
         return {recipe.target: lead(column(recipe.target), recipe.fw_steps), **earlier}
 
     coded = {lagged: features.coded[name] for lagged, (name, _) in lags.items() if name in features.coded}
-    widened = FeatureSet([*features.numeric, *(name for name in lags if name not in coded)], {**features.coded, **coded})
+    numeric = [name for name in lags if name not in coded]
+    widened = FeatureSet([*features.numeric, *numeric], {**features.coded, **coded})
     return look_ahead(ordered, recipe.fw_steps, derive, behind=recipe.n_hist - 1), widened
 
 

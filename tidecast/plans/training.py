@@ -88,7 +88,8 @@ class Model:
             raise ValueError("a threshold applies to two-class models only")
         if isinstance(self.estimator, Forecaster):
             return self.estimator.predict(rows, _days(self.date), self.features, "predicted")
-        output = self.estimator.predict([*map(self.scaler.scaled, self.features.numeric), *columns(self.features.coded)])
+        inputs = [*map(self.scaler.scaled, self.features.numeric), *columns(self.features.coded)]
+        output = self.estimator.predict(inputs)
         if self.labels is None:
             return rows.withColumn("predicted", self.scaler.restored(self.target, output))
         likeliest = F.expr("array_position(probabilities, array_max(probabilities)) - 1")

@@ -13,12 +13,10 @@ from tidecast.functions.columns import clean_name_of
 from tidecast.functions.csv_fields import field_value, has_shape, split_fields
 from tidecast.functions.dates import looks_like_date
 from tidecast.operators.order import POS, with_positions
+from tidecast.operators.profile import INDEX_NAMES
 from tidecast.sources.csv_records import body_records, file_headers
 from tidecast.sources.storage import materialise
 
-# Header names that mark a row-number column, in order of preference.
-INDEX_NAMES = ("index", "Unnamed: 0")
-
 _PLAIN_INTEGER = r"\A(?:0|[1-9]\d{0,17})\z"
 
 

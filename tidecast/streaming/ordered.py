@@ -43,7 +43,9 @@ def interpolate_stream(stream: DataFrame, id_column: str, series: Sequence[str],
         anchors = materialise(both.where(~was_missing).groupBy(*columns(series)).agg(F.max(row_id).alias("_anchor")))
         filled = attach(interpolate(in_order(both, [id_column], series, n_rows), [name]).rows, anchors, series)
         anchor = F.col("_anchor")
-        return filled.withColumns({"_emit": F.col("_emit") & (row_id <= anchor), "_carry": anchor.isNull() | (row_id >= anchor)})
+        return filled.withColumns(
+            {"_emit": F.col("_emit") & (row_id <= anchor), "_carry": anchor.isNull() | (row_id >= anchor)}
+        )
 
     table = _run(rows, id_column, step, folder)
     return table.accumulated(_EMITTED).unionByName(table.current([_CARRIED]).where(was_missing))
