@@ -14,6 +14,8 @@ from tidecast.cli import main
 from tidecast.jobs import configured, preparing
 from tidecast.jobs.datasets import RAW_TABLES
 from tidecast.operators.profile import unusable_columns
+from tidecast.operators.splits import SplitRatios
+from tidecast.plans.export import reload_export
 from tidecast.plans.preparation import Recipe, prepare_classification, prepare_regression
 from tidecast.plans.run_files import read_run_file
 from tidecast.plans.runs import RunDescription
@@ -141,6 +143,13 @@ def test_unusable_columns_are_found_by_their_values_and_dropped_on_request(spark
     assert RunDescription("regression", "y", drop_unusable=True).prepare(rows).features.names == ["down"]
 
 
+def test_an_export_can_be_reloaded_and_split_differently(spark, shop, tmp_path):
+    RunDescription("regression", "cups sold", date_col="sale day").export(shop, str(tmp_path))
+    rows = tuples(reload_export(spark, str(tmp_path), SplitRatios(0.5, 0.0)), "pos", "split", "cups_sold")
+    kept = enumerate(n for n in range(20) if n != 7)
+    assert rows == [(pos, "train" if pos < 9 else "test", pytest.approx(100 + n)) for pos, n in kept]
+
+
 def test_the_wide_export_holds_every_flag_scaled_as_reported(spark, tiny_dir, tmp_path):
     report = preparing.prepare_wide_export(spark, tiny_dir, str(tmp_path)).toPandas().set_index("column_name")
     table = _read_export(tmp_path)

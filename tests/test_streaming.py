@@ -78,6 +78,13 @@ def test_a_batch_that_crashes_is_replayed_exactly_once(spark, source, tmp_path,
     assert_matches_sql(job(spark, str(tmp_path), f"{tmp_path}/out"), source, STATED_JOBS[job])
 
 
+def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, source, tmp_path, configure):
+    configure(bytesPerBatch=1)
+    result = streams.stream_confusion_counts(spark, str(source), str(tmp_path))
+    assert_matches_sql(result, source, STATED_JOBS[streams.stream_confusion_counts])
+    assert len(list((tmp_path / "commits").glob("*.json"))) == 2
+
+
 def test_an_ordered_stream_refuses_rows_from_the_past(spark, source, tmp_path):
     next(_deliveries(source, tmp_path, "store_demand", [1.0], in_order=True))
     streams.stream_history_windows(spark, str(tmp_path), f"{tmp_path}/out")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import all_finite, all_present
-from tidecast.models.series_forecasts import latest_versions
 from tidecast.operators.splits import SplitRatios
+from tidecast.operators.timeline import latest_versions
 from tidecast.plans.preparation import Prepared, Recipe, prepare_as_is, prepare_classification, prepare_regression
 from tidecast.sources.tables import read_table
 

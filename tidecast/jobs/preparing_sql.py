@@ -49,8 +49,6 @@ PREPARED_MEALS = prepared_table(
     ["category", "cuisine"],
 )
 
-SPLIT_MEAL_ORDERS = f"{PREPARED_MEALS} SELECT row_id, pos, split, num_orders FROM kept"
-
 FORWARD_EXAMPLES = f"""
 WITH examples AS (
     SELECT reading_id, co, no2, lag(co) OVER w AS co_lag1, lag(no2) OVER w AS no2_lag1, lead(nox, 3) OVER w AS later

@@ -20,11 +20,11 @@ from tidecast.jobs.datasets import (
     usable_values,
 )
 from tidecast.models.features import FeatureSet
-from tidecast.models.series_forecasts import latest_versions
 from tidecast.operators.metrics import confusion_counts, regression_scores
 from tidecast.operators.order import POS
 from tidecast.operators.profile import column_statistics
 from tidecast.operators.splits import TRAIN, only, split_by_id
+from tidecast.operators.timeline import latest_versions
 from tidecast.plans.fitted import FittedPreparation, fit_preparation
 from tidecast.plans.preparation import Prepared
 from tidecast.plans.training import BOOSTED, Model, Trainer

@@ -42,10 +42,12 @@ from tidecast.sources.storage import materialise
 
 BINS_PER_FEATURE = 256
 ROWS_PER_BLOCK = 16_000
-BROADCAST_CELLS = 2_000_000
 PASSES_PER_CACHE = 7
 PASSES_PER_LINEAGE_CUT = 5 * PASSES_PER_CACHE
 
+# The most that one task takes on for a candidate of its own: table cells times the trees that grow at once.
+BROADCAST_CELLS = 60_000_000
+
 _ERROR_SCHEMA = "candidate bigint, error double"
 
 
@@ -76,7 +78,8 @@ class BoostingProblem:
     def losses(self, candidates: Sequence[BoostingParams]) -> list[float]:
         """Fit all candidates on the train rows and return their validation losses."""
         n_val, blocks = self._with_validation
-        n_cells = (self.n_train + n_val) * self.bins.n_columns
+        growing_trees = max(params.depth for params in candidates) * self.objective.outputs
+        n_cells = (self.n_train + n_val) * self.bins.n_columns * growing_trees
         if n_cells <= size_setting(blocks.sparkSession, "broadcastCells", BROADCAST_CELLS):
             errors = _errors_per_candidate(blocks, self.bins, self.objective, candidates)
         else:
@@ -123,7 +126,7 @@ class _BlockWork(NamedTuple):
     def margins(self, block: Arrays) -> Arrays:
         return block[3:] or [self.objective.start(len(block[2])) for _ in self.backlogs]
 
-    def count(self, block: Arrays) -> Iterator[tuple[int, NodeHistogram]]:
+    def histograms(self, block: Arrays) -> Iterator[tuple[int, NodeHistogram]]:
         is_train, binned, target = block[:3]
         for candidate, (backlog, margins) in enumerate(zip(self.backlogs, self.margins(block))):
             if is_train and len(backlog.steps[-1].open_tree):
@@ -155,42 +158,50 @@ class _Wave:
     """
 
     def __init__(self, problem: BoostingProblem, blocks: DataFrame, candidates: Sequence[BoostingParams]) -> None:
-        self.candidates, self.n_tasks, self.n_passes = candidates, problem.n_tasks, 0
+        self.problem, self.blocks, self.candidates = problem, blocks, candidates
         self.backlogs = [_Backlog((opening_step(problem.objective.outputs),))] * len(candidates)
-        self.work = _BlockWork(problem.bins, problem.objective, self.backlogs)
-        self.versions = [blocks]
+        self.cached: list[DataFrame] = []
+        self.n_passes = 0
+
+    @property
+    def work(self) -> _BlockWork:
+        """A snapshot of the steps so far, to send to tasks."""
+        return _BlockWork(self.problem.bins, self.problem.objective, tuple(self.backlogs))
 
     def run_pass(self) -> dict[int, Step]:
         """The next step of every unfinished candidate; none when all are done."""
-        work, backlogs = self.work, self.backlogs
-        if not (n_nodes := sum(len(backlog.steps[-1].open_tree) for backlog in backlogs)):
+        n_nodes = sum(len(backlog.steps[-1].open_tree) for backlog in self.backlogs)
+        if not n_nodes:
             return {}
         self.n_passes += 1
         if self.n_passes % PASSES_PER_CACHE == 0:
             self._store_margins()
-        decided = {}
-        found = find_splits(self.versions[-1], self.n_tasks, work.bins, n_nodes, work.count, work.choose)
+        work, decided = self.work, {}
+        found = find_splits(self.blocks, self.problem.n_tasks, work.bins, n_nodes, work.histograms, work.choose)
         for n, splits in found.items():
-            steps, n_stored = backlogs[n]
+            steps, n_stored = self.backlogs[n]
             decided[n] = next_step(steps[-1], self.n_passes, splits, self.candidates[n], work.objective.outputs)
-            backlogs[n] = _Backlog((*steps, decided[n]), n_stored)
+            self.backlogs[n] = _Backlog((*steps, decided[n]), n_stored)
         return decided
 
     def final_errors(self) -> list[float]:
         """Finish all candidates and return their validation error sums."""
         while self.run_pass():
             pass
-        return _sum_errors(self.versions[-1].mapInArrow(self.work.measure, _ERROR_SCHEMA))
+        return _sum_errors(self.blocks.mapInArrow(self.work.measure, _ERROR_SCHEMA))
 
-    def close(self, keep: int = 0) -> None:
-        """Release the cached margins, oldest first."""
-        while len(self.versions) > keep:
-            self.versions.pop(0).unpersist()
+    def close(self) -> None:
+        """Release the cached margins."""
+        while self.cached:
+            self.cached.pop().unpersist()
 
     def _store_margins(self) -> None:
-        self.close(keep=1)
-        advanced = map_blocks(self.versions[-1], self.work._replace(backlogs=tuple(self.backlogs)).advance)
-        self.versions.append((advanced if self.n_passes % PASSES_PER_LINEAGE_CUT else materialise(advanced)).persist())
+        # The new cache is filled from the latest one; older ones are no longer needed.
+        while len(self.cached) > 1:
+            self.cached.pop(0).unpersist()
+        advanced = map_blocks(self.blocks, self.work.advance)
+        self.blocks = (advanced if self.n_passes % PASSES_PER_LINEAGE_CUT else materialise(advanced)).persist()
+        self.cached.append(self.blocks)
         for n, params in enumerate(self.candidates):
             unfinished_trees = self.backlogs[n].steps[-params.depth :]
             self.backlogs[n] = _Backlog(unfinished_trees, len(unfinished_trees))

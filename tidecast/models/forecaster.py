@@ -100,6 +100,7 @@ class ForecastProblem:
         history = _describe(inputs.where("_is_train"), features)
         if not history.n_rows:
             raise ValueError("there are no training rows")
+        self.spark = rows.sparkSession
         self.design = Design.fit(history, [len(values) for values in features.coded.values()])
         self.train, self.val = _sum_moments(inputs, self.design)
 
@@ -108,11 +109,18 @@ class ForecastProblem:
         return Forecaster(self.design, fit_coefficients(self.design, self.train, params))
 
     def losses(self, candidates: Sequence[AdditiveParams]) -> list[float]:
-        """Fit all candidates on the train rows and return their validation RMSE, without another scan."""
-        if not self.val.n_rows:
+        """The validation RMSE of every candidate. Tasks fit them from the moments, without another scan."""
+        design, train, val = self.design, self.train, self.val
+        if not val.n_rows:
             raise ValueError("there are no validation rows to compare candidates on")
-        errors = (self.fit(params).coefficients.squared_error(self.val) for params in candidates)
-        return [math.sqrt(error / self.val.n_rows) * self.design.target_unit for error in errors]
+
+        @F.arrow_udf("double")
+        def squared_error(numbers: pa.Array) -> pa.Array:
+            fits = (fit_coefficients(design, train, candidates[number]) for number in numbers.to_pylist())
+            return pa.array([coefficients.squared_error(val) for coefficients in fits])
+
+        errors = sorted(self.spark.range(len(candidates)).select("id", squared_error("id")).collect())
+        return [math.sqrt(error / val.n_rows) * design.target_unit for _, error in errors]
 
 
 def _describe(train: DataFrame, features: FeatureSet) -> History:

@@ -89,7 +89,7 @@ class _Forests(NamedTuple):
     draws_per_row: int
     levels: tuple[Mapping[int, Splits], ...] = ()
 
-    def count(self, block: Arrays) -> Iterator[tuple[int, NodeHistogram]]:
+    def histograms(self, block: Arrays) -> Iterator[tuple[int, NodeHistogram]]:
         """Shuffle the copies and deal the rows to trees, both from seeds, and count the next level of each repeat."""
         block_no, original, target = block
         is_copy = _is_copy(len(self.bins.thresholds) // 2, len(self.bins.n_codes) // 2)
@@ -155,7 +155,7 @@ def select_features(
     blocks = materialise(_random_blocks(inputs, bins, n_blocks, n_tasks, params.seed))
     for depth in range(params.depth):
         n_nodes = params.repeats * (params.trees << depth)
-        level = find_splits(blocks, n_tasks, bins, n_nodes, forests.count, forests.choose)
+        level = find_splits(blocks, n_tasks, bins, n_nodes, forests.histograms, forests.choose)
         forests = forests._replace(levels=(*forests.levels, level))
 
     importances = np.array([forests.importances(repeat) for repeat in range(params.repeats)])

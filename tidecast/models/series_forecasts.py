@@ -13,11 +13,10 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType
 
-from tidecast.functions.columns import column, columns
+from tidecast.functions.columns import columns
 from tidecast.models.design import Design, History, Moments
 from tidecast.models.posterior import AdditiveParams, fit_coefficients
 from tidecast.operators.splits import SPLIT, SPLITS, SplitRatios
@@ -36,13 +35,6 @@ class DailySeries:
     ratios: SplitRatios = SplitRatios()
 
 
-def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Each key's row with the highest ``version``, and its ``n_versions``. Works on streams too."""
-    others = [name for name in rows.columns if name not in keys]
-    newest = [F.max_by(column(name), column(version)).alias(name) for name in others]
-    return rows.groupBy(*columns(keys)).agg(*newest, F.count(F.lit(1)).alias("n_versions"))
-
-
 class _SeriesFit:
     """One series in date order with the moments of its train rows, ready to try parameters on."""
 

@@ -54,15 +54,11 @@ class OrderedRows:
         """The names of the rows' own columns."""
         return [name for name in self.rows.columns if name not in (PIECE, IN_TAIL)]
 
-    @property
-    def partition(self) -> WindowSpec:
-        """All rows of the same piece, or of the same uncut series."""
-        return Window.partitionBy(*columns(self.series), PIECE)
-
     @property
     def window(self) -> WindowSpec:
-        """The same rows in order."""
-        return self.partition.orderBy(*(column(name).asc_nulls_last() for name in self.by))
+        """The rows of the same piece, or of the same uncut series, in order."""
+        ascending = [column(name).asc_nulls_last() for name in self.by]
+        return Window.partitionBy(*columns(self.series), PIECE).orderBy(*ascending)
 
     def with_rows(self, rows: DataFrame) -> OrderedRows:
         """Reuse the cuts for rows derived from these ones without changing their keys."""
@@ -103,7 +99,8 @@ class OrderedRows:
         if chains and not self.series:
             return F.lit(chains[0][-1].end).cast("bigint")
         lengths = {piece.id: chain[-1].end for chain in chains for piece in chain}
-        return F.coalesce(looked_up(lengths, "bigint", F.col(PIECE)), F.expr(_size(weight)).over(self.partition))
+        whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.coalesce(looked_up(lengths, "bigint", F.col(PIECE)), F.expr(_size(weight)).over(whole))
 
 
 def in_order(rows: DataFrame, by: Sequence[str], series: Sequence[str] = (), n_rows: int | None = None) -> OrderedRows:

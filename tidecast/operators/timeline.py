@@ -1,4 +1,4 @@
-"""Putting rows on a time line: parsing dates, sorting by them, checking arrival order, aligning tables."""
+"""Putting rows on a time line: parsing dates, sorting, checking arrival order, taking corrections, aligning."""
 
 from __future__ import annotations
 
@@ -57,6 +57,13 @@ def time_order_report(rows: DataFrame, time: str, arrival: str, series: Sequence
     return counts.withColumn("is_ordered", F.expr("n_backward = 0 AND n_undated = 0"))
 
 
+def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Each key's row with the highest ``version``, and its ``n_versions``. Works on streams too."""
+    others = [name for name in rows.columns if name not in keys]
+    newest = [F.max_by(column(name), column(version)).alias(name) for name in others]
+    return rows.groupBy(*columns(keys)).agg(*newest, F.count(F.lit(1)).alias("n_versions"))
+
+
 def zip_by_position(left: OrderedRows, right: OrderedRows) -> DataFrame:
     """Put two ordered tables side by side on ``pos``; the shorter one is padded with nulls.
 

@@ -9,10 +9,10 @@ from tidecast.functions.columns import column, quoted
 from tidecast.operators.order import POS
 from tidecast.operators.scaling import Scaler
 from tidecast.operators.schema import require_distinct
-from tidecast.operators.splits import SPLIT, TEST, only
+from tidecast.operators.splits import SPLIT, TEST, SplitRatios, only, split_by_id
 from tidecast.plans.preparation import Prepared
 from tidecast.runtime import side_by_side, small_frame, task_count
-from tidecast.sources.csv_files import RFC_4180, write_csv
+from tidecast.sources.csv_files import RFC_4180, read_csv_through_copy, write_csv
 from tidecast.sources.storage import write_document
 
 
@@ -79,6 +79,18 @@ def read_exported_target(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reload_export(spark: SparkSession, folder: str, ratios: SplitRatios = SplitRatios()) -> DataFrame:
+    """A regression export as typed rows, split anew by line order and with the target back in its own units.
+
+    The first call leaves a Parquet ``copy`` beside the table, which later calls read instead.
+    """
+    scaler = Scaler.load(spark, f"{folder}/target_scaler.json")
+    (target,) = scaler.scales
+    lines = read_csv_through_copy(spark, f"{folder}/table", f"{folder}/copy", id_column="_line", line_breaks=True)
+    rows = split_by_id(lines.drop(POS).withColumnRenamed("_line", POS), POS, ratios)
+    return rows.withColumn(target, scaler.restored(target, column(target)))
+
+
 def range_report(prepared: Prepared) -> DataFrame:
     """Every exported column's ``centre`` and ``scale``, and its scaled extremes over the test rows.
 

@@ -162,10 +162,13 @@ def prepare_regression(raw: DataFrame, recipe: Recipe) -> Prepared:
     unused = [*recipe.roles, *profile.date_columns, *sparse]
     numeric, texts = (columns_of_type(rows, kind, without=unused) for kind in (is_measure, is_text))
     rows = rows.select(*columns([*recipe.roles, *numeric, *texts]))
-    gappy = [name for name in columns_of_type(rows, is_numeric) if not profile.is_complete(name)]
+    incomplete = [name for name in rows.columns if not profile.is_complete(name)]
+    gappy = [name for name in columns_of_type(rows, is_numeric) if name in incomplete]
     ordered = in_order(as_numbers(rows, [recipe.target, *numeric]), [recipe.id_column], n_rows=profile.n_rows)
     filled = interpolate(ordered, gappy)
-    kept = filled.where(all_present(rows.columns))
+    # Testing only the columns that can still hold a null keeps the next scans narrow.
+    closed = [name for name in gappy if profile.n_filled[name]]
+    kept = filled.where(all_present(name for name in incomplete if name not in closed))
     if recipe.remove_outliers:
         kept = kept.where(fit_fences(filled.rows, recipe.target).contain(recipe.target))
     return replace(encode_and_split(kept, recipe, numeric, texts), bad_dates=bad_dates)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidecast.runtime import size_setting
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
@@ -11,7 +13,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the same table as a stream: each batch holds the files that arrived since the last one."""
-    schema = read_table(spark, data_dir, name).schema
+    """Read the same table as a stream of its files; ``spark.tidecast.bytesPerBatch`` divides a large backlog."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    if batch_bytes := size_setting(spark, "bytesPerBatch", 0):
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a plain path for a folder; as a one-name glob it matches a single file as well.
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
