@@ -13,7 +13,7 @@ from tests.stated_jobs import STATED_JOBS
 from tests.support import assert_matches_sql, frame, rmse, tuples
 from tidecast.jobs import streams
 from tidecast.streaming import sinks
-from tidecast.streaming.sinks import BatchTable, merge_batch
+from tidecast.streaming.sinks import BatchTable, upsert_batch
 
 
 @pytest.fixture(scope="module")
@@ -98,7 +98,7 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
     batches = [frame(spark, rows, "day date, n int") for rows in ([(january, 1), (february, 1)], [(february, 2)])]
     table, part = BatchTable(spark, str(tmp_path), batches[0].schema), F.month("day").cast("string")
     for batch_id, changes in [*enumerate(batches), (0, batches[0])]:
-        merge_batch(table, changes, batch_id, ["day"], part)
+        upsert_batch(table, changes, batch_id, ["day"], part)
     assert tuples(table.current()) == [(january, 1), (february, 2)]
     assert table.before(2)["parts"]["1"] == table.before(1)["parts"]["1"]
 

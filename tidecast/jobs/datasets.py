@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import all_finite, all_present
+from tidecast.operators.results import without_copies
 from tidecast.operators.splits import SplitRatios
 from tidecast.operators.timeline import latest_versions
 from tidecast.plans.preparation import Prepared, Recipe, prepare_as_is, prepare_classification, prepare_regression
@@ -83,16 +84,16 @@ def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest complete version of every store item's day."""
     values = ["sale_date", "units", "promo"]
     rows = read_table(spark, data_dir, "store_demand").where(all_present(values)).select("row_id", *STORE_ITEM, *values)
-    return latest_versions(rows, [*STORE_ITEM, "sale_date"], "row_id").drop("n_versions")
+    return latest_versions(rows, [*STORE_ITEM, "sale_date"], "row_id")
 
 
 def usable_values(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Reported regression predictions with two finite numbers, each ``score_id`` once."""
     pair = ["actual", "predicted"]
-    return scored.where(all_finite(pair)).select("score_id", *keep, *pair).distinct()
+    return without_copies(scored.where(all_finite(pair)).select("score_id", *keep, *pair))
 
 
 def usable_labels(scored: DataFrame) -> DataFrame:
     """Reported class predictions with both labels, as ``actual`` and ``predicted``, each ``score_id`` once."""
     renamed = scored.selectExpr("score_id", *MODEL_SPLIT, "actual_label AS actual", "predicted_label AS predicted")
-    return renamed.where(all_present(["actual", "predicted"])).distinct()
+    return without_copies(renamed.where(all_present(["actual", "predicted"])))

@@ -24,7 +24,6 @@ from tidecast.operators.metrics import confusion_counts, regression_scores
 from tidecast.operators.order import POS
 from tidecast.operators.profile import column_statistics
 from tidecast.operators.splits import TRAIN, only, split_by_id
-from tidecast.operators.timeline import latest_versions
 from tidecast.plans.fitted import FittedPreparation, fit_preparation
 from tidecast.plans.preparation import Prepared
 from tidecast.plans.training import BOOSTED, Model, Trainer
@@ -33,7 +32,7 @@ from tidecast.sources.storage import output_folder, read_document, write_documen
 from tidecast.sources.tables import read_table, stream_table
 from tidecast.streaming.ordered import interpolate_stream, window_stream
 from tidecast.streaming.rows import ingest_csv_records, prepare_stream
-from tidecast.streaming.sinks import append_to_table, upsert_into_table
+from tidecast.streaming.sinks import append_to_table, keep_latest_versions, upsert_into_table
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,11 +52,11 @@ def stream_demand_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """Merge demand rows and their corrections into one row per store item and day; undated rows are quarantined."""
     folder, keys = output_folder(spark, output_dir, "demand-stream"), [*STORE_ITEM, "sale_date"]
     arriving = stream_table(spark, data_dir, "store_demand")
-    days = latest_versions(arriving.where("sale_date IS NOT NULL"), keys, "row_id")
+    dated = arriving.where("sale_date IS NOT NULL")
     merged, _ = side_by_side(
         spark,
         [
-            lambda: upsert_into_table(days, keys, f"{folder}/demand", date="sale_date"),
+            lambda: keep_latest_versions(dated, keys, "row_id", f"{folder}/demand", date="sale_date"),
             lambda: append_to_table(arriving.where("sale_date IS NULL"), f"{folder}/quarantine"),
         ],
     )

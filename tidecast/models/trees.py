@@ -25,7 +25,8 @@ from tidecast.runtime import size_setting
 SMALLEST_GAIN = 1e-6
 SMALLEST_LEAF_WEIGHT = 1.0
 
-HISTOGRAM_ENTRIES = 4_000_000
+# The most entries, of 24 bytes or so, that one process holds before adding them up.
+HISTOGRAM_ENTRIES = 1_500_000
 HISTOGRAMS_PER_REDUCER = 64
 
 _GRID = 2.0**20

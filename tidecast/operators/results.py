@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,21 @@ from tidecast.operators.splits import SPLITS
 from tidecast.sources.storage import materialise
 
 _HEATS = 64
+_BATCHES_THINNED_TOGETHER = 64
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """``distinct`` that also on a stream drops most copies before the shuffle, as it does by itself in a batch.
+
+    Otherwise all deliveries of one much-repeated row would pass through the same task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_THINNED_TOGETHER)):
+            table = pa.Table.from_batches(held)
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).distinct()
 
 
 def prediction_checks(deliveries: DataFrame, id_column: str, groups: Sequence[str], step: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import column, columns, is_text
@@ -57,11 +57,13 @@ def time_order_report(rows: DataFrame, time: str, arrival: str, series: Sequence
     return counts.withColumn("is_ordered", F.expr("n_backward = 0 AND n_undated = 0"))
 
 
-def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Each key's row with the highest ``version``, and its ``n_versions``. Works on streams too."""
-    others = [name for name in rows.columns if name not in keys]
-    newest = [F.max_by(column(name), column(version)).alias(name) for name in others]
-    return rows.groupBy(*columns(keys)).agg(*newest, F.count(F.lit(1)).alias("n_versions"))
+def latest_versions(rows: DataFrame, keys: Sequence[str], version: str, summed: Sequence[str] = ()) -> DataFrame:
+    """Each key's row with the highest ``version``; the ``summed`` columns are added up over all its versions."""
+
+    def merged(name: str) -> Column:
+        return (F.sum(column(name)) if name in summed else F.max_by(column(name), column(version))).alias(name)
+
+    return rows.groupBy(*columns(keys)).agg(*(merged(name) for name in rows.columns if name not in keys))
 
 
 def zip_by_position(left: OrderedRows, right: OrderedRows) -> DataFrame:

@@ -7,8 +7,9 @@ the checkpoint kept there, so it can be scheduled as often as the data needs.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tidecast.functions.columns import all_of, quoted
+from tidecast.operators.timeline import latest_versions
 from tidecast.runtime import collect_at_most, small_frame
 from tidecast.sources.storage import exists, list_documents, materialise, read_document, write_document
 
@@ -98,26 +100,57 @@ class BatchTable:
         return list_documents(self.spark, f"{self.folder}/commits")
 
 
-def merge_batch(table: BatchTable, changes: DataFrame, batch_id: int, keys: Sequence[str], part: Column) -> None:
-    """Replace or insert the changed rows by key, rewriting only the parts that they touch."""
-    # A replayed batch is still computed, as the state store of the aggregation has to commit it.
-    changes = materialise(changes)
+def merge_batch(
+    table: BatchTable, changes: DataFrame, batch_id: int, part: Column, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Rewrite only the parts that the changes touch, as ``merge`` of their stored rows. A replay changes nothing."""
     if table.is_committed(batch_id):
         return
     touched = [row[0] for row in collect_at_most(changes.select(part).distinct(), MOST_PARTS, "table parts")]
-    stored = table.read([table.before(batch_id)], touched)
-    same_key = all_of(stored[quoted(key)].eqNullSafe(changes[quoted(key)]) for key in keys)
-    merged = stored.join(changes, same_key, "left_anti").unionByName(changes)
+    merged = merge(table.read([table.before(batch_id)], touched))
     table.commit(batch_id, merged.withColumn(PART, part).hint("rebalance", PART), touched)
 
 
+def upsert_batch(table: BatchTable, changes: DataFrame, batch_id: int, keys: Sequence[str], part: Column) -> None:
+    """Replace or insert the changed rows by key."""
+    # A replayed batch is still computed, as the state store of the aggregation has to commit it.
+    changes = materialise(changes)
+
+    def replace(stored: DataFrame) -> DataFrame:
+        same_key = all_of(stored[quoted(key)].eqNullSafe(changes[quoted(key)]) for key in keys)
+        return stored.join(changes, same_key, "left_anti").unionByName(changes)
+
+    merge_batch(table, changes, batch_id, part, replace)
+
+
 def upsert_into_table(aggregates: DataFrame, keys: Sequence[str], folder: str, date: str | None = None) -> DataFrame:
     """Keep a streaming aggregation's current rows in a stored table, and return that table.
 
     If one of the keys is a ``date``, the table is kept by month, so a batch costs only the months it touches.
     """
-    table = BatchTable(aggregates.sparkSession, folder, aggregates.schema)
-    part = F.expr(f"string(year({quoted(date)}) * 100 + month({quoted(date)}))") if date else F.lit("all")
+    table, part = BatchTable(aggregates.sparkSession, folder, aggregates.schema), _part_of(date)
     writer = aggregates.writeStream.outputMode("update")
-    drain(writer.foreachBatch(lambda changes, batch_id: merge_batch(table, changes, batch_id, keys, part)), folder)
+    drain(writer.foreachBatch(lambda changes, batch_id: upsert_batch(table, changes, batch_id, keys, part)), folder)
     return table.current()
+
+
+def keep_latest_versions(
+    stream: DataFrame, keys: Sequence[str], version: str, folder: str, date: str | None = None
+) -> DataFrame:
+    """Keep each key's row with the highest ``version``, and its ``n_versions``, in a stored table and return that.
+
+    The table itself is all the state there is, so no state store grows with the number of keys.
+    """
+    rows = stream.withColumn("n_versions", F.lit(1).cast("bigint"))
+    newest = partial(latest_versions, keys=keys, version=version, summed=["n_versions"])
+    table = BatchTable(rows.sparkSession, folder, newest(rows).schema)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(table, batch, batch_id, _part_of(date), lambda stored: newest(stored.unionByName(batch)))
+
+    drain(rows.writeStream.foreachBatch(process), folder)
+    return table.current()
+
+
+def _part_of(date: str | None) -> Column:
+    return F.expr(f"string(year({quoted(date)}) * 100 + month({quoted(date)}))") if date else F.lit("all")
