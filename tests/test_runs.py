@@ -1,6 +1,7 @@
 """Whole runs: preparation options, exports, run descriptions and the command line."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -57,6 +58,15 @@ def test_regression_preparation_cleans_shifts_and_lags(shop):
     assert tuples(prepared.bad_dates, "row_id", "sale_day") == [(1_000, "2021-02-30")]
 
 
+@pytest.mark.parametrize("dropped", [[], ["air temp"]], ids=["with gaps", "without gaps"])
+def test_leaving_rows_unnumbered_changes_neither_rows_nor_splits(shop, dropped, capsys):
+    recipe = Recipe("cups sold", date="sale day", drop=dropped)
+    numbered, plain = (prepare_regression(shop, replace(recipe, number_rows=choice)).rows for choice in (True, False))
+    plain.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert tuples(plain) == tuples(numbered, *plain.columns)
+
+
 def test_classification_shifts_the_label_before_it_shuffles(shop):
     prepared = prepare_classification(shop, Recipe("kind", fw_steps=1))
     assert prepared.labels == ["a", "b"] and prepared.features.names == ["cups_sold"]

@@ -45,7 +45,7 @@ def train_boosted_regression(spark: SparkSession, data_dir: str, output_dir: str
 
 def train_boosted_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict next month's retail sales from three measures and a flag for every supplier and item type."""
-    recipe = replace(RETAIL, drop=[*RETAIL.drop, RETAIL.date], date=None)
+    recipe = replace(RETAIL, drop=[*RETAIL.drop, RETAIL.date], date=None, number_rows=False)
     prepared = prepare_regression(read_table(spark, data_dir, "retail_months"), recipe)
     run = train(prepared, BOOSTED, output_folder(spark, output_dir, "boosted-retail"))
     return run.predictions.select(*_REGRESSION_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,24 +49,24 @@ ORDERS = Recipe(
 )
 
 
-def prepared_air(spark: SparkSession, data_dir: str) -> Prepared:
+def prepared_air(spark: SparkSession, data_dir: str, number_rows: bool = False) -> Prepared:
     """All stations' readings as one cleaned sequence, for predicting NOx."""
-    return prepare_regression(read_table(spark, data_dir, "air_readings"), AIR)
+    return prepare_regression(read_table(spark, data_dir, "air_readings"), replace(AIR, number_rows=number_rows))
 
 
-def prepared_meals(spark: SparkSession, data_dir: str) -> Prepared:
+def prepared_meals(spark: SparkSession, data_dir: str, number_rows: bool = False) -> Prepared:
     """All meal orders as one cleaned sequence, for predicting the number of orders."""
-    return prepare_regression(read_table(spark, data_dir, "meal_orders"), MEALS)
+    return prepare_regression(read_table(spark, data_dir, "meal_orders"), replace(MEALS, number_rows=number_rows))
 
 
-def prepared_retail(spark: SparkSession, data_dir: str) -> Prepared:
+def prepared_retail(spark: SparkSession, data_dir: str, number_rows: bool = False) -> Prepared:
     """The cleaned retail months that have a real date, for predicting next month's sales."""
-    return prepare_regression(read_table(spark, data_dir, "retail_months"), RETAIL)
+    return prepare_regression(read_table(spark, data_dir, "retail_months"), replace(RETAIL, number_rows=number_rows))
 
 
-def prepared_orders(spark: SparkSession, data_dir: str) -> Prepared:
+def prepared_orders(spark: SparkSession, data_dir: str, number_rows: bool = False) -> Prepared:
     """The order plans, which were cleaned upstream, for predicting the planned quantity."""
-    return prepare_as_is(read_table(spark, data_dir, "factory_orders"), ORDERS)
+    return prepare_as_is(read_table(spark, data_dir, "factory_orders"), replace(ORDERS, number_rows=number_rows))
 
 
 def users_with_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.columns import all_finite, all_present
 from tidecast.jobs.datasets import AIR, STORE_ITEM, daily_demand, prepared_air, prepared_orders, prepared_retail
+from tidecast.models.features import FeatureSet
 from tidecast.models.posterior import GROWTHS, SEASONALITY_MODES, AdditiveParams
 from tidecast.models.series_forecasts import DailySeries, compare_on_series, forecast_series
 from tidecast.operators.metrics import regression_scores
-from tidecast.operators.order import in_order
-from tidecast.operators.outliers import fit_fences
-from tidecast.operators.splits import SPLIT, TRAIN, VAL
-from tidecast.plans.preparation import Prepared, encode_and_split
+from tidecast.operators.order import with_positions
+from tidecast.operators.outliers import remove_outliers
+from tidecast.operators.splits import SPLIT, TRAIN, VAL, split_by_id, with_split
+from tidecast.plans.preparation import Prepared
 from tidecast.plans.training import ADDITIVE, BOOSTED, DAY_NO, Model, Trainer, train
 from tidecast.runtime import side_by_side, small_frame
 from tidecast.sources.storage import materialise, output_folder, store_table
@@ -44,7 +45,8 @@ def train_additive_wide(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def train_additive_undated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast planned quantities without dates, letting each order plan stand for one day."""
-    run = train(prepared_orders(spark, data_dir), ADDITIVE, output_folder(spark, output_dir, "additive-orders"))
+    prepared = prepared_orders(spark, data_dir, number_rows=True)
+    run = train(prepared, ADDITIVE, output_folder(spark, output_dir, "additive-orders"))
     return run.predictions.select("row_id", DAY_NO, *_OUTCOME)
 
 
@@ -54,7 +56,9 @@ def score_saved_forecaster(spark: SparkSession, data_dir: str, output_dir: str |
     The forecast from before saving is returned too, as evidence that the stored model is the same one.
     """
     path = f"{output_folder(spark, output_dir, 'saved-forecaster')}/model"
-    prepared = _complete_readings(spark, data_dir, ["co", "no2"], order=["measured_at", "reading_id"])
+    features = FeatureSet(["co", "no2"])
+    numbered = with_positions(_complete_readings(spark, data_dir, features.numeric), ["measured_at", "reading_id"])
+    prepared = Prepared(materialise(with_split(numbered)), AIR, features)
     fitted = Trainer(prepared, ADDITIVE).fit()
     fitted.save(spark, path)
 
@@ -69,7 +73,8 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``is_best`` marks the model with the lowest validation RMSE. Each model's predictions go to its own folder.
     """
     folder = output_folder(spark, output_dir, "model-comparison")
-    prepared = _complete_readings(spark, data_dir, ["co", "no2", "temperature"], order=["reading_id"])
+    features = FeatureSet(["co", "no2", "temperature"])
+    prepared = Prepared(split_by_id(_complete_readings(spark, data_dir, features.numeric), "reading_id"), AIR, features)
     train_mean = F.lit(prepared.scaler.scales["nox"].centre).alias("predicted")
 
     def scores_of(kind: str) -> DataFrame:
@@ -92,13 +97,10 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def _complete_readings(spark: SparkSession, data_dir: str, features: Sequence[str], order: Sequence[str]) -> Prepared:
-    """Dated readings that have NOx and all the features, without NOx outliers, split in the given order."""
+def _complete_readings(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    """Dated readings that have NOx and all the features, without NOx outliers."""
     readings = read_table(spark, data_dir, "air_readings").select(*AIR.roles, *features)
-    complete = readings.where(all_present([AIR.date]) & all_finite([AIR.target, *features]))
-    fences = fit_fences(complete, AIR.target)
-    ordered = in_order(complete.where(fences.contain(AIR.target)), order, n_rows=fences.n_values)
-    return encode_and_split(ordered, AIR, features, texts=[])
+    return remove_outliers(readings.where(all_present([AIR.date]) & all_finite([AIR.target, *features])), AIR.target)
 
 
 def forecast_per_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

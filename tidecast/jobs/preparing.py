@@ -37,7 +37,7 @@ def prepare_regression_export(spark: SparkSession, data_dir: str, output_dir: st
 
     Returns one row per kept reading; ``features`` is in code-point order of the feature names.
     """
-    prepared = prepared_air(spark, data_dir)
+    prepared = prepared_air(spark, data_dir, number_rows=True)
     export_table(prepared, output_folder(spark, output_dir, "air-export"))
     return prepared.rows.select("reading_id", POS, SPLIT, "measured_at", *_scaled_example(prepared))
 
@@ -72,7 +72,7 @@ def prepare_classification_export(spark: SparkSession, data_dir: str, output_dir
 
 def prepare_wide_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the retail months with hundreds of flag columns; returns each column's scale and test range."""
-    prepared = prepared_retail(spark, data_dir)
+    prepared = prepared_retail(spark, data_dir, number_rows=True)
     export_table(prepared, output_folder(spark, output_dir, "retail-export"))
     return range_report(prepared)
 
@@ -104,7 +104,8 @@ def prepare_window_sets(
     """Scaled windows of ``[co, no2, temperature]`` with the last row's NOx, for sequence models; saves the scalers."""
     check_window(length, 0)
     readings = read_table(spark, data_dir, "air_readings").select("reading_id", "co", "no2", "temperature", "nox")
-    prepared = prepare_regression(readings, Recipe(target="nox", id_column="reading_id", drop_sparse=False))
+    recipe = Recipe(target="nox", id_column="reading_id", drop_sparse=False, number_rows=False)
+    prepared = prepare_regression(readings, recipe)
     save_fitted_state(prepared, output_folder(spark, output_dir, "window-sets"))
     return scaled_windows(prepared, length).select("start_pos", SPLIT, "reading_id", "history", "target")
 

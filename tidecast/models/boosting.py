@@ -48,6 +48,7 @@ PASSES_PER_LINEAGE_CUT = 5 * PASSES_PER_CACHE
 # The most that one task takes on for a candidate of its own: table cells times the trees that grow at once.
 BROADCAST_CELLS = 60_000_000
 
+_BLOCKS_TO_BALANCE = 16
 _ERROR_SCHEMA = "candidate bigint, error double"
 
 
@@ -101,8 +102,11 @@ class BoostingProblem:
             for target, *values in regrouped(batches, ROWS_PER_BLOCK):
                 yield packed([split == TRAIN, bins.apply(values), target])
 
-        spread = only(self.rows, split).select(*self.inputs).repartition(self.n_tasks)
-        return materialise(spread.mapInArrow(bin_rows, BLOCK_SCHEMA))
+        rows = only(self.rows, split).select(*self.inputs)
+        if self.n_train < _BLOCKS_TO_BALANCE * ROWS_PER_BLOCK * self.n_tasks:
+            return materialise(rows.repartition(self.n_tasks).mapInArrow(bin_rows, BLOCK_SCHEMA))
+        # With enough blocks per task it is far cheaper to deal out the blocks than the rows.
+        return materialise(rows.mapInArrow(bin_rows, BLOCK_SCHEMA).repartition(self.n_tasks))
 
 
 class _Backlog(NamedTuple):

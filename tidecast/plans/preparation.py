@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tidecast.functions.columns import (
     all_present,
@@ -30,7 +31,7 @@ from tidecast.models.features import FeatureSet
 from tidecast.models.selection import SelectionParams, select_features
 from tidecast.operators.gaps import interpolate
 from tidecast.operators.order import POS, SERIES_ROWS, OrderedRows, in_order
-from tidecast.operators.outliers import fit_fences
+from tidecast.operators.outliers import remove_outliers
 from tidecast.operators.profile import profile_table
 from tidecast.operators.sampling import DEFAULT_SEED, class_cap, shuffle_train, shuffled_positions, undersample
 from tidecast.operators.scaling import Scaler, check_scaler_kind, fit_scaler, flag_scale
@@ -42,7 +43,7 @@ from tidecast.operators.schema import (
     require_columns,
     require_distinct,
 )
-from tidecast.operators.splits import SPLIT, SPLITS, TRAIN, SplitRatios, only, with_split
+from tidecast.operators.splits import SPLIT, SPLITS, TRAIN, SplitRatios, only, split_by_id, with_split
 from tidecast.operators.windows import Lag, check_window, look_ahead
 from tidecast.runtime import collect_at_most, side_by_side
 from tidecast.sources.storage import materialise, working_table
@@ -57,6 +58,7 @@ class Recipe:
     ``id_column`` is unique and gives the row order. The target is taken ``fw_steps`` rows ahead, and the
     features from the last ``n_hist`` rows. ``scaler`` None switches scaling off. A text ``date`` must be
     ``yyyy-MM-dd`` unless ``mixed_dates`` is set; ``detect_dates`` keeps other date-like text out of the features.
+    Without ``number_rows`` the result may lack ``pos``, which saves a shuffle where the split is all that matters.
     """
 
     target: str
@@ -72,6 +74,7 @@ class Recipe:
     detect_dates: bool = False
     drop_sparse: bool = True
     remove_outliers: bool = True
+    number_rows: bool = True
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
@@ -148,7 +151,7 @@ def prepare_regression(raw: DataFrame, recipe: Recipe) -> Prepared:
 
     In turn: set aside rows whose text date is unreadable; drop features that are less than 70% filled;
     interpolate numeric gaps by position; remove target outliers; drop rows that still hold a null; code
-    text as flags; shift the target and add lags; split in order. The rows are shuffled twice in all.
+    text as flags; shift the target and add lags; split in order. The rows are shuffled at most twice.
     """
     rows, recipe = _tidy(raw, recipe)
     if not is_measure(rows.schema[recipe.target].dataType):
@@ -161,24 +164,25 @@ def prepare_regression(raw: DataFrame, recipe: Recipe) -> Prepared:
     sparse = [name for name in rows.columns if recipe.drop_sparse and not profile.is_dense(name)]
     unused = [*recipe.roles, *profile.date_columns, *sparse]
     numeric, texts = (columns_of_type(rows, kind, without=unused) for kind in (is_measure, is_text))
-    rows = rows.select(*columns([*recipe.roles, *numeric, *texts]))
-    incomplete = [name for name in rows.columns if not profile.is_complete(name)]
-    gappy = [name for name in columns_of_type(rows, is_numeric) if name in incomplete]
-    ordered = in_order(as_numbers(rows, [recipe.target, *numeric]), [recipe.id_column], n_rows=profile.n_rows)
-    filled = interpolate(ordered, gappy)
-    # Testing only the columns that can still hold a null keeps the next scans narrow.
-    closed = [name for name in gappy if profile.n_filled[name]]
-    kept = filled.where(all_present(name for name in incomplete if name not in closed))
-    if recipe.remove_outliers:
-        kept = kept.where(fit_fences(filled.rows, recipe.target).contain(recipe.target))
-    return replace(encode_and_split(kept, recipe, numeric, texts), bad_dates=bad_dates)
-
+    kept = [*recipe.roles, *numeric, *texts]
+    rows = rows.select(*columns(kept))
+    gappy = [name for name in columns_of_type(rows, is_numeric) if 0 < profile.n_filled[name] < profile.n_rows]
+    rows = as_numbers(rows, [recipe.target, *numeric])
+    needs_positions = _needs_positions(rows, recipe)
+    if gappy or needs_positions:
+        ordered = interpolate(in_order(rows, [recipe.id_column], n_rows=profile.n_rows), gappy)
+        rows = ordered.rows
 
-def encode_and_split(ordered: OrderedRows, recipe: Recipe, numeric: Sequence[str], texts: Sequence[str]) -> Prepared:
-    """The last steps of :func:`prepare_regression`, for rows that are already clean."""
-    features = FeatureSet.fit(ordered.rows, numeric, texts)
-    numbered, features = _shift_and_lag(ordered.with_rows(features.encode(ordered.rows)), recipe, features)
-    return Prepared(_split(numbered, recipe), recipe, features)
+    # Testing only the columns that can still hold a null keeps the next scans narrow.
+    still_open = [name for name in kept if not profile.is_complete(name) and name not in gappy]
+    rows = (remove_outliers(rows, recipe.target) if recipe.remove_outliers else rows).where(all_present(still_open))
+    features = FeatureSet.fit(rows, numeric, texts)
+    if needs_positions:
+        numbered, features = _shift_and_lag(ordered.with_rows(features.encode(rows)), recipe, features)
+        split = _split_numbered(numbered, recipe)
+    else:
+        split = features.encode(split_by_id(rows.select(*columns(kept)), recipe.id_column, recipe.ratios))
+    return Prepared(split, recipe, features, bad_dates=bad_dates)
 
 
 def prepare_classification(raw: DataFrame, recipe: Recipe) -> Prepared:
@@ -211,7 +215,10 @@ def prepare_as_is(raw: DataFrame, recipe: Recipe, classify: bool = False) -> Pre
     rows, bad_dates = _read_dates(rows, recipe)
     features = FeatureSet(columns_of_type(rows, is_measure, without=recipe.roles))
     rows, sizes = code_classes(rows, recipe.target) if classify else (rows, None)
-    split = _split(in_order(rows, [recipe.id_column]).numbered(), recipe)
+    if _needs_positions(rows, recipe):
+        split = _split_numbered(in_order(rows, [recipe.id_column]).numbered(), recipe)
+    else:
+        split = split_by_id(rows, recipe.id_column, recipe.ratios)
     return Prepared(split, recipe, features, list(sizes) if classify else None, bad_dates)
 
 
@@ -280,7 +287,13 @@ def _shift_and_lag(ordered: OrderedRows, recipe: Recipe, features: FeatureSet) -
     return look_ahead(ordered, recipe.fw_steps, derive, behind=recipe.n_hist - 1), widened
 
 
-def _split(numbered: DataFrame, recipe: Recipe) -> DataFrame:
+def _needs_positions(rows: DataFrame, recipe: Recipe) -> bool:
+    """Whether the rows have to be numbered, or can be split by comparing their ids with two boundary ids."""
+    moves_rows = recipe.shuffle_train or recipe.fw_steps > 0 or recipe.n_hist > 1
+    return recipe.number_rows or moves_rows or not isinstance(rows.schema[recipe.id_column].dataType, IntegralType)
+
+
+def _split_numbered(numbered: DataFrame, recipe: Recipe) -> DataFrame:
     rows = with_split(numbered, recipe.ratios)
     if recipe.shuffle_train:
         rows = shuffle_train(materialise(rows), recipe.id_column, POS, recipe.seed)

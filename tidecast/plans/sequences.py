@@ -25,10 +25,10 @@ def scaled_windows(prepared: Prepared, length: int) -> DataFrame:
     A window belongs to the split of its first row.
     """
     scaler, recipe = prepared.scaler, prepared.recipe
-    ordered = in_order(prepared.rows.withColumnRenamed(POS, "_place"), ["_place"])
+    ordered = in_order(prepared.rows, [recipe.id_column])
     windows = history_windows(ordered, prepared.features.scaled_array(scaler, prepared.features.names), length)
     labels = {SPLIT: recipe.ratios.split_at(F.col("start_pos")), "target": scaler.scaled(recipe.target)}
-    return windows.withColumns(labels).drop("_place")
+    return windows.withColumns(labels)
 
 
 def prepare_each_series(raw: DataFrame, recipe: Recipe, series: Sequence[str], folder: str) -> DataFrame:

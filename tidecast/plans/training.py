@@ -162,6 +162,7 @@ class Trainer:
 def _with_time(prepared: Prepared, kind: str) -> DataFrame:
     """The prepared rows, with stand-in days if a forecaster has no dates to go by."""
     if kind == ADDITIVE and not prepared.recipe.date:
+        require_columns(prepared.rows, [SERIES_ROWS], "row numbers, which stand in for the missing dates,")
         return prepared.rows.withColumn(DAY_NO, stand_in_day(prepared.recipe.ratios))
     return prepared.rows
 
