@@ -73,6 +73,17 @@ def test_the_fit_reaches_the_posterior_mode_of_the_raw_design_matrix(planted, pa
     assert rmse(train["predicted"], matrix @ weights * unit) < 0.02
 
 
+def test_more_rows_for_the_same_hours_do_not_loosen_the_trend(spark):
+    def total_bend(copies):
+        hours = spark.range(40 * 24 * copies).selectExpr(f"id div {copies} AS hour")
+        level = "100 + pmod(hash(hour div 72), 100) / 100 + pmod(hash(hour), 100) / 5"
+        rows = hours.selectExpr("'train' AS split", "hour / 24 AS d", f"{level} AS y")
+        problem = ForecastProblem(rows, F.col("d"), FeatureSet(), "y")
+        return np.abs(np.diff(problem.fit(AdditiveParams(changepoint_scale=0.5)).coefficients.lines[:, 1])).sum()
+
+    assert total_bend(copies=300) == pytest.approx(total_bend(copies=1), rel=0.1)
+
+
 @pytest.mark.parametrize(
     ("days", "values"),
     [([5.0], [7.0]), ([5.0] * 4, [7.0] * 4), (range(40), [0.0] * 40), (range(900), [-3.0] * 900)],

@@ -2,6 +2,10 @@
 
 The model is ``trend + effect`` or ``trend * (1 + effect)``. Changes of slope have a Laplace prior; the initial
 level and slope, the seasonal terms and the regressors have normal priors.
+
+As evidence for a change of slope, a table counts for at most one row per hour of its history. Rows of the same
+hour are far from independent; counted singly, a large table would drown the prior, let the trend follow the
+yearly wave, and carry that slope into the future. Hourly and sparser series are not affected.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ TREND_SCALE = 5.0
 REGRESSOR_SCALE = 10.0
 NOISE_SCALE = 0.5
 
+INDEPENDENT_ROWS_PER_DAY = 24
+
 _MOST_STEPS = 50
 _REWEIGHTINGS = 20
 _SMALLEST_VARIANCE = 1e-10
@@ -80,6 +86,7 @@ def fit_coefficients(design: Design, moments: Moments, params: AdditiveParams) -
     scales[:n_trend] = np.where(np.arange(n_trend) < 2, TREND_SCALE, np.inf)
     scales[n_trend : n_trend + n_seasonal] = params.seasonality_scale
     precisions, n_rows = scales**-2.0, moments.n_rows
+    bend_scale = params.changepoint_scale * min(INDEPENDENT_ROWS_PER_DAY * design.span / n_rows, 1.0)
 
     def coefficients(point: np.ndarray) -> Coefficients:
         return Coefficients(basis @ point[:n_trend], point[n_trend:], params.seasonality_mode == "multiplicative")
@@ -89,7 +96,7 @@ def fit_coefficients(design: Design, moments: Moments, params: AdditiveParams) -
         error = coefficients(point).squared_error(moments)
         variance = max(2 * error / (n_rows + math.sqrt(n_rows**2 + 4 * error / NOISE_SCALE**2)), _SMALLEST_VARIANCE)
         likelihood = n_rows * math.log(variance) + error / variance + variance / NOISE_SCALE**2
-        bends = np.abs(point[2:n_trend]).sum() / params.changepoint_scale
+        bends = np.abs(point[2:n_trend]).sum() / bend_scale
         return (likelihood + precisions @ point**2) / 2 + bends, variance
 
     point = np.zeros(len(scales))
@@ -99,7 +106,7 @@ def fit_coefficients(design: Design, moments: Moments, params: AdditiveParams) -
         curvature, slope = _linearised(moments, basis, coefficients(point))
         pull = curvature @ point + slope
         curvature[np.diag_indices_from(curvature)] += variance * precisions + 1e-13 * n_rows
-        goal = _solve_with_bends(curvature, pull, point[:n_trend], variance / params.changepoint_scale)
+        goal = _solve_with_bends(curvature, pull, point[:n_trend], variance / bend_scale)
         for damping in 0.5 ** np.arange(8):
             moved = point + damping * (goal - point)
             new_cost, new_variance = assess(moved)
