@@ -144,6 +144,22 @@ def test_boosted_trees_learn_from_gaps_in_a_prepared_table_when_allowed(spark, t
     assert scored == [(0, pytest.approx(50, abs=0.1)), (1, pytest.approx(3, abs=0.1)), (2, None)]
 
 
+@pytest.mark.parametrize(
+    ("task", "kind"), [("regression", "boosted"), ("regression", "additive"), ("classification", "boosted")]
+)
+def test_awkward_column_names_survive_a_whole_run(spark, tmp_path, task, kind):
+    values = ["id", "nullif(id % 7, 3)", "id % 2", "string(id % 3)", "date_add('2021-01-01', int(id))", "id % 2"]
+    names = ["no.", "S1.(CO) `raw`", "예정 수량", "kind.of", "the.day", "y [a.b]"]
+    rows = spark.range(200).selectExpr(*(f"{value} AS c{n}" for n, value in enumerate(values))).toDF(*names)
+    params = {"trees": 4, "rate": 1} if kind == "boosted" else {}
+    description = RunDescription(
+        task, names[-1], kind, date_col="the.day", n_hist=2, scaler="robust", select_features=True, params=params
+    )
+    assert sum(description.export(rows, f"{tmp_path}/export").split_sizes.values()) == 199
+    predictions = description.train(rows, f"{tmp_path}/run").predictions
+    assert all(abs(actual - predicted) < 0.1 for actual, predicted in tuples(predictions, "actual", "predicted"))
+
+
 def test_unusable_columns_are_found_by_their_values_and_dropped_on_request(spark):
     rows = spark.range(50).selectExpr(
         "id * 7 AS row_id", "49 - id AS down", "id + 1 AS up", "id AS y", "2.5 AS same", "'1/2/2021' AS printed"
@@ -220,3 +236,15 @@ def test_the_command_line_goes_from_a_csv_file_to_scores_of_new_rows(spark, tmp_
     assert scored["shop_s_name"].tolist() == table["shop's name"].tolist()
     assert scored.index[scored["predicted"].isna()].tolist() == [5]
     assert rmse(scored["NOx(GT)"][-30:], scored["predicted"][-30:]) < 1
+
+
+def test_an_export_can_be_trained_on_as_a_prepared_table(spark, tiny_dir, tmp_path):
+    run = {"task_type": "regression", "model_kind": "additive", "target_col": "nox"}
+    first = {"input": f"{tiny_dir}/air_readings.parquet", "date_col": "measured_at", "drop_cols": ["station_id"]}
+    second = {"date_col": "date", "mixed_dates": True, "preprocessed": True}
+    second |= {"input": f"{tmp_path}/export/table", "drop_cols": ["reading_id", "pos", "split"]}
+    for command, settings in (("export", first), ("train", second)):
+        (tmp_path / f"{command}.json").write_text(json.dumps(run | settings))
+        file_format = "parquet" if command == "export" else "csv"
+        main([command, f"{tmp_path}/{command}.json", "--format", file_format, "--output", f"{tmp_path}/{command}"])
+    assert pd.read_parquet(tmp_path / "train/scores").set_index("split")["r2"]["test"] > 0.6

@@ -28,6 +28,20 @@ def test_csv_types_come_from_all_values(spark, tmp_path):
     assert tuples(rows) == [(0, 1, None, True, 'a, "b"\nc', 1.0, None), (1, 2, 100.0, False, " 7", 1e20, None)]
 
 
+def test_blank_and_repeated_names_and_other_tools_null_words_are_understood(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(",x,X\n0,#N/A,a\n1,2.5,b\n2,NULL,c\n")
+    rows = read_csv(spark, f"{tmp_path}/in.csv")
+    assert rows.columns == ["row_id", "Unnamed: 0", "x", "X.1"]
+    assert tuples(rows) == [(0, 0, None, "a"), (1, 1, 2.5, "b"), (2, 2, None, "c")]
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
+    with pytest.raises(ValueError, match="same header"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_csv_line_order_survives_splitting_into_many_tasks(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(100)))
     (tmp_path / "b.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(100, 3_000)))

@@ -6,6 +6,8 @@ report such records instead, and work on files whose headers differ.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,9 +39,9 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
+def field_value(field: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
     """The field's text, or null if it is empty or one of the null words."""
-    return F.when(~field.isin(*NULL_WORDS), field)
+    return F.when(~field.isin(*null_words), field)
 
 
 def has_shape(value: Column, data_type: str) -> Column:

@@ -54,6 +54,11 @@ def mixed_timestamp(text: Column) -> Column:
     return rewritten.try_cast("timestamp_ntz")
 
 
+def any_timestamp(text: Column) -> Column:
+    """:func:`mixed_timestamp`, and also ISO 8601 with a ``T``, a fraction or no seconds, as exported files have it."""
+    return F.coalesce(mixed_timestamp(text), F.when(looks_like_date(text), text.try_cast("timestamp_ntz")))
+
+
 def epoch_days(moment: Column) -> Column:
     """Fractional days since 1970-01-01 on the wall clock of a date or timestamp."""
     start = F.lit(EPOCH.isoformat()).cast("timestamp_ntz")

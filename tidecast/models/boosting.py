@@ -36,6 +36,7 @@ from tidecast.models.ensemble import (
 from tidecast.models.features import FeatureSet
 from tidecast.models.objectives import Objective, fit_objective
 from tidecast.models.trees import Members, NodeHistogram, Splits, best_splits, find_splits
+from tidecast.operators.schema import by_position
 from tidecast.operators.splits import TRAIN, VAL, only
 from tidecast.runtime import size_setting, task_count
 from tidecast.sources.storage import materialise
@@ -55,7 +56,7 @@ _ERROR_SCHEMA = "candidate bigint, error double"
 class BoostingProblem:
     """The train and validation rows of a table, binned once, on which any number of models can be fitted.
 
-    ``rows`` has a ``split`` column and no missing values. For a classifier, the target holds class codes.
+    ``rows`` has a ``split`` column and a target in every row, which for a classifier is a class code.
     """
 
     def __init__(self, rows: DataFrame, features: FeatureSet, target: str, n_classes: int = 0) -> None:
@@ -102,7 +103,7 @@ class BoostingProblem:
             for target, *values in regrouped(batches, ROWS_PER_BLOCK):
                 yield packed([split == TRAIN, bins.apply(values), target])
 
-        rows = only(self.rows, split).select(*self.inputs)
+        rows = by_position(only(self.rows, split).select(*self.inputs))
         if self.n_train < _BLOCKS_TO_BALANCE * ROWS_PER_BLOCK * self.n_tasks:
             return materialise(rows.repartition(self.n_tasks).mapInArrow(bin_rows, BLOCK_SCHEMA))
         # With enough blocks per task it is far cheaper to deal out the blocks than the rows.

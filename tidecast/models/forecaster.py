@@ -17,6 +17,7 @@ from tidecast.models.blocks import regrouped
 from tidecast.models.design import Design, Entries, History, Moments
 from tidecast.models.features import FeatureSet
 from tidecast.models.posterior import AdditiveParams, Coefficients, fit_coefficients
+from tidecast.operators.schema import by_position
 from tidecast.operators.splits import SPLIT, TRAIN, VAL
 from tidecast.sources.storage import read_document, write_document
 
@@ -102,7 +103,7 @@ class ForecastProblem:
             raise ValueError("there are no training rows")
         self.spark = rows.sparkSession
         self.design = Design.fit(history, [len(values) for values in features.coded.values()])
-        self.train, self.val = _sum_moments(inputs, self.design)
+        self.train, self.val = _sum_moments(by_position(inputs), self.design)
 
     def fit(self, params: AdditiveParams = AdditiveParams()) -> Forecaster:
         """Fit one model on the train rows."""

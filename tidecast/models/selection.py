@@ -37,6 +37,7 @@ from tidecast.models.trees import (
     on_grid,
 )
 from tidecast.operators.sampling import DEFAULT_SEED
+from tidecast.operators.schema import by_position
 from tidecast.runtime import task_count
 from tidecast.sources.storage import materialise
 
@@ -174,6 +175,6 @@ def _random_blocks(inputs: DataFrame, bins: Bins, n_blocks: int, n_tasks: int, s
         binned = bins.apply(2 * values[:n_numeric] + 2 * values[n_numeric:])
         return pa.table(packed([block_no[0], binned, on_grid(target)]))
 
-    plain = inputs.toDF(*(f"c{n}" for n in range(len(inputs.columns))))
-    dealt = plain.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "c0"), F.lit(n_blocks)).cast("int"))
+    block = F.pmod(F.xxhash64(F.lit(seed), "c0"), F.lit(n_blocks)).cast("int")
+    dealt = by_position(inputs).withColumn("block", block)
     return dealt.repartitionById(n_tasks, "block").groupBy("block").applyInArrow(to_block, BLOCK_SCHEMA)

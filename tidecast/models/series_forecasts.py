@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, StructType
 from tidecast.functions.columns import columns
 from tidecast.models.design import Design, History, Moments
 from tidecast.models.posterior import AdditiveParams, fit_coefficients
+from tidecast.operators.schema import by_position
 from tidecast.operators.splits import SPLIT, SPLITS, SplitRatios
 
 FEWEST_TRAIN_ROWS = 2
@@ -117,14 +118,14 @@ def _per_series(
 ) -> DataFrame:
     if not isinstance(daily.schema[spec.date].dataType, DateType):
         raise ValueError(f"{spec.date!r} must be a date column")
-    result = to_arrow_schema(StructType.fromDDL(schema))
+    names, result = daily.columns, to_arrow_schema(StructType.fromDDL(schema))
 
     def in_date_order(rows: pa.Table) -> pa.Table:
-        computed = compute(rows.sort_by(spec.date))
+        computed = compute(rows.sort_by(f"c{names.index(spec.date)}").rename_columns(names))
         return result.empty_table() if computed is None else pa.table(computed, schema=result)
 
     # Fitting is costly per byte, so the partition count is fixed rather than left to size-based coalescing.
     spark = daily.sparkSession
     n_partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keys = columns(spec.series)
-    return daily.repartition(n_partitions, *keys).groupBy(*keys).applyInArrow(in_date_order, schema)
+    keys = [f"c{names.index(name)}" for name in spec.series]
+    return by_position(daily).repartition(n_partitions, *keys).groupBy(*keys).applyInArrow(in_date_order, schema)

@@ -38,6 +38,11 @@ def normalise_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def by_position(rows: DataFrame) -> DataFrame:
+    """Name the columns c0, c1, ... Spark's Arrow functions cannot take names with dots or backticks."""
+    return rows.toDF(*(f"c{n}" for n in range(len(rows.columns))))
+
+
 def columns_of_type(rows: DataFrame, accepts: Callable[[DataType], bool], without: Iterable[str] = ()) -> list[str]:
     """The names of the columns whose type is accepted, in table order."""
     skipped = set(without)

@@ -26,7 +26,7 @@ from tidecast.functions.columns import (
     is_text,
     number,
 )
-from tidecast.functions.dates import iso_date, mixed_timestamp
+from tidecast.functions.dates import any_timestamp, iso_date
 from tidecast.models.features import FeatureSet
 from tidecast.models.selection import SelectionParams, select_features
 from tidecast.operators.gaps import interpolate
@@ -267,7 +267,7 @@ def _read_dates(rows: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame |
     """Parse a text date column; also return the raw rows in which that gives no date."""
     if recipe.date is None or not is_text(rows.schema[recipe.date].dataType):
         return rows, None
-    parsed = (mixed_timestamp if recipe.mixed_dates else iso_date)(column(recipe.date))
+    parsed = (any_timestamp if recipe.mixed_dates else iso_date)(column(recipe.date))
     return rows.withColumn(recipe.date, parsed), rows.where(parsed.isNull())
 
 

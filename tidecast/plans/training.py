@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import all_of, column, columns, is_text, number
-from tidecast.functions.dates import epoch_days, mixed_timestamp, stand_in_epoch_days
+from tidecast.functions.dates import any_timestamp, epoch_days, stand_in_epoch_days
 from tidecast.models.boosting import BoostingProblem
 from tidecast.models.ensemble import BoostedTrees, BoostingParams
 from tidecast.models.features import FeatureSet
@@ -69,7 +69,7 @@ class Model:
         date = self.date if self.kind == ADDITIVE else None
         require_columns(rows, [*self.features.columns, *([date] if date else [])], "model inputs")
         if date and is_text(rows.schema[date].dataType):
-            rows = rows.withColumn(date, mixed_timestamp(column(date)))
+            rows = rows.withColumn(date, any_timestamp(column(date)))
         texts = {f"_text{n}": name for n, name in enumerate(self.features.coded)}
         coded = self.features.encode(rows.withColumns({slot: column(name) for slot, name in texts.items()}))
         scored = self.predict(coded, threshold).withColumns({name: F.col(slot) for slot, name in texts.items()})
