@@ -160,3 +160,12 @@ def test_estimated_flag_counts_are_within_five_percent(spark, data_dir):
     for table, name, n_filled, n_flags in found:
         ((filled, distinct),) = connection.sql(f"SELECT count({name}), count(DISTINCT {name}) FROM {table}").fetchall()
         assert n_filled == filled and abs(n_flags - distinct) <= max(2, 0.05 * distinct)
+
+
+@pytest.mark.parametrize("n_rows", [0, 50])
+def test_a_column_gets_the_same_scale_in_a_very_wide_table(spark, n_rows):
+    names = [f"x.{n}" for n in range(40)]
+    rows = spark.range(n_rows).selectExpr(*(f"nullif(id % {n + 1}, 2) AS `{name}`" for n, name in enumerate(names)))
+    wide, narrow = fit_scaler(rows, names), fit_scaler(rows, names[::8])
+    assert list(wide.scales) == names
+    assert all(wide.scales[name] == pytest.approx(scale) for name, scale in narrow.scales.items())

@@ -156,10 +156,9 @@ class Entries(NamedTuple):
 
     @classmethod
     def grid(cls, segment: int, terms: np.ndarray, sums: np.ndarray) -> Entries:
-        """The entries of every dense term with each of ``terms``."""
-        n_dense = sums.shape[1]
-        i, j = np.repeat(np.arange(n_dense), len(terms)), np.tile(terms, n_dense)
-        return cls(np.full(len(i), segment), i, j, sums.reshape(3, len(i)))
+        """The entries of every dense term with each of ``terms``; of two mirror images only one is listed."""
+        i, place = np.nonzero(np.arange(sums.shape[1])[:, None] <= terms)
+        return cls(np.full(len(i), segment), i, terms[place], sums[:, i, place])
 
 
 @dataclass(frozen=True)
@@ -176,6 +175,8 @@ class Moments:
         is_dense = entries.i < design.n_dense
         segment, i, j, sums = (part[..., is_dense] for part in entries)
         dense[segment, :, i, j] = sums.T
+        mirrored = j < design.n_dense
+        dense[segment[mirrored], :, j[mirrored], i[mirrored]] = sums.T[mirrored]
         return cls(dense, Entries(*(part[..., ~is_dense] for part in entries)) if sum(design.n_codes) else None)
 
     @classmethod

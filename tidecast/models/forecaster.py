@@ -17,8 +17,10 @@ from tidecast.models.blocks import regrouped
 from tidecast.models.design import Design, Entries, History, Moments
 from tidecast.models.features import FeatureSet
 from tidecast.models.posterior import AdditiveParams, Coefficients, fit_coefficients
+from tidecast.operators.scaling import fit_scaler
 from tidecast.operators.schema import by_position
 from tidecast.operators.splits import SPLIT, TRAIN, VAL
+from tidecast.runtime import side_by_side
 from tidecast.sources.storage import read_document, write_document
 
 _CELLS_PER_RUN = 2_000_000
@@ -125,9 +127,6 @@ class ForecastProblem:
 
 
 def _describe(train: DataFrame, features: FeatureSet) -> History:
-    def per_feature(aggregate: str) -> str:
-        return f"array({', '.join(f'{aggregate}({quoted(name)})' for name in features.numeric)})"
-
     summary = train.selectExpr(
         "count(1)",
         "min(_days)",
@@ -135,10 +134,10 @@ def _describe(train: DataFrame, features: FeatureSet) -> History:
         "bit_count(bit_or(shiftleft(1, int(pmod(floor(_days), 7)))))",
         "max(_days - floor(_days)) - min(_days - floor(_days)) > 1e-6",
         "max(abs(_target))",
-        per_feature("avg"),
-        per_feature("stddev_pop"),
     )
-    return History(*summary.collect()[0])
+    extents, scaler = side_by_side(train.sparkSession, [summary.first, lambda: fit_scaler(train, features.numeric)])
+    scales = scaler.scales.values()
+    return History(*extents, [scale.centre for scale in scales], [scale.scale for scale in scales])
 
 
 def _sum_moments(inputs: DataFrame, design: Design) -> tuple[Moments, Moments]:

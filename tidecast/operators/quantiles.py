@@ -25,6 +25,8 @@ QUARTILES = {"q1": 0.25, "q3": 0.75}
 CELLS_PER_LOG_UNIT = 512
 CELLS_PER_ZOOM = 16_384
 _BELOW_SMALLEST_LOG = 746
+_MAGNITUDE = f"(ln(abs(double(value))) + {_BELOW_SMALLEST_LOG}) * {CELLS_PER_LOG_UNIT}"
+_LOG_CELL = f"if(value = 0, 0L, floor(signum(value) * {_MAGNITUDE}))"
 
 
 @dataclass(frozen=True)
@@ -71,9 +73,9 @@ def histograms(
     thousands, so a handful of scans separate any two doubles; most tables need one or two.
     """
     whole_numbers = all(isinstance(rows.schema[name].dataType, IntegralType) for name in names)
-    typed = {name: column(name).cast("bigint") if whole_numbers else number(name) for name in names}
-    values = rows.select(*(value.alias(name) for name, value in typed.items()))
-    found = _count_cells(values, {name: _log_cell(name) for name in names})
+    values = rows.withColumns({name: column(name).cast("bigint") if whole_numbers else number(name) for name in names})
+    stacked = values.selectExpr(f"posexplode(array({', '.join(map(quoted, names))})) AS (source, value)")
+    found = _count_cells(stacked.selectExpr("*", f"{_LOG_CELL} AS cell"), names)
     while True:
         coarse = {
             name: sorted({int(cell) for cell in too_coarse(cells) if cells.lows[cell] < cells.highs[cell]})
@@ -82,16 +84,12 @@ def histograms(
         zooms = {name: _zoomed_cell(name, found[name], cells) for name, cells in coarse.items() if cells}
         if not zooms:
             return found
-        for name, detail in _count_cells(values, zooms).items():
+        entries = ", ".join(f"{n}, {quoted(name)}, {cell}" for n, (name, cell) in enumerate(zooms.items()))
+        stacked = values.selectExpr(f"stack({len(zooms)}, {entries}) AS (source, value, cell)")
+        for name, detail in _count_cells(stacked, list(zooms)).items():
             found[name] = found[name].refined(coarse[name], detail)
 
 
-def _log_cell(name: str) -> str:
-    value = f"double({quoted(name)})"
-    magnitude = f"(ln(abs({value})) + {_BELOW_SMALLEST_LOG}) * {CELLS_PER_LOG_UNIT}"
-    return f"if({value} = 0, 0L, floor(signum({value}) * {magnitude}))"
-
-
 def _zoomed_cell(name: str, histogram: Histogram, cells: Sequence[int]) -> str:
     value, parts = quoted(name), max(CELLS_PER_ZOOM // len(cells), 2)
     suffix = "L" if histogram.lows.dtype.kind == "i" else "D"
@@ -103,18 +101,17 @@ def _zoomed_cell(name: str, histogram: Histogram, cells: Sequence[int]) -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-def _count_cells(values: DataFrame, cell_of: Mapping[str, str]) -> dict[str, Histogram]:
-    entries = ", ".join(f"{n}, {cell}, {quoted(name)}" for n, (name, cell) in enumerate(cell_of.items()))
+def _count_cells(stacked: DataFrame, names: Sequence[str]) -> dict[str, Histogram]:
+    """The histograms of rows of ``source`` (an index into ``names``), ``value`` and ``cell``."""
     cells = (
-        values.selectExpr(f"stack({len(cell_of)}, {entries}) AS (source, cell, value)")
-        .where("cell IS NOT NULL")
+        stacked.where("cell IS NOT NULL")
         .groupBy("source", "cell")
         .agg(F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
         .toArrow()
         .sort_by("low")
     )
     source, *parts = (cells[name].to_numpy() for name in ("source", "n", "low", "high"))
-    return {name: Histogram(*(part[source == n] for part in parts)) for n, name in enumerate(cell_of)}
+    return {name: Histogram(*(part[source == n] for part in parts)) for n, name in enumerate(names)}
 
 
 def resolve_ranks(

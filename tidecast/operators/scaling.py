@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidecast.functions.columns import column, columns, number, quoted
 from tidecast.operators.lookup import attach
 from tidecast.operators.quantiles import exact_quantiles, sketched_quantiles
-from tidecast.operators.schema import as_numbers, long_numbers
+from tidecast.operators.schema import as_numbers, long_numbers, summarise_columns
 from tidecast.runtime import small_frame
 from tidecast.sources.storage import read_document, write_document
 
@@ -95,8 +95,8 @@ def fit_scaler(train: DataFrame, names: Sequence[str], kind: str = "standard") -
     if kind == "robust":
         quantiles = exact_quantiles(train, names, _ROBUST_QUANTILES)
         return Scaler(kind, {name: _robust_scale(*found) for name, found in quantiles.items()})
-    fitted = as_numbers(train, names).agg(*(_scale_of(name, kind) for name in names)).collect()[0]
-    return Scaler(kind, {name: Scale(*scale) for name, scale in zip(names, fitted)})
+    fitted = summarise_columns(train, names, lambda name: _scale_of(name, kind))
+    return Scaler(kind, {name: Scale(*scale) for name, scale in fitted.items()})
 
 
 def _robust_scale(n_values: int, quantiles: Sequence[float]) -> Scale:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DataType
 
 from tidecast.functions.columns import clean_name, columns, number
 
+MOST_COLUMNS_SIDE_BY_SIDE = 24
+
 
 def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
     """Fail unless every name is a column, case included."""
@@ -57,3 +60,15 @@ def as_numbers(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 def long_numbers(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row per input row and named column: the keys, ``column_name`` and its finite ``value`` or null."""
     return as_numbers(rows, names).unpivot(columns(keys), columns(names), "column_name", "value")
+
+
+def summarise_columns(rows: DataFrame, names: Sequence[str], aggregate: Callable[[str], Column]) -> dict[str, Any]:
+    """The same aggregate of the finite values of each column, in one scan.
+
+    Hundreds of aggregates side by side outgrow Spark's code generation, so many columns are turned into rows first.
+    """
+    if len(names) > MOST_COLUMNS_SIDE_BY_SIDE:
+        found = dict(long_numbers(rows, [], names).groupBy("column_name").agg(aggregate("value")).collect())
+        if found:
+            return {name: found[name] for name in names}
+    return dict(zip(names, as_numbers(rows, names).agg(*map(aggregate, names)).collect()[0])) if names else {}
