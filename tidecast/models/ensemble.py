@@ -119,14 +119,18 @@ class BoostedTrees(NamedTuple):
     objective: Objective
     steps: Sequence[Step]
 
+    def margins(self, values: Sequence[np.ndarray]) -> np.ndarray:
+        """The summed leaves for one batch of feature columns, with a row per output."""
+        margins = self.objective.start(len(values[0]))
+        replay(self.steps, self.bins, self.bins.apply(values), margins)
+        return margins
+
     def predict(self, features: Sequence[Column]) -> Column:
         """The predicted value or, for a classifier, the array of class probabilities. Works on streams too."""
-        bins, objective, steps = self
-        n_classes = objective.n_classes
+        objective, n_classes = self.objective, self.objective.n_classes
 
         def predict(*values: pa.Array) -> pa.Array:
-            margins = objective.start(len(values[0]))
-            replay(steps, bins, bins.apply([value.to_numpy(zero_copy_only=False) for value in values]), margins)
+            margins = self.margins([value.to_numpy(zero_copy_only=False) for value in values])
             if not n_classes:
                 return pa.array(margins[0] * objective.unit)
             flat = objective.probabilities(margins)[:n_classes].T.ravel()
