@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rmse, tuples
+from tidecast.errors import UnsuitableInput
 from tidecast.models.features import FeatureSet
 from tidecast.models.forecaster import Forecaster, ForecastProblem
 from tidecast.models.posterior import NOISE_SCALE, REGRESSOR_SCALE, TREND_SCALE, AdditiveParams
@@ -52,36 +53,48 @@ def test_the_right_variant_wins_and_moment_losses_equal_row_losses(spark, plante
         assert rmse(val[mode], val["predicted"]) == pytest.approx(loss, rel=1e-7)
 
 
-@pytest.mark.parametrize("params", [AdditiveParams(), AdditiveParams(changepoint_scale=0.005, seasonality_scale=0.01)])
-def test_the_fit_reaches_the_posterior_mode_of_the_raw_design_matrix(planted, params):
+@pytest.mark.parametrize(
+    ("params", "copies"),
+    [
+        (AdditiveParams(), 1),
+        (AdditiveParams(), 40),
+        (AdditiveParams(changepoint_scale=0.005, seasonality_scale=0.01), 1),
+        (AdditiveParams(changepoints=4, changepoint_spacing="observations"), 1),
+    ],
+    ids=["default", "seven rows an hour", "tight priors", "four changepoints"],
+)
+def test_the_fit_reaches_the_posterior_mode_of_the_raw_design_matrix(planted, params, copies):
+    planted = planted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     model = ForecastProblem(planted, F.col("days"), FEATURES, "additive").fit(params)
-    train = _forecasts(model, planted.where("split = 'train'"))
+    train, n_bends = _forecasts(model, planted.where("split = 'train'")), params.changepoints
     days, unit = train["days"].to_numpy(), train["additive"].abs().max()
     t, y = (days - days[0]) / (days[-1] - days[0]), train["additive"].to_numpy() / unit
     harmonics = [(7, k) for k in (1, 2, 3)] + [(1, k) for k in (1, 2, 3, 4)]
     waves = [wave(2 * np.pi * k * days / period) for period, k in harmonics for wave in (np.sin, np.cos)]
     flags = [train[name] == code for name, values in FEATURES.coded.items() for code in range(len(values))]
     regressors = [(train["x"] - train["x"].mean()) / train["x"].std(ddof=0), *flags]
-    hinges = [np.maximum(t - knot, 0) for knot in np.linspace(0, 0.8, 26)[1:]]
-    matrix = np.column_stack([np.ones(N_TRAIN), t, *waves, *regressors, *hinges]).astype(float)
+    hinges = [np.maximum(t - knot, 0) for knot in np.linspace(0, 0.8, n_bends + 1)[1:]]
+    matrix = np.column_stack([np.ones(len(t)), t, *waves, *regressors, *hinges]).astype(float)
     scales = np.repeat([TREND_SCALE, params.seasonality_scale, REGRESSOR_SCALE], [2, len(waves), len(regressors)])
-    gram, bends, variance = matrix.T @ matrix, np.ones(25), 1e-4
+    gram, pull, bends, variance = matrix.T @ matrix, matrix.T @ y, np.ones(n_bends), 1e-4
     for _ in range(1_000):
         precisions = np.concatenate([scales**-2, 1 / (params.changepoint_scale * (np.abs(bends) + 1e-14))])
-        weights = np.linalg.solve(gram + variance * np.diag(precisions), matrix.T @ y)
-        bends, variance = weights[-25:], np.square(y - matrix @ weights).sum() / (N_TRAIN + variance / NOISE_SCALE**2)
-    assert rmse(train["predicted"], matrix @ weights * unit) < 0.02
+        weights = np.linalg.solve(gram + variance * np.diag(precisions), pull)
+        error = y @ y - 2 * weights @ pull + weights @ gram @ weights
+        bends, variance = weights[-n_bends:], error / (len(t) + variance / NOISE_SCALE**2)
+    assert rmse(train["predicted"], matrix @ weights * unit) < 0.02 / copies**0.5
+
 
+def test_candidates_may_differ_in_their_changepoints(planted):
+    problem = ForecastProblem(planted, F.col("days"), FEATURES, "additive")
+    straight, bent, again = problem.losses([AdditiveParams(changepoints=n) for n in (0, 2, 0)])
+    assert straight == again > 10 * bent
 
-def test_more_rows_for_the_same_hours_do_not_loosen_the_trend(spark):
-    def total_bend(copies):
-        hours = spark.range(40 * 24 * copies).selectExpr(f"id div {copies} AS hour")
-        level = "100 + pmod(hash(hour div 72), 100) / 100 + pmod(hash(hour), 100) / 5"
-        rows = hours.selectExpr("'train' AS split", "hour / 24 AS d", f"{level} AS y")
-        problem = ForecastProblem(rows, F.col("d"), FeatureSet(), "y")
-        return np.abs(np.diff(problem.fit(AdditiveParams(changepoint_scale=0.5)).coefficients.lines[:, 1])).sum()
 
-    assert total_bend(copies=300) == pytest.approx(total_bend(copies=1), rel=0.1)
+def test_a_forecaster_too_wide_for_memory_is_refused_before_its_scan(planted, configure):
+    configure(modelBytes=10_000)
+    with pytest.raises(UnsuitableInput, match="fewer flags"):
+        ForecastProblem(planted, F.col("days"), FEATURES, "additive").fit()
 
 
 @pytest.mark.parametrize(

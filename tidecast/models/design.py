@@ -9,16 +9,18 @@ whole parameter search, and the size of these sums does not depend on the number
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-MOST_CHANGEPOINTS = 25
+CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 
+_ENTRY_BYTES = 48
+
 
 class Season(NamedTuple):
     """A cycle: its length in days and its number of Fourier harmonics."""
@@ -45,11 +47,14 @@ class History(NamedTuple):
 
 @dataclass(frozen=True)
 class Design:
-    """How time, target and regressors are scaled, and which changepoints and seasons a model has."""
+    """How time, target and regressors are scaled, and which changepoints and seasons a model has.
+
+    ``starts`` are the times at which the trend's segments begin, where the training history runs from 0 to 1.
+    """
 
     first_day: float
     span: float
-    n_changepoints: int
+    starts: Sequence[float]
     seasons: Sequence[Season]
     target_unit: float
     centres: Sequence[float]
@@ -57,15 +62,15 @@ class Design:
     n_codes: Sequence[int] = ()
 
     @classmethod
-    def fit(cls, history: History, n_codes: Sequence[int] = ()) -> Design:
+    def fit(cls, history: History, n_codes: Sequence[int] = (), changepoints: int = CHANGEPOINTS) -> Design:
         """A season is modelled if the history covers it twice and is sampled finely enough to see it."""
         span = history.last_day - history.first_day
         visible = {YEARLY: True, WEEKLY: history.n_weekdays > 1, DAILY: history.has_time_of_day}
-        n_changepoints = min(MOST_CHANGEPOINTS, math.floor(history.n_rows * CHANGEPOINT_RANGE) - 1)
+        n_changepoints = min(changepoints, math.floor(history.n_rows * CHANGEPOINT_RANGE) - 1) if span else 0
         return cls(
             first_day=history.first_day,
             span=span or 1.0,
-            n_changepoints=max(n_changepoints, 0) if span else 0,
+            starts=np.linspace(0, CHANGEPOINT_RANGE, max(n_changepoints, 0) + 1).tolist(),
             seasons=[season for season, seen in visible.items() if seen and span >= 2 * math.floor(season.period)],
             target_unit=history.largest_target or 1.0,
             centres=list(history.centres),
@@ -76,10 +81,9 @@ class Design:
             n_codes=list(n_codes),
         )
 
-    @property
-    def segment_length(self) -> float:
-        """The distance between changepoints, where the training history has length 1."""
-        return CHANGEPOINT_RANGE / max(self.n_changepoints, 1)
+    def starting_on(self, days: Iterable[float]) -> Design:
+        """The same design with its segments beginning on these days."""
+        return replace(self, starts=[float(day - self.first_day) / self.span for day in days])
 
     @property
     def frequencies(self) -> list[float]:
@@ -96,11 +100,18 @@ class Design:
         """The length of ``z``."""
         return self.n_dense + sum(self.n_codes)
 
+    @property
+    def n_bytes(self) -> int:
+        """About the most memory that a fit takes: the listed moments, and a few square matrices over all terms."""
+        n_flags = sum(self.n_codes)
+        flag_pairs = n_flags + n_flags**2 - sum(n * n for n in self.n_codes)
+        return _ENTRY_BYTES * len(self.starts) * (self.n_dense * self.n_terms + flag_pairs) + 24 * self.n_terms**2
+
     def locate(self, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's trend segment and its distance ``u`` from the segment's start."""
         time = (days - self.first_day) / self.span
-        segment = np.clip(np.floor(time / self.segment_length), 0, self.n_changepoints).astype(np.intp)
-        return segment, time - segment * self.segment_length
+        segment = np.searchsorted(self.starts[1:], time, "right")
+        return segment, time - np.take(self.starts, segment)
 
     def dense_terms(self, days: np.ndarray, target: np.ndarray, regressors: Sequence[np.ndarray]) -> np.ndarray:
         """``z`` without the flags, one column per input row."""
@@ -171,7 +182,7 @@ class Moments:
     @classmethod
     def from_entries(cls, design: Design, entries: Entries) -> Moments:
         """Arrange entries that Spark has added up."""
-        dense = np.zeros((design.n_changepoints + 1, 3, design.n_dense, design.n_terms))
+        dense = np.zeros((len(design.starts), 3, design.n_dense, design.n_terms))
         is_dense = entries.i < design.n_dense
         segment, i, j, sums = (part[..., is_dense] for part in entries)
         dense[segment, :, i, j] = sums.T
@@ -183,7 +194,7 @@ class Moments:
     def from_rows(cls, design: Design, days: np.ndarray, terms: np.ndarray) -> Moments:
         """The moments of one series in date order without flags, given its dense terms."""
         segment, u = design.locate(days)
-        powers, ends = _powers(u), segment.searchsorted(np.arange(design.n_changepoints + 2))
+        powers, ends = _powers(u), segment.searchsorted(np.arange(len(design.starts) + 1))
         return cls(np.array([_dense_moments(terms[:, a:b], powers[:, a:b]) for a, b in pairwise(ends)]))
 
     @property

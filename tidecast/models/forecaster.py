@@ -12,16 +12,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.errors import UnsuitableInput
 from tidecast.functions.columns import column, columns, constant, quoted
 from tidecast.models.blocks import regrouped
 from tidecast.models.design import Design, Entries, History, Moments
 from tidecast.models.features import FeatureSet
 from tidecast.models.posterior import AdditiveParams, Coefficients, fit_coefficients
+from tidecast.operators.quantiles import exact_quantiles
 from tidecast.operators.scaling import fit_scaler
 from tidecast.operators.schema import by_position
 from tidecast.operators.splits import SPLIT, TRAIN, VAL
-from tidecast.runtime import side_by_side
-from tidecast.sources.storage import read_document, write_document
+from tidecast.runtime import require_model_fits, side_by_side
+from tidecast.sources.storage import materialise, read_document, write_document
 
 _CELLS_PER_RUN = 2_000_000
 _ENTRY_KEYS = ("is_train", "segment", "i", "j")
@@ -38,16 +40,27 @@ class Forecaster:
 
     def predict(self, rows: DataFrame, days: Column, features: FeatureSet, into: str) -> DataFrame:
         """Add the forecast in the target's units. It is plain SQL arithmetic, and works on streams too."""
+        _, trend, seasonal, feature_effect = self._parts(features).values()
+        return rows.withColumn("_days", days).withColumn(into, trend + seasonal + feature_effect).drop("_days")
+
+    def decompose(self, rows: DataFrame, days: Column, features: FeatureSet) -> DataFrame:
+        """Add ``trend``, ``seasonal`` and ``feature_effect``, which add up to the forecast, and ``segment``.
+
+        A row's segment is the number of changepoints at or before its time.
+        """
+        return rows.withColumn("_days", days).withColumns(self._parts(features)).drop("_days")
+
+    def _parts(self, features: FeatureSet) -> dict[str, Column]:
         design, (lines, _, is_multiplicative) = self.design, self.coefficients
+        segment = F.expr(_segment_search([design.first_day + start * design.span for start in design.starts]))
+        line = constant(np.column_stack([lines, design.starts]).tolist(), "array<array<double>>")[segment]
         time = (F.col("_days") - design.first_day) / design.span
-        segment = F.least(F.greatest(F.floor(time / design.segment_length), F.lit(0)), F.lit(design.n_changepoints))
-        line = constant(lines.tolist(), "array<array<double>>")[segment]
-        trend = line[0] + line[1] * (time - segment * design.segment_length)
-        effect = self._effect(features)
-        forecast = trend * (1 + effect) if is_multiplicative else trend + effect
-        return rows.withColumn("_days", days).withColumn(into, forecast * design.target_unit).drop("_days")
-
-    def _effect(self, features: FeatureSet) -> Column:
+        trend = (line[0] + line[1] * (time - line[2])) * design.target_unit
+        unit = trend if is_multiplicative else design.target_unit
+        seasonal, feature_effect = self._effects(features)
+        return {"segment": segment, "trend": trend, "seasonal": seasonal * unit, "feature_effect": feature_effect * unit}
+
+    def _effects(self, features: FeatureSet) -> tuple[Column, Column]:
         design, weights = self.design, iter(self.coefficients.weights.tolist())
         sines, cosines = (list(islice(weights, len(design.frequencies))) for _ in range(2))
         # A sine and a cosine of one frequency add up to a single shifted sine.
@@ -59,11 +72,11 @@ class Forecaster:
             f"({next(weights) / scale!r}D) * (double({quoted(name)}) - ({centre!r}D))"
             for name, centre, scale in zip(features.numeric, design.centres, design.scales)
         ]
-        effect = F.expr(_balanced_sum(waves + regressors))
+        effect = F.expr(_balanced_sum(regressors))
         for name, n_codes in zip(features.coded, design.n_codes):
             table = constant(list(islice(weights, n_codes)), "array<double>")
             effect += F.coalesce(F.get(table, column(name)), F.lit(0.0))
-        return effect
+        return F.expr(_balanced_sum(waves)), effect
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model, with the scaling of its time, target and regressors, as one document."""
@@ -79,6 +92,14 @@ class Forecaster:
         return cls(Design(**saved["design"]), coefficients)
 
 
+def _segment_search(first_days: Sequence[float], first_number: int = 0) -> str:
+    """SQL for the number of the last segment that has begun by ``_days``, as a binary search."""
+    if not (half := len(first_days) // 2):
+        return str(first_number)
+    earlier, later = _segment_search(first_days[:half], first_number), _segment_search(first_days[half:], first_number + half)
+    return f"if(_days < {first_days[half]!r}D, {earlier}, {later})"
+
+
 def _balanced_sum(terms: Sequence[str]) -> str:
     """A sum as a balanced tree; a chain of hundreds of terms would overflow the analyser's stack."""
     if len(terms) <= 1:
@@ -100,22 +121,40 @@ class ForecastProblem:
             column(target).cast("double").alias("_target"),
             *columns(features.columns),
         )
-        history = _describe(inputs.where("_is_train"), features)
-        if not history.n_rows:
-            raise ValueError("there are no training rows")
-        self.spark = rows.sparkSession
-        self.design = Design.fit(history, [len(values) for values in features.coded.values()])
-        self.train, self.val = _sum_moments(by_position(inputs), self.design)
+        self.history = _describe(inputs.where("_is_train"), features)
+        if not self.history.n_rows:
+            raise UnsuitableInput("there are no training rows")
+        self.spark, self.inputs = rows.sparkSession, inputs
+        self.n_codes = [len(values) for values in features.coded.values()]
+        self.summed: dict[tuple[int, str], tuple[Design, Moments, Moments]] = {}
 
     def fit(self, params: AdditiveParams = AdditiveParams()) -> Forecaster:
         """Fit one model on the train rows."""
-        return Forecaster(self.design, fit_coefficients(self.design, self.train, params))
+        design, train, _ = self._moments(params)
+        return Forecaster(design, fit_coefficients(design, train, params))
 
     def losses(self, candidates: Sequence[AdditiveParams]) -> list[float]:
-        """The validation RMSE of every candidate. Tasks fit them from the moments, without another scan."""
-        design, train, val = self.design, self.train, self.val
+        """The validation RMSE of every candidate. Those with the same changepoints share one scan."""
+        found = {}
+        for layout in {params.layout for params in candidates}:
+            alike = [params for params in candidates if params.layout == layout]
+            found |= zip(alike, self._losses_of_one_layout(alike))
+        return [found[params] for params in candidates]
+
+    def _moments(self, params: AdditiveParams) -> tuple[Design, Moments, Moments]:
+        if params.layout not in self.summed:
+            design = Design.fit(self.history, self.n_codes, params.changepoints)
+            require_model_fits(self.spark, design.n_bytes, "use fewer flags, regressors or changepoints")
+            if params.changepoint_spacing == "observations":
+                times = materialise(self.inputs.where("_is_train").select("_days").distinct())
+                design = design.starting_on(exact_quantiles(times, ["_days"], design.starts)["_days"][1])
+            self.summed = {params.layout: (design, *_sum_moments(by_position(self.inputs), design))}
+        return self.summed[params.layout]
+
+    def _losses_of_one_layout(self, candidates: Sequence[AdditiveParams]) -> list[float]:
+        design, train, val = self._moments(candidates[0])
         if not val.n_rows:
-            raise ValueError("there are no validation rows to compare candidates on")
+            raise UnsuitableInput("there are no validation rows to compare candidates on")
 
         @F.arrow_udf("double")
         def squared_error(numbers: pa.Array) -> pa.Array:

@@ -2,10 +2,6 @@
 
 The model is ``trend + effect`` or ``trend * (1 + effect)``. Changes of slope have a Laplace prior; the initial
 level and slope, the seasonal terms and the regressors have normal priors.
-
-As evidence for a change of slope, a table counts for at most one row per hour of its history. Rows of the same
-hour are far from independent; counted singly, a large table would drown the prior, let the trend follow the
-yearly wave, and carry that slope into the future. Hourly and sparser series are not affected.
 """
 
 from __future__ import annotations
@@ -16,18 +12,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tidecast.models.design import Design, Moments
+from tidecast.models.design import CHANGEPOINTS, Design, Moments
 
 SEASONALITY_MODES = ("additive", "multiplicative")
 GROWTHS = ("flat", "linear")
+SPACINGS = ("time", "observations")
 
 # Prior scales, in units where the largest target and the length of the history are 1.
 TREND_SCALE = 5.0
 REGRESSOR_SCALE = 10.0
 NOISE_SCALE = 0.5
 
-INDEPENDENT_ROWS_PER_DAY = 24
-
 _MOST_STEPS = 50
 _REWEIGHTINGS = 20
 _SMALLEST_VARIANCE = 1e-10
@@ -37,18 +32,31 @@ _POWER = np.array([[0, 1], [1, 2]])
 
 @dataclass(frozen=True)
 class AdditiveParams:
-    """How freely the trend may bend and the seasons swing, how they combine, and whether there is a slope."""
+    """How freely the trend may bend and the seasons swing, how they combine, and whether there is a slope.
+
+    The ``changepoints`` lie in the first 80% of the history, with equal time or equally many distinct observation
+    times between them. A history too short for them gets fewer.
+    """
 
     changepoint_scale: float = 0.05
     seasonality_scale: float = 10.0
     seasonality_mode: str = "additive"
     growth: str = "linear"
+    changepoints: int = CHANGEPOINTS
+    changepoint_spacing: str = "time"
 
     def __post_init__(self) -> None:
         if self.seasonality_mode not in SEASONALITY_MODES or self.growth not in GROWTHS:
             raise ValueError(f"seasonality_mode must be in {SEASONALITY_MODES} and growth in {GROWTHS}: {self}")
         if not (self.changepoint_scale > 0 and self.seasonality_scale > 0):
             raise ValueError(f"prior scales must be positive: {self}")
+        if self.changepoints < 0 or self.changepoint_spacing not in SPACINGS:
+            raise ValueError(f"changepoints must not be negative, and their spacing must be in {SPACINGS}: {self}")
+
+    @property
+    def layout(self) -> tuple[int, str]:
+        """The settings that decide the trend's segments. Models that agree in them share their moments."""
+        return self.changepoints, self.changepoint_spacing
 
 
 class Coefficients(NamedTuple):
@@ -86,7 +94,6 @@ def fit_coefficients(design: Design, moments: Moments, params: AdditiveParams) -
     scales[:n_trend] = np.where(np.arange(n_trend) < 2, TREND_SCALE, np.inf)
     scales[n_trend : n_trend + n_seasonal] = params.seasonality_scale
     precisions, n_rows = scales**-2.0, moments.n_rows
-    bend_scale = params.changepoint_scale * min(INDEPENDENT_ROWS_PER_DAY * design.span / n_rows, 1.0)
 
     def coefficients(point: np.ndarray) -> Coefficients:
         return Coefficients(basis @ point[:n_trend], point[n_trend:], params.seasonality_mode == "multiplicative")
@@ -96,7 +103,7 @@ def fit_coefficients(design: Design, moments: Moments, params: AdditiveParams) -
         error = coefficients(point).squared_error(moments)
         variance = max(2 * error / (n_rows + math.sqrt(n_rows**2 + 4 * error / NOISE_SCALE**2)), _SMALLEST_VARIANCE)
         likelihood = n_rows * math.log(variance) + error / variance + variance / NOISE_SCALE**2
-        bends = np.abs(point[2:n_trend]).sum() / bend_scale
+        bends = np.abs(point[2:n_trend]).sum() / params.changepoint_scale
         return (likelihood + precisions @ point**2) / 2 + bends, variance
 
     point = np.zeros(len(scales))
@@ -106,7 +113,7 @@ def fit_coefficients(design: Design, moments: Moments, params: AdditiveParams) -
         curvature, slope = _linearised(moments, basis, coefficients(point))
         pull = curvature @ point + slope
         curvature[np.diag_indices_from(curvature)] += variance * precisions + 1e-13 * n_rows
-        goal = _solve_with_bends(curvature, pull, point[:n_trend], variance / bend_scale)
+        goal = _solve_with_bends(curvature, pull, point[:n_trend], variance / params.changepoint_scale)
         for damping in 0.5 ** np.arange(8):
             moved = point + damping * (goal - point)
             new_cost, new_variance = assess(moved)
@@ -122,7 +129,7 @@ def fit_coefficients(design: Design, moments: Moments, params: AdditiveParams) -
 
 def _trend_basis(design: Design, growth: str) -> np.ndarray:
     """Maps the level, the slope and the changes of slope to each segment's line."""
-    starts = np.arange(design.n_changepoints + 1) * design.segment_length
+    starts = np.array(design.starts)
     since = starts[:, None] - starts
     basis = np.zeros((len(starts), 2, len(starts) + 1))
     basis[:, 0, 0] = 1

@@ -37,9 +37,9 @@ class DailySeries:
 
 
 class _SeriesFit:
-    """One series in date order with the moments of its train rows, ready to try parameters on."""
+    """One series in date order with the moments of its train rows, for any parameters with these changepoints."""
 
-    def __init__(self, rows: pa.Table, spec: DailySeries, n_train: int) -> None:
+    def __init__(self, rows: pa.Table, spec: DailySeries, n_train: int, params: AdditiveParams) -> None:
         days = rows[spec.date].to_numpy().astype(float)
         self.actual = rows[spec.target].to_numpy().astype(float)
         regressors = [rows[name].to_numpy().astype(float) for name in spec.regressors]
@@ -53,7 +53,9 @@ class _SeriesFit:
             centres=[values[:n_train].mean() for values in regressors],
             deviations=[values[:n_train].std() for values in regressors],
         )
-        self.design = Design.fit(history)
+        self.design = Design.fit(history, changepoints=params.changepoints)
+        if params.changepoint_spacing == "observations":
+            self.design = self.design.starting_on(np.quantile(days[:n_train], self.design.starts))
         self.segment, self.u = self.design.locate(days)
         self.terms = self.design.dense_terms(days, self.actual, regressors)
         self.moments = Moments.from_rows(self.design, days[:n_train], self.terms[:, :n_train])
@@ -75,7 +77,7 @@ def forecast_series(daily: DataFrame, spec: DailySeries, params: AdditiveParams
     def forecast(rows: pa.Table) -> dict:
         n_train, val_end = spec.ratios.ends(len(rows))
         split = np.repeat(SPLITS, [n_train, val_end - n_train, len(rows) - val_end])
-        fitted = _SeriesFit(rows, spec, n_train).components(params) if n_train >= FEWEST_TRAIN_ROWS else {}
+        fitted = _SeriesFit(rows, spec, n_train, params).components(params) if n_train >= FEWEST_TRAIN_ROWS else {}
         missing = dict.fromkeys(["trend", "effect", "predicted"], pa.nulls(len(rows), pa.float64()))
         return {**dict(zip(rows.column_names, rows.columns)), SPLIT: split, **missing, **fitted}
 
@@ -87,14 +89,16 @@ def compare_on_series(daily: DataFrame, spec: DailySeries, candidates: Sequence[
     """One row per series and candidate: its validation RMSE ``loss``, and that of the train mean.
 
     ``is_best`` marks each series' smallest loss, on ties the earliest candidate. Series without two train
-    rows and a validation row are left out.
+    rows and a validation row are left out. The candidates must agree in their changepoints.
     """
+    if len({params.layout for params in candidates}) != 1:
+        raise ValueError("name at least one candidate, and give all of them the same changepoints")
 
     def compare(rows: pa.Table) -> dict | None:
         n_train, val_end = spec.ratios.ends(len(rows))
         if n_train < FEWEST_TRAIN_ROWS or val_end == n_train:
             return None
-        fit = _SeriesFit(rows, spec, n_train)
+        fit = _SeriesFit(rows, spec, n_train, candidates[0])
 
         def rmse(predicted: np.ndarray | float) -> float:
             return float(np.sqrt(np.square(fit.actual - predicted)[n_train:val_end].mean()))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidecast.errors import UnsuitableInput
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +30,7 @@ SESSION_DEFAULTS = {
 
 SMALL_TASK_CELLS = 100_000
 LARGE_TASK_CELLS = 32_000_000
+MODEL_BYTES = 1 << 30
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,10 +64,16 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that has to be small, and fail rather than truncate it when it is not."""
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
-        raise ValueError(f"more than {limit:,} {what}")
+        raise UnsuitableInput(f"more than {limit:,} {what}")
     return collected
 
 
+def require_model_fits(spark: SparkSession, n_bytes: int, advice: str) -> None:
+    """Fail if a model outgrows ``spark.tidecast.modelBytes``. Every process that applies it has to hold all of it."""
+    if n_bytes > (limit := size_setting(spark, "modelBytes", MODEL_BYTES)):
+        raise UnsuitableInput(f"the model needs over {limit:,} bytes; {advice}, or raise spark.tidecast.modelBytes")
+
+
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Any]], at_once: int = 4) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max_workers=at_once) as pool:
