@@ -1,11 +1,14 @@
 """Tree growing against brute force, and boosting and selection on planted signals."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rmse, tuples
-from tidecast.models import boosting, selection, trees
+from tidecast.errors import UnsuitableInput
+from tidecast.models import boosting, trees
 from tidecast.models.binning import Bins
 from tidecast.models.boosting import BoostingProblem
 from tidecast.models.ensemble import BoostedTrees, BoostingParams, next_step, open_histogram, opening_step, replay
@@ -53,6 +56,21 @@ def _brute_force_leaves(columns, n_numeric, statistics, rows, depth):
     return left | right
 
 
+def sequential_margins(problem, features, target, is_train, params):
+    """The margins of all rows under ordinary boosting, which finishes each tree before it starts the next."""
+    bins, objective = problem.bins, problem.objective
+    binned, margins = bins.apply([values.to_numpy() for _, values in features.items()]), objective.start(len(target))
+    train, one_tree = np.ascontiguousarray(binned[:, is_train]), BoostingParams(1, params.depth, params.rate)
+    for _ in range(params.trees):
+        statistics = objective.statistics(margins[:, is_train], target[is_train])
+        steps = [opening_step(objective.outputs)]
+        while len(steps[-1].open_tree):
+            histogram = open_histogram(steps[-1], bins, train, statistics, replay(steps, bins, train, None))
+            steps.append(next_step(steps[-1], len(steps), best_splits(bins, histogram, 1), one_tree, objective.outputs))
+        replay(steps, bins, binned, margins)
+    return margins
+
+
 def _same_steps(one, other):
     return all(all(map(np.array_equal, *pair)) for pair in zip(one.steps, other.steps, strict=True))
 
@@ -100,11 +118,11 @@ def test_staggered_boosting_equals_a_plain_loop_over_nodes(spark):
 
 @pytest.mark.parametrize(("target", "n_classes"), [("y", 0), ("three", 3)])
 def test_trees_and_losses_do_not_depend_on_how_the_work_is_divided(planted, configure, monkeypatch, target, n_classes):
-    candidates = [BoostingParams(trees=5, depth=3, rate=0.5), BoostingParams(trees=1, depth=4, rate=0.3)]
+    candidates = [BoostingParams(trees=5, depth=3, rate=0.5), BoostingParams(1, 4, 0.3, 0.0, 30.0, True)]
     coarse = BoostingProblem(planted, FEATURES, target, n_classes)
     losses, model = coarse.losses(candidates), coarse.fit(candidates[0])
 
-    configure(broadcastCells=0, histogramEntries=1_000, cellsPerTask=3_000)
+    configure(openNodes=10, histogramEntries=1_000, cellsPerTask=3_000)
     monkeypatch.setattr(trees, "HISTOGRAMS_PER_REDUCER", 4)
     monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 200)
     monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 2)
@@ -115,6 +133,36 @@ def test_trees_and_losses_do_not_depend_on_how_the_work_is_divided(planted, conf
     assert _same_steps(fine.fit(candidates[0]), model)
 
 
+def test_staggered_trees_are_about_as_good_as_sequential_ones(planted):
+    params, problem = BoostingParams(trees=40, depth=4), BoostingProblem(planted, FEATURES, "y")
+    rows = planted.where("split != 'test'").toPandas()
+    is_train = (rows["split"] == "train").to_numpy()
+    margins = sequential_margins(problem, rows[FEATURES.columns], rows["y"].to_numpy(), is_train, params)
+    sequential = rmse(rows["y"][~is_train], margins[0, ~is_train] * problem.objective.unit)
+    assert problem.losses([params])[0] < 1.1 * sequential
+
+
+def test_deep_trees_travel_compactly_and_are_never_cut(spark, configure, monkeypatch):
+    rows = spark.range(20_000).selectExpr("'train' AS split", *(f"hash(id, {n}) / 1e9 AS x{n}" for n in range(3)))
+    problem = BoostingProblem(rows.selectExpr("*", "x0 + x1 + x2 AS y"), FeatureSet(["x0", "x1", "x2"]), "y")
+    passes = []
+
+    def measured(blocks, n_tasks, bins, n_nodes, count, *others):
+        found = trees.find_splits(blocks, n_tasks, bins, n_nodes, count, *others)
+        passes.append((n_nodes, len(pickle.dumps(count.__self__.backlogs)), sum(part.nbytes for part in found[0])))
+        return found
+
+    monkeypatch.setattr(boosting, "find_splits", measured)
+    model = problem.fit(BoostingParams(trees=12, depth=19, leaf_penalty=0.0))
+    n_nodes, sent, collected = np.max(passes, axis=0)
+    assert n_nodes > 10_000 and collected <= 56 * n_nodes and sent <= 14 * (boosting.PASSES_PER_CACHE + 4) * n_nodes
+    assert sum(len(step.value) for step in model.steps) > 12 * 15_000
+    configure(openNodes=int(10 * n_nodes), modelBytes=300)
+    assert max(map(len, problem._in_waves([BoostingParams(depth=19)] * 50))) <= 10
+    with pytest.raises(UnsuitableInput, match="shallower trees"):
+        problem.fit(BoostingParams(depth=19))
+
+
 def test_a_fit_survives_the_loss_of_all_cached_margins(spark, planted, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 2)
     problem, params = BoostingProblem(planted, FEATURES, "y"), BoostingParams(trees=6, depth=2)
@@ -176,10 +224,16 @@ def test_selection_confirms_the_planted_features_however_rows_are_stored(planted
         assert found.selected == ["a", "kind_r"]
 
 
-def test_selection_also_works_when_the_trees_divide_the_rows_among_them(planted, monkeypatch):
-    monkeypatch.setattr(selection, "ROWS_PER_TREE", 100)
-    found = select_features(planted, FEATURES, "y", "id", params=SelectionParams(trees=10))
-    assert found.selected == ["a", "kind_r"]
+def test_borderline_hits_do_not_depend_on_the_number_of_tasks(spark, configure):
+    names = [f"x{n}" for n in range(6)]
+    rows = spark.range(24_000).selectExpr("id", *(f"hash(id, '{name}') / 2e9 AS {name}" for name in names))
+    rows = rows.selectExpr("*", "int(x0 + x1 / 40 + hash(id) / 2e9 > 0) AS y")
+    found = []
+    for cells in (10**9, 3_000_000, 100_000):
+        configure(cellsPerTask=cells)
+        found.append(select_features(rows.repartition(len(found) + 1), FeatureSet(names), "y", "id", n_classes=2).hits)
+    assert found[0] == found[1] == found[2]
+    assert found[0]["x0"] == 5 and any(0 < hits < 5 for hits in found[0].values())
 
 
 def test_selection_keeps_everything_when_nothing_is_confirmed(planted):

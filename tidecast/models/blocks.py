@@ -6,37 +6,28 @@ value and reaches Python without being converted row by row on every pass.
 
 from __future__ import annotations
 
-import io
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-BLOCK_SCHEMA = "arrays array<binary>"
+BLOCK_SCHEMA = "arrays binary"
 
 Arrays = Sequence[np.ndarray]
 
 
 def packed(arrays: Iterable[np.ndarray], **keys: int) -> pa.RecordBatch:
     """One block, after any integer key columns."""
-    cells = []
-    for array in arrays:
-        np.save(buffer := io.BytesIO(), array, allow_pickle=False)
-        cells.append(buffer.getvalue())
-    return pa.record_batch({**{name: [int(key)] for name, key in keys.items()}, "arrays": [cells]})
+    cell = pa.array([pickle.dumps(list(arrays), pickle.HIGHEST_PROTOCOL)], pa.binary())
+    return pa.record_batch({**{name: pa.array([int(key)], pa.int64()) for name, key in keys.items()}, "arrays": cell})
 
 
 def unpacked(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Arrays]:
-    """The arrays of every block."""
+    """The arrays of every block. Blocks never outlive the application that packed them."""
     for batch in batches:
         for block in batch["arrays"]:
-            yield [np.load(io.BytesIO(cell)) for cell in block.as_py()]
-
-
-def map_blocks(blocks: DataFrame, change: Callable[[Arrays], Iterable[np.ndarray]]) -> DataFrame:
-    """Replace the arrays of every block."""
-    return blocks.mapInArrow(lambda batches: map(packed, map(change, unpacked(batches))), BLOCK_SCHEMA)
+            yield pickle.loads(block.as_buffer())
 
 
 def regrouped(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[Arrays]:

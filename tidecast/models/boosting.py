@@ -2,17 +2,17 @@
 
 Spark ML's boosting fits one model at a time, knows only two classes and runs a job per tree level: some 290,000
 scans for a search over 100 deep candidates. Here trees grow staggered (see :mod:`~tidecast.models.ensemble`),
-and all classes and all candidates of a wave share their scans, which leaves about 1,500.
+and all classes and all candidates of a wave share their scans, which leaves about 600.
 
-A fit always divides the rows among tasks. A search does too, unless the binned table is measured to be small
-enough to broadcast; then it divides the candidates instead. Both ways give the same trees.
+The rows are always divided among tasks. How the work is divided never changes a tree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,36 +20,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.errors import UnsuitableInput
 from tidecast.functions.columns import column, columns
 from tidecast.models.binning import Bins, fit_bins
-from tidecast.models.blocks import BLOCK_SCHEMA, Arrays, map_blocks, packed, regrouped, unpacked
-from tidecast.models.ensemble import (
-    LEAF_RIDGE,
-    BoostedTrees,
-    BoostingParams,
-    Step,
-    next_step,
-    open_histogram,
-    opening_step,
-    replay,
-)
+from tidecast.models.blocks import BLOCK_SCHEMA, Arrays, packed, regrouped, unpacked
+from tidecast.models.ensemble import BoostedTrees, BoostingParams, Step, next_step, open_histogram, opening_step, replay
 from tidecast.models.features import FeatureSet
 from tidecast.models.objectives import Objective, fit_objective
-from tidecast.models.trees import Members, NodeHistogram, Splits, best_splits, find_splits
+from tidecast.models.trees import NodeHistogram, Splits, best_splits, find_splits
 from tidecast.operators.schema import by_position
 from tidecast.operators.splits import TRAIN, VAL, only
-from tidecast.runtime import size_setting, task_count
+from tidecast.runtime import require_model_fits, side_by_side, size_setting, task_count
 from tidecast.sources.storage import materialise
 
 BINS_PER_FEATURE = 256
 ROWS_PER_BLOCK = 16_000
 PASSES_PER_CACHE = 7
-PASSES_PER_LINEAGE_CUT = 5 * PASSES_PER_CACHE
+PASSES_PER_LINEAGE_CUT = 3 * PASSES_PER_CACHE
 
-# The most that one task takes on for a candidate of its own: table cells times the trees that grow at once.
-BROADCAST_CELLS = 60_000_000
+# A wave costs as many scans as its longest candidate, so a search proposes many candidates at a time.
+CANDIDATES_PER_WAVE = 50
+
+# The most nodes that the candidates of one wave could have open together. This bounds what a pass collects, 56 bytes
+# per node, and what it sends to tasks: the unfinished trees and at most ``PASSES_PER_CACHE`` steps.
+OPEN_NODES = 2_000_000
 
 _BLOCKS_TO_BALANCE = 16
+_STATE_SCHEMA = f"is_train bigint, {BLOCK_SCHEMA}"
 _ERROR_SCHEMA = "candidate bigint, error double"
 
 
@@ -61,39 +58,57 @@ class BoostingProblem:
 
     def __init__(self, rows: DataFrame, features: FeatureSet, target: str, n_classes: int = 0) -> None:
         if not features.columns:
-            raise ValueError("boosted trees need at least one feature")
+            raise UnsuitableInput("boosted trees need at least one feature")
         self.rows, self.inputs = rows, [column(target).cast("double"), *columns(features.columns)]
-        self.bins, targets = fit_bins(only(rows, TRAIN), features, target, BINS_PER_FEATURE)
+        train = only(rows, TRAIN)
+        scans = [lambda: fit_bins(train, features, target, BINS_PER_FEATURE), train.agg(F.avg(self.inputs[0])).first]
+        (self.bins, targets), (mean,) = side_by_side(rows.sparkSession, scans)
         self.n_train = targets.n_values
         if not self.n_train:
-            raise ValueError("there are no training rows")
-        self.objective = fit_objective(targets, n_classes)
+            raise UnsuitableInput("there are no training rows")
+        self.objective = fit_objective(targets, n_classes, mean)
         self.n_tasks = task_count(rows.sparkSession, self.n_train * self.bins.n_columns * self.objective.outputs)
         self.train_blocks = self._blocks(TRAIN)
 
     def fit(self, params: BoostingParams = BoostingParams()) -> BoostedTrees:
-        """Fit one model on the train rows."""
+        """Fit one model on the train rows. One that outgrows ``spark.tidecast.modelBytes`` is an error, never cut."""
+        steps, n_bytes = [opening_step(self.objective.outputs)], 0
         with closing(_Wave(self, self.train_blocks, [params])) as wave:
-            steps = [decided[0] for decided in iter(wave.run_pass, {})]
-        return BoostedTrees(self.bins, self.objective, [opening_step(self.objective.outputs), *steps])
+            for decided in iter(wave.run_pass, {}):
+                steps.append(decided[0])
+                n_bytes += sum(array.nbytes for array in decided[0])
+                require_model_fits(self.rows.sparkSession, n_bytes, "use fewer or shallower trees or heavier leaves")
+        return BoostedTrees(self.bins, self.objective, steps)
 
     def losses(self, candidates: Sequence[BoostingParams]) -> list[float]:
-        """Fit all candidates on the train rows and return their validation losses."""
-        n_val, blocks = self._with_validation
-        growing_trees = max(params.depth for params in candidates) * self.objective.outputs
-        n_cells = (self.n_train + n_val) * self.bins.n_columns * growing_trees
-        if n_cells <= size_setting(blocks.sparkSession, "broadcastCells", BROADCAST_CELLS):
-            errors = _errors_per_candidate(blocks, self.bins, self.objective, candidates)
-        else:
-            with closing(_Wave(self, blocks, candidates)) as wave:
-                errors = wave.final_errors()
+        """Fit all candidates on the train rows and return their validation losses. Finished trees are not kept."""
+        (n_val, blocks), errors = self._with_validation, []
+        for together in self._in_waves(candidates):
+            with closing(_Wave(self, blocks, together)) as wave:
+                errors += wave.final_errors()
         return [self.objective.loss(error, n_val) for error in errors]
 
+    def _in_waves(self, candidates: Sequence[BoostingParams]) -> list[list[BoostingParams]]:
+        """Runs of candidates within ``spark.tidecast.openNodes``. A row weighs 1 in regression, and at most 1/2 else."""
+        waves, room = [], 0
+        weight = self.n_train * (min(self.objective.outputs, 2) / 4 if self.objective.n_classes else 1)
+        for params in candidates:
+            widest = min(self.n_train, math.ceil(weight / (params.smallest_leaf_weight or 1e-9)))
+            n_nodes = self.objective.outputs * sum(min(1 << level, widest) for level in range(params.depth))
+            if n_nodes > room:
+                waves.append([])
+                room = size_setting(self.rows.sparkSession, "openNodes", OPEN_NODES)
+            waves[-1].append(params)
+            room -= n_nodes
+        return waves
+
     @cached_property
     def _with_validation(self) -> tuple[int, DataFrame]:
         if not (n_val := only(self.rows, VAL).count()):
-            raise ValueError("there are no validation rows to compare candidates on")
-        return n_val, self.train_blocks.union(self._blocks(VAL))
+            raise UnsuitableInput("there are no validation rows to compare candidates on")
+        # Each task gets train and validation blocks, so that passes over the former start no idle tasks.
+        shares = (blocks.withColumn("task", F.spark_partition_id()) for blocks in (self.train_blocks, self._blocks(VAL)))
+        return n_val, materialise(reduce(DataFrame.union, shares).repartitionById(self.n_tasks, "task").drop("task"))
 
     def _blocks(self, split: str) -> DataFrame:
         """Blocks of ``(is_train, binned, target)``."""
@@ -110,49 +125,44 @@ class BoostingProblem:
         return materialise(rows.mapInArrow(bin_rows, BLOCK_SCHEMA).repartition(self.n_tasks))
 
 
-class _Backlog(NamedTuple):
-    """A candidate's latest steps. Stored margins include the first ``n_stored``, which only route rows."""
-
-    steps: tuple[Step, ...]
-    n_stored: int = 0
+class _Pass(NamedTuple):
+    """What tasks need in one pass. A block is ``(is_train, binned, target, candidates, *margins)``.
 
-    def catch_up(self, bins: Bins, binned: np.ndarray, margins: np.ndarray) -> Members:
-        routed = replay(self.steps[: self.n_stored], bins, binned, None)
-        return replay(self.steps[self.n_stored :], bins, binned, margins, routed)
-
-
-class _BlockWork(NamedTuple):
-    """What tasks do with a block. Once margins are stored, a block has one further array per candidate."""
+    Each candidate's backlog holds the steps that stored margins lack, after those that still route unfinished trees.
+    A candidate without one is finished.
+    """
 
     bins: Bins
     objective: Objective
-    backlogs: Sequence[_Backlog]
+    backlogs: Mapping[int, Sequence[Sequence[bytes]]]
 
-    def margins(self, block: Arrays) -> Arrays:
-        return block[3:] or [self.objective.start(len(block[2])) for _ in self.backlogs]
+    def steps(self, candidate: int) -> list[Step]:
+        return [Step.from_bytes(cells) for cells in self.backlogs.get(candidate, ())]
 
     def histograms(self, block: Arrays) -> Iterator[tuple[int, NodeHistogram]]:
-        is_train, binned, target = block[:3]
-        for candidate, (backlog, margins) in enumerate(zip(self.backlogs, self.margins(block))):
-            if is_train and len(backlog.steps[-1].open_tree):
-                members = backlog.catch_up(self.bins, binned, margins)
+        _, binned, target, candidates, *all_margins = block
+        for candidate, margins in zip(candidates, all_margins):
+            members = replay(steps := self.steps(candidate), self.bins, binned, margins)
+            if len(members.row):
                 statistics = self.objective.statistics(margins, target)
-                yield candidate, open_histogram(backlog.steps[-1], self.bins, binned, statistics, members)
+                yield candidate, open_histogram(steps[-1], self.bins, binned, statistics, members)
 
-    def choose(self, _candidate: int, histogram: NodeHistogram) -> Splits:
-        return best_splits(self.bins, histogram, LEAF_RIDGE)
+    def advanced(self, block: Arrays) -> Arrays:
+        """The block with current margins. Train rows drop those of finished candidates."""
+        is_train, binned, target, candidates, *all_margins = block
+        kept = {n: margins for n, margins in zip(candidates, all_margins) if n in self.backlogs or not is_train}
+        for candidate, margins in kept.items():
+            replay(self.steps(candidate), self.bins, binned, margins)
+        return [is_train, binned, target, list(kept), *kept.values()]
 
-    def advance(self, block: Arrays) -> Arrays:
-        margins = self.margins(block)
-        for backlog, own in zip(self.backlogs, margins):
-            if backlog.n_stored < len(backlog.steps):
-                backlog.catch_up(self.bins, block[1], own)
-        return [*block[:3], *margins]
+    def store(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in unpacked(batches):
+            yield packed(self.advanced(block), is_train=block[0])
 
     def measure(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, target, *margins in (self.advance(block) for block in unpacked(batches) if not block[0]):
-            errors = [self.objective.error_sum(own, target) for own in margins]
-            yield pa.record_batch({"candidate": np.arange(len(errors)), "error": errors})
+        for _, _, target, candidates, *all_margins in map(self.advanced, unpacked(batches)):
+            errors = [self.objective.error_sum(margins, target) for margins in all_margins]
+            yield pa.record_batch({"candidate": candidates, "error": errors})
 
 
 class _Wave:
@@ -163,81 +173,79 @@ class _Wave:
     """
 
     def __init__(self, problem: BoostingProblem, blocks: DataFrame, candidates: Sequence[BoostingParams]) -> None:
-        self.problem, self.blocks, self.candidates = problem, blocks, candidates
-        self.backlogs = [_Backlog((opening_step(problem.objective.outputs),))] * len(candidates)
-        self.cached: list[DataFrame] = []
+        self.problem, self.candidates = problem, candidates
+        self.latest = dict.fromkeys(range(len(candidates)), opening_step(problem.objective.outputs))
+        self.backlogs = {n: [step.to_bytes()] for n, step in self.latest.items()}
+        self.cached = [materialise(self._with_margins(blocks)).persist()]
         self.n_passes = 0
 
     @property
-    def work(self) -> _BlockWork:
+    def work(self) -> _Pass:
         """A snapshot of the steps so far, to send to tasks."""
-        return _BlockWork(self.problem.bins, self.problem.objective, tuple(self.backlogs))
+        return _Pass(self.problem.bins, self.problem.objective, {n: tuple(own) for n, own in self.backlogs.items()})
 
     def run_pass(self) -> dict[int, Step]:
         """The next step of every unfinished candidate; none when all are done."""
-        n_nodes = sum(len(backlog.steps[-1].open_tree) for backlog in self.backlogs)
-        if not n_nodes:
+        if not (n_nodes := sum(len(step.open_tree) for step in self.latest.values())):
             return {}
         self.n_passes += 1
         if self.n_passes % PASSES_PER_CACHE == 0:
             self._store_margins()
-        work, decided = self.work, {}
-        found = find_splits(self.blocks, self.problem.n_tasks, work.bins, n_nodes, work.histograms, work.choose)
-        for n, splits in found.items():
-            steps, n_stored = self.backlogs[n]
-            decided[n] = next_step(steps[-1], self.n_passes, splits, self.candidates[n], work.objective.outputs)
-            self.backlogs[n] = _Backlog((*steps, decided[n]), n_stored)
-        return decided
+        problem, bins = self.problem, self.problem.bins
+        limits = [(params.leaf_penalty, params.smallest_leaf_weight) for params in self.candidates]
+
+        def choose(candidate: int, histogram: NodeHistogram) -> Splits:
+            return best_splits(bins, histogram, *limits[candidate])
+
+        train, per_task = self.cached[-1].where("is_train = 1"), problem.n_train // problem.n_tasks // ROWS_PER_BLOCK + 1
+        found = find_splits(train, problem.n_tasks, bins, n_nodes, self.work.histograms, choose, per_task)
+        self.latest = {
+            n: next_step(self.latest[n], self.n_passes, splits, self.candidates[n], problem.objective.outputs)
+            for n, splits in found.items()
+        }
+        for n, step in self.latest.items():
+            self.backlogs[n].append(step.to_bytes())
+        return self.latest
 
     def final_errors(self) -> list[float]:
         """Finish all candidates and return their validation error sums."""
         while self.run_pass():
             pass
-        return _sum_errors(self.blocks.mapInArrow(self.work.measure, _ERROR_SCHEMA))
+        errors = self.cached[-1].where("is_train = 0").mapInArrow(self.work.measure, _ERROR_SCHEMA)
+        return [error for _, error in sorted(errors.groupBy("candidate").sum("error").collect())]
 
     def close(self) -> None:
         """Release the cached margins."""
         while self.cached:
             self.cached.pop().unpersist()
 
+    def _with_margins(self, blocks: DataFrame) -> DataFrame:
+        """Start all margins. Cores that the shares of rows leave idle take over some of each share's candidates."""
+        objective, n_candidates = self.problem.objective, len(self.candidates)
+        n_teams = min(max(blocks.sparkSession.sparkContext.defaultParallelism // self.problem.n_tasks, 1), n_candidates)
+
+        def for_team(team: int) -> DataFrame:
+            own = list(range(team, n_candidates, n_teams))
+
+            def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for block in unpacked(batches):
+                    yield packed([*block, own, *(objective.start(len(block[2])) for _ in own)], is_train=block[0])
+
+            return blocks.mapInArrow(start, _STATE_SCHEMA)
+
+        return reduce(DataFrame.union, map(for_team, range(n_teams)))
+
     def _store_margins(self) -> None:
         # The new cache is filled from the latest one; older ones are no longer needed.
         while len(self.cached) > 1:
             self.cached.pop(0).unpersist()
-        advanced = map_blocks(self.blocks, self.work.advance)
-        self.blocks = (advanced if self.n_passes % PASSES_PER_LINEAGE_CUT else materialise(advanced)).persist()
-        self.cached.append(self.blocks)
-        for n, params in enumerate(self.candidates):
-            unfinished_trees = self.backlogs[n].steps[-params.depth :]
-            self.backlogs[n] = _Backlog(unfinished_trees, len(unfinished_trees))
-
-
-def _errors_per_candidate(
-    blocks: DataFrame, bins: Bins, objective: Objective, candidates: Sequence[BoostingParams]
-) -> list[float]:
-    """Give each candidate a task with its own copy of a small table, the costliest candidate first."""
-    queue = sorted(enumerate(candidates), key=lambda entry: -entry[1].trees * entry[1].depth)
-
-    def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        candidate, params = queue[received[0]["task"][0].as_py()]
-        (train, train_target), (val, val_target) = (
-            map(np.hstack, zip(*(arrays for is_train, *arrays in unpacked(received) if is_train == side)))
-            for side in (True, False)
-        )
-        steps, margins = [opening_step(objective.outputs)], objective.start(len(train_target))
-        members = replay(steps, bins, train, margins)
-        while len(steps[-1].open_tree):
-            histogram = open_histogram(steps[-1], bins, train, objective.statistics(margins, train_target), members)
-            splits = best_splits(bins, histogram, LEAF_RIDGE)
-            steps.append(next_step(steps[-1], len(steps), splits, params, objective.outputs))
-            members = replay(steps[-1:], bins, train, margins, members)
-        replay(steps, bins, val, margins := objective.start(len(val_target)))
-        yield pa.record_batch({"candidate": [candidate], "error": [objective.error_sum(margins, val_target)]})
-
-    copies = blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(queue) - 1))))
-    return _sum_errors(copies.repartitionById(len(queue), "task").mapInArrow(boost, _ERROR_SCHEMA))
-
-
-def _sum_errors(errors: DataFrame) -> list[float]:
-    return [error for _, error in sorted(errors.groupBy("candidate").sum("error").collect())]
+        advanced = self.cached[-1].mapInArrow(self.work.store, _STATE_SCHEMA)
+        self.cached.append((advanced if self.n_passes % PASSES_PER_LINEAGE_CUT else materialise(advanced)).persist())
+        first_unfinished = {n: step.open_tree[0] for n, step in self.latest.items() if len(step.open_tree)}
+        self.backlogs = {
+            n: [
+                Step.from_bytes(cells).routes_from(tree).to_bytes()
+                for cells in self.backlogs[n][-self.candidates[n].depth :]
+            ]
+            for n, tree in first_unfinished.items()
+        }

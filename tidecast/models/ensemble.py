@@ -22,57 +22,107 @@ from tidecast.models.trees import SMALLEST_LEAF_WEIGHT, Members, NodeHistogram,
 from tidecast.runtime import small_frame
 from tidecast.sources.storage import read_document, write_document
 
-LEAF_RIDGE = 1.0
-
 _STEP_SCHEMA = (
-    "number int, split array<bigint>, gain array<double>, tree array<bigint>, next_node array<bigint>,"
-    " value array<double>, open_tree array<bigint>"
+    "number int, split array<int>, is_inner array<boolean>, value array<double>, trees array<int>,"
+    " n_nodes array<int>, roots array<int>"
 )
+_STEP_TYPES = ("int32", "bool", "float64", "int32", "int32", "int32")
 _NONE = np.zeros(0, dtype=np.intp)
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """The number of trees per output, their greatest depth and the learning rate. Nothing is drawn at random."""
+    """The number of trees per output, their greatest depth and the learning rate. Nothing is drawn at random.
+
+    A leaf is ``rate * sum(gradient) / (weight + leaf_penalty)``; its weight, for regression its number of rows, is at
+    least ``smallest_leaf_weight``. With ``leaves_in_order``, a branch that stops early waits for its tree's last pass,
+    so that every leaf is fitted to what exactly the earlier trees have left. That costs time in deep trees.
+    """
 
     trees: int = 100
     depth: int = 5
     rate: float = 0.1
+    leaf_penalty: float = 1.0
+    smallest_leaf_weight: float = SMALLEST_LEAF_WEIGHT
+    leaves_in_order: bool = False
 
     def __post_init__(self) -> None:
         if not (self.trees >= 1 and self.depth >= 1 and self.rate > 0):
             raise ValueError(f"trees, depth and rate must be positive: {self}")
+        if not (self.leaf_penalty >= 0 and self.smallest_leaf_weight >= 0):
+            raise ValueError(f"the leaf penalty and the smallest leaf weight must not be negative: {self}")
 
 
 class Step(NamedTuple):
-    """What one pass decided for the nodes that were open: each one's ``split``, ``gain`` and ``tree``.
+    """What one pass decided for the nodes that were open, of which each of the ``trees`` had ``n_nodes`` in a row.
 
-    A branch leads to ``next_node`` of the next step or, where that is -1, to a leaf with ``value``. ``open_tree`` is
-    the tree of each node that is open afterwards, new roots last. Tree ``t`` adds to the output ``t % outputs``.
+    A node has a ``split`` and two branches. Inner branches become the next step's nodes in order, followed by the
+    ``roots`` of new trees; the others are leaves, with a ``value`` each. Tree ``t`` adds to the output ``t % outputs``.
     """
 
     split: np.ndarray
-    gain: np.ndarray
-    tree: np.ndarray
-    next_node: np.ndarray
+    is_inner: np.ndarray
     value: np.ndarray
-    open_tree: np.ndarray
+    trees: np.ndarray
+    n_nodes: np.ndarray
+    roots: np.ndarray
+
+    @property
+    def open_tree(self) -> np.ndarray:
+        """The tree of each node that is open afterwards."""
+        return np.concatenate([self.trees.repeat(2 * self.n_nodes)[self.is_inner], self.roots])
+
+    def routes_from(self, first_tree: int) -> Step:
+        """Just enough to route rows through the trees from this one on: no earlier trees and no leaf values."""
+        n_trees = self.trees.searchsorted(first_tree)
+        n_nodes = self.n_nodes[:n_trees].sum()
+        later = self.trees[n_trees:], self.n_nodes[n_trees:], self.roots[self.roots >= first_tree]
+        return Step(self.split[n_nodes:], self.is_inner[2 * n_nodes :], self.value[:0], *later)
+
+    def to_bytes(self) -> tuple[bytes, ...]:
+        """The step in narrow types: six bytes per node and eight per leaf."""
+        return tuple(array.astype(dtype, copy=False).tobytes() for array, dtype in zip(self, _STEP_TYPES))
+
+    @classmethod
+    def from_bytes(cls, cells: Sequence[bytes]) -> Step:
+        """The inverse of :meth:`to_bytes`."""
+        return cls(*map(np.frombuffer, cells, _STEP_TYPES))
 
 
 def opening_step(outputs: int) -> Step:
     """The step that only starts the first trees."""
-    return Step(_NONE, np.zeros(0), _NONE, _NONE, np.zeros(0), np.arange(outputs))
+    return Step(*(np.zeros(0, dtype) for dtype in _STEP_TYPES[:-1]), np.arange(outputs, dtype=np.int32))
 
 
 def next_step(previous: Step, number: int, splits: Splits, params: BoostingParams, outputs: int) -> Step:
     """Turn the splits of pass ``number``, counted from 1, into further nodes and leaves, and start the next trees."""
     tree, sums = previous.open_tree, splits.sides.ravel()
-    may_grow = (splits.bin != NO_SPLIT) & (number - tree // outputs < params.depth)
-    stays_open = may_grow.repeat(2) & (sums.imag >= 2 * SMALLEST_LEAF_WEIGHT)
-    next_node = np.where(stays_open, stays_open.cumsum() - 1, -1)
-    value = np.where(stays_open, 0.0, params.rate * sums.real / (sums.imag + LEAF_RIDGE))
+    has_levels_left = (number - tree // outputs < params.depth).repeat(2)
+    may_split = (splits.bin != NO_SPLIT).repeat(2) & (sums.imag >= 2 * params.smallest_leaf_weight)
+    is_inner = has_levels_left & (sums.imag > 0 if params.leaves_in_order else may_split)
+    leaves = sums[~is_inner]
+    value = params.rate * leaves.real / np.where(leaves.imag > 0, leaves.imag + params.leaf_penalty, 1)
     roots = number * outputs + np.arange(outputs if number < params.trees else 0)
-    return Step(splits.bin, splits.gain, tree, next_node, value, np.append(tree.repeat(2)[stays_open], roots))
+    arrays = splits.bin, is_inner, value, *np.unique(tree, return_counts=True), roots
+    return Step(*map(np.asarray, arrays, _STEP_TYPES))
+
+
+def advance(step: Step, bins: Bins, binned: np.ndarray, members: Members) -> tuple[Members, np.ndarray]:
+    """Move a block's rows through one step: the members afterwards, and the branch that each earlier one took."""
+    branch, n_rows = branches(bins, binned, members, step.split), binned.shape[1]
+    kept = step.is_inner.take(branch).nonzero()[0]
+    roots = np.count_nonzero(step.is_inner) + np.arange(len(step.roots))
+    row = np.concatenate([members.row.take(kept), *[np.arange(n_rows)] * len(roots)])
+    node = np.concatenate([(step.is_inner.cumsum() - 1).take(branch.take(kept)), roots.repeat(n_rows)])
+    return Members(row, node), branch
+
+
+def arrivals(step: Step, members: Members, branch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the tree and the index into ``value`` of the members whose branch is a leaf."""
+    done = (~step.is_inner).take(branch).nonzero()[0]
+    branch = branch.take(done)
+    tree, leaf = step.trees.repeat(2 * step.n_nodes), (~step.is_inner).cumsum() - 1
+    return members.row.take(done), tree.take(branch), leaf.take(branch)
 
 
 def replay(
@@ -82,21 +132,14 @@ def replay(
     margins: np.ndarray | None,
     members: Members = Members(_NONE, _NONE),
 ) -> Members:
-    """Move a block's rows through the steps, adding the leaves they reach to ``margins`` if it is given."""
-    n_rows = binned.shape[1]
+    """Move a block's rows through the steps, adding the leaf values that they reach to ``margins`` if it is given."""
     for step in steps:
-        branch = branches(bins, binned, members, step.split)
-        is_inner = step.next_node >= 0
-        goes_on = is_inner.take(branch)
-        if margins is not None:
-            done = np.flatnonzero(~goes_on)
-            slots = _slots(Members(members.row.take(done), members.node.take(done)), step.tree, margins)
-            np.add.at(margins.reshape(-1), slots, step.value.take(branch.take(done)))
-        kept, roots = np.flatnonzero(goes_on), np.arange(is_inner.sum(), len(step.open_tree))
-        members = Members(
-            np.append(members.row.take(kept), np.tile(np.arange(n_rows), len(roots))),
-            np.append(step.next_node.take(branch.take(kept)), roots.repeat(n_rows)),
-        )
+        moved, branch = advance(step, bins, binned, members)
+        if margins is not None and len(step.value):
+            row, tree, leaf = arrivals(step, members, branch)
+            slots = row if len(margins) == 1 else tree % len(margins) * margins.shape[1] + row
+            np.add.at(margins.reshape(-1), slots, step.value.take(leaf))
+        members = moved
     return members
 
 
@@ -104,12 +147,9 @@ def open_histogram(
     step: Step, bins: Bins, binned: np.ndarray, statistics: np.ndarray, members: Members
 ) -> NodeHistogram:
     """The histogram of the nodes that a step left open, given each row's statistics per output."""
-    return count_histogram(bins, binned, members, statistics.take(_slots(members, step.open_tree, statistics))[None])
-
-
-def _slots(members: Members, tree: np.ndarray, per_output: np.ndarray) -> np.ndarray:
-    outputs, n_rows = per_output.shape
-    return members.row if outputs == 1 else (tree % outputs * n_rows).take(members.node) + members.row
+    outputs, n_rows = statistics.shape
+    slots = members.row if outputs == 1 else (step.open_tree % outputs * n_rows).take(members.node) + members.row
+    return count_histogram(bins, binned, members, statistics.take(slots)[None])
 
 
 class BoostedTrees(NamedTuple):
@@ -138,6 +178,24 @@ class BoostedTrees(NamedTuple):
 
         return F.arrow_udf(predict, "array<double>" if n_classes else "double")(*features)
 
+    def leaves(self, features: Sequence[Column]) -> Column:
+        """For each tree in fitting order, the ``leaf`` that a row reaches and its ``value`` in the target's units."""
+
+        def find_leaves(*values: pa.Array) -> pa.Array:
+            binned = self.bins.apply([value.to_numpy(zero_copy_only=False) for value in values])
+            found = np.zeros((binned.shape[1], sum(len(step.roots) for step in self.steps)), np.int64)
+            members, n_earlier = Members(_NONE, _NONE), 0
+            for step in self.steps:
+                moved, branch = advance(step, self.bins, binned, members)
+                row, tree, leaf = arrivals(step, members, branch)
+                found[row, tree] = n_earlier + leaf
+                members, n_earlier = moved, n_earlier + len(step.value)
+            value = np.concatenate([step.value for step in self.steps]).take(found) * self.objective.unit
+            leaves = pa.StructArray.from_arrays([found.ravel(), value.ravel()], ["leaf", "value"])
+            return pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1], dtype=np.int32), leaves)
+
+        return F.arrow_udf(find_leaves, "array<struct<leaf: bigint, value: double>>")(*features)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the steps as a Parquet table and everything else as a document."""
         records = [(number, *step) for number, step in enumerate(self.steps)]

@@ -58,12 +58,12 @@ class Objective(NamedTuple):
         return error_sum / n_rows if self.n_classes else math.sqrt(error_sum / n_rows)
 
 
-def fit_objective(target: Histogram, n_classes: int) -> Objective:
-    """Start from the mean or the class shares of the training target."""
+def fit_objective(target: Histogram, n_classes: int, mean: float | None = None) -> Objective:
+    """Start from the class shares of the training target or from its ``mean``, by default that of the histogram."""
     values = target.lows / 2 + target.highs / 2
     if not n_classes:
-        mean = np.average(values, weights=target.counts)
-        unit = float(np.average(np.abs(values - mean), weights=target.counts)) or 1.0
-        return Objective(0, [float(mean / unit)], unit)
+        centre = np.average(values, weights=target.counts)
+        unit = float(np.average(np.abs(values - centre), weights=target.counts)) or 1.0
+        return Objective(0, [float(centre / unit + (0 if mean is None else on_grid((mean - centre) / unit)))], unit)
     shares = np.log(np.bincount(values.astype(int), target.counts, max(n_classes, 2)) + 1e-9)
     return Objective(n_classes, (shares - shares.max() if n_classes > 2 else np.diff(shares)).tolist())

@@ -85,6 +85,7 @@ def search(
     folder: str,
     n_trials: int = DEFAULT_TRIALS,
     seed: int = DEFAULT_SEED,
+    wave_size: int = TRIALS_PER_WAVE,
 ) -> list[Trial]:
     """Run trials until ``folder`` holds ``n_trials`` of them, saving every wave as it finishes.
 
@@ -94,8 +95,8 @@ def search(
     trials = _saved_trials(spark, folder, identity)
     attempt = 1 + max((trial.attempt for trial in trials), default=0)
     while len(trials) < n_trials:
-        wave_start = len(trials) // TRIALS_PER_WAVE * TRIALS_PER_WAVE
-        numbers = range(len(trials), min(wave_start + TRIALS_PER_WAVE, n_trials))
+        wave_start = len(trials) // wave_size * wave_size
+        numbers = range(len(trials), min(wave_start + wave_size, n_trials))
         places = [_propose(space, trials[:wave_start], np.random.default_rng([seed, number])) for number in numbers]
         settings = [{axis.param: axis.value_at(place) for axis, place in zip(space, point)} for point in places]
         wave = [

@@ -4,9 +4,9 @@ Each repeat fits a shallow random forest on the candidates plus a freshly shuffl
 scores a hit when it matters more than the median copy. The forests of all repeats grow together, so the
 whole selection reads the table once per tree level, and a text column costs the same for any number of flags.
 
-Every row takes part in every forest. In a small table it is drawn as often as there are trees, which is the
-usual bootstrap. In a large one, where bootstrapped trees would all come out alike, it joins fewer trees, down
-to one, and the trees divide the table among them (Breiman, 1999).
+Every tree sees a full bootstrap of the table at any size: each row enters it with a Poisson weight of mean 1, hashed
+from the seed, the repeat, the tree and the row's id. Copies are shuffled within random blocks that follow from the ids
+and the number of rows alone, so neither the storage nor the number of tasks changes a hit.
 """
 
 from __future__ import annotations
@@ -42,10 +42,12 @@ from tidecast.runtime import task_count
 from tidecast.sources.storage import materialise
 
 BINS_PER_FEATURE = 64
-ROWS_PER_TREE = 20_000
-DRAWS_PER_BLOCK = 250_000
+ROWS_PER_BLOCK = 2_500
 
-_NO_RIDGE = 1e-9
+_WEIGHT_BITS = 12
+_POISSON_WEIGHTS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]).searchsorted(
+    (np.arange(1 << _WEIGHT_BITS) + 0.5) / (1 << _WEIGHT_BITS)
+)
 
 
 @dataclass(frozen=True)
@@ -87,38 +89,47 @@ class _Forests(NamedTuple):
     bins: Bins
     params: SelectionParams
     n_classes: int
-    draws_per_row: int
     levels: tuple[Mapping[int, Splits], ...] = ()
 
     def histograms(self, block: Arrays) -> Iterator[tuple[int, NodeHistogram]]:
-        """Shuffle the copies and deal the rows to trees, both from seeds, and count the next level of each repeat."""
-        block_no, original, target = block
+        """Shuffle the copies and weigh the rows for each tree, and count the next level of each repeat."""
+        block_no, id_hashes, original, target = block
         is_copy = _is_copy(len(self.bins.thresholds) // 2, len(self.bins.n_codes) // 2)
-        row = np.arange(len(target)).repeat(self.draws_per_row)
-        statistics = (target[row] == np.arange(self.n_classes)[:, None] if self.n_classes else target[None, row]) + 1j
+        per_row = (target == np.arange(self.n_classes)[:, None] if self.n_classes else target[None]) + 1j
         for repeat in range(self.params.repeats):
             random, binned = np.random.default_rng([self.params.seed, 0, repeat, int(block_no)]), original.copy()
             binned[is_copy] = random.permuted(original[is_copy], axis=1)
-            members = Members(row, random.integers(self.params.trees, size=len(row)))
+            weights = self.bootstrap_weights(id_hashes, repeat)
+            tree, row = weights.nonzero()
+            if not len(row):
+                continue
+            members, statistics = Members(row, tree), per_row.take(row, axis=1) * weights[tree, row]
             for depth, level in enumerate(self.levels):
                 split = np.full(self.params.trees << depth, NO_SPLIT)
                 split[level[repeat].node] = level[repeat].bin
                 members = Members(row, branches(self.bins, binned, members, split))
             yield repeat, count_histogram(self.bins, binned, members, statistics)
 
+    def bootstrap_weights(self, id_hashes: np.ndarray, repeat: int) -> np.ndarray:
+        """How often each tree draws each row, by multiply-shift hashing with a multiplier per tree."""
+        random = np.random.default_rng([self.params.seed, 2, repeat])
+        multipliers = random.integers(1 << 64, size=(self.params.trees, 1), dtype=np.uint64) | 1
+        return _POISSON_WEIGHTS[multipliers * id_hashes.view(np.uint64) >> (64 - _WEIGHT_BITS)]
+
     def choose(self, repeat: int, histogram: NodeHistogram) -> Splits:
         """Regression trees try every feature; classification trees a random square root of them at each node."""
         if not self.n_classes:
-            return best_splits(self.bins, histogram, _NO_RIDGE)
+            return best_splits(self.bins, histogram, ridge=0)
         depth, n_features = len(self.levels), self.bins.n_features
         is_tried = np.tile(np.arange(n_features) < math.isqrt(n_features), (self.params.trees << depth, 1))
         is_tried = np.random.default_rng([self.params.seed, 1, repeat, depth]).permuted(is_tried, axis=1)
         node, own_bin = np.divmod(histogram.keys, self.bins.n_bins)
-        return best_splits(self.bins, histogram, _NO_RIDGE, is_tried[node, self.bins.feature[own_bin]])
+        return best_splits(self.bins, histogram, ridge=0, allowed=is_tried[node, self.bins.feature[own_bin]])
 
     def importances(self, repeat: int) -> np.ndarray:
         """Each feature's share of a tree's fall in impurity, summed over the trees of one repeat."""
-        levels = [level[repeat] for level in self.levels]
+        if not (levels := [level[repeat] for level in self.levels if repeat in level]):
+            return np.zeros(self.bins.n_features)
         parts = ((splits.node >> depth, splits.bin, splits.gain) for depth, splits in enumerate(levels))
         tree, split, gain = map(np.concatenate, zip(*parts))
         tree, split, gain = (values[split != NO_SPLIT] for values in (tree, split, gain))
@@ -143,17 +154,17 @@ def select_features(
     if not n_rows or not features.names:
         return Selection(n_rows, dict.fromkeys(features.names, 0), params.repeats)
     bins = Bins(2 * own.thresholds, 2 * own.n_codes)
-    forests = _Forests(bins, params, n_classes, min(params.trees, math.ceil(params.trees * ROWS_PER_TREE / n_rows)))
-    n_draws = n_rows * forests.draws_per_row
-    n_tasks = task_count(rows.sparkSession, n_draws * bins.n_columns)
+    forests = _Forests(bins, params, n_classes)
+    n_blocks = max(math.ceil(n_rows / ROWS_PER_BLOCK), 2)
+    n_tasks = min(task_count(rows.sparkSession, n_rows * params.trees * bins.n_columns), n_blocks)
 
     outcome = number(target)
     if not n_classes:
         _, (centre,), unit = fit_objective(targets, 0)
         outcome = outcome / unit - centre
-    inputs = rows.select(column(id_column), outcome, *map(number, features.numeric), *columns(features.coded))
-    n_blocks = n_tasks * math.ceil(n_draws / n_tasks / DRAWS_PER_BLOCK)
-    blocks = materialise(_random_blocks(inputs, bins, n_blocks, n_tasks, params.seed))
+    id_hash = F.xxhash64(F.lit(params.seed), column(id_column))
+    inputs = rows.select(id_hash, outcome, *map(number, features.numeric), *columns(features.coded))
+    blocks = materialise(_random_blocks(inputs, bins, n_blocks, n_tasks))
     for depth in range(params.depth):
         n_nodes = params.repeats * (params.trees << depth)
         level = find_splits(blocks, n_tasks, bins, n_nodes, forests.histograms, forests.choose)
@@ -166,15 +177,15 @@ def select_features(
     return Selection(n_rows, dict(zip(features.names, hits.tolist())), params.repeats)
 
 
-def _random_blocks(inputs: DataFrame, bins: Bins, n_blocks: int, n_tasks: int, seed: int) -> DataFrame:
+def _random_blocks(inputs: DataFrame, bins: Bins, n_blocks: int, n_tasks: int) -> DataFrame:
     """Deal the rows into random blocks, so that shuffling a column within blocks detaches it from the target."""
     n_numeric = len(bins.thresholds) // 2
 
     def to_block(group: pa.Table) -> pa.Table:
-        _, target, *values, block_no = (part.to_numpy() for part in group.sort_by("c0").columns)
+        id_hashes, target, *values, block_no = (part.to_numpy() for part in group.sort_by("c0").columns)
         binned = bins.apply(2 * values[:n_numeric] + 2 * values[n_numeric:])
-        return pa.table(packed([block_no[0], binned, on_grid(target)]))
+        return pa.table(packed([block_no[0], id_hashes, binned, on_grid(target)]))
 
-    block = F.pmod(F.xxhash64(F.lit(seed), "c0"), F.lit(n_blocks)).cast("int")
+    block = F.pmod("c0", F.lit(n_blocks)).cast("int")
     dealt = by_position(inputs).withColumn("block", block)
     return dealt.repartitionById(n_tasks, "block").groupBy("block").applyInArrow(to_block, BLOCK_SCHEMA)

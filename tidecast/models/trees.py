@@ -30,6 +30,7 @@ HISTOGRAM_ENTRIES = 1_500_000
 HISTOGRAMS_PER_REDUCER = 64
 
 _GRID = 2.0**20
+_NEARLY_ZERO = 1e-9
 _KEYED_SCHEMA = f"model bigint, nodes bigint, {BLOCK_SCHEMA}"
 
 
@@ -104,8 +105,14 @@ def _merged(histograms: Iterable[Arrays]) -> NodeHistogram:
     return _sum_by_key([keys], 1, keys.max() + 1, sums)
 
 
-def best_splits(bins: Bins, histogram: NodeHistogram, ridge: float, allowed: np.ndarray | bool = True) -> Splits:
-    """Each node's best split among the ``allowed`` entries that leaves enough weight on both sides.
+def best_splits(
+    bins: Bins,
+    histogram: NodeHistogram,
+    ridge: float,
+    least_weight: float = SMALLEST_LEAF_WEIGHT,
+    allowed: np.ndarray | bool = True,
+) -> Splits:
+    """Each node's best split among the ``allowed`` entries that leaves ``least_weight`` on both sides.
 
     A side scores ``sum(target)^2 / (weight + ridge)``. That is the second-order gain of boosting, the fall in
     variance for a numeric target, and the fall in Gini impurity for class indicators.
@@ -128,10 +135,10 @@ def best_splits(bins: Bins, histogram: NodeHistogram, ridge: float, allowed: np.
     right = total.repeat(sizes, axis=1) - left
 
     def score(side: np.ndarray) -> np.ndarray:
-        return sum(map(np.square, side.real[1:]), np.square(side.real[0])) / (side.imag[0] + ridge)
+        return sum(map(np.square, side.real[1:]), np.square(side.real[0])) / (side.imag[0] + max(ridge, _NEARLY_ZERO))
 
     scores = score(left) + score(right)
-    scores *= allowed & (np.minimum(left.imag[0], right.imag[0]) >= SMALLEST_LEAF_WEIGHT)
+    scores *= allowed & (np.minimum(left.imag[0], right.imag[0]) >= max(least_weight, _NEARLY_ZERO))
     best = np.maximum.reduceat(scores, starts)
     winners = np.flatnonzero(scores == best.repeat(sizes))
     winner = winners[winners.searchsorted(starts)]
@@ -153,15 +160,18 @@ def find_splits(
     n_nodes: int,
     count: Callable[[Arrays], Iterable[tuple[int, NodeHistogram]]],
     choose: Callable[[int, NodeHistogram], Splits],
+    blocks_per_task: int = HISTOGRAMS_PER_REDUCER,
 ) -> dict[int, Splits]:
-    """One Spark job that splits the ``n_nodes`` open nodes of some numbered models.
+    """One Spark query that splits the ``n_nodes`` open nodes of some numbered models, each counted by ``n_tasks``.
 
     ``count`` gives a block's histogram for each model, and ``choose`` the splits for a range of a model's nodes.
     If the shape of the models proves that all tasks' histograms together are small, the shuffle is left out.
     """
     most_entries = size_setting(blocks.sparkSession, "histogramEntries", HISTOGRAM_ENTRIES)
     is_small = n_tasks * n_nodes * bins.n_bins <= most_entries
-    range_keys = bins.n_bins * (n_nodes if is_small else max(most_entries // HISTOGRAMS_PER_REDUCER // bins.n_bins, 1))
+    n_partials = min(n_tasks * blocks_per_task, HISTOGRAMS_PER_REDUCER)
+    range_keys = bins.n_bins * (n_nodes if is_small else max(most_entries // n_partials // bins.n_bins, 1))
+    n_reducers = max(n_tasks, blocks.sparkSession.sparkContext.defaultParallelism)
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = defaultdict(list), 0
@@ -179,8 +189,8 @@ def find_splits(
     while n_tasks > HISTOGRAMS_PER_REDUCER:
         n_tasks = math.ceil(n_tasks / HISTOGRAMS_PER_REDUCER)
         salted = partials.withColumn("salt", F.pmod(F.xxhash64("arrays"), F.lit(n_tasks)))
-        partials = _reduce_ranges(salted, lambda _, histogram: histogram)
-    chosen = _collect_by_model(_reduce_ranges(partials, choose))
+        partials = _reduce_ranges(salted, n_reducers, lambda _, histogram: histogram)
+    chosen = _collect_by_model(_reduce_ranges(partials, n_reducers, choose))
     return {model: Splits(*map(np.concatenate, zip(*parts))) for model, parts in chosen.items()}
 
 
@@ -192,13 +202,13 @@ def _in_node_ranges(histograms: Mapping[int, Iterable[NodeHistogram]], range_key
             yield packed([keys[start:end], sums[:, start:end]], model=model, nodes=keys[start] // range_keys)
 
 
-def _reduce_ranges(partials: DataFrame, finish: Callable[[int, NodeHistogram], Arrays]) -> DataFrame:
+def _reduce_ranges(partials: DataFrame, n_reducers: int, finish: Callable[[int, NodeHistogram], Arrays]) -> DataFrame:
     def reduce_range(group: pa.Table) -> pa.Table:
         model, nodes = group["model"][0].as_py(), group["nodes"][0].as_py()
         return pa.table(packed(finish(model, _merged(unpacked([group]))), model=model, nodes=nodes))
 
     keys = [name for name in partials.columns if name != "arrays"]
-    return partials.groupBy(*keys).applyInArrow(reduce_range, _KEYED_SCHEMA)
+    return partials.repartition(n_reducers, *keys).groupBy(*keys).applyInArrow(reduce_range, _KEYED_SCHEMA)
 
 
 def _collect_by_model(ranges: DataFrame) -> dict[int, list[Arrays]]:
