@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.odd_tables import write_odd_tables
 from tests.stated_jobs import STATED_JOBS
@@ -93,14 +92,44 @@ def test_an_ordered_stream_refuses_rows_from_the_past(spark, source, tmp_path):
         streams.stream_history_windows(spark, str(tmp_path), f"{tmp_path}/out")
 
 
-def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
-    january, february = datetime.date(2021, 1, 5), datetime.date(2021, 2, 5)
-    batches = [frame(spark, rows, "day date, n int") for rows in ([(january, 1), (february, 1)], [(february, 2)])]
-    table, part = BatchTable(spark, str(tmp_path), batches[0].schema), F.month("day").cast("string")
-    for batch_id, changes in [*enumerate(batches), (0, batches[0])]:
-        upsert_batch(table, changes, batch_id, ["day"], part)
-    assert tuples(table.current()) == [(january, 1), (february, 2)]
-    assert table.before(2)["parts"]["1"] == table.before(1)["parts"]["1"]
+@pytest.mark.parametrize("job", [streams.stream_interpolate, streams.stream_history_windows])
+def test_an_unordered_backlog_of_several_files_is_worked_off_in_id_ranges(spark, source, tmp_path, configure, job):
+    configure(bytesPerBatch=1, rowsPerBatch=700 if job is streams.stream_interpolate else 400)
+    assert_matches_sql(job(spark, str(source), str(tmp_path)), source, STATED_JOBS[job])
+    assert len(list((tmp_path / "commits").glob("*.json"))) >= 3
+
+
+def test_the_rows_of_a_dead_sensor_are_stored_once_until_it_recovers(spark, tmp_path, configure):
+    configure(rowsPerBatch=20)
+    rows = [(n, n % 2, float(n) if n % 2 or n in (0, 58) else None) for n in range(60)]
+    readings = frame(spark, rows, "reading_id long, station_id long, nox double")
+    readings.write.parquet(f"{tmp_path}/air_readings.parquet")
+    filled = streams.stream_interpolate(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(filled, "reading_id", "nox") == [(n, pytest.approx(n)) for n in range(60)]
+    waited = spark.read.parquet(*map(str, (tmp_path / "out/table").glob("*/part=waiting")))
+    assert tuples(waited, "reading_id") == [(n,) for n in range(2, 40, 2)]
+
+
+def test_a_one_key_batch_rewrites_one_bucket_and_old_versions_expire(spark, tmp_path, configure):
+    days, schema = [datetime.date(2021, month, 5) for month in (1, 2)], "shop int, day date, n int"
+    first = [(shop, day, 0) for shop in range(20) for day in days]
+    table = BatchTable(spark, str(tmp_path), frame(spark, first, schema).schema)
+
+    def upsert(batch_id, rows):
+        upsert_batch(table, frame(spark, rows, schema), batch_id, ["shop", "day"], "day")
+
+    configure(tableBuckets=3)
+    upsert(0, first)
+    configure(tableBuckets=5)
+    for batch_id in (1, 2, 0):
+        upsert(batch_id, [(0, days[0], batch_id)])
+    assert tuples(table.current()) == [(0, days[0], 2), *first[1:]]
+    assert len(table.before(3)["parts"].items() - table.before(1)["parts"].items()) == 1
+    assert len(list(tmp_path.glob("table/*/part=*"))) == 2 * 3 + 1 and table.superseded() == []
+
+    table = BatchTable(spark, table.folder, table.schema)
+    upsert(3, [(0, days[0], 3)])
+    assert len(list(tmp_path.glob("table/*/part=*"))) == 2 * 3 + 2 and len(table.superseded()) == 1
 
 
 @pytest.mark.parametrize(

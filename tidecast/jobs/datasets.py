@@ -91,10 +91,10 @@ def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def usable_values(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Reported regression predictions with two finite numbers, each ``score_id`` once."""
     pair = ["actual", "predicted"]
-    return without_copies(scored.where(all_finite(pair)).select("score_id", *keep, *pair))
+    return without_copies(scored.where(all_finite(pair)).select("score_id", *keep, *pair), "score_id")
 
 
 def usable_labels(scored: DataFrame) -> DataFrame:
     """Reported class predictions with both labels, as ``actual`` and ``predicted``, each ``score_id`` once."""
     renamed = scored.selectExpr("score_id", *MODEL_SPLIT, "actual_label AS actual", "predicted_label AS predicted")
-    return without_copies(renamed.where(all_present(["actual", "predicted"])))
+    return without_copies(renamed.where(all_present(["actual", "predicted"])), "score_id")

@@ -71,16 +71,16 @@ def stream_column_stats(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_interpolate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill each station's NOx gaps as soon as the next known value arrives. Files must arrive in id order."""
-    readings = stream_table(spark, data_dir, "air_readings")
+    """Fill each station's NOx gaps as soon as the next known value arrives. Ids must rise from call to call."""
+    readings = stream_table(spark, data_dir, "air_readings", whole_backlog=True)
     return interpolate_stream(readings, "reading_id", STATION, "nox", output_folder(spark, output_dir, "filled-nox"))
 
 
 def stream_history_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = 7
 ) -> DataFrame:
-    """Append a labelled window of earlier units for each arriving demand row. Files must arrive in id order."""
-    demand = stream_table(spark, data_dir, "store_demand").where("units IS NOT NULL")
+    """Append a labelled window of earlier units for each arriving demand row. Ids must rise from call to call."""
+    demand = stream_table(spark, data_dir, "store_demand", whole_backlog=True).where("units IS NOT NULL")
     folder = output_folder(spark, output_dir, "demand-windows")
     windows = window_stream(demand, "row_id", STORE_ITEM, "units", length, folder)
     return windows.select("row_id", *STORE_ITEM, POS, "history", F.col("units").alias("target"))

@@ -19,10 +19,11 @@ _HEATS = 64
 _BATCHES_THINNED_TOGETHER = 64
 
 
-def without_copies(rows: DataFrame) -> DataFrame:
-    """``distinct`` that also on a stream drops most copies before the shuffle, as it does by itself in a batch.
+def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """One of the rows that share an id, which are copies. A stream's state holds the ids alone.
 
-    Otherwise all deliveries of one much-repeated row would pass through the same task.
+    Spark drops copies before the shuffle only in a batch. On a stream each task does so here, or all deliveries of
+    one much-repeated row would pass through the same task.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,7 +31,7 @@ def without_copies(rows: DataFrame) -> DataFrame:
             table = pa.Table.from_batches(held)
             yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).distinct()
+    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates([id_column])
 
 
 def prediction_checks(deliveries: DataFrame, id_column: str, groups: Sequence[str], step: str) -> DataFrame:

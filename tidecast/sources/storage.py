@@ -1,7 +1,7 @@
 """Shared storage: lineage cuts, output folders, result tables and small JSON documents.
 
 Everything goes through Hadoop file systems, so paths may name HDFS or an object store. Nothing here
-overwrites a path, and only this application's own working tables are ever removed.
+overwrites a path, and only this application's own working tables and table versions are ever removed.
 """
 
 from __future__ import annotations
@@ -64,6 +64,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run created under a name of its own making."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def list_documents(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the finished JSON documents in a folder, in name order."""
     file_system, location = _locate(spark, folder)

@@ -12,10 +12,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the same table as a stream of its files; ``spark.tidecast.bytesPerBatch`` divides a large backlog."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
+    """Read the same table as a stream of its files.
+
+    ``spark.tidecast.bytesPerBatch`` divides a large backlog by files, unless the reader wants to divide it itself.
+    """
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    if batch_bytes := size_setting(spark, "bytesPerBatch", 0):
+    if not whole_backlog and (batch_bytes := size_setting(spark, "bytesPerBatch", 0)):
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a plain path for a folder; as a one-name glob it matches a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -1,13 +1,17 @@
-"""Interpolation and history windows over streams that arrive in id order.
+"""Interpolation and history windows over streams whose deliveries follow one another in id order.
 
 ``applyInPandasWithState`` would pass a busy series' whole batch through one task and keep an open gap of
-any length in one state row. Instead, the rows that the next batch still needs are carried in a Parquet
-table, and each batch runs the skew-safe batch operators over them and the new rows. Output and carried
-rows are published together, so a restart neither loses nor repeats anything.
+any length in one state row. Instead, what later batches still need is kept in a Parquet table, and each batch
+runs the skew-safe batch operators. Output and state are published together, so a restart neither loses nor
+repeats anything.
+
+Whatever has arrived since the last call may be stored in any order. It is worked off in id ranges of about
+``spark.tidecast.rowsPerBatch`` rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -18,37 +22,68 @@ from tidecast.operators.gaps import interpolate
 from tidecast.operators.lookup import attach
 from tidecast.operators.order import POS, SERIES_ROWS, in_order
 from tidecast.operators.windows import Lag, check_window, look_back
+from tidecast.runtime import size_setting
 from tidecast.sources.storage import materialise
 from tidecast.streaming.sinks import PART, BatchTable, drain
 
-_EMITTED, _CARRIED = "emitted", "carried"
+ROWS_PER_BATCH = 1_000_000_000
+
+_EMITTED, _WAITING, _CARRIED = "emitted", "waiting", "carried"
 
-# Given the carried rows, the new rows and their joint count, returns rows with the columns _emit and _carry.
-_Step = Callable[[DataFrame, DataFrame, int], DataFrame]
+# Given the table, the number of its next batch, the new rows and roughly their count, returns rows with a part.
+_Step = Callable[[BatchTable, int, DataFrame, int], DataFrame]
 
 
 def interpolate_stream(stream: DataFrame, id_column: str, series: Sequence[str], name: str, folder: str) -> DataFrame:
     """Fill a column's gaps by position within each series, writing rows as soon as their gap closes.
 
-    Returns all rows so far with ``was_missing``. Rows whose gap is still open show the series' last value
-    for now; they stay carried, and are written with their final value once the next known one arrives.
+    Returns all rows so far with ``was_missing``. Rows whose gap is still open show the series' last value for now.
+    They are stored once, and read again only by the batch that brings their series a value. Each series carries
+    one row: its last known value, and the batch since which rows have been waiting.
     """
     rows = stream.select(*columns([id_column, *series]), number(name).alias(name))
-    rows = rows.withColumn("was_missing", column(name).isNull())
+    rows = rows.withColumns({"was_missing": column(name).isNull(), "_since": F.lit(None).cast("bigint")})
     row_id, was_missing = column(id_column), F.col("was_missing")
-
-    def step(carried: DataFrame, new: DataFrame, n_rows: int) -> DataFrame:
-        reopened = carried.withColumns({name: F.when(~was_missing, column(name)), "_emit": was_missing})
-        both = reopened.unionByName(new.withColumn("_emit", F.lit(True)))
-        anchors = materialise(both.where(~was_missing).groupBy(*columns(series)).agg(F.max(row_id).alias("_anchor")))
-        filled = attach(interpolate(in_order(both, [id_column], series, n_rows), [name]).rows, anchors, series)
-        anchor = F.col("_anchor")
-        return filled.withColumns(
-            {"_emit": F.col("_emit") & (row_id <= anchor), "_carry": anchor.isNull() | (row_id >= anchor)}
+    known_id, anchor, old_anchor = F.when(~was_missing, row_id), F.col("_anchor"), F.col("_old_anchor")
+    closes = ~anchor.eqNullSafe(old_anchor)
+
+    def waiting_rows(table: BatchTable, series_rows: DataFrame) -> DataFrame:
+        since = series_rows.agg(F.min("_since")).first()[0]
+        return table.read([]) if since is None else table.accumulated(_WAITING, since)
+
+    def step(table: BatchTable, batch_no: int, new: DataFrame, n_new: int) -> DataFrame:
+        carried = table.current([_CARRIED])
+        states = carried.withColumn("_is_old", F.lit(True)).unionByName(new, allowMissingColumns=True)
+        states = materialise(
+            states.groupBy(*columns(series)).agg(
+                F.max(known_id).alias("_anchor"),
+                F.max_by(column(name), known_id).alias(name),
+                F.max(F.when(F.col("_is_old"), row_id)).alias("_old_anchor"),
+                F.max(row_id).alias("_last"),
+                F.max("_since").alias("_since"),
+            )
         )
+        anchors = states.select(*columns(series), anchor, old_anchor)
+        closing = carried.unionByName(waiting_rows(table, states.where(closes))).unionByName(new)
+        closing = attach(closing, anchors.where(closes), series, "inner")
+        closing = closing.where(row_id.between(F.coalesce(old_anchor, row_id), anchor))
+        filled = interpolate(in_order(closing, [id_column], series, None if batch_no else n_new), [name]).rows
+
+        opens = F.when(~anchor.eqNullSafe(F.col("_last")), batch_no)
+        state = {id_column: anchor, "was_missing": F.lit(False), "_since": F.coalesce(F.when(~closes, F.col("_since")), opens)}
+        parts = {
+            _EMITTED: filled.where(~row_id.eqNullSafe(old_anchor)),
+            _WAITING: attach(new.where(was_missing), anchors, series).where(anchor.isNull() | (row_id > anchor)),
+            _CARRIED: states.withColumns(state),
+        }
+        emitted, waiting, kept = (own.select(*columns(rows.columns), F.lit(part).alias(PART)) for part, own in parts.items())
+        return emitted.union(waiting).union(kept)
 
     table = _run(rows, id_column, step, folder)
-    return table.accumulated(_EMITTED).unionByName(table.current([_CARRIED]).where(was_missing))
+    carried = table.current([_CARRIED])
+    latest = carried.select(*columns([*series, name]), row_id.alias("_anchor"))
+    still_open = attach(waiting_rows(table, carried).drop(name), latest, series).where(anchor.isNull() | (row_id > anchor))
+    return table.accumulated(_EMITTED).unionByName(still_open.drop("_anchor")).drop("_since")
 
 
 def window_stream(
@@ -66,38 +101,45 @@ def window_stream(
     def history(lag: Lag) -> dict:
         return {"history": F.array(*(lag(column(name), k) for k in range(length, 0, -1)))}
 
-    def step(carried: DataFrame, new: DataFrame, n_rows: int) -> DataFrame:
+    def step(table: BatchTable, batch_no: int, new: DataFrame, n_new: int) -> DataFrame:
+        carried = table.current([_CARRIED])
         both = carried.unionByName(new).withColumn("_is_new", F.col(POS).isNull()).drop(POS, "history")
+        n_rows = n_new + (carried.count() if batch_no else 0)
         windows = look_back(in_order(both, [id_column], series, n_rows), length, history)
         starts = carried.groupBy(*columns(series)).agg(F.min(POS).alias("_start"))
-        return attach(windows, starts, series).withColumns(
-            {
-                "_emit": F.col("_is_new") & (F.col(POS) >= length),
-                "_carry": F.col(POS) >= F.col(SERIES_ROWS) - length,
-                POS: F.col(POS) + F.coalesce("_start", F.lit(0)),
-            }
+        parts = F.array(
+            F.when(F.col("_is_new") & (F.col(POS) >= length), _EMITTED),
+            F.when(F.col(POS) >= F.col(SERIES_ROWS) - length, _CARRIED),
         )
+        routed = attach(windows, starts, series).withColumn(PART, F.explode(F.array_compact(parts)))
+        return routed.withColumn(POS, F.col(POS) + F.coalesce("_start", F.lit(0))).select(*columns(rows.columns), PART)
 
     return _run(rows, id_column, step, folder).accumulated(_EMITTED)
 
 
 def _run(rows: DataFrame, id_column: str, step: _Step, folder: str) -> BatchTable:
-    """Apply ``step`` to every batch. A batch that goes back in id order is an error, not silently misplaced."""
-    table = BatchTable(rows.sparkSession, folder, rows.schema)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
+    """Apply ``step`` to every id range. A delivery that goes back in id order is an error, not silently misplaced."""
+    table, ids = BatchTable(rows.sparkSession, folder, rows.schema, appended=(_EMITTED, _WAITING)), column(id_column)
+    rows_per_batch = size_setting(rows.sparkSession, "rowsPerBatch", ROWS_PER_BATCH)
+
+    def process(delivery: DataFrame, delivery_no: int) -> None:
+        first_batch = table.n_batches()
+        last_delivery, done_id = table.before(first_batch)["note"] or (None, None)
+        if last_delivery == delivery_no:
+            delivery = delivery.where(ids > done_id)
+        n_rows, first_id, last_id = delivery.agg(F.count(ids), F.min(ids), F.max(ids)).first()
+        if not n_rows:
             return
-        previous = table.before(batch_id)
-        ids = column(id_column)
-        n_new, first_id, last_id = batch.agg(F.count(ids), F.min(ids), F.max(ids)).collect()[0]
-        if n_new and previous["note"] is not None and first_id <= previous["note"]:
-            raise ValueError(f"{id_column} {first_id} arrived after {previous['note']}; the stream must be in id order")
-        carried = table.read([previous], [_CARRIED])
-        n_rows = n_new + (carried.count() if previous["parts"] else 0)
-        parts = F.array_compact(F.array(F.when(F.col("_emit"), _EMITTED), F.when(F.col("_carry"), _CARRIED)))
-        routed = step(carried, batch, n_rows).select(*columns(rows.columns), F.explode(parts).alias(PART))
-        table.commit(batch_id, routed, [_EMITTED, _CARRIED], note=last_id if n_new else previous["note"])
+        if done_id is not None and first_id <= done_id:
+            raise ValueError(f"{id_column} {first_id} arrived after {done_id}; deliveries must be in id order")
+        n_ranges = math.ceil(n_rows / rows_per_batch)
+        shares = [n / n_ranges for n in range(1, n_ranges)]
+        cuts = delivery.agg(F.percentile_approx(ids, shares)).first()[0] if shares else []
+        for batch_no, end in enumerate(sorted({*cuts, last_id}), first_batch):
+            new = delivery.where(ids <= end if done_id is None else (ids > done_id) & (ids <= end))
+            routed = step(table, batch_no, new, n_rows // n_ranges)
+            table.commit(batch_no, routed, [_EMITTED, _WAITING, _CARRIED], note=(delivery_no, end))
+            done_id = end
 
     drain(rows.writeStream.foreachBatch(process), folder)
     return table

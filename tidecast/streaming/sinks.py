@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tidecast.functions.columns import all_of, quoted
+from tidecast.functions.columns import all_of, column, columns, quoted
 from tidecast.operators.timeline import latest_versions
-from tidecast.runtime import collect_at_most, small_frame
-from tidecast.sources.storage import exists, list_documents, materialise, read_document, write_document
+from tidecast.runtime import collect_at_most, size_setting, small_frame
+from tidecast.sources.storage import (
+    exists,
+    list_documents,
+    materialise,
+    read_document,
+    remove_own_folder,
+    write_document,
+)
 
 PART = "part"
-MOST_PARTS = 100_000
+MOST_PARTS = 1_000_000
 
 
 def drain(writer: DataStreamWriter, folder: str) -> None:
@@ -47,11 +54,20 @@ class BatchTable:
 
     A batch writes to a new folder and then publishes a document that says where each part now is. Until
     then readers see the previous batch, and a batch whose document exists is never written again.
+
+    The ``appended`` parts keep what every batch wrote. Of the others, a version that this object wrote is removed one
+    batch after it was replaced. Versions from earlier runs are never removed here; :meth:`superseded` lists them.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
+    appended: Sequence[str] = ()
+    _own_versions: set[str] = field(default_factory=set, init=False, repr=False)
+
+    def n_batches(self) -> int:
+        """How many batches have been published."""
+        return len(self._commit_paths())
 
     def is_committed(self, batch_id: int) -> bool:
         """Whether the batch has been published."""
@@ -65,12 +81,25 @@ class BatchTable:
         """Publish ``rows``, which have a ``part`` column, as the new contents of the named parts."""
         version = f"{batch_id}-{uuid.uuid4().hex}"
         rows.write.partitionBy(PART).parquet(f"{self.folder}/table/{version}")
-        locations = self.before(batch_id)["parts"]
+        previous = self.before(batch_id)["parts"]
+        locations = dict(previous)
         for part in parts:
             locations[part] = f"table/{version}/{PART}={part}"
             if not exists(self.spark, f"{self.folder}/{locations[part]}"):
                 del locations[part]
+            elif part not in self.appended:
+                self._own_versions.add(locations[part])
         write_document(self.spark, self._commit_path(batch_id), {"parts": locations, "note": note})
+        for location in self._own_versions - {*previous.values(), *locations.values()}:
+            remove_own_folder(self.spark, f"{self.folder}/{location}")
+            self._own_versions.remove(location)
+
+    def superseded(self) -> list[str]:
+        """The folders that neither of the last two batches needs, for the owner of the storage to remove."""
+        commits = [read_document(self.spark, path)["parts"].items() for path in self._commit_paths()]
+        replaced = set().union(*commits[:-2]).difference(*commits[-2:])
+        paths = (f"{self.folder}/{location}" for part, location in replaced if part not in self.appended)
+        return sorted(path for path in paths if exists(self.spark, path))
 
     def read(self, commits: Iterable[dict], parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named parts, or of all parts, in some batches' documents."""
@@ -89,9 +118,9 @@ class BatchTable:
         """The table as the last batch left it."""
         return self.read((read_document(self.spark, path) for path in self._commit_paths()[-1:]), parts)
 
-    def accumulated(self, part: str) -> DataFrame:
-        """Everything that any batch wrote to one part, which makes that part an append-only table."""
-        return self.read((read_document(self.spark, path) for path in self._commit_paths()), [part])
+    def accumulated(self, part: str, first_batch: int = 0) -> DataFrame:
+        """Everything that the batches from this one on wrote to an appended part."""
+        return self.read((read_document(self.spark, path) for path in self._commit_paths()[first_batch:]), [part])
 
     def _commit_path(self, batch_id: int) -> str:
         return f"{self.folder}/commits/{batch_id:012}.json"
@@ -101,17 +130,34 @@ class BatchTable:
 
 
 def merge_batch(
-    table: BatchTable, changes: DataFrame, batch_id: int, part: Column, merge: Callable[[DataFrame], DataFrame]
+    table: BatchTable,
+    changes: DataFrame,
+    batch_id: int,
+    keys: Sequence[str],
+    date: str | None,
+    merge: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Rewrite only the parts that the changes touch, as ``merge`` of their stored rows. A replay changes nothing."""
+    """Rewrite only the parts that the changes touch, as ``merge`` of their stored rows. A replay changes nothing.
+
+    A part is one hash bucket of the keys and, if one key is a ``date``, one month. The first batch fixes the number
+    of buckets: ``spark.tidecast.tableBuckets``, by default one per core.
+    """
     if table.is_committed(batch_id):
         return
+    previous, spark = table.before(batch_id), table.spark
+    n_buckets = previous["note"] or size_setting(spark, "tableBuckets", spark.sparkContext.defaultParallelism)
+    if batch_id and not previous["note"]:
+        raise ValueError(f"{table.folder} holds a table without buckets; start again in a new folder")
+    bucket = F.pmod(F.xxhash64(F.lit(0), *columns(key for key in keys if key != date)), F.lit(n_buckets))
+    part = F.concat_ws("-", *([F.year(column(date)), F.month(column(date))] if date else []), bucket)
     touched = [row[0] for row in collect_at_most(changes.select(part).distinct(), MOST_PARTS, "table parts")]
-    merged = merge(table.read([table.before(batch_id)], touched))
-    table.commit(batch_id, merged.withColumn(PART, part).hint("rebalance", PART), touched)
+    merged = merge(table.read([previous], touched))
+    table.commit(batch_id, merged.withColumn(PART, part).hint("rebalance", PART), touched, note=n_buckets)
 
 
-def upsert_batch(table: BatchTable, changes: DataFrame, batch_id: int, keys: Sequence[str], part: Column) -> None:
+def upsert_batch(
+    table: BatchTable, changes: DataFrame, batch_id: int, keys: Sequence[str], date: str | None = None
+) -> None:
     """Replace or insert the changed rows by key."""
     # A replayed batch is still computed, as the state store of the aggregation has to commit it.
     changes = materialise(changes)
@@ -120,17 +166,16 @@ def upsert_batch(table: BatchTable, changes: DataFrame, batch_id: int, keys: Seq
         same_key = all_of(stored[quoted(key)].eqNullSafe(changes[quoted(key)]) for key in keys)
         return stored.join(changes, same_key, "left_anti").unionByName(changes)
 
-    merge_batch(table, changes, batch_id, part, replace)
+    merge_batch(table, changes, batch_id, keys, date, replace)
 
 
 def upsert_into_table(aggregates: DataFrame, keys: Sequence[str], folder: str, date: str | None = None) -> DataFrame:
     """Keep a streaming aggregation's current rows in a stored table, and return that table.
 
-    If one of the keys is a ``date``, the table is kept by month, so a batch costs only the months it touches.
+    A batch rewrites only the key buckets that it touches and, if one of the keys is a ``date``, only in those months.
     """
-    table, part = BatchTable(aggregates.sparkSession, folder, aggregates.schema), _part_of(date)
-    writer = aggregates.writeStream.outputMode("update")
-    drain(writer.foreachBatch(lambda changes, batch_id: upsert_batch(table, changes, batch_id, keys, part)), folder)
+    table, writer = BatchTable(aggregates.sparkSession, folder, aggregates.schema), aggregates.writeStream
+    drain(writer.outputMode("update").foreachBatch(partial(upsert_batch, table, keys=keys, date=date)), folder)
     return table.current()
 
 
@@ -146,11 +191,7 @@ def keep_latest_versions(
     table = BatchTable(rows.sparkSession, folder, newest(rows).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, batch, batch_id, _part_of(date), lambda stored: newest(stored.unionByName(batch)))
+        merge_batch(table, batch, batch_id, keys, date, lambda stored: newest(stored.unionByName(batch)))
 
     drain(rows.writeStream.foreachBatch(process), folder)
     return table.current()
-
-
-def _part_of(date: str | None) -> Column:
-    return F.expr(f"string(year({quoted(date)}) * 100 + month({quoted(date)}))") if date else F.lit("all")
