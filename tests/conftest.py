@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from tidecast.runtime import build_session
 
 
@@ -25,7 +26,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder with sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,13 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tiny_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(tiny_dir, folder)
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark):
     """Set ``spark.tidecast`` sizes for one test, so that a few rows take the paths meant for very many."""

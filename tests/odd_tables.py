@@ -20,6 +20,7 @@ NEVER_NULL = {
     "scored_values": ["score_id", "model_id", "split_name", "step_no", "actual", "predicted"],
     "scored_labels": ["score_id", "model_id", "split_name"],
     "run_configs": ["run_id"],
+    "press_cycles": ["row_id", "ticket_no", "line_no", "press_id"],
 }
 
 HOT_KEYS = {
@@ -28,6 +29,7 @@ HOT_KEYS = {
     "meal_orders": {"center_id": 100, "meal_id": 100, "week_no": 7},
     "retail_months": {"supplier": "Hot, \"Quoted\" `Ltd.`\\ "},
     "scored_labels": {"model_id": 1},
+    "press_cycles": {"press_id": 1},
 }
 
 BROKEN_RECORDS = [

@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "train":
         description.train(rows, args.output).scores.show()
     else:
-        Model.load(spark, args.model).score(rows, args.threshold).write.parquet(args.output)
+        Model.load(spark, args.model).score(rows, args.threshold, args.fill_gaps).write.parquet(args.output)
     print(f"written to {args.output}")
 
 
@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     score = commands.add_parser("score", parents=[common], help="add a saved model's predictions to rows")
     score.add_argument("model", help="the model folder of a training run")
     score.add_argument("--threshold", type=float, help="probability at which a two-class model picks its second class")
+    score.add_argument("--fill-gaps", action="store_true", help="interpolate missing numeric features in id order")
     return parser
 
 

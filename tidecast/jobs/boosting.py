@@ -5,12 +5,14 @@ Unless a job says otherwise, it writes ``predictions``, ``scores`` per split and
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.functions.columns import constant
 from tidecast.jobs.datasets import (
     RETAIL,
     STORE_ITEM,
@@ -24,8 +26,9 @@ from tidecast.jobs.datasets import (
 from tidecast.models.features import FeatureSet
 from tidecast.operators.metrics import at_threshold, outcome_counts
 from tidecast.operators.order import POS, in_order
-from tidecast.operators.splits import SPLIT, TEST, TRAIN, SplitRatios, only, split_by_id, with_split
+from tidecast.operators.splits import ALL_TRAIN, SPLIT, TEST, TRAIN, history_and_new, only, split_by_id, with_split
 from tidecast.operators.windows import history_windows
+from tidecast.plans.explain import leaf_report
 from tidecast.plans.preparation import Prepared, Recipe, complete_measures, prepare_regression
 from tidecast.plans.training import BOOSTED, Model, Trainer, train
 from tidecast.runtime import side_by_side
@@ -33,6 +36,7 @@ from tidecast.sources.storage import materialise, output_folder, store_table
 from tidecast.sources.tables import read_table
 
 PURCHASE_THRESHOLD = 0.3
+CAUTIOUS_LEAVES = {"leaf_penalty": 10.0, "smallest_leaf_weight": 20.0}
 
 _REGRESSION_COLUMNS = ("row_id", SPLIT, "actual", "predicted")
 
@@ -57,6 +61,42 @@ def train_boosted_prepared(spark: SparkSession, data_dir: str, output_dir: str |
     return run.predictions.select(*_REGRESSION_COLUMNS)
 
 
+def report_boosted_leaves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: Mapping[str, float] = CAUTIOUS_LEAVES
+) -> DataFrame:
+    """Fit the order-plan model with these parameters, and describe every leaf of the saved model by its train rows.
+
+    Returns one row per tree, with parallel arrays of its leaves' feature extremes, sizes and values.
+    """
+    prepared, folder = prepared_orders(spark, data_dir), output_folder(spark, output_dir, "boosted-leaves")
+    train(prepared, BOOSTED, folder, {"leaves_in_order": True, **params})
+    leaves = leaf_report(Model.load(spark, f"{folder}/model"), only(prepared.rows, TRAIN))
+    listed = F.sort_array(F.collect_list(F.struct("leaf", "lowest", "highest", "n_rows", "value")))
+    trees = leaves.groupBy("tree_no").agg(F.sum("n_rows").alias("n_train"), listed.alias("leaves"))
+    arrays = "leaves.lowest", "leaves.highest", "leaves.n_rows AS leaf_rows", "leaves.value AS leaf_values"
+    return trees.selectExpr("tree_no", "n_train", *arrays)
+
+
+def score_saved_history_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save a ``model`` for NOx three rows ahead from three-row windows, load it again, and score raw later readings.
+
+    The first 80% of the readings with a wind direction are history. Returns one row per window of the others, with
+    its measures, oldest row first, and also the prediction from before saving.
+    """
+    path, measures = f"{output_folder(spark, output_dir, 'history-model')}/model", ["co", "no2", "temperature"]
+    readings = read_table(spark, data_dir, "air_readings").where("wind IS NOT NULL")
+    history, new = history_and_new(readings.select("reading_id", *measures, "wind", "nox"), "reading_id")
+    recipe = Recipe("nox", "reading_id", ratios=ALL_TRAIN, fw_steps=3, n_hist=3, drop_sparse=False)
+    fitted = Trainer(prepare_regression(history, recipe), BOOSTED).fit()
+    fitted.save(spark, path)
+
+    scored = Model.load(spark, path).score(new.drop("nox"), fill_gaps=True)
+    both = fitted.score(scored.withColumnRenamed("predicted", "from_saved")).where("from_saved IS NOT NULL")
+    inputs = ", ".join(f"{name}{lag}" for lag in ("_lag2", "_lag1", "") for name in measures)
+    predictions = "predicted AS predicted_before", "from_saved AS predicted"
+    return both.selectExpr("reading_id", f"array({inputs}) AS inputs", *predictions)
+
+
 def boosted_history_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = 7
 ) -> DataFrame:
@@ -78,6 +118,17 @@ def train_boosted_classifier(spark: SparkSession, data_dir: str, output_dir: str
     return run.predictions.select(POS, SPLIT, "row_id", "actual", probability, "predicted")
 
 
+def train_selected_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, preset: Sequence[str] | None = None
+) -> DataFrame:
+    """Predict who returns on day 3 from the features that prove relevant on the balanced users, or the ``preset`` ones."""
+    prepared = prepared_users(users_with_flags(spark, data_dir), "d3_come").with_selection(preset)
+    run = train(prepared, BOOSTED, output_folder(spark, output_dir, "selected-return"))
+    names = constant(prepared.features.names, "array<string>").alias("feature_names")
+    probability = run.model.probability_of(1).alias("probability")
+    return run.predictions.select(POS, SPLIT, "row_id", names, "actual", probability, "predicted")
+
+
 def classify_many_classes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each user's tier by softmax boosting, and report it under its original label."""
     prepared = prepared_users(read_table(spark, data_dir, "user_activity"), "tier")
@@ -112,7 +163,7 @@ def score_saved_classifier(
     users = users_with_flags(spark, data_dir)
     # New users must be scorable too, so a feature has to be complete in the whole table.
     users = split_by_id(users.select(*complete_measures(users, without=[])), "row_id")
-    history = prepared_users(only(users, TRAIN).drop(SPLIT), "is_purchaser", SplitRatios(train=1.0, val=0.0))
+    history = prepared_users(only(users, TRAIN).drop(SPLIT), "is_purchaser", ALL_TRAIN)
     fitted = Trainer(history, BOOSTED).fit()
     fitted.save(spark, f"{folder}/model")
 

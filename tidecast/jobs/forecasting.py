@@ -5,28 +5,32 @@ The ``train_`` jobs write ``predictions``, ``scores`` per split and the ``model`
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import all_finite, all_present
-from tidecast.jobs.datasets import AIR, STORE_ITEM, daily_demand, prepared_air, prepared_orders, prepared_retail
+from tidecast.jobs.datasets import AIR, MEALS, STORE_ITEM, daily_demand, prepared_air, prepared_orders, prepared_retail
 from tidecast.models.features import FeatureSet
 from tidecast.models.posterior import GROWTHS, SEASONALITY_MODES, AdditiveParams
 from tidecast.models.series_forecasts import DailySeries, compare_on_series, forecast_series
 from tidecast.operators.metrics import regression_scores
 from tidecast.operators.order import with_positions
 from tidecast.operators.outliers import remove_outliers
-from tidecast.operators.splits import SPLIT, TRAIN, VAL, split_by_id, with_split
-from tidecast.plans.preparation import Prepared
+from tidecast.operators.splits import ALL_TRAIN, SPLIT, TRAIN, VAL, SplitRatios, history_and_new, split_by_id, with_split
+from tidecast.plans.explain import forecast_components
+from tidecast.plans.preparation import Prepared, prepare_regression
 from tidecast.plans.training import ADDITIVE, BOOSTED, DAY_NO, Model, Trainer, train
 from tidecast.runtime import side_by_side, small_frame
 from tidecast.sources.storage import materialise, output_folder, store_table
 from tidecast.sources.tables import read_table
 
 DEMAND = DailySeries(series=STORE_ITEM, date="sale_date", target="units", regressors=("promo",))
+FEW_CHANGEPOINTS = {"changepoints": 5, "changepoint_spacing": "observations"}
 
 _OUTCOME = (SPLIT, "actual", "predicted")
 
@@ -56,9 +60,7 @@ def score_saved_forecaster(spark: SparkSession, data_dir: str, output_dir: str |
     The forecast from before saving is returned too, as evidence that the stored model is the same one.
     """
     path = f"{output_folder(spark, output_dir, 'saved-forecaster')}/model"
-    features = FeatureSet(["co", "no2"])
-    numbered = with_positions(_complete_readings(spark, data_dir, features.numeric), ["measured_at", "reading_id"])
-    prepared = Prepared(materialise(with_split(numbered)), AIR, features)
+    prepared = _readings_in_time_order(spark, data_dir)
     fitted = Trainer(prepared, ADDITIVE).fit()
     fitted.save(spark, path)
 
@@ -67,6 +69,39 @@ def score_saved_forecaster(spark: SparkSession, data_dir: str, output_dir: str |
     return forecasts.select("reading_id", "measured_at", F.col("nox").alias("actual"), "predicted_before", "predicted")
 
 
+def score_saved_undated_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save a ``model`` fitted on the first 80% of the undated meal orders, load it again, and forecast the raw others.
+
+    Their stand-in days count on from the history's last one. The forecast from before saving is returned too.
+    """
+    path = f"{output_folder(spark, output_dir, 'undated-forecaster')}/model"
+    history, new = history_and_new(read_table(spark, data_dir, "meal_orders"), MEALS.id_column)
+    fitted = Trainer(prepare_regression(history, replace(MEALS, ratios=ALL_TRAIN)), ADDITIVE).fit()
+    fitted.save(spark, path)
+
+    scored = Model.load(spark, path).score(new.drop(MEALS.target), fill_gaps=True).where(F.col(DAY_NO).isNotNull())
+    both = fitted.score(scored.withColumnRenamed("predicted", "from_saved"))
+    return both.selectExpr("row_id", DAY_NO, "predicted AS predicted_before", "from_saved AS predicted")
+
+
+def report_forecast_components(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: Mapping[str, Any] = FEW_CHANGEPOINTS
+) -> DataFrame:
+    """Fit NOx with these parameters, and break every reading's forecast into trend, seasonality and feature effect."""
+    prepared = _readings_in_time_order(spark, data_dir)
+    run = train(prepared, ADDITIVE, output_folder(spark, output_dir, "forecast-components"), params)
+    parts = forecast_components(run.model, prepared.rows.withColumnRenamed(AIR.target, "actual"))
+    components = "segment", "trend", "seasonal", "feature_effect", "predicted"
+    return parts.select("reading_id", "measured_at", SPLIT, "actual", *components)
+
+
+def _readings_in_time_order(spark: SparkSession, data_dir: str) -> Prepared:
+    """Readings with CO and NO2, of which the earliest 80% are train and the others test."""
+    features = FeatureSet(["co", "no2"])
+    numbered = with_positions(_complete_readings(spark, data_dir, features.numeric), ["measured_at", "reading_id"])
+    return Prepared(materialise(with_split(numbered, SplitRatios(0.8, 0.0))), AIR, features)
+
+
 def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Errors of the forecaster, boosted trees and the plain train mean on the same splits of the readings.
 

@@ -21,14 +21,15 @@ from tidecast.jobs.datasets import (
 )
 from tidecast.models.features import FeatureSet
 from tidecast.models.selection import Selection, select_features
-from tidecast.operators.order import POS
+from tidecast.operators.order import POS, SERIES_ROWS, with_positions
 from tidecast.operators.splits import SPLIT
 from tidecast.operators.windows import check_window
 from tidecast.plans.export import export_table, range_report, save_fitted_state
 from tidecast.plans.preparation import Prepared, Recipe, code_classes, complete_measures, prepare_regression
-from tidecast.plans.sequences import prepare_each_series, scaled_windows
+from tidecast.plans.sequences import prepare_class_sequences, prepare_each_series, scaled_windows
 from tidecast.runtime import small_frame
-from tidecast.sources.storage import output_folder
+from tidecast.sources.csv_datasets import infer_table
+from tidecast.sources.storage import output_folder, working_table
 from tidecast.sources.tables import read_table
 
 
@@ -54,6 +55,21 @@ def prepare_forward_export(spark: SparkSession, data_dir: str, output_dir: str |
     return prepared.rows.select("reading_id", POS, SPLIT, *_scaled_example(prepared))
 
 
+def prepare_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, key: str = "air", target: str = "NOx(GT)"
+) -> DataFrame:
+    """Take a data set's raw CSV files, with no declared schema, all the way to an exported regression table.
+
+    Date columns are no features, but a row must have those that are mostly filled. Returns one row per kept record.
+    """
+    rows, dates = infer_table(read_table(spark, data_dir, "csv_records").where(F.col("dataset_key") == key))
+    lines = with_positions(rows, ["file_id", "record_id"]).drop(SERIES_ROWS).withColumnRenamed(POS, "source_line")
+    recipe = Recipe(target, id_column="source_line", carried=["record_id", "file_id", *dates])
+    prepared = prepare_regression(working_table(lines), recipe)
+    export_table(prepared, output_folder(spark, output_dir, "csv-export"))
+    return prepared.rows.select("record_id", "file_id", POS, SPLIT, *_scaled_example(prepared))
+
+
 def _scaled_example(prepared: Prepared) -> list[Column]:
     features = prepared.features.scaled_array(prepared.scaler)
     return [features.alias("features"), prepared.scaler.scaled(prepared.recipe.target).alias("target")]
@@ -110,6 +126,22 @@ def prepare_window_sets(
     return scaled_windows(prepared, length).select("start_pos", SPLIT, "reading_id", "history", "target")
 
 
+def prepare_class_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = 3
+) -> DataFrame:
+    """Each press's scaled windows of ``[pressure, melt_temp, vibration]`` with the code of the last cycle's state.
+
+    All presses share one scaler, fitted on their train rows. It is saved along with the label codes.
+    """
+    check_window(length, 0)
+    cycles = read_table(spark, data_dir, "press_cycles")
+    cycles = cycles.select("row_id", "press_id", "state", "pressure", "melt_temp", "vibration")
+    prepared = prepare_class_sequences(cycles, Recipe(target="state"), ["press_id"])
+    save_fitted_state(prepared, output_folder(spark, output_dir, "class-windows"))
+    windows = scaled_windows(prepared, length, ["press_id"])
+    return windows.select("press_id", "start_pos", SPLIT, "row_id", "history", F.col("target").alias("label"))
+
+
 def select_features_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensor channels matter for NOx, judged against shuffled copies on all complete readings."""
     candidates = ["co", "no2", "ozone", "temperature", "humidity", "battery_mv", "inlet_m"]

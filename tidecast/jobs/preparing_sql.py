@@ -101,3 +101,17 @@ scaled AS (
 SELECT pos - 2 AS start_pos, first_value(split) OVER w AS split, reading_id, list(features) OVER w AS history, target
 FROM scaled WINDOW w AS (ORDER BY pos ROWS 2 PRECEDING) QUALIFY pos >= 2
 """
+
+_CYCLES = """(
+    SELECT *, (dense_rank() OVER (ORDER BY state) - 1)::INT AS label FROM press_cycles
+    WHERE state IS NOT NULL AND isfinite(pressure) AND isfinite(melt_temp) AND isfinite(vibration))"""
+
+LABELLED_CYCLE_WINDOWS = f"""
+WITH scaled AS (
+    SELECT press_id, row_id, pos, split, label,
+        [{standardised("pressure")}, {standardised("melt_temp")}, {standardised("vibration")}] AS features
+    FROM {split(_CYCLES, "row_id", "press_id")})
+SELECT press_id, pos - 2 AS start_pos, first_value(split) OVER w AS split, row_id, list(features) OVER w AS history,
+    label
+FROM scaled WINDOW w AS (PARTITION BY press_id ORDER BY pos ROWS 2 PRECEDING) QUALIFY pos >= 2
+"""

@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.errors import UnsuitableInput
 from tidecast.functions.columns import column, columns, constant, quoted
 from tidecast.operators.encoding import NO_CODE
 from tidecast.operators.scaling import Scaler
@@ -85,7 +86,7 @@ class FeatureSet:
         """Keep only the named features, in the set and in rows encoded with it."""
         wanted = set(names)
         if unknown := wanted - set(self.names):
-            raise ValueError(f"unknown features: {sorted(unknown)}")
+            raise UnsuitableInput(f"unknown features: {sorted(unknown)}")
         coded, recoded = {}, {}
         for name, values in self.coded.items():
             if kept := [value for value in values if f"{name}_{value}" in wanted]:

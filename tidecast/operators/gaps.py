@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import number, quoted
+from tidecast.operators.lookup import BROADCAST_BYTES
 from tidecast.operators.order import POS, OrderedRows, Piece, piece_offset, piece_starts
 from tidecast.operators.pieces import PIECE
-from tidecast.runtime import small_frame
+from tidecast.runtime import size_setting, small_frame
 from tidecast.sources.storage import materialise, working_table
 
+_BYTES_PER_GAP_PAIR = 128
 _LINE = "struct<p: bigint, a: double, q: bigint, b: double>"
 _OPEN_GAPS = f"struct<first_known: bigint, head: {_LINE}, tail: {_LINE}>"
 
@@ -31,15 +33,22 @@ def interpolate(ordered: OrderedRows, names: Sequence[str], with_positions: bool
     as doubles, from storage, so the result is cheap to read again. ``with_positions`` adds ``pos`` for free.
 
     One shuffle closes the gaps inside each piece. The rows in gaps that touch the edge of a piece are then
-    filled on their own, from the first and last known value of every piece: at most two rows per cut.
+    filled on their own, from the first and last known value of every piece: at most two rows per cut. Where pieces
+    times columns would outgrow ``spark.tidecast.gapLookupBytes``, that is done for some columns at a time.
     """
     if not names and not with_positions:
         return ordered
     filled = working_table(_fill_inside_pieces(ordered, names))
-    edges, slots = filled.where("_at_edge"), {name: f"_gaps{n}" for n, name in enumerate(names)}
-    outermost = [_outermost_known(name).alias(slot) for name, slot in slots.items()]
-    if chains := ordered.with_rows(edges).pieces(*outermost, size="max(_i) + 1"):
-        filled = filled.where("NOT _at_edge").unionByName(materialise(_fill_across_pieces(edges, chains, slots)))
+    edges, chains = filled.where("_at_edge"), []
+    most_bytes = size_setting(filled.sparkSession, "gapLookupBytes", BROADCAST_BYTES)
+    at_once = max(most_bytes // (_BYTES_PER_GAP_PAIR * max(len(ordered.series_of_piece), 1)), 1)
+    for first in range(0, max(len(names), 1), at_once):
+        slots = {name: f"_gaps{n}" for n, name in enumerate(names[first : first + at_once])}
+        outermost = [_outermost_known(name).alias(slot) for name, slot in slots.items()]
+        if chains := ordered.with_rows(edges).pieces(*outermost, size="max(_i) + 1"):
+            edges = materialise(_fill_across_pieces(edges, chains, slots))
+    if chains:
+        filled = filled.where("NOT _at_edge").unionByName(edges)
     if with_positions:
         filled = filled.withColumn(POS, F.col("_i") + piece_offset(piece_starts(chains)))
     return ordered.with_rows(filled.drop("_i", "_at_edge"))

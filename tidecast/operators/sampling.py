@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.errors import UnsuitableInput
 from tidecast.functions.columns import column
 from tidecast.operators.encoding import value_codes
 from tidecast.operators.lookup import attach
@@ -82,7 +83,7 @@ def undersample(
         if all(tickets.value_at(end - 1) < tickets.value_at(end) for end in ends.values()):
             first_losers = {number: tickets.value_at(end) for number, end in ends.items()}
             return rows.where(F.coalesce(ticket < looked_up(first_losers, "bigint", column(code)), F.lit(True)))
-    raise ValueError(f"the id column {id_column!r} is not unique")
+    raise UnsuitableInput(f"the id column {id_column!r} is not unique")
 
 
 def balance_plan(rows: DataFrame, targets: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DataType
 
+from tidecast.errors import UnsuitableInput
 from tidecast.functions.columns import clean_name, columns, number
 
 MOST_COLUMNS_SIDE_BY_SIDE = 24
@@ -18,14 +19,14 @@ def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
     """Fail unless every name is a column, case included."""
     missing = [name for name in names if name not in rows.columns]
     if missing:
-        raise ValueError(f"{role} not found: {missing}; the table has {rows.columns}")
+        raise UnsuitableInput(f"{role} not found: {missing}; the table has {rows.columns}")
 
 
 def require_distinct(names: Iterable[str], role: str) -> None:
     """Fail if a name occurs twice."""
     repeated = sorted(name for name, count in Counter(names).items() if count > 1)
     if repeated:
-        raise ValueError(f"{role} collide: {repeated}")
+        raise UnsuitableInput(f"{role} collide: {repeated}")
 
 
 def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

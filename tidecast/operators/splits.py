@@ -53,6 +53,9 @@ class SplitRatios:
         return _split_name(position < train_end, position < val_end)
 
 
+ALL_TRAIN = SplitRatios(train=1.0, val=0.0)
+
+
 def _split_name(in_train: Column, before_test: Column) -> Column:
     return F.when(in_train, TRAIN).when(before_test, VAL).otherwise(TEST)
 
@@ -79,6 +82,12 @@ def split_by_id(rows: DataFrame, id_column: str, ratios: SplitRatios = SplitRati
     return rows.withColumn(SPLIT, _split_name(*before))
 
 
+def history_and_new(rows: DataFrame, id_column: str, share: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """The first ``floor(n * share)`` rows by a unique numeric id, and the others."""
+    split = split_by_id(rows, id_column, SplitRatios(share, 0.0))
+    return only(split, TRAIN).drop(SPLIT), only(split, TEST).drop(SPLIT)
+
+
 def first_rows(rows: DataFrame, id_column: str, n_rows: int) -> DataFrame:
     """The rows with the ``n_rows`` lowest unique numeric ids, as a filter that reaches the scan."""
     if n_rows < 0:

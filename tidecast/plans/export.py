@@ -52,7 +52,7 @@ def _in_file_order(prepared: Prepared) -> DataFrame:
 
 
 def save_fitted_state(prepared: Prepared, folder: str) -> None:
-    """Write the feature scaler, and the target scaler or the mapping from labels to codes."""
+    """Write the feature scaler, and the target scaler or the mapping from labels to codes with their number."""
     spark = prepared.rows.sparkSession
     prepared.scaler.subset(prepared.features.names).save(spark, f"{folder}/feature_scaler.json")
     if prepared.labels is None:
@@ -60,6 +60,7 @@ def save_fitted_state(prepared: Prepared, folder: str) -> None:
     else:
         codes = [{"label": label, "code": code} for code, label in enumerate(prepared.labels)]
         write_document(spark, f"{folder}/labels.json", codes)
+        write_document(spark, f"{folder}/n_classes.json", len(codes))
 
 
 def quarantine(prepared: Prepared, folder: str) -> None:

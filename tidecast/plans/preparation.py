@@ -7,7 +7,7 @@ cleaned elsewhere, :func:`prepare_as_is`. Small aggregates decide the schema; th
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from typing import Any
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tidecast.errors import UnsuitableInput
 from tidecast.functions.columns import (
     all_present,
     clean_name,
@@ -59,12 +60,14 @@ class Recipe:
     features from the last ``n_hist`` rows. ``scaler`` None switches scaling off. A text ``date`` must be
     ``yyyy-MM-dd`` unless ``mixed_dates`` is set; ``detect_dates`` keeps other date-like text out of the features.
     Without ``number_rows`` the result may lack ``pos``, which saves a shuffle where the split is all that matters.
+    In regression, ``carried`` columns stay as they are without being features, unless they are sparse.
     """
 
     target: str
     id_column: str = "row_id"
     drop: Sequence[str] = ()
     date: str | None = None
+    carried: Sequence[str] = ()
     ratios: SplitRatios = SplitRatios()
     fw_steps: int = 0
     n_hist: int = 1
@@ -93,7 +96,8 @@ class Prepared:
     """Rows in original units with a ``split``, and everything that was fitted on the way.
 
     Text features are coded as ``features`` says. A class target holds indexes into ``labels``.
-    ``bad_dates`` holds the raw rows whose text date could not be read.
+    ``bad_dates`` holds the raw rows whose text date could not be read. ``lags`` says, for each feature column that
+    was taken from an earlier row, from which column and how many rows back.
     """
 
     rows: DataFrame
@@ -101,6 +105,7 @@ class Prepared:
     features: FeatureSet
     labels: Sequence[Any] | None = None
     bad_dates: DataFrame | None = None
+    lags: Mapping[str, tuple[str, int]] = field(default_factory=dict)
 
     @cached_property
     def split_sizes(self) -> Mapping[str, int]:
@@ -155,18 +160,19 @@ def prepare_regression(raw: DataFrame, recipe: Recipe) -> Prepared:
     """
     rows, recipe = _tidy(raw, recipe)
     if not is_measure(rows.schema[recipe.target].dataType):
-        raise ValueError(f"the regression target {recipe.target!r} is not numeric")
+        raise UnsuitableInput(f"the regression target {recipe.target!r} is not numeric")
     rows, bad_dates = _read_dates(rows, recipe)
     if bad_dates is not None:
         rows = rows.where(column(recipe.date).isNotNull())
 
     profile = profile_table(rows, recipe.detect_dates)
     sparse = [name for name in rows.columns if recipe.drop_sparse and not profile.is_dense(name)]
-    unused = [*recipe.roles, *profile.date_columns, *sparse]
+    unused = [*recipe.roles, *recipe.carried, *profile.date_columns, *sparse]
     numeric, texts = (columns_of_type(rows, kind, without=unused) for kind in (is_measure, is_text))
-    kept = [*recipe.roles, *numeric, *texts]
+    kept = [*recipe.roles, *(name for name in recipe.carried if name not in sparse), *numeric, *texts]
     rows = rows.select(*columns(kept))
-    gappy = [name for name in columns_of_type(rows, is_numeric) if 0 < profile.n_filled[name] < profile.n_rows]
+    numbers = columns_of_type(rows, is_numeric, without=recipe.carried)
+    gappy = [name for name in numbers if 0 < profile.n_filled[name] < profile.n_rows]
     rows = as_numbers(rows, [recipe.target, *numeric])
     needs_positions = _needs_positions(rows, recipe)
     if gappy or needs_positions:
@@ -177,12 +183,13 @@ def prepare_regression(raw: DataFrame, recipe: Recipe) -> Prepared:
     still_open = [name for name in kept if not profile.is_complete(name) and name not in gappy]
     rows = (remove_outliers(rows, recipe.target) if recipe.remove_outliers else rows).where(all_present(still_open))
     features = FeatureSet.fit(rows, numeric, texts)
+    lags = _lags(recipe, features)
     if needs_positions:
         numbered, features = _shift_and_lag(ordered.with_rows(features.encode(rows)), recipe, features)
         split = _split_numbered(numbered, recipe)
     else:
         split = features.encode(split_by_id(rows.select(*columns(kept)), recipe.id_column, recipe.ratios))
-    return Prepared(split, recipe, features, bad_dates=bad_dates)
+    return Prepared(split, recipe, features, bad_dates=bad_dates, lags=lags)
 
 
 def prepare_classification(raw: DataFrame, recipe: Recipe) -> Prepared:
@@ -195,6 +202,7 @@ def prepare_classification(raw: DataFrame, recipe: Recipe) -> Prepared:
     rows, bad_dates = _read_dates(rows.where(_has_label(rows, recipe.target)), recipe)
     features = FeatureSet(complete_measures(rows, without=recipe.roles))
     rows = as_numbers(rows.select(*columns([*recipe.roles, *features.numeric])), features.numeric)
+    lags = _lags(recipe, features)
     if recipe.fw_steps or recipe.n_hist > 1:
         shifted, features = _shift_and_lag(in_order(rows, [recipe.id_column]), recipe, features)
         rows = materialise(shifted.drop(POS, SERIES_ROWS))
@@ -203,7 +211,7 @@ def prepare_classification(raw: DataFrame, recipe: Recipe) -> Prepared:
     counts = list(sizes.values())
     balanced = undersample(rows, recipe.target, counts, recipe.id_column, recipe.seed)
     shuffled = shuffled_positions(balanced, recipe.id_column, recipe.seed, n_rows=len(counts) * class_cap(counts))
-    return Prepared(materialise(with_split(shuffled, recipe.ratios)), recipe, features, list(sizes), bad_dates)
+    return Prepared(materialise(with_split(shuffled, recipe.ratios)), recipe, features, list(sizes), bad_dates, lags)
 
 
 def prepare_as_is(raw: DataFrame, recipe: Recipe, classify: bool = False) -> Prepared:
@@ -211,6 +219,8 @@ def prepare_as_is(raw: DataFrame, recipe: Recipe, classify: bool = False) -> Pre
 
     Validation holds ``floor(n * val)`` rows. Unreadable text dates become null and are reported.
     """
+    if recipe.fw_steps or recipe.n_hist > 1:
+        raise UnsuitableInput("a table that is taken as it is cannot be shifted; use fw_steps 0 and n_hist 1")
     rows, recipe = _tidy(raw, replace(recipe, scaler=None, ratios=replace(recipe.ratios, floor_each=True)))
     rows, bad_dates = _read_dates(rows, recipe)
     features = FeatureSet(columns_of_type(rows, is_measure, without=recipe.roles))
@@ -228,7 +238,7 @@ def require_complete(prepared: Prepared, allow_feature_gaps: bool = False) -> Pr
     measures = [recipe.target, *([] if allow_feature_gaps else prepared.features.numeric)]
     is_usable = all_present([*measures, *([] if allow_feature_gaps else recipe.roles)])
     if unusable := as_numbers(prepared.rows, measures).where(~is_usable).take(1):
-        raise ValueError(f"the table is not fully prepared; this row has missing values: {unusable[0]}")
+        raise UnsuitableInput(f"the table is not fully prepared; this row has missing values: {unusable[0]}")
     return prepared
 
 
@@ -271,11 +281,15 @@ def _read_dates(rows: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame |
     return rows.withColumn(recipe.date, parsed), rows.where(parsed.isNull())
 
 
+def _lags(recipe: Recipe, features: FeatureSet) -> dict[str, tuple[str, int]]:
+    return {f"{name}_lag{k}": (name, k) for k in range(1, recipe.n_hist) for name in features.columns}
+
+
 def _shift_and_lag(ordered: OrderedRows, recipe: Recipe, features: FeatureSet) -> tuple[DataFrame, FeatureSet]:
     """Number the rows, move the target ``fw_steps`` rows back, and add ``name_lagK`` for the earlier rows."""
     if not recipe.fw_steps and recipe.n_hist == 1:
         return ordered.numbered(), features
-    lags = {f"{name}_lag{k}": (name, k) for k in range(1, recipe.n_hist) for name in features.columns}
+    lags = _lags(recipe, features)
 
     def derive(lead: Lag) -> dict[str, Column]:
         earlier = {lagged: lead(column(name), -k) for lagged, (name, k) in lags.items()}

@@ -20,6 +20,9 @@ PARAMETER_NAMES = {
     "n_estimators": "trees",
     "max_depth": "depth",
     "learning_rate": "rate",
+    "reg_lambda": "leaf_penalty",
+    "min_child_weight": "smallest_leaf_weight",
+    "n_changepoints": "changepoints",
     "changepoint_prior_scale": "changepoint_scale",
     "seasonality_prior_scale": "seasonality_scale",
 }
@@ -34,7 +37,9 @@ NEUTRAL_PARAMETERS = {
 }
 
 # Settings of ``data_config`` that have the same name and meaning in a flat file.
-SHARED_SETTINGS = ("drop_cols", "date_col", "fw_steps", "n_hist", "apply_scaler", "preprocessed")
+SHARED_SETTINGS = (
+    "drop_cols", "date_col", "fw_steps", "n_hist", "apply_scaler", "preprocessed", "select_features", "features",
+)
 
 
 class RunFile(NamedTuple):

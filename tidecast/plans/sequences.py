@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.functions.columns import all_present, columns, is_numeric
+from tidecast.functions.columns import all_finite, all_present, column, columns, is_numeric
+from tidecast.models.features import FeatureSet
 from tidecast.operators.gaps import interpolate
 from tidecast.operators.order import POS, SERIES_ROWS, in_order
 from tidecast.operators.outliers import remove_outliers
@@ -15,20 +16,35 @@ from tidecast.operators.scaling import fit_series_scalers, scale_by_series
 from tidecast.operators.schema import columns_of_type, drop_columns, require_columns
 from tidecast.operators.splits import SPLIT, TRAIN, only, with_split
 from tidecast.operators.windows import history_windows, shift_target
-from tidecast.plans.preparation import Prepared, Recipe
-from tidecast.sources.storage import materialise, store_table
+from tidecast.plans.preparation import Prepared, Recipe, code_classes
+from tidecast.sources.storage import materialise, store_table, working_table
 
 
-def scaled_windows(prepared: Prepared, length: int) -> DataFrame:
-    """Every run of ``length`` prepared rows as a scaled ``history``, with the last row's scaled ``target``.
+def scaled_windows(prepared: Prepared, length: int, series: Sequence[str] = ()) -> DataFrame:
+    """Every run of ``length`` prepared rows of a series as a scaled ``history``, with the last row's ``target``.
 
-    A window belongs to the split of its first row.
+    A numeric target is scaled, and a class target is its code. A window belongs to the split of its first row.
     """
     scaler, recipe = prepared.scaler, prepared.recipe
-    ordered = in_order(prepared.rows, [recipe.id_column])
+    ordered = in_order(prepared.rows, [recipe.id_column], series)
     windows = history_windows(ordered, prepared.features.scaled_array(scaler, prepared.features.names), length)
-    labels = {SPLIT: recipe.ratios.split_at(F.col("start_pos")), "target": scaler.scaled(recipe.target)}
-    return windows.withColumns(labels)
+    target = scaler.scaled(recipe.target) if prepared.labels is None else column(recipe.target)
+    return windows.withColumns({SPLIT: recipe.ratios.split_at(F.col("start_pos")), "target": target})
+
+
+def prepare_class_sequences(raw: DataFrame, recipe: Recipe, series: Sequence[str] = ()) -> Prepared:
+    """Code a class target and split every series in id order, without balancing or shuffling.
+
+    The features are the other numeric columns. Rows that lack the label or a feature go.
+    """
+    rows = drop_columns(raw, recipe.drop)
+    require_columns(rows, keys := [*recipe.roles, *series], "id, target, date or series column")
+    measures = columns_of_type(rows, is_numeric, without=keys)
+    rows = rows.where(all_finite(measures)).select(*columns([*keys, *measures]))
+    rows, sizes = code_classes(rows, recipe.target)
+    numbered = in_order(rows.where(all_present([recipe.target])), [recipe.id_column], series).numbered()
+    split = working_table(with_split(numbered, recipe.ratios).drop(POS, SERIES_ROWS))
+    return Prepared(split, recipe, FeatureSet(measures), list(sizes))
 
 
 def prepare_each_series(raw: DataFrame, recipe: Recipe, series: Sequence[str], folder: str) -> DataFrame:

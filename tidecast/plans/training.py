@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, field, fields
 from itertools import compress
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.columns import all_of, column, columns, is_text, number
+from tidecast.errors import UnsuitableInput
+from tidecast.functions.columns import all_of, all_present, column, columns, is_numeric, is_text, number
 from tidecast.functions.dates import any_timestamp, epoch_days, stand_in_epoch_days
-from tidecast.models.boosting import BoostingProblem
+from tidecast.models.boosting import CANDIDATES_PER_WAVE, BoostingProblem
 from tidecast.models.ensemble import BoostedTrees, BoostingParams
 from tidecast.models.features import FeatureSet
 from tidecast.models.forecaster import Forecaster, ForecastProblem
 from tidecast.models.posterior import AdditiveParams
-from tidecast.models.search import DEFAULT_TRIALS, Dimension, Trial, best_trial, search
+from tidecast.models.search import DEFAULT_TRIALS, TRIALS_PER_WAVE, Dimension, Trial, best_trial, search
+from tidecast.operators.gaps import interpolate
 from tidecast.operators.metrics import at_threshold, class_report, classification_scores, regression_scores
-from tidecast.operators.order import SERIES_ROWS
+from tidecast.operators.order import POS, SERIES_ROWS, in_order
 from tidecast.operators.scaling import Scaler
 from tidecast.operators.schema import as_numbers, normalise_names, require_columns
 from tidecast.operators.splits import SPLIT, stand_in_day
+from tidecast.operators.windows import Lag, look_back
 from tidecast.plans.export import quarantine
 from tidecast.plans.preparation import Prepared
 from tidecast.runtime import side_by_side
@@ -31,8 +34,10 @@ from tidecast.sources.storage import read_document, store_table, write_document
 BOOSTED, ADDITIVE = "boosted", "additive"
 DAY_NO = "day_no"
 
+_IN_SEQUENCE = "_in_sequence"
 _PARAMS = {BOOSTED: BoostingParams, ADDITIVE: AdditiveParams}
 _ESTIMATORS = {BOOSTED: BoostedTrees, ADDITIVE: Forecaster}
+_WAVE_SIZES = {BOOSTED: CANDIDATES_PER_WAVE, ADDITIVE: TRIALS_PER_WAVE}
 
 
 def model_params(kind: str, settings: Mapping[str, Any]) -> BoostingParams | AdditiveParams:
@@ -49,7 +54,11 @@ def _days(date: str | None) -> Column:
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted estimator with the feature list, scalers and labels that it needs to score new rows."""
+    """A fitted estimator with the feature list, scalers and labels that it needs to score new rows.
+
+    A model that looks at the last ``n_hist`` rows, or counts stand-in days on from ``last_day_no``, also knows the
+    ``id_column`` that orders them and the source of each of its ``lags``.
+    """
 
     kind: str
     estimator: BoostedTrees | Forecaster
@@ -58,14 +67,31 @@ class Model:
     target: str
     date: str | None = None
     labels: Sequence[Any] | None = None
-
-    def score(self, raw: DataFrame, threshold: float | None = None) -> DataFrame:
+    id_column: str | None = None
+    n_hist: int = 1
+    lags: Mapping[str, tuple[str, int]] = field(default_factory=dict)
+    last_day_no: int | None = None
+
+    @property
+    def days(self) -> Column:
+        """A forecaster's time: the date column, or else ``day_no``."""
+        return _days(self.date)
+
+    @property
+    def tree_inputs(self) -> list[Column]:
+        """The features as boosted trees were fitted on them."""
+        return [*map(self.scaler.scaled, self.features.numeric), *columns(self.features.coded)]
+
+    def score(self, raw: DataFrame, threshold: float | None = None, fill_gaps: bool = False) -> DataFrame:
         """:meth:`predict` for rows as they come: names are cleaned, text is coded and a text date is read.
 
-        Nothing is interpolated, so rows never affect one another. A row gets a null prediction if it lacks
-        its date, or a numeric feature that was never missing in training.
+        With ``fill_gaps``, numeric features are first interpolated among these rows. A row gets a null prediction if
+        it lacks its date, or a numeric feature that was never missing in training.
+
+        Lagged features and ``day_no`` are derived in id order, unless the rows bring them along, as a stream must.
+        As in training, only rows with all features count for that; the others and the first ``n_hist - 1`` get nulls.
         """
-        rows = normalise_names(raw)
+        rows = self._in_sequence(normalise_names(raw), fill_gaps)
         date = self.date if self.kind == ADDITIVE else None
         require_columns(rows, [*self.features.columns, *([date] if date else [])], "model inputs")
         if date and is_text(rows.schema[date].dataType):
@@ -75,8 +101,37 @@ class Model:
         scored = self.predict(coded, threshold).withColumns({name: F.col(slot) for slot, name in texts.items()})
         optional = set(compress(self.features.numeric, self.estimator.bins.knows_gaps)) if self.kind == BOOSTED else ()
         is_complete = all_of(number(name).isNotNull() for name in self.features.numeric if name not in optional)
+        if _IN_SEQUENCE in rows.columns:
+            is_complete &= F.col(_IN_SEQUENCE)
         outputs = ["predicted"] if self.labels is None else ["probabilities", "predicted"]
-        return scored.withColumns({name: F.when(is_complete, F.col(name)) for name in outputs}).drop(*texts)
+        scored = scored.withColumns({name: F.when(is_complete, F.col(name)) for name in outputs})
+        return scored.drop(*texts, _IN_SEQUENCE)
+
+    def _in_sequence(self, rows: DataFrame, fill_gaps: bool) -> DataFrame:
+        """Add what depends on the order of the rows."""
+        derived = {*self.lags, *([DAY_NO] if self.last_day_no is not None else [])}
+        if derived <= set(rows.columns) and not fill_gaps:
+            return rows
+        numeric, texts = (
+            list(dict.fromkeys(self.lags[name][0] if name in self.lags else name for name in names))
+            for names in (self.features.numeric, self.features.coded)
+        )
+        require_columns(rows, [self.id_column, *numeric, *texts], "model inputs")
+        own, ordered = columns(rows.columns), in_order(rows, [self.id_column])
+        if fill_gaps:
+            ordered = interpolate(ordered, [name for name in numeric if is_numeric(rows.schema[name].dataType)])
+        if derived <= set(rows.columns):
+            return ordered.rows.select(*own)
+
+        def earlier(lag: Lag) -> dict[str, Column]:
+            return {lagged: lag(column(name), k) for lagged, (name, k) in self.lags.items()}
+
+        is_complete = all_of(number(name).isNotNull() for name in numeric) & all_present(texts)
+        counted = look_back(ordered.where(is_complete), self.n_hist - 1, earlier)
+        if self.last_day_no is not None:
+            counted = counted.withColumn(DAY_NO, F.col(POS) - (self.n_hist - 1) + self.last_day_no)
+        counted = counted.withColumn(_IN_SEQUENCE, F.col(POS) >= self.n_hist - 1).drop(POS, SERIES_ROWS)
+        return counted.unionByName(ordered.rows.where(~is_complete).select(*own), allowMissingColumns=True)
 
     def predict(self, rows: DataFrame, threshold: float | None = None) -> DataFrame:
         """Add ``predicted``, in original units or as an original label. Works on streams too.
@@ -87,9 +142,8 @@ class Model:
         if threshold is not None and len(self.labels or ()) != 2:
             raise ValueError("a threshold applies to two-class models only")
         if isinstance(self.estimator, Forecaster):
-            return self.estimator.predict(rows, _days(self.date), self.features, "predicted")
-        inputs = [*map(self.scaler.scaled, self.features.numeric), *columns(self.features.coded)]
-        output = self.estimator.predict(inputs)
+            return self.estimator.predict(rows, self.days, self.features, "predicted")
+        output = self.estimator.predict(self.tree_inputs)
         if self.labels is None:
             return rows.withColumn("predicted", self.scaler.restored(self.target, output))
         likeliest = F.expr("array_position(probabilities, array_max(probabilities)) - 1")
@@ -108,7 +162,7 @@ class Model:
         """Write the model to a new folder. ``model.json`` comes last and marks it as complete."""
         self.estimator.save(spark, folder)
         self.scaler.save(spark, f"{folder}/scaler.json")
-        about = {"kind": self.kind, "target": self.target, "date": self.date, "labels": self.labels}
+        about = {name: value for name, value in vars(self).items() if name not in ("estimator", "scaler")}
         write_document(spark, f"{folder}/model.json", {**about, "features": asdict(self.features)})
 
     @classmethod
@@ -146,7 +200,20 @@ class Trainer:
         """Fit one model on the train rows."""
         prepared, recipe = self.prepared, self.prepared.recipe
         estimator = self.problem.fit(model_params(self.kind, settings or {}))
-        return Model(self.kind, estimator, prepared.features, self.scaler, recipe.target, recipe.date, prepared.labels)
+        is_undated = self.kind == ADDITIVE and not recipe.date
+        return Model(
+            kind=self.kind,
+            estimator=estimator,
+            features=prepared.features,
+            scaler=self.scaler,
+            target=recipe.target,
+            date=recipe.date,
+            labels=prepared.labels,
+            id_column=recipe.id_column,
+            n_hist=recipe.n_hist,
+            lags={name: source for name, source in prepared.lags.items() if name in prepared.features.columns},
+            last_day_no=_with_time(prepared, self.kind).agg(F.max(DAY_NO)).first()[0] if is_undated else None,
+        )
 
     def losses(self, candidates: Sequence[Mapping[str, Any]]) -> list[float]:
         """Each candidate's validation loss: RMSE in original units, or minus the accuracy."""
@@ -156,7 +223,8 @@ class Trainer:
 
     def tune(self, space: Sequence[Dimension], folder: str, n_trials: int = DEFAULT_TRIALS) -> list[Trial]:
         """Search the space by validation loss, continuing from any trials saved in ``folder``."""
-        return search(self.prepared.rows.sparkSession, space, self.losses, folder, n_trials, self.prepared.recipe.seed)
+        spark, wave_size = self.prepared.rows.sparkSession, _WAVE_SIZES[self.kind]
+        return search(spark, space, self.losses, folder, n_trials, self.prepared.recipe.seed, wave_size)
 
 
 def _with_time(prepared: Prepared, kind: str) -> DataFrame:
@@ -187,7 +255,7 @@ def train(
 ) -> Run:
     """Tune if there is a search space, fit, predict every split, evaluate, and save it all in ``folder``.
 
-    The best trial's parameters replace ``settings``. Test rows influence neither the fit nor the search.
+    The best trial's parameters replace ``settings`` as a whole. Test rows influence neither the fit nor the search.
     """
     spark, trainer = prepared.rows.sparkSession, Trainer(prepared, kind)
     trials = trainer.tune(space, f"{folder}/trials", n_trials) if space else []
@@ -206,7 +274,7 @@ def train(
 def evaluate(model: Model, prepared: Prepared, folder: str) -> Run:
     """Write ``predictions`` and per-split ``scores`` in original units and, for a classifier, a ``class_report``."""
     if model.features.names != prepared.features.names or model.labels != prepared.labels:
-        raise ValueError("the model was fitted on other features or labels than this table has")
+        raise UnsuitableInput("the model was fitted on other features or labels than this table has")
     target = column(model.target)
     actual = target.cast("double") if model.labels is None else model.label_of(target)
     scored = model.predict(_with_time(prepared, model.kind).withColumn("actual", actual))

@@ -61,7 +61,7 @@ def index_report(records: DataFrame) -> DataFrame:
     """Each file's row-number column: by its name, else the leftmost that counts the records from 0 or 1."""
     headers = file_headers(records)
     numbers = F.transform("fields", lambda field: F.when(field.rlike(_PLAIN_INTEGER), field.try_cast("bigint")))
-    rows = materialise(_data_rows(records, headers).select("file_id", "record_id", numbers.alias("numbers")))
+    rows = materialise(data_rows(records, headers).select("file_id", "record_id", numbers.alias("numbers")))
     lead = F.col("number") - F.col(POS)
     per_column = (
         with_positions(rows, ["record_id"], ["file_id"])
@@ -86,7 +86,8 @@ def _header_fields(headers: DataFrame) -> DataFrame:
     return headers.select("file_id", F.posexplode("names").alias("column_no", "column_name"))
 
 
-def _data_rows(records: DataFrame, headers: DataFrame) -> DataFrame:
+def data_rows(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """The readable records below the headers, with their ``fields``."""
     # Behind a generator the filter below cannot be pushed down, which would split every record twice.
     fields = F.explode(F.array(split_fields(F.col("record_text"))))
     return body_records(records, headers).withColumn("fields", fields).where("array_size(fields) <= width")
@@ -95,6 +96,6 @@ def _data_rows(records: DataFrame, headers: DataFrame) -> DataFrame:
 def _per_column(records: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate the ``value`` of every file's columns; the aggregates are null for columns without records."""
     headers = file_headers(records)
-    cells = _data_rows(records, headers).select("file_id", F.posexplode("fields").alias("column_no", "field"))
+    cells = data_rows(records, headers).select("file_id", F.posexplode("fields").alias("column_no", "field"))
     found = cells.withColumn("value", field_value(F.col("field"))).groupBy("file_id", "column_no").agg(*aggregates)
     return _header_fields(headers).join(found, ["file_id", "column_no"], "left")
