@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, duck, rmse
 from tidecast.jobs import boosting, forecasting, preparing, tuning
 from tidecast.jobs.preparing_sql import PREPARED_AIR, PREPARED_MEALS, PREPARED_RETAIL, prepared_table
 from tidecast.jobs.shared_sql import split
+from tidecast.models.search import Dimension
 
 RETAIL_MEASURES = ["retail_sales", "retail_transfers", "warehouse_sales"]
 
@@ -152,21 +153,58 @@ def test_a_selected_export_holds_only_the_selection(spark, data_dir, tmp_path, p
     assert header == ["row_id", "pos", "split", *names, "retail_sales_future"]
 
 
+def _few_fast_trees(depths):
+    return {"space": [Dimension("trees", "randint", 8, 14), depths, Dimension("rate", "uniform", 0.01, 0.5)]}
+
+
 @pytest.mark.parametrize(
-    ("job", "metric", "sign"),
+    ("job", "options"),
     [
-        (tuning.tune_boosted_regression, "rmse", 1),
-        (tuning.tune_boosted_classifier, "accuracy", -1),
-        (tuning.tune_additive_forecast, "rmse", 1),
+        (tuning.tune_boosted_regression, _few_fast_trees(tuning.SHALLOW_TREES[1])),
+        (tuning.tune_boosted_classifier, _few_fast_trees(tuning.DEEP_TREES[1])),
+        (tuning.tune_additive_forecast, {}),
+        pytest.param(tuning.tune_boosted_regression, {}, marks=pytest.mark.slow),
+        pytest.param(tuning.tune_boosted_classifier, {}, marks=pytest.mark.slow),
     ],
 )
-def test_the_refitted_model_reproduces_the_best_trial(spark, tiny_dir, tmp_path, job, metric, sign):
-    trials = job(spark, tiny_dir, str(tmp_path), n_trials=24).toPandas().sort_values("trial")
+def test_the_best_of_100_trials_is_good_and_its_refit_reproduces_it(spark, data_dir, tmp_path, job, options):
+    trials = job(spark, data_dir, str(tmp_path), **options).toPandas().sort_values("trial")
+    metric, sign = ("accuracy", -1) if job is tuning.tune_boosted_classifier else ("rmse", 1)
     scores = pd.read_parquet(tmp_path / "scores").set_index("split")[metric]
     (best,) = trials[trials["is_best"]].to_dict("records")
-    assert trials["trial"].tolist() == list(range(24)) and best["trial"] == trials["loss"].argmin()
+    assert trials["trial"].tolist() == list(range(100)) and best["trial"] == trials["loss"].argmin()
     assert best["loss"] == pytest.approx(sign * scores["val"], rel=1e-6)
     assert trials[f"test_{metric}"].dropna().tolist() == [scores["test"]]
+    train, val, _ = _by_split(pd.read_parquet(tmp_path / "predictions"))
+    assert best["loss"] < (0.7 * rmse(val["actual"], train["actual"].mean()) if metric == "rmse" else -0.7)
+
+
+@pytest.mark.parametrize(
+    ("job", "kept"),
+    [
+        (boosting.train_boosted_regression, f"{PREPARED_MEALS} SELECT row_id, split FROM kept"),
+        (forecasting.train_additive_forecast, f"{PREPARED_AIR} SELECT reading_id, split FROM kept"),
+        (forecasting.train_additive_wide, f"{PREPARED_RETAIL} SELECT row_id, split FROM kept"),
+        (forecasting.forecast_multiplicative, f"{DEMAND} SELECT row_id, split FROM kept WHERE n >= 3"),
+        (forecasting.report_forecast_components, None),
+        (boosting.train_selected_classifier, None),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_models_predict_every_kept_row_of_hostile_tables(spark, odd_dir, job, kept):
+    result = job(spark, odd_dir)
+    rows = result.toPandas()
+    assert len(rows) and rows[result.columns[0]].is_unique and np.isfinite(rows["predicted"]).all()
+    if kept:
+        assert_matches_sql(result.select(result.columns[0], "split"), odd_dir, kept)
+
+
+def test_series_forecasts_account_for_every_series(spark, odd_dir, tmp_path):
+    rows, keys = forecasting.forecast_per_series(spark, odd_dir, str(tmp_path)).toPandas(), ["store_id", "item_id"]
+    errors = {key: rmse(own["actual"], own["predicted"]) for key, own in rows.groupby([*keys, "split"])}
+    assert pd.read_parquet(tmp_path / "scores").set_index([*keys, "split"])["rmse"].to_dict() == pytest.approx(errors)
+    sql = f"{DEMAND} SELECT DISTINCT store_id, item_id, n AS n_rows FROM kept WHERE n < 3"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/too_short"), odd_dir, sql)
 
 
 def test_a_search_in_instalments_equals_an_unbroken_one(spark, data_dir):

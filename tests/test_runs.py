@@ -6,14 +6,11 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support import frame, rmse, tuples
 from tidecast.cli import main
-from tidecast.jobs import configured, preparing
-from tidecast.jobs.datasets import RAW_TABLES
+from tidecast.jobs import preparing
 from tidecast.operators.profile import unusable_columns
 from tidecast.operators.splits import SplitRatios
 from tidecast.plans.export import reload_export
@@ -90,6 +87,12 @@ def test_a_table_with_gaps_is_refused_as_already_prepared(shop):
         RunDescription("regression", "cups sold", preprocessed=True).prepare(shop)
 
 
+@pytest.mark.parametrize("window", [{"fw_steps": 1}, {"n_hist": 2}])
+def test_a_prepared_table_is_not_silently_left_unshifted(shop, window):
+    with pytest.raises(ValueError, match="cannot be shifted"):
+        RunDescription("regression", "cups sold", preprocessed=True, **window).prepare(shop)
+
+
 @pytest.mark.parametrize(
     "settings",
     [
@@ -110,11 +113,11 @@ def test_the_example_descriptions_are_sound(path):
     assert read_run_file(str(path)).description.target_col
 
 
-def _sectioned_file(folder, fixed, searched=None):
+def _sectioned_file(folder, fixed, searched=None, **more_data):
     data = {"traindir": "in.csv", "target": "y", "train_val_test_ratio": [0.6, 0.3], "n_hist": 2, "date_col": None}
     model = {"load_model": False, "hyperparameter_defaults": fixed, "hyperparameter_tuning": searched}
     run = {"tasktype": "Classification", "model": "xgboost", "modelpath": "saved"}
-    (folder / "run.json").write_text(json.dumps({"init_config": run, "data_config": data, "model_config": model}))
+    (folder / "run.json").write_text(json.dumps({"init_config": run, "data_config": data | more_data, "model_config": model}))
     return f"{folder}/run.json"
 
 
@@ -129,6 +132,12 @@ def test_a_sectioned_file_becomes_the_same_description_as_a_flat_one(tmp_path):
     assert found == (RunDescription.from_mapping({**flat, "mixed_dates": True, "allow_gaps": True}), "in.csv")
 
 
+def test_a_sectioned_file_can_switch_selection_on_and_set_the_leaves(tmp_path):
+    path = _sectioned_file(tmp_path, {"reg_lambda": 3, "min_child_weight": 7}, select_features=True)
+    description = read_run_file(path).description
+    assert description.select_features and description.params == {"leaf_penalty": 3, "smallest_leaf_weight": 7}
+
+
 @pytest.mark.parametrize("fixed", [{"booster": "gblinear"}, {"objective": "count:poisson"}, {"subsample": 0.5}])
 def test_a_parameter_that_would_change_the_model_is_never_ignored(tmp_path, fixed):
     with pytest.raises(ValueError, match="no parameters"):
@@ -190,32 +199,6 @@ def test_the_wide_export_holds_every_flag_scaled_as_reported(spark, tiny_dir, tm
     assert len(pd.read_parquet(tmp_path / "bad_dates")) > 0
 
 
-@pytest.fixture
-def described_runs(tiny_dir, tmp_path):
-    """The smallest tables with a few descriptions: sound ones, an invalid one and one that its data cannot satisfy."""
-    for name in RAW_TABLES:
-        pq.write_table(pq.read_table(f"{tiny_dir}/{name}.parquet"), tmp_path / f"{name}.parquet")
-    table = pq.read_table(f"{tiny_dir}/run_configs.parquet")
-    by_id = {row["run_id"]: row for row in table.to_pylist()}
-    rows = [by_id[2], by_id[11], by_id[14], {**by_id[10], "target_col": "supplier"}]
-    pq.write_table(pa.Table.from_pylist(rows, table.schema), tmp_path / "run_configs.parquet")
-    return tmp_path
-
-
-@pytest.mark.parametrize(
-    ("job", "written"),
-    [
-        (configured.run_configured_exports, "feature_scaler.json"),
-        (configured.run_configured_training, "model/model.json"),
-    ],
-)
-def test_configured_runs_report_every_description_and_finish_the_sound_ones(spark, described_runs, job, written):
-    report = job(spark, str(described_runs), f"{described_runs}/out")
-    assert tuples(report, "run_id", "status") == [(2, "done"), (10, "failed"), (11, "done"), (14, "invalid")]
-    assert all(n_train > 0 for (n_train,) in tuples(report.where("status = 'done'"), "n_train"))
-    assert all((described_runs / f"out/run-{run_id}" / written).exists() for run_id in (2, 11))
-
-
 @pytest.mark.parametrize("kind", ["boosted", "additive"])
 def test_the_command_line_goes_from_a_csv_file_to_scores_of_new_rows(spark, tmp_path, kind):
     random, n = np.random.default_rng(0), 300

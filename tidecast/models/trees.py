@@ -31,6 +31,7 @@ HISTOGRAMS_PER_REDUCER = 64
 
 _GRID = 2.0**20
 _NEARLY_ZERO = 1e-9
+_RANGES_PER_REDUCER = 4
 _KEYED_SCHEMA = f"model bigint, nodes bigint, {BLOCK_SCHEMA}"
 
 
@@ -171,7 +172,8 @@ def find_splits(
     is_small = n_tasks * n_nodes * bins.n_bins <= most_entries
     n_partials = min(n_tasks * blocks_per_task, HISTOGRAMS_PER_REDUCER)
     range_keys = bins.n_bins * (n_nodes if is_small else max(most_entries // n_partials // bins.n_bins, 1))
-    n_reducers = max(n_tasks, blocks.sparkSession.sparkContext.defaultParallelism)
+    most_reducers = max(n_tasks, blocks.sparkSession.sparkContext.defaultParallelism)
+    n_reducers = min(2 + n_partials * n_nodes * bins.n_bins // (_RANGES_PER_REDUCER * most_entries), most_reducers)
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = defaultdict(list), 0
@@ -194,9 +196,9 @@ def find_splits(
     return {model: Splits(*map(np.concatenate, zip(*parts))) for model, parts in chosen.items()}
 
 
-def _in_node_ranges(histograms: Mapping[int, Iterable[NodeHistogram]], range_keys: int) -> Iterator[pa.RecordBatch]:
+def _in_node_ranges(histograms: Mapping[int, list[NodeHistogram]], range_keys: int) -> Iterator[pa.RecordBatch]:
     for model, own in histograms.items():
-        keys, sums = _merged(own)
+        keys, sums = own[0] if len(own) == 1 else _merged(own)
         starts = _run_starts(keys // range_keys)
         for start, end in zip(starts, [*starts[1:], len(keys)]):
             yield packed([keys[start:end], sums[:, start:end]], model=model, nodes=keys[start] // range_keys)
