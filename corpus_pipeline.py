@@ -7,20 +7,24 @@ as an empty one, and an empty table passes through every stage as an empty table
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm.decontamination import drop_contaminated
-from tidecast.llm.jobs import packing_manifest
+from tidecast.llm.jobs import document_pieces
+from tidecast.llm.packing import place_pieces
 from tidecast.llm.quality import fit_quality_model, judge_quality
 from tidecast.llm.secret_scan import compile_rules
 from tidecast.llm.simhash import drop_near_duplicates
+from tidecast.runtime import build_session
 from tidecast.sources.storage import output_folder, store_table
 from tidecast.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules or the model fitted on ``labels`` reject, empty texts among it. Repeats fare alike."""
+    """Drop what the rules or the model fitted on ``labels`` reject, such as empty texts. Repeats fare alike."""
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(judge_quality("text", model)["kept"])
 
@@ -45,8 +49,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences of 2048, and return one row per piece."""
-    return packing_manifest(docs)
+    """Place the tokens of every row in sequences of 2048, and return one row per piece with its ``ids``."""
+    return place_pieces(document_pieces(docs))
 
 
 STAGES = [
@@ -64,3 +68,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("sf_dir", metavar="tables", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output_dir", metavar="output", help="a new folder on shared storage")
+    run(build_session(), **vars(parser.parse_args()))

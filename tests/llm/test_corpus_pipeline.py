@@ -1,5 +1,7 @@
 """Each stage's decisions reach the next stage, and clean documents reach the end."""
 
+import zlib
+
 import pytest
 
 import corpus_pipeline
@@ -39,6 +41,7 @@ def test_planted_cases_go_at_their_stage(spark, tables):
     texts = [*CLEAN, (203, f"{prose(203, 60)} password=[REDACTED]")]
     assert tuples(stages[-1], "doc_id", "text", "n_chars") == [(*row, len(row[1])) for row in texts]
     assert sorted(row.doc_id for row in packed) == [*clean, 203] and max(sequence_lengths(packed)) <= 2048
+    assert all((len(row.ids), zlib.crc32(row.ids)) == (4 * row.length, row.ids_crc32) for row in packed)
 
 
 @pytest.mark.parametrize(("stage", "n_odd_rows"), list(zip(dict(corpus_pipeline.STAGES).values(), [4, 9, 12, 12, 12])))

@@ -126,14 +126,14 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The :func:`packing_manifest` of all documents."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of each document goes in sequences of 2048 tokens, with a CRC-32 in place of its ids."""
+    return place_pieces(document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2048 tokens, with a CRC-32 in place of its ids."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most 2048 ``ids`` of the standard tokenizer, each with their CRC-32."""
     pieces = cut_into_pieces(docs, _tokenizer_path(tokenizer_dir, PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def _tokenizer_path(folder: str | None, name: str) -> str:
