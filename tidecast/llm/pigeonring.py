@@ -94,8 +94,8 @@ def link_fingerprints(nodes: DataFrame, distance: int) -> DataFrame:
             break
         marked = attach(entries, _with_finer_masks(crowded, distance + 1), _BUCKET)
         fitting.append(marked.where(F.col("finer").isNull()).drop("finer"))
-        entries = working_table(marked.where(F.col("finer").isNotNull()))
-        entries = entries.withColumn("mask", F.explode("finer")).drop("finer")
+        divided = marked.select("node", "fingerprint", "start", F.explode("finer").alias("mask"))
+        entries = working_table(divided.distinct())
     for others in fitting:
         entries = entries.unionByName(others)
 
@@ -104,8 +104,8 @@ def link_fingerprints(nodes: DataFrame, distance: int) -> DataFrame:
         for buckets in _whole_buckets(batches):
             yield _spanning_forest(buckets, chains, distance)
 
-    ordered = entries.select(*_BUCKET, "node", "fingerprint").repartition(*_BUCKET).sortWithinPartitions("key", *_BUCKET, "node")
-    return ordered.mapInArrow(link_partition, "node long, root long")
+    dealt = entries.select(*_BUCKET, "node", "fingerprint").repartition(*_BUCKET)
+    return dealt.sortWithinPartitions("key", "mask", "start", "node").mapInArrow(link_partition, "node long, root long")
 
 
 def _signed(mask: int) -> int:
