@@ -57,6 +57,13 @@ def test_interpolation_equals_pandas(ordered, series):
     assert_same_rows(tuples(actual, "id", "pos", "`x.y`"), expected)
 
 
+def test_columns_filled_a_few_at_a_time_get_the_same_values(ordered, configure):
+    both = ordered.with_rows(ordered.rows.withColumn("z", F.expr("if(pmod(hash(id), 11) = 0, hash(id), null)")))
+    together = tuples(interpolate(both, ["x.y", "z"]).rows, "id", "`x.y`", "z")
+    configure(gapLookupBytes=0)
+    assert tuples(interpolate(both, ["x.y", "z"]).rows, "id", "`x.y`", "z") == together
+
+
 def test_windows_reach_across_any_number_of_pieces(ordered, series):
     expected = [
         (own[start + 6][1], start, [row[3] for row in own[start : start + 5]])

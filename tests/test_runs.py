@@ -117,7 +117,8 @@ def _sectioned_file(folder, fixed, searched=None, **more_data):
     data = {"traindir": "in.csv", "target": "y", "train_val_test_ratio": [0.6, 0.3], "n_hist": 2, "date_col": None}
     model = {"load_model": False, "hyperparameter_defaults": fixed, "hyperparameter_tuning": searched}
     run = {"tasktype": "Classification", "model": "xgboost", "modelpath": "saved"}
-    (folder / "run.json").write_text(json.dumps({"init_config": run, "data_config": data | more_data, "model_config": model}))
+    sections = {"init_config": run, "data_config": data | more_data, "model_config": model}
+    (folder / "run.json").write_text(json.dumps(sections))
     return f"{folder}/run.json"
 
 

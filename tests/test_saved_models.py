@@ -48,7 +48,8 @@ def test_a_saved_undated_forecaster_continues_its_days(spark, request, tmp_path,
         for rows in _history_and_new(orders[["row_id", *numeric, *model.features.coded]])
     )
     q1, q3 = history["num_orders"].quantile([0.25, 0.75])
-    history, new = history[history["num_orders"].between(2.5 * q1 - 1.5 * q3, 2.5 * q3 - 1.5 * q1)].dropna(), new.dropna()
+    is_inside = history["num_orders"].between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+    history, new = history[is_inside].dropna(), new.dropna()
     new = new.assign(day_no=len(history) - 1 + np.arange(len(new)))
     assert found[["row_id", "day_no"]].to_numpy().tolist() == new[["row_id", "day_no"]].to_numpy().tolist()
     assert found["predicted"].tolist() == pytest.approx(_predicted_by_hand(spark, model, new))
@@ -63,7 +64,7 @@ def test_rows_without_a_whole_window_stay_but_get_no_prediction(spark, tmp_path)
     RunDescription("regression", "y", "additive", n_hist=2, features=["x.1_lag1"]).train(rows, str(tmp_path))
     new = frame(spark, [(1000, 3), (1001, None), (1002, 7), (1003, 0)], "id long, `x.1` long")
     scored = tuples(Model.load(spark, f"{tmp_path}/model").score(new), "id", "predicted")
-    assert scored == [(1000, None), (1001, None), (1002, pytest.approx(13, abs=0.1)), (1003, pytest.approx(17, abs=0.1))]
+    assert dict(scored) == pytest.approx({1000: None, 1001: None, 1002: 13, 1003: 17}, abs=0.1)
 
 
 def test_reported_leaves_divide_the_train_rows_and_follow_the_penalty(spark, data_dir):

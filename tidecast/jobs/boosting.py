@@ -121,7 +121,7 @@ def train_boosted_classifier(spark: SparkSession, data_dir: str, output_dir: str
 def train_selected_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, preset: Sequence[str] | None = None
 ) -> DataFrame:
-    """Predict who returns on day 3 from the features that prove relevant on the balanced users, or the ``preset`` ones."""
+    """Predict who returns on day 3 from the features that prove relevant on balanced users, or ``preset`` ones."""
     prepared = prepared_users(users_with_flags(spark, data_dir), "d3_come").with_selection(preset)
     run = train(prepared, BOOSTED, output_folder(spark, output_dir, "selected-return"))
     names = constant(prepared.features.names, "array<string>").alias("feature_names")

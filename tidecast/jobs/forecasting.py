@@ -21,7 +21,16 @@ from tidecast.models.series_forecasts import DailySeries, compare_on_series, for
 from tidecast.operators.metrics import regression_scores
 from tidecast.operators.order import with_positions
 from tidecast.operators.outliers import remove_outliers
-from tidecast.operators.splits import ALL_TRAIN, SPLIT, TRAIN, VAL, SplitRatios, history_and_new, split_by_id, with_split
+from tidecast.operators.splits import (
+    ALL_TRAIN,
+    SPLIT,
+    TRAIN,
+    VAL,
+    SplitRatios,
+    history_and_new,
+    split_by_id,
+    with_split,
+)
 from tidecast.plans.explain import forecast_components
 from tidecast.plans.preparation import Prepared, prepare_regression
 from tidecast.plans.training import ADDITIVE, BOOSTED, DAY_NO, Model, Trainer, train

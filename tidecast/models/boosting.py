@@ -15,7 +15,6 @@ from contextlib import closing
 from functools import cached_property, reduce
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +88,7 @@ class BoostingProblem:
         return [self.objective.loss(error, n_val) for error in errors]
 
     def _in_waves(self, candidates: Sequence[BoostingParams]) -> list[list[BoostingParams]]:
-        """Runs of candidates within ``spark.tidecast.openNodes``. A row weighs 1 in regression, and at most 1/2 else."""
+        """Runs of candidates within ``spark.tidecast.openNodes``. A classifier's row weighs at most 1/4 or 1/2."""
         waves, room = [], 0
         weight = self.n_train * (min(self.objective.outputs, 2) / 4 if self.objective.n_classes else 1)
         for params in candidates:
@@ -107,8 +106,9 @@ class BoostingProblem:
         if not (n_val := only(self.rows, VAL).count()):
             raise UnsuitableInput("there are no validation rows to compare candidates on")
         # Each task gets train and validation blocks, so that passes over the former start no idle tasks.
-        shares = (blocks.withColumn("task", F.spark_partition_id()) for blocks in (self.train_blocks, self._blocks(VAL)))
-        return n_val, materialise(reduce(DataFrame.union, shares).repartitionById(self.n_tasks, "task").drop("task"))
+        task = F.spark_partition_id()
+        blocks = self.train_blocks.withColumn("task", task).union(self._blocks(VAL).withColumn("task", task))
+        return n_val, materialise(blocks.repartitionById(self.n_tasks, "task").drop("task"))
 
     def _blocks(self, split: str) -> DataFrame:
         """Blocks of ``(is_train, binned, target)``."""
@@ -197,7 +197,8 @@ class _Wave:
         def choose(candidate: int, histogram: NodeHistogram) -> Splits:
             return best_splits(bins, histogram, *limits[candidate])
 
-        train, per_task = self.cached[-1].where("is_train = 1"), problem.n_train // problem.n_tasks // ROWS_PER_BLOCK + 1
+        train = self.cached[-1].where("is_train = 1")
+        per_task = problem.n_train // problem.n_tasks // ROWS_PER_BLOCK + 1
         found = find_splits(train, problem.n_tasks, bins, n_nodes, self.work.histograms, choose, per_task)
         self.latest = {
             n: next_step(self.latest[n], self.n_passes, splits, self.candidates[n], problem.objective.outputs)

@@ -57,8 +57,8 @@ class Forecaster:
         time = (F.col("_days") - design.first_day) / design.span
         trend = (line[0] + line[1] * (time - line[2])) * design.target_unit
         unit = trend if is_multiplicative else design.target_unit
-        seasonal, feature_effect = self._effects(features)
-        return {"segment": segment, "trend": trend, "seasonal": seasonal * unit, "feature_effect": feature_effect * unit}
+        seasonal, feature_effect = (effect * unit for effect in self._effects(features))
+        return {"segment": segment, "trend": trend, "seasonal": seasonal, "feature_effect": feature_effect}
 
     def _effects(self, features: FeatureSet) -> tuple[Column, Column]:
         design, weights = self.design, iter(self.coefficients.weights.tolist())
@@ -96,7 +96,8 @@ def _segment_search(first_days: Sequence[float], first_number: int = 0) -> str:
     """SQL for the number of the last segment that has begun by ``_days``, as a binary search."""
     if not (half := len(first_days) // 2):
         return str(first_number)
-    earlier, later = _segment_search(first_days[:half], first_number), _segment_search(first_days[half:], first_number + half)
+    earlier = _segment_search(first_days[:half], first_number)
+    later = _segment_search(first_days[half:], first_number + half)
     return f"if(_days < {first_days[half]!r}D, {earlier}, {later})"
 
 

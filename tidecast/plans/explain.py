@@ -12,8 +12,8 @@ from tidecast.plans.training import ADDITIVE, BOOSTED, Model
 def leaf_report(model: Model, rows: DataFrame) -> DataFrame:
     """One row for each leaf of a boosted model that some of the prepared rows reach.
 
-    It has ``tree_no`` in fitting order, ``leaf``, ``n_rows``, the ``lowest`` and ``highest`` numeric features among them,
-    and the leaf's ``value``: in the target's own units, or for a classifier in log-odds.
+    It has ``tree_no`` in fitting order, ``leaf``, ``n_rows``, the ``lowest`` and ``highest`` numeric features
+    among them, and the leaf's ``value``: in the target's own units, or for a classifier in log-odds.
     """
     if model.kind != BOOSTED:
         raise ValueError("only boosted trees have leaves")

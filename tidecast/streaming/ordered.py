@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def interpolate_stream(stream: DataFrame, id_column: str, series: Sequence[str],
     rows = rows.withColumns({"was_missing": column(name).isNull(), "_since": F.lit(None).cast("bigint")})
     row_id, was_missing = column(id_column), F.col("was_missing")
     known_id, anchor, old_anchor = F.when(~was_missing, row_id), F.col("_anchor"), F.col("_old_anchor")
-    closes = ~anchor.eqNullSafe(old_anchor)
+    closes, is_open = ~anchor.eqNullSafe(old_anchor), anchor.isNull() | (row_id > anchor)
 
     def waiting_rows(table: BatchTable, series_rows: DataFrame) -> DataFrame:
         since = series_rows.agg(F.min("_since")).first()[0]
@@ -70,19 +71,19 @@ def interpolate_stream(stream: DataFrame, id_column: str, series: Sequence[str],
         filled = interpolate(in_order(closing, [id_column], series, None if batch_no else n_new), [name]).rows
 
         opens = F.when(~anchor.eqNullSafe(F.col("_last")), batch_no)
-        state = {id_column: anchor, "was_missing": F.lit(False), "_since": F.coalesce(F.when(~closes, F.col("_since")), opens)}
+        since = F.coalesce(F.when(~closes, F.col("_since")), opens)
         parts = {
             _EMITTED: filled.where(~row_id.eqNullSafe(old_anchor)),
-            _WAITING: attach(new.where(was_missing), anchors, series).where(anchor.isNull() | (row_id > anchor)),
-            _CARRIED: states.withColumns(state),
+            _WAITING: attach(new.where(was_missing), anchors, series).where(is_open),
+            _CARRIED: states.withColumns({id_column: anchor, "was_missing": F.lit(False), "_since": since}),
         }
-        emitted, waiting, kept = (own.select(*columns(rows.columns), F.lit(part).alias(PART)) for part, own in parts.items())
-        return emitted.union(waiting).union(kept)
+        routed = (own.select(*columns(rows.columns), F.lit(part).alias(PART)) for part, own in parts.items())
+        return reduce(DataFrame.union, routed)
 
     table = _run(rows, id_column, step, folder)
     carried = table.current([_CARRIED])
     latest = carried.select(*columns([*series, name]), row_id.alias("_anchor"))
-    still_open = attach(waiting_rows(table, carried).drop(name), latest, series).where(anchor.isNull() | (row_id > anchor))
+    still_open = attach(waiting_rows(table, carried).drop(name), latest, series).where(is_open)
     return table.accumulated(_EMITTED).unionByName(still_open.drop("_anchor")).drop("_since")
 
 
