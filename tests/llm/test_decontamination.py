@@ -62,7 +62,8 @@ def test_contaminated_documents_go(spark):
 
 
 def test_passages_are_cut_and_all_else_stays(spark):
-    rows = [(1, ROWS[len(ODD_DOCUMENTS)][1]), (2, " two words; kept  TWO words"), (3, None), (4, " clean. "), (4, " clean. ")]
+    rows = [(1, ROWS[len(ODD_DOCUMENTS)][1]), (2, " two words; kept  TWO words")]
+    rows += [(3, None), (4, " clean. "), (4, " clean. ")]
     docs = documents(spark, rows)
     cut = cut_passages(docs, benchmark(spark, ITEMS))
     assert cut.columns == docs.columns

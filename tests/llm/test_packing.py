@@ -86,7 +86,8 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, configure, tokeni
     placed = place_pieces(cut_into_pieces(documents(spark, rows), path, end_id=1, capacity=512), capacity=512)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed, pad_id=7, capacity=512).collect()}
     found = placed.collect()
-    read_back = [(*row[:3], sequences[row.sequence_id].ids[4 * row.offset :][: 4 * row.length], row[4]) for row in found]
+    cuts = [sequences[row.sequence_id].ids[4 * row.offset :][: 4 * row.length] for row in found]
+    read_back = [(*row[:3], ids, row.doc_tokens) for row, ids in zip(found, cuts)]
     assert_same_rows(read_back, expected_pieces(rows, path, 512))
     assert sorted(sequence_lengths(found)) == sorted(row.n_tokens for row in sequences.values())
     for row in sequences.values():

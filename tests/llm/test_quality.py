@@ -18,6 +18,7 @@ from tidecast.llm.texts import split_words
 from tidecast.sources.tables import read_table
 
 LABELS = "doc_id long, quality int"
+FRAGMENTS = ["a ", "a ", "b ", "\n", "é#", "\r", "\u00a0"]
 
 
 def expected_statistics(text):
@@ -34,7 +35,7 @@ def judged(docs, model):
     return docs.select("doc_id", judge_quality("text", model).alias("verdict")).select("doc_id", "verdict.*")
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "b ", "\n", "é#", "\r", "\u00a0"]), max_size=50).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=50).map("".join), min_size=1))
 def test_statistics_equal_their_definitions(texts):
     found = text_statistics(array := pa.array(texts), split_words(array))
     assert list(zip(*(values.tolist() for values in found.values()))) == [expected_statistics(text) for text in texts]

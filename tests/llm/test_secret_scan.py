@@ -77,7 +77,8 @@ def test_published_formats_are_recognised():
         "private_key": "-----BEGIN PRIVATE KEY-----\n" + "Z" * 64,
         "url_password": "db://admin:ZZZZZZZZ@host",
     }
-    assert [[span.kind for span in spans] for spans in SCANNER.scan(pa.array(samples.values()))] == [[k] for k in samples]
+    found = SCANNER.scan(pa.array(samples.values()))
+    assert [[span.kind for span in spans] for spans in found] == [[kind] for kind in samples]
 
 
 def test_the_job_reports_the_stored_documents(spark, data_dir):
@@ -88,7 +89,8 @@ def test_the_job_reports_the_stored_documents(spark, data_dir):
 
 def test_odd_rows_are_reported_and_redacted(spark, tmp_path):
     # Made up for the test. In the second, a match that is too short uses up the name of the next.
-    leaks = [(1, f'é token = "{"ab" * 20}" and AKIA{"Z" * 16}.'), (2, "token=token: abcdefgh"), (3, "secret:" + "z" * 90_000)]
+    leaks = [(1, f'é token = "{"ab" * 20}" and AKIA{"Z" * 16}.'), (2, "token=token: abcdefgh")]
+    leaks.append((3, "secret:" + "z" * 90_000))
     docs = documents(spark, ODD_DOCUMENTS + leaks)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     expected = [expected_report(*row) for row in ODD_DOCUMENTS + leaks]

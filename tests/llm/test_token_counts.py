@@ -46,7 +46,8 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(tmp_path):
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
 def test_odd_rows_and_unknown_words(spark, rows):
     pieces = {b" x", b"x", b"xxx", b" ta", b" ne", b"ta", b"ne", b"mo", b" again"}
-    counted = documents(spark, rows).select("doc_id", count_tokens("text", PieceAutomaton.build(pieces)).alias("counts"))
+    automaton = PieceAutomaton.build(pieces)
+    counted = documents(spark, rows).select("doc_id", count_tokens("text", automaton).alias("counts"))
     assert_same_rows(counted.select("doc_id", "counts.*").collect(), expected_counts(rows, pieces))
 
 

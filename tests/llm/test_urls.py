@@ -1,4 +1,4 @@
-"""Rules decide first; other hosts are judged by their own and their relatives' labels."""
+"""Rules decide first; other hosts are judged by their own and their relatives' labels. All URLs are made up."""
 
 import re
 
@@ -25,7 +25,8 @@ def expected_rule(url):
 
 def outcomes(spark, counts):
     rows = [(f"http://{host}/{n}", n < n_bad) for host, (n_bad, n_pages) in counts.items() for n in range(n_pages)]
-    return frame(spark, [*rows, (None, True), ("no scheme", True), ("http://unlabelled.com/", None)], "url string, is_bad boolean")
+    rows += [(None, True), ("no scheme", True), ("http://unlabelled.com/", None)]
+    return frame(spark, rows, "url string, is_bad boolean")
 
 
 def test_the_job_applies_the_longest_rule(spark, data_dir):
@@ -70,7 +71,8 @@ def test_thin_evidence_is_shrunk_towards_domain_and_suffix(spark, configure):
         "10.0.0.1": "allow",
     }
     reputation = fit_reputation(outcomes(spark, counts))
-    pages = frame(spark, [(host, f"https://{host}/") for host in [*expected, "new.biz", "new.com"]], "name string, url string")
+    hosts = [*expected, "new.biz", "new.com"]
+    pages = frame(spark, [(host, f"https://{host}/") for host in hosts], "name string, url string")
     found = {row.name: row for row in judge_urls(pages, reputation).collect()}
     assert {name: found[name].verdict for name in expected} == expected
     # One good page leaves a host of a bad domain suspect, but no longer beyond doubt.

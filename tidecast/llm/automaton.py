@@ -21,7 +21,7 @@ _LANE_BYTES = 128
 
 
 class Automaton(NamedTuple):
-    """``transitions[state, byte_class[byte]]`` is the next state; ``accepts[state]`` has a bit per pattern ending there.
+    """The next state is ``transitions[state, byte_class[byte]]``; ``accepts`` has a bit per pattern ending there.
 
     In the ``IDLE`` state no match is under way. The byte 255, which UTF-8 never holds, always leads there.
     """

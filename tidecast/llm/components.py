@@ -33,4 +33,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _undirected(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    return rows.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct()
+    ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    return rows.where(one != other).select(*ends).distinct()

@@ -38,7 +38,9 @@ ATTRIBUTE_TOKENS = {
 _TOKEN_BITS = {word: 1 << n for n, words in enumerate(ATTRIBUTE_TOKENS.values()) for word in words.split()}
 _INSERT_BIT = _TOKEN_BITS["ad"]
 _MARKUP = re.compile(
-    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<!--(?:-?>|.*?(?:-->|\Z))|<[!?/][^>]*+>?""",
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
+    r"|<!--(?:-?>|.*?(?:-->|\Z))"
+    r"|<[!?/][^>]*+>?",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")

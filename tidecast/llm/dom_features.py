@@ -83,7 +83,8 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     is_content = marks["article_tag"] | marks["content_token"]
     is_wrapper = (forest.below(is_content) > is_content) & ((titles > 0) | (page_share > 0.7))
     is_furniture = marks["aside_tag"] | marks["comment_token"] | marks["insert_token"]
-    is_furniture = (is_furniture & ~(is_wrapper & (titles > 0))) | ((marks["frame_token"] | marks["form_tag"]) & ~is_wrapper)
+    is_furniture &= ~(is_wrapper & (titles > 0))
+    is_furniture |= (marks["frame_token"] | marks["form_tag"]) & ~is_wrapper
     furniture = forest.nearest(is_furniture)
     is_clear = furniture == root
     articles, contents = forest.below(marks["article_tag"] & is_clear), forest.below(is_content & is_clear)

@@ -134,8 +134,9 @@ class _Designer(random.Random):
         return self.box("aside", "sidebar side rail widget sidebar-content", inner)
 
     def teasers(self) -> str:
-        teaser = (f"<h3>{self.link(6)}</h3><p>{self.words(12)}</p>" for _ in range(self.randint(1, 3)))
-        return self.box("aside", "related recommended related-posts", "".join(self.box("article", "item", x) for x in teaser))
+        teasers = (f"<h3>{self.link(6)}</h3><p>{self.words(12)}</p>" for _ in range(self.randint(1, 3)))
+        inner = "".join(self.box("article", "item", teaser) for teaser in teasers)
+        return self.box("aside", "related recommended related-posts", inner)
 
     def comments(self, label: str = "") -> str:
         remarks = []
@@ -149,6 +150,7 @@ class _Designer(random.Random):
         """An advert, a notice or a form. Inside an article it always shows what it is."""
         text, name = self.words(self.choice([4, 12, 40])), self.choice(ATTRIBUTE_TOKENS["insert"].split())
         inner = self.choice([text, f"<p>{text}</p>", f"<p>{text} {self.link(2)}</p>", self.link(6), self.links(1)])
-        name = self.maybe(1 if label else self.named, f' class="{self.choice([name, name, name, "banner", "sidebar"])}"')
+        name = self.choice([name, name, name, "banner", "sidebar"])
+        name = self.maybe(1 if label else self.named, f' class="{name}"')
         forms = [f"<aside{label}>{inner}</aside>", f"<form{label}><p>{text}</p><label>{self.words(2)}</label></form>"]
         return self.choice([f"<div{name}{label}>{inner}</div>"] * 4 + [f"<p{name}{label}>{text}</p>", *forms])

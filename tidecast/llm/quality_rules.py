@@ -47,7 +47,8 @@ def _repeated_words(words: Words) -> np.ndarray:
     starts = np.flatnonzero(text[reach:] == text[:-reach])
     rows = np.column_stack([text[starts], *(words.codes[starts + n] for n in range(REPEAT_WINDOW))])
     row_type = pa.binary(rows.itemsize * rows.shape[1])
-    window = pa.Array.from_buffers(row_type, len(rows), [None, pa.py_buffer(rows)]).dictionary_encode().indices.to_numpy()
+    spellings = pa.Array.from_buffers(row_type, len(rows), [None, pa.py_buffer(rows)])
+    window = spellings.dictionary_encode().indices.to_numpy()
     repeated, is_covered = starts[np.bincount(window)[window] > 1], np.zeros(len(text), bool)
     for n in range(REPEAT_WINDOW):
         is_covered[repeated + n] = True

@@ -83,7 +83,7 @@ def read_pieces(path: str) -> list[bytes]:
     """
     model = json.loads(Path(path).read_text(encoding="utf-8"))["model"]
     if prefix := model.get("continuing_subword_prefix"):
-        return [(piece[len(prefix) :] if piece.startswith(prefix) else f" {piece}").encode() for piece in model["vocab"]]
+        return [f" {piece}".removeprefix(f" {prefix}").encode() for piece in model["vocab"]]
     # Byte-level vocabularies spell visible Latin-1 characters as themselves and number the other bytes from 256.
     hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
     as_bytes = dict(enumerate(hidden, 256))
@@ -103,7 +103,7 @@ def count_tokens(text: Column | str, automaton: PieceAutomaton) -> Column:
         distinct, codes, bounds = split_words(texts)
         spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         n_pieces = np.fromiter(map(automaton.count, spellings), np.int64, len(spellings))[codes]
-        n_unknown = sum_per_text(n_pieces == 0, bounds)
-        return {"n_words": np.diff(bounds), "n_tokens": sum_per_text(n_pieces, bounds) + n_unknown, "n_unknown": n_unknown}
+        n_tokens, n_unknown = sum_per_text(n_pieces.clip(1), bounds), sum_per_text(n_pieces == 0, bounds)
+        return {"n_words": np.diff(bounds), "n_tokens": n_tokens, "n_unknown": n_unknown}
 
     return per_text(count, "n_words long, n_tokens long, n_unknown long", text, _SLICE_BYTES)

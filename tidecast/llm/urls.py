@@ -109,8 +109,8 @@ def judge_urls(
     share, evidence = F.col("bad_share"), F.col("evidence")
     bound = beta_lower_bound(share * evidence, (1 - share) * evidence, confidence)
     rows = rows.withColumns({"rule": _longest_rule(rules), "bad_share_bound": bound})
-    blocking = [rule for rule, verdict in rules.items() if verdict == BLOCK]
-    is_blocked = F.when(F.col("rule").isNull(), F.col("bad_share_bound") > most_bad).otherwise(F.col("rule").isin(blocking))
+    rule, blocking = F.col("rule"), [name for name, verdict in rules.items() if verdict == BLOCK]
+    is_blocked = F.when(rule.isNull(), F.col("bad_share_bound") > most_bad).otherwise(rule.isin(blocking))
     rows = rows.withColumn("verdict", F.when(is_blocked, BLOCK).otherwise(ALLOW))
     return rows.select(*(F.col(f"row.{quoted(name)}") for name in pages.columns if name not in _JUDGED), *_JUDGED)
 
@@ -152,7 +152,8 @@ def _prior_weight(members: DataFrame) -> float:
     n, share, prior = F.col("n"), F.col("bad") / F.col("n"), F.col("prior")
     excess = (share - prior) ** 2 - share * (1 - share) / (n - 1)
     reliability = (n - 1) / (n + HEAVIEST_PRIOR)
-    between, total = members.where(n > 1).agg(F.sum(reliability * excess), F.sum(reliability * prior * (1 - prior))).first()
+    pooled = F.sum(reliability * excess), F.sum(reliability * prior * (1 - prior))
+    between, total = members.where(n > 1).agg(*pooled).first()
     if not between or between <= 0:
         return HEAVIEST_PRIOR
     return min(max(total / between - 1, LIGHTEST_PRIOR), HEAVIEST_PRIOR)

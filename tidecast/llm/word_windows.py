@@ -45,7 +45,8 @@ def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
     A rolling hash of each position's opening words says which widths are worth trying there. The hash of that many
     words is then looked up, and a hit is verified word by word. Both tables are measured and, if they fit, broadcast,
-    so that only hits leave the scan. Larger windows are joined by a shuffle of the positions that passed the first test.
+    so that only hits leave the scan. Beyond ``spark.tidecast.windowBroadcastBytes`` the windows are joined by a shuffle
+    of the positions that passed the first test.
     """
     n_bytes, narrowest = windows.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.min(F.size("window"))).first()
     most_bytes = size_setting(docs.sparkSession, "windowBroadcastBytes", WINDOW_BROADCAST_BYTES)
