@@ -63,7 +63,10 @@ def test_each_row_is_scored_by_all_other_rows(spark, configure, order):
 
 def test_the_job_scores_the_stored_documents(spark, tiny_dir):
     expected = expected_against_rest(stored(tiny_dir, "documents", "doc_id, text"), 3)
-    assert_same_rows(jobs.score_fluency(spark, tiny_dir).collect(), expected)
+    scores = jobs.score_fluency(spark, tiny_dir)
+    assert_same_rows(scores.collect(), expected)
+    # Texts, n-grams, counts and answers are each shuffled once.
+    assert scores._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0].count("- Exchange") == 4
 
 
 def test_saved_counts_score_a_much_larger_corpus(spark, configure, tmp_path):

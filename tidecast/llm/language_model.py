@@ -103,7 +103,7 @@ def score_against_rest(corpus: DataFrame, order: int = ORDER, backoff: float = B
     shard_bits = _shard_bits(n_chunks)
     grams = _dealt(_exploded(chunks, order, shard_bits), "shard", n_chunks)
     # An n-gram that occurs once is unknown to the only document that asks for it, so it needs no entry.
-    counts = _summed(grams, least_count=2)
+    counts = _dealt(_summed(grams, least_count=2), "shard", n_chunks)
     found = grams.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(_join, _FOUND_SCHEMA)
     return _scored(chunks, _dealt(found, "chunk", n_chunks), order, shard_bits, backoff, True)
 
@@ -123,9 +123,9 @@ def _shard_bits(n_chunks: int) -> int:
 
 
 def _dealt(rows: DataFrame, group: str, n_chunks: int) -> DataFrame:
-    """Spread numbered groups evenly. Steps that read the same rows by the same groups share this one shuffle."""
-    n_tasks = max(n_chunks // _GROUPS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartitionById(n_tasks, group)
+    """Partition by group. All tables get the same partitioning, so grouping and joining them shuffles nothing more."""
+    fewest = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(n_chunks // _GROUPS_PER_TASK, fewest), group)
 
 
 def _ngram_keys(chunk: pa.Table, order: int, shard_bits: int) -> tuple[list[np.ndarray], np.ndarray]:
