@@ -20,6 +20,7 @@ after one word less of context. An unknown word finally scores ``backoff / (all
 from __future__ import annotations
 
 import math
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm import varints
-from tidecast.llm.texts import ngram_hashes, owners, split_words, sum_per_text
+from tidecast.llm.texts import ngram_hashes, owners, per_text, split_words, sum_per_text
 from tidecast.runtime import size_setting
 from tidecast.sources.storage import read_document, write_document
 
@@ -109,13 +110,22 @@ def score_against_rest(corpus: DataFrame, order: int = ORDER, backoff: float = B
 
 
 def _chunked(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Deal the documents into chunks of about ``spark.tidecast.ngramChunkBytes``, the same way after any retry."""
-    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
+    """Deal the documents into chunks of about ``spark.tidecast.ngramChunkBytes``, the same way after any retry.
+
+    Texts travel deflated, as the shuffle's own codec finds little to save in prose.
+    """
+
+    def deflate(texts: pa.Array) -> dict[str, list[bytes]]:
+        return {"text": [zlib.compress(text, 4) for text in pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()]}
+
+    spark = docs.sparkSession
+    n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
     n_chunks = math.ceil(n_bytes / size_setting(spark, "ngramChunkBytes", CHUNK_BYTES))
     n_chunks = max(n_chunks, spark.sparkContext.defaultParallelism)
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).cast("int")
-    return _dealt(texts.withColumn("chunk", chunk), "chunk", n_chunks), n_chunks
+    deflated = per_text(deflate, "text binary", "text")["text"]
+    texts = docs.select(F.col("doc_id").cast("long"), chunk.alias("chunk"), deflated.alias("deflated"))
+    return _dealt(texts, "chunk", n_chunks), n_chunks
 
 
 def _shard_bits(n_chunks: int) -> int:
@@ -130,7 +140,7 @@ def _dealt(rows: DataFrame, group: str, n_chunks: int) -> DataFrame:
 
 def _ngram_keys(chunk: pa.Table, order: int, shard_bits: int) -> tuple[list[np.ndarray], np.ndarray]:
     """For each order, the shard and key of the n-gram that ends at each word; and the documents' bounds."""
-    words = split_words(pc.utf8_lower(chunk["text"]).combine_chunks())
+    words = split_words(pa.array(map(zlib.decompress, chunk["deflated"].to_pylist()), pa.large_string()))
     unused_bits = 64 - shard_bits - _KEY_BITS
     hashes = ngram_hashes(words.hashes(), words.bounds, order)
     return [np.maximum((own >> unused_bits).view(np.int64), _ALL_STARTS + 1) for own in hashes], words.bounds
