@@ -48,6 +48,16 @@ class NodeHistogram(NamedTuple):
     keys: np.ndarray
     sums: np.ndarray
 
+    def narrowed(self) -> Arrays:
+        """Keys and whole grid steps, each in 32 bits if they fit. That halves the shuffle of sparse histograms."""
+        steps = np.ascontiguousarray(self.sums).view(float) * _GRID
+        return [part.astype(np.int32) if max(part.max(), -part.min()) < 2**31 else part for part in (self.keys, steps)]
+
+    @classmethod
+    def widened(cls, arrays: Arrays) -> NodeHistogram:
+        """The inverse of :meth:`narrowed`."""
+        return cls(arrays[0].astype(np.intp), (arrays[1] / _GRID).view(complex))
+
 
 class Splits(NamedTuple):
     """For each node: its best split or ``NO_SPLIT``, the gain, and the first target's sums on the two sides."""
@@ -106,6 +116,10 @@ def _merged(histograms: Iterable[Arrays]) -> NodeHistogram:
     return _sum_by_key([keys], 1, keys.max() + 1, sums)
 
 
+def _summed(narrowed: Iterable[Arrays]) -> NodeHistogram:
+    return _merged(map(NodeHistogram.widened, narrowed))
+
+
 def best_splits(
     bins: Bins,
     histogram: NodeHistogram,
@@ -187,11 +201,11 @@ def find_splits(
 
     partials = blocks.mapInArrow(count_partition, _KEYED_SCHEMA)
     if is_small:
-        return {model: choose(model, _merged(parts)) for model, parts in _collect_by_model(partials).items()}
+        return {model: choose(model, _summed(parts)) for model, parts in _collect_by_model(partials).items()}
     while n_tasks > HISTOGRAMS_PER_REDUCER:
         n_tasks = math.ceil(n_tasks / HISTOGRAMS_PER_REDUCER)
         salted = partials.withColumn("salt", F.pmod(F.xxhash64("arrays"), F.lit(n_tasks)))
-        partials = _reduce_ranges(salted, n_reducers, lambda _, histogram: histogram)
+        partials = _reduce_ranges(salted, n_reducers, lambda _, histogram: histogram.narrowed())
     chosen = _collect_by_model(_reduce_ranges(partials, n_reducers, choose))
     return {model: Splits(*map(np.concatenate, zip(*parts))) for model, parts in chosen.items()}
 
@@ -201,13 +215,14 @@ def _in_node_ranges(histograms: Mapping[int, list[NodeHistogram]], range_keys: i
         keys, sums = own[0] if len(own) == 1 else _merged(own)
         starts = _run_starts(keys // range_keys)
         for start, end in zip(starts, [*starts[1:], len(keys)]):
-            yield packed([keys[start:end], sums[:, start:end]], model=model, nodes=keys[start] // range_keys)
+            part = NodeHistogram(keys[start:end], sums[:, start:end])
+            yield packed(part.narrowed(), model=model, nodes=keys[start] // range_keys)
 
 
 def _reduce_ranges(partials: DataFrame, n_reducers: int, finish: Callable[[int, NodeHistogram], Arrays]) -> DataFrame:
     def reduce_range(group: pa.Table) -> pa.Table:
         model, nodes = group["model"][0].as_py(), group["nodes"][0].as_py()
-        return pa.table(packed(finish(model, _merged(unpacked([group]))), model=model, nodes=nodes))
+        return pa.table(packed(finish(model, _summed(unpacked([group]))), model=model, nodes=nodes))
 
     keys = [name for name in partials.columns if name != "arrays"]
     return partials.repartition(n_reducers, *keys).groupBy(*keys).applyInArrow(reduce_range, _KEYED_SCHEMA)

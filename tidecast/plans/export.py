@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import column, quoted
-from tidecast.operators.order import POS
+from tidecast.operators.order import POS, SERIES_ROWS
 from tidecast.operators.scaling import Scaler
 from tidecast.operators.schema import require_distinct
 from tidecast.operators.splits import SPLIT, TEST, SplitRatios, only, split_by_id
@@ -42,7 +42,8 @@ def export_table(prepared: Prepared, folder: str) -> None:
 
 def _in_file_order(prepared: Prepared) -> DataFrame:
     """Divide the rows by the size they will have once their flags are spelt out, while they are still narrow."""
-    rows, n_rows = prepared.rows, sum(prepared.split_sizes.values())
+    rows = prepared.rows
+    n_rows = (rows.select(SERIES_ROWS).first() or [0])[0] if SERIES_ROWS in rows.columns else rows.count()
     n_files = task_count(rows.sparkSession, n_rows * (len(rows.columns) + len(prepared.features.flags)))
     if POS not in rows.columns:
         row_id = column(prepared.recipe.id_column)
