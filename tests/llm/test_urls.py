@@ -71,7 +71,7 @@ def test_thin_evidence_is_shrunk_towards_domain_and_suffix(spark, configure):
         "10.0.0.1": "allow",
     }
     reputation = fit_reputation(outcomes(spark, counts))
-    hosts = [*expected, "new.biz", "new.com"]
+    hosts = [*expected, "once.bad.co.uk", "new.biz", "new.com"]
     pages = frame(spark, [(host, f"https://{host}/") for host in hosts], "name string, url string")
     found = {row.name: row for row in judge_urls(pages, reputation).collect()}
     assert {name: found[name].verdict for name in expected} == expected

@@ -2,7 +2,7 @@
 
 A *documents* table has an integer ``doc_id`` and a ``text``. These rules hold for every operator:
 
-- A null text is an empty text. Texts are read whole, however long they are.
+- A null text is an empty text. Texts are read whole, however long they are. Invalid UTF-8 is read as U+FFFD.
 - An empty table gives an empty result with the usual columns.
 - Operators that judge each text by itself are column expressions: repeated rows get repeated results, no other
   column is touched, and they work on streams too.

@@ -10,7 +10,8 @@ The plan is relational::
 A Spark row for each n-gram would shuffle over ten times the corpus, so a row holds all n-grams of one chunk and one
 shard, and tasks group and join them as arrays. However frequent an n-gram is, a chunk sends it once: no shard is hot.
 Nothing is broadcast or collected. An n-gram is known by its shard and 40 more bits of its hash, so that at any
-corpus size about one lookup in a million, at most, meets another n-gram.
+corpus size about one lookup in a million, at most, meets another n-gram. Rows thin out as shards multiply: beyond a
+terabyte or so of counted text they hold a few n-grams each, and the shuffle nears that of a row per n-gram.
 
 Words are split at ASCII white space and lower-cased; start marks precede each document. A word scores its count after
 its context over the count of that context. If it never followed that context, it scores ``backoff`` times its score

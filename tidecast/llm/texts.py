@@ -106,4 +106,4 @@ def per_text(
         parts = [pa.record_batch(dict(compute(part)), fields) for _, part in text_slices(texts, n_bytes)]
         return pa.chunked_array([part.to_struct_array() for part in parts], pa.struct(fields)).combine_chunks()
 
-    return F.arrow_udf(compute_batch, struct)(text)
+    return F.arrow_udf(compute_batch, struct)(F.make_valid_utf8(text))

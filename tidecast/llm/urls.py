@@ -112,7 +112,8 @@ def judge_urls(
     rule, blocking = F.col("rule"), [name for name, verdict in rules.items() if verdict == BLOCK]
     is_blocked = F.when(rule.isNull(), F.col("bad_share_bound") > most_bad).otherwise(rule.isin(blocking))
     rows = rows.withColumn("verdict", F.when(is_blocked, BLOCK).otherwise(ALLOW))
-    return rows.select(*(F.col(f"row.{quoted(name)}") for name in pages.columns if name not in _JUDGED), *_JUDGED)
+    carried = (F.col(f"row.{quoted(name)}") for name in pages.columns if name.lower() not in _JUDGED)
+    return rows.select(*carried, *_JUDGED)
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:

@@ -40,8 +40,8 @@ def sliding_windows(items: DataFrame, width: int) -> DataFrame:
 def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Every place where the words of a ``window`` stand in a document. ``windows`` lists each window once.
 
-    A row has the ``DOCUMENT`` columns, ``start``, ``width`` and the window's other columns. Every document is
-    present: unless a window stands at its first word, it also has a row in which ``width`` and the rest are null.
+    A row has the ``DOCUMENT`` columns, ``start``, ``width`` and the window's other columns. Every document has a
+    row with ``start`` 0; in such rows ``width`` and the window's columns are null unless they are hits.
 
     A rolling hash of each position's opening words says which widths are worth trying there. The hash of that many
     words is then looked up, and a hit is verified word by word. Both tables are measured and, if they fit, broadcast,
