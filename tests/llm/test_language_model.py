@@ -54,9 +54,9 @@ def expected_against_rest(rows, order):
     return [expected_score(doc_id, text, order, counts, ngrams(text, order)) for doc_id, text in rows]
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_each_row_is_scored_by_all_other_rows(spark, configure, order):
-    configure(ngramChunkBytes=3000)
+@pytest.mark.parametrize(("order", "bits_per_hop"), [(1, 13), (3, 3), (5, 13)])
+def test_each_row_is_scored_by_all_other_rows(spark, configure, order, bits_per_hop):
+    configure(ngramChunkBytes=3000, shardBitsPerHop=bits_per_hop)
     rows = ODD_DOCUMENTS + [(n, prose(n % 50, 60, vocabulary=30)) for n in range(70)]
     assert_same_rows(score_against_rest(documents(spark, rows), order).collect(), expected_against_rest(rows, order))
 
@@ -70,6 +70,7 @@ def test_the_job_scores_the_stored_documents(spark, tiny_dir):
 
 
 def test_saved_counts_score_a_much_larger_corpus(spark, configure, tmp_path):
+    configure(shardBitsPerHop=3)
     corpus = [(n, prose(n, 200)) for n in range(20)]
     count_ngrams(documents(spark, corpus)).save(str(tmp_path / "model"))
     configure(ngramChunkBytes=2000)

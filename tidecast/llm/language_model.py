@@ -7,11 +7,9 @@ The plan is relational::
     found  = grams left-joined to counts, shard by shard
     scores = found regrouped by chunk, backed off per word and summed per document
 
-A Spark row for each n-gram would shuffle over ten times the corpus, so a row holds all n-grams of one chunk and one
-shard, and tasks group and join them as arrays. However frequent an n-gram is, a chunk sends it once: no shard is hot.
-Nothing is broadcast or collected. An n-gram is known by its shard and 40 more bits of its hash, so that at any
-corpus size about one lookup in a million, at most, meets another n-gram. Rows thin out as shards multiply: beyond a
-terabyte or so of counted text they hold a few n-grams each, and the shuffle nears that of a row per n-gram.
+N-grams travel in the blocks of :mod:`tidecast.llm.sharded_counts`. Nothing is broadcast or collected. An n-gram is
+known by its shard and 40 more bits of its hash, so that at any corpus size about one lookup in a million, at most,
+meets another n-gram.
 
 Words are split at ASCII white space and lower-cased; start marks precede each document. A word scores its count after
 its context over the count of that context. If it never followed that context, it scores ``backoff`` times its score
@@ -27,10 +25,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import varints
+from tidecast.llm.sharded_counts import KEY_BITS, TABLE_SCHEMA, ShardedKeys, answered, grouped, run_bounds
 from tidecast.llm.texts import ngram_hashes, owners, per_text, split_words, sum_per_text
 from tidecast.runtime import size_setting
 from tidecast.sources.storage import read_document, write_document
@@ -39,17 +37,12 @@ ORDER = 3
 BACKOFF = 0.4
 CHUNK_BYTES = 6 << 20
 
-_KEY_BITS = 40
 _FEWEST_SHARD_BITS, _MOST_SHARD_BITS = 6, 23
-_GROUPS_PER_TASK = 4
 _BYTES_PER_ROW = 32
 
 # Reserved keys, under which the numbers of words and of documents with words are counted like n-grams.
 _ALL_WORDS, _ALL_STARTS = 0, 1
 
-_GRAM_SCHEMA = "shard int, chunk int, keys binary, counts binary"
-_COUNT_SCHEMA = "shard int, keys binary, counts binary"
-_FOUND_SCHEMA = "chunk int, shard int, counts binary"
 _SCORE_SCHEMA = "doc_id long, n_words long, n_unknown long, n_backed_off long, log10_score double"
 
 
@@ -69,16 +62,14 @@ class NgramCounts(NamedTuple):
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NgramCounts:
         """Read saved counts."""
-        table = spark.read.schema(_COUNT_SCHEMA).parquet(f"{folder}/counts")
+        table = spark.read.schema(TABLE_SCHEMA).parquet(f"{folder}/counts")
         return cls(table, **read_document(spark, f"{folder}/ngrams.json"))
 
 
 def count_ngrams(corpus: DataFrame, order: int = ORDER) -> NgramCounts:
     """Count the n-grams of all documents, repeated rows included."""
-    chunks, n_chunks = _chunked(corpus)
-    shard_bits = _shard_bits(n_chunks)
-    grams = _dealt(_exploded(chunks, order, shard_bits), "shard", n_chunks)
-    return NgramCounts(_summed(grams, least_count=1), order, shard_bits)
+    grams = _explode(corpus, order)
+    return NgramCounts(grams.keys.summed(), order, grams.shard_bits)
 
 
 def score_documents(docs: DataFrame, counts: NgramCounts, backoff: float = BACKOFF) -> DataFrame:
@@ -87,13 +78,7 @@ def score_documents(docs: DataFrame, counts: NgramCounts, backoff: float = BACKO
     Returns ``doc_id``, ``n_words``, ``n_unknown`` words, ``n_backed_off`` words whose longest n-gram is unknown, the
     summed ``log10_score``, and ``perplexity``. A text without words scores 0 and has a null perplexity.
     """
-    chunks, n_chunks = _chunked(docs)
-    # Where far more text is scored than was counted, several tasks share each shard.
-    n_salts = math.ceil(n_chunks / 2**counts.shard_bits)
-    grams = _exploded(chunks, counts.order, counts.shard_bits).withColumn("salt", F.col("chunk") % n_salts)
-    copies = counts.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    found = grams.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt")).applyInArrow(_join, _FOUND_SCHEMA)
-    return _scored(chunks, _dealt(found, "chunk", n_chunks), counts.order, counts.shard_bits, backoff, False)
+    return _scored(_explode(docs, counts.order, counts.shard_bits), counts.table, backoff, without_own=False)
 
 
 def score_against_rest(corpus: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
@@ -101,16 +86,35 @@ def score_against_rest(corpus: DataFrame, order: int = ORDER, backoff: float = B
 
     A document's own n-grams are subtracted, or all of them would be known. A copy of it is another row and counts.
     """
-    chunks, n_chunks = _chunked(corpus)
-    shard_bits = _shard_bits(n_chunks)
-    grams = _dealt(_exploded(chunks, order, shard_bits), "shard", n_chunks)
+    grams = _explode(corpus, order)
     # An n-gram that occurs once is unknown to the only document that asks for it, so it needs no entry.
-    counts = _dealt(_summed(grams, least_count=2), "shard", n_chunks)
-    found = grams.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(_join, _FOUND_SCHEMA)
-    return _scored(chunks, _dealt(found, "chunk", n_chunks), order, shard_bits, backoff, True)
+    return _scored(grams, grams.keys.summed(least_count=2), backoff, without_own=True)
+
+
+class _Exploded(NamedTuple):
+    chunks: GroupedData
+    keys: ShardedKeys
+    order: int
+    shard_bits: int
 
 
-def _chunked(docs: DataFrame) -> tuple[DataFrame, int]:
+def _explode(docs: DataFrame, order: int, shard_bits: int | None = None) -> _Exploded:
+    """The documents in chunks and their n-grams in shards, by default at least as many as there are chunks."""
+    if order < 1:
+        raise ValueError(f"the order must be positive: {order}")
+    chunks, n_chunks = _chunked(docs)
+    shard_bits = shard_bits or max(math.ceil(math.log2(n_chunks)), _FEWEST_SHARD_BITS)
+
+    def count(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        keys, bounds = _ngram_keys(chunk, order, shard_bits)
+        keys, counts = _distinct(keys)
+        counts[[_ALL_WORDS, _ALL_STARTS]] = bounds[-1], np.count_nonzero(np.diff(bounds))
+        return keys, counts
+
+    return _Exploded(chunks, ShardedKeys(chunks, n_chunks, count, shard_bits), order, shard_bits)
+
+
+def _chunked(docs: DataFrame) -> tuple[GroupedData, int]:
     """Deal the documents into chunks of about ``spark.tidecast.ngramChunkBytes``, the same way after any retry.
 
     Texts travel deflated, as the shuffle's own codec finds little to save in prose.
@@ -122,106 +126,39 @@ def _chunked(docs: DataFrame) -> tuple[DataFrame, int]:
     spark = docs.sparkSession
     n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
     n_chunks = math.ceil(n_bytes / size_setting(spark, "ngramChunkBytes", CHUNK_BYTES))
-    n_chunks = max(n_chunks, spark.sparkContext.defaultParallelism)
+    n_chunks = min(max(n_chunks, spark.sparkContext.defaultParallelism), 1 << _MOST_SHARD_BITS)
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).cast("int")
     deflated = per_text(deflate, "text binary", "text")["text"]
-    texts = docs.select(F.col("doc_id").cast("long"), chunk.alias("chunk"), deflated.alias("deflated"))
-    return _dealt(texts, "chunk", n_chunks), n_chunks
-
-
-def _shard_bits(n_chunks: int) -> int:
-    return min(max(math.ceil(math.log2(n_chunks)), _FEWEST_SHARD_BITS), _MOST_SHARD_BITS)
-
-
-def _dealt(rows: DataFrame, group: str, n_chunks: int) -> DataFrame:
-    """Partition by group. All tables get the same partitioning, so grouping and joining them shuffles nothing more."""
-    fewest = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(n_chunks // _GROUPS_PER_TASK, fewest), group)
+    texts = docs.select(F.col("doc_id").cast("long"), chunk.alias("source"), deflated.alias("deflated"))
+    return grouped(texts, n_chunks, "source"), n_chunks
 
 
 def _ngram_keys(chunk: pa.Table, order: int, shard_bits: int) -> tuple[list[np.ndarray], np.ndarray]:
     """For each order, the shard and key of the n-gram that ends at each word; and the documents' bounds."""
     words = split_words(pa.array(map(zlib.decompress, chunk["deflated"].to_pylist()), pa.large_string()))
-    unused_bits = 64 - shard_bits - _KEY_BITS
+    unused_bits = 64 - shard_bits - KEY_BITS
     hashes = ngram_hashes(words.hashes(), words.bounds, order)
     return [np.maximum((own >> unused_bits).view(np.int64), _ALL_STARTS + 1) for own in hashes], words.bounds
 
 
-def _run_bounds(*columns: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal rows in sorted columns."""
-    is_bound = np.ones(len(columns[0]) + 1, bool)
-    is_bound[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return np.flatnonzero(is_bound)
-
-
 def _distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """A chunk's keys in order, the reserved ones first, and how often each occurs."""
     return np.unique(np.concatenate([[_ALL_WORDS, _ALL_STARTS], *keys]), return_counts=True)
 
 
-def _exploded(chunks: DataFrame, order: int, shard_bits: int) -> DataFrame:
-    if order < 1:
-        raise ValueError(f"the order must be positive: {order}")
-
-    def explode_chunk(chunk: pa.Table) -> pa.Table:
-        keys, bounds = _ngram_keys(chunk, order, shard_bits)
-        keys, counts = _distinct(keys)
-        counts[[_ALL_WORDS, _ALL_STARTS]] = bounds[-1], np.count_nonzero(np.diff(bounds))
-        runs = _run_bounds(keys >> _KEY_BITS)
-        return pa.table(
-            {
-                "shard": (keys[runs[:-1]] >> _KEY_BITS).astype(np.int32),
-                "chunk": pa.repeat(chunk["chunk"][0], len(runs) - 1),
-                "keys": varints.pack_ascending(keys & ((1 << _KEY_BITS) - 1), runs),
-                "counts": varints.pack(counts, runs),
-            }
-        )
-
-    return chunks.groupBy("chunk").applyInArrow(explode_chunk, _GRAM_SCHEMA)
-
-
-def _summed(grams: DataFrame, least_count: int) -> DataFrame:
-    def sum_shard(shard: pa.Table) -> pa.Table:
-        keys, counts = varints.unpack_ascending(shard["keys"])[0], varints.unpack(shard["counts"])[0]
-        by_key = keys.argsort()
-        runs = _run_bounds(keys := keys[by_key])
-        totals = np.add.reduceat(counts[by_key], runs[:-1])
-        is_kept = totals >= least_count
-        whole = np.array([0, np.count_nonzero(is_kept)])
-        return pa.table(
-            {
-                "shard": shard["shard"][:1],
-                "keys": varints.pack_ascending(keys[runs[:-1]][is_kept], whole),
-                "counts": varints.pack(totals[is_kept], whole),
-            }
-        )
-
-    return grams.groupBy("shard").applyInArrow(sum_shard, _COUNT_SCHEMA)
-
-
-def _join(grams: pa.Table, counts: pa.Table) -> pa.Table:
-    """The count of each n-gram of one shard, or 0. Counts return in the order of their keys, which stay behind."""
-    wanted, bounds = varints.unpack_ascending(grams["keys"])
-    known = np.append(varints.unpack_ascending(counts["keys"])[0], 1 << _KEY_BITS)
-    totals = np.append(varints.unpack(counts["counts"])[0], 0)
-    at = known.searchsorted(wanted)
-    found = varints.pack(np.where(known[at] == wanted, totals[at], 0), bounds)
-    return pa.table({"chunk": grams["chunk"], "shard": grams["shard"], "counts": found})
-
+def _scored(grams: _Exploded, table: DataFrame, backoff: float, without_own: bool) -> DataFrame:
+    chunks, sharded, order, shard_bits = grams
 
-def _scored(
-    chunks: DataFrame, found: DataFrame, order: int, shard_bits: int, backoff: float, without_own: bool
-) -> DataFrame:
     def score_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         keys, bounds = _ngram_keys(chunk, order, shard_bits)
-        distinct, totals = _distinct(keys)[0], varints.unpack(answers.sort_by("shard")["counts"])[0]
+        distinct, totals = _distinct(keys)[0], answered(answers)
         n_words, document = np.diff(bounds), owners(bounds)
         context = np.maximum(totals[_ALL_WORDS] - without_own * n_words, 0)[document]
         score, unseen = 1 / (context + 1), []
         for own_keys in keys:
             by_key = own_keys.argsort(kind="stable")
             ordered, count = own_keys[by_key], np.empty(len(by_key), np.int64)
-            in_document = np.diff(_run_bounds(ordered, document[by_key]))
+            in_document = np.diff(run_bounds(ordered, document[by_key]))
             own = in_document.repeat(in_document) if without_own else 0
             count[by_key] = np.maximum(totals[distinct.searchsorted(ordered)] - own, 0)
             score = np.where(count > 0, count / np.maximum(context, count).clip(1), backoff * score)
@@ -238,5 +175,5 @@ def _scored(
             }
         )
 
-    scores = chunks.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(score_chunk, _SCORE_SCHEMA)
+    scores = chunks.cogroup(sharded.joined_to(table)).applyInArrow(score_chunk, _SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words")))
