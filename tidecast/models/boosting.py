@@ -45,6 +45,7 @@ CANDIDATES_PER_WAVE = 50
 OPEN_NODES = 2_000_000
 
 _BLOCKS_TO_BALANCE = 16
+_CELLS_WORTH_A_TASK = 2_000_000
 _STATE_SCHEMA = f"is_train bigint, {BLOCK_SCHEMA}"
 _ERROR_SCHEMA = "candidate bigint, error double"
 
@@ -222,8 +223,11 @@ class _Wave:
 
     def _with_margins(self, blocks: DataFrame) -> DataFrame:
         """Start all margins. Cores that the shares of rows leave idle take over some of each share's candidates."""
-        objective, n_candidates = self.problem.objective, len(self.candidates)
-        n_teams = min(max(blocks.sparkSession.sparkContext.defaultParallelism // self.problem.n_tasks, 1), n_candidates)
+        problem, objective, n_candidates = self.problem, self.problem.objective, len(self.candidates)
+        growing_trees = objective.outputs * sum(params.depth for params in self.candidates)
+        worthwhile = problem.n_train * problem.bins.n_columns * growing_trees // _CELLS_WORTH_A_TASK
+        n_tasks = min(worthwhile, blocks.sparkSession.sparkContext.defaultParallelism)
+        n_teams = min(max(n_tasks // problem.n_tasks, 1), n_candidates)
 
         def for_team(team: int) -> DataFrame:
             own = list(range(team, n_candidates, n_teams))
