@@ -33,26 +33,22 @@ class Automaton(NamedTuple):
     def run(self, content: np.ndarray) -> np.ndarray:
         """The state after every byte.
 
-        The bytes are cut into lanes that advance together, each starting idle. The few lanes that in truth begin in
+        The bytes are cut into lanes that advance together, each starting idle. Lanes that in truth begin in
         the middle of something are walked again, up to where they meet their earlier path.
         """
-        n_lanes, table = -(-len(content) // _LANE_BYTES), self.transitions.ravel()
-        classes = np.resize(self.byte_class.take(content), (n_lanes, _LANE_BYTES)).T.copy()
-        states, state = np.empty(classes.shape, np.int32), np.full(n_lanes, IDLE, np.int32)
-        for step, column in enumerate(classes):
-            state = states[step] = table.take(state * self.transitions.shape[1] + column)
-
-        lanes = np.flatnonzero(state != IDLE)
-        while len(lanes := lanes[lanes < n_lanes - 1] + 1):
-            state = states[-1, lanes - 1]
-            for step, column in enumerate(classes):
-                state = self.transitions[state, column[lanes]]
-                differs = state != states[step, lanes]
-                lanes, state = lanes[differs], state[differs]
-                if not len(lanes):
-                    break
-                states[step, lanes] = state
-        return states.T.ravel()[: len(content)]
+        classes, table, width = self.byte_class.take(content), self.transitions.ravel(), self.transitions.shape[1]
+        lanes = np.resize(classes, (-(-len(content) // _LANE_BYTES), _LANE_BYTES)).T.copy()
+        by_step, state = np.empty(lanes.shape, np.int32), np.full(lanes.shape[1], IDLE, np.int32)
+        for step, column in enumerate(lanes):
+            state = by_step[step] = table.take(state * width + column)
+
+        states = by_step.T.ravel()[: len(content)]
+        path, classes, table = map(memoryview, (states, classes, table))
+        for at in ((np.flatnonzero(state != IDLE) + 1) * _LANE_BYTES).tolist():
+            while at < len(path) and (true_state := table[path[at - 1] * width + classes[at]]) != path[at]:
+                path[at] = true_state
+                at += 1
+        return states
 
 
 def compile_patterns(patterns: Sequence[bytes]) -> Automaton:
