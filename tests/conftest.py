@@ -7,13 +7,17 @@ import pytest
 from tests.odd_tables import write_odd_tables
 from tidecast.runtime import build_session
 
+# The tests run thousands of tiny queries, on which the optimising compiler would spend more than it saves.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g"
+JVM_OPTIONS += " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
