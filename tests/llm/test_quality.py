@@ -80,7 +80,7 @@ def test_the_fit_reaches_the_optimum_and_calibration_undoes_overconfidence():
     matrix = random.normal(size=(20_000, 3))
     log_odds = matrix @ [1.0, -2.0, 0.0] + 0.5
     is_positive = random.random(len(matrix)) < sigmoid(log_odds)
-    rows = SparseRows(np.tile(np.arange(3), len(matrix)), matrix.ravel(), 3 * np.arange(len(matrix) + 1))
-    weights, intercept = fit_logistic(rows, is_positive, 3, ridge=1.0)
+    rows = SparseRows(np.tile(np.arange(3), len(matrix)), matrix.ravel(), 3 * np.arange(len(matrix) + 1), is_positive)
+    weights, intercept = fit_logistic([rows], 3, ridge=1.0)
     assert [*weights, intercept] == pytest.approx([1, -2, 0, 0.5], abs=0.08)
     assert fit_calibration(4 * log_odds + 2, is_positive) == pytest.approx((0.25, -0.5), abs=0.05)

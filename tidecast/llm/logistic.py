@@ -3,52 +3,48 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from tidecast.llm.texts import bounds_of, sum_per_text
+from tidecast.llm.texts import sum_per_text
 
 _MOST_STEPS = 60
 _REMEMBERED_STEPS = 8
 
 
 class SparseRows(NamedTuple):
-    """The ``columns`` and ``values`` of each row's entries."""
+    """The ``columns`` and ``values`` of each row's entries, and each row's target between 0 and 1."""
 
     columns: np.ndarray
     values: np.ndarray
     bounds: np.ndarray
+    targets: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
         return sum_per_text(weights.astype(self.values.dtype).take(self.columns) * self.values, self.bounds, float)
 
-    def only(self, is_kept: np.ndarray) -> SparseRows:
-        """Some of the rows."""
-        sizes = np.diff(self.bounds)
-        entries = is_kept.repeat(sizes)
-        return SparseRows(self.columns[entries], self.values[entries], bounds_of(sizes[is_kept]))
-
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Log-odds as probabilities."""
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def fit_logistic(rows: SparseRows, targets: np.ndarray, n_columns: int, ridge: float) -> tuple[np.ndarray, float]:
+def fit_logistic(parts: Sequence[SparseRows], n_columns: int, ridge: float) -> tuple[np.ndarray, float]:
     """The weights and intercept that minimise the summed log loss plus ``ridge / 2`` times the squared weights."""
-    sizes = np.diff(rows.bounds)
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
-        margins = rows.times(weights) + point[-1]
-        errors = sigmoid(margins) - targets
-        slope = (ridge * weights).astype(rows.values.dtype)
-        np.add.at(slope, rows.columns, errors.astype(slope.dtype).repeat(sizes) * rows.values)
-        total = (np.logaddexp(0, margins) - targets * margins).sum() + ridge / 2 * weights @ weights
-        return total, np.append(slope, errors.sum())
+        total, slope = ridge / 2 * _dot(weights, weights), np.append(ridge * weights, 0).astype(parts[0].values.dtype)
+        for rows in parts:
+            margins = rows.times(weights) + point[-1]
+            errors = sigmoid(margins) - rows.targets
+            np.add.at(slope, rows.columns, errors.astype(slope.dtype).repeat(np.diff(rows.bounds)) * rows.values)
+            slope[-1] += errors.sum()
+            total += (np.logaddexp(0, margins) - rows.targets * margins).sum()
+        return total, slope.astype(float)
 
     best = _minimise(loss, np.zeros(n_columns + 1))
     return best[:-1], float(best[-1])
@@ -58,13 +54,18 @@ def fit_calibration(margins: np.ndarray, is_positive: np.ndarray) -> tuple[float
     """The slope and shift that turn held-out margins into log-odds, with the smoothed targets of Platt (1999)."""
     n_positive, n_negative = is_positive.sum(), (~is_positive).sum()
     targets = np.where(is_positive, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
-    rows = SparseRows(np.zeros(len(margins), np.intp), margins, np.arange(len(margins) + 1))
-    (slope,), shift = fit_logistic(rows, targets, 1, ridge=1e-3)
+    rows = SparseRows(np.zeros(len(margins), np.intp), margins, np.arange(len(margins) + 1), targets)
+    (slope,), shift = fit_logistic([rows], 1, ridge=1e-3)
     if slope <= 0:
         return 0.0, float(np.log(targets.sum() / (1 - targets).sum()))
     return float(slope), shift
 
 
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """Unlike ``@`` this starts no threads, whose number would change the rounding."""
+    return np.einsum("i,i", one, other)
+
+
 def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search, for a convex loss."""
     value, slope = loss(point)
@@ -72,16 +73,20 @@ def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
     for _ in range(_MOST_STEPS):
         step, shares = -slope, []
         for moved, turned, curvature in reversed(history):
-            shares.append(moved @ step / curvature)
+            shares.append(_dot(moved, step) / curvature)
             step = step - shares[-1] * turned
-        step *= history[-1][2] / (history[-1][1] @ history[-1][1]) if history else 1 / max(np.linalg.norm(slope), 1)
+        if history:
+            _, turned, curvature = history[-1]
+            step *= curvature / _dot(turned, turned)
+        else:
+            step /= max(_dot(slope, slope) ** 0.5, 1)
         for (moved, turned, curvature), share in zip(history, reversed(shares)):
-            step += (share - turned @ step / curvature) * moved
-        while (tried := loss(point + step))[0] > value + 1e-4 * slope @ step and step @ step > 1e-20:
+            step += (share - _dot(turned, step) / curvature) * moved
+        while (tried := loss(point + step))[0] > value + 1e-4 * _dot(slope, step) and _dot(step, step) > 1e-20:
             step /= 2
         turned, gain = tried[1] - slope, value - tried[0]
         point, (value, slope) = point + step, tried
-        if gain <= 1e-5 * value or step @ turned <= 0:
+        if gain <= 1e-5 * value or (curvature := _dot(step, turned)) <= 0:
             break
-        history.append((step, turned, step @ turned))
+        history.append((step, turned, curvature))
     return point

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidecast.llm.logistic import SparseRows, fit_calibration, fit_logistic, sigmoid
 from tidecast.llm.quality_rules import STATISTICS_SCHEMA, text_statistics
-from tidecast.llm.texts import Words, flat_bytes, ngram_hashes, owners, per_text, split_words, sum_per_text
+from tidecast.llm.texts import Words, bounds_of, flat_bytes, ngram_hashes, owners, per_text, split_words, sum_per_text
 from tidecast.sources.storage import read_document, working_table, write_document
 
 BUCKET_BITS = 18
@@ -60,21 +60,18 @@ def fit_quality_model(
     Null ids and labels are ignored. A repeated id counts once, with its worst label. Unless both classes have an
     example in every fold, no weights are learnt and each text gets the smoothed share of good examples.
     """
-    sample = _labelled_sample(docs, labels, sample_rows, sample_entries)
-    is_good, weights = sample["is_good"].to_numpy(), np.zeros(1 << BUCKET_BITS)
+    folds = _stratified_folds(_labelled_sample(docs, labels, sample_rows, sample_entries))
+    is_good, weights = np.concatenate([rows.targets for rows in folds]), np.zeros(1 << BUCKET_BITS)
     n_good, n_bad = int(is_good.sum()), int((~is_good).sum())
     if min(n_good, n_bad) < FOLDS:
         return QualityModel(weights.astype(np.float32), math.log((n_good + 1) / (n_bad + 1)))
 
-    buckets, shares = sample["buckets"].combine_chunks(), sample["shares"].combine_chunks()
-    rows = SparseRows(buckets.values.to_numpy(), shares.values.to_numpy(), buckets.offsets.to_numpy())
-    fold = np.where(is_good, is_good.cumsum(), (~is_good).cumsum()) % FOLDS
-    held_out, intercept = np.zeros(len(fold)), 0.0
-    for is_held in (fold == n for n in range(FOLDS)):
-        own_weights, own_intercept = fit_logistic(rows.only(~is_held), is_good[~is_held], len(weights), RIDGE)
-        held_out[is_held] = rows.only(is_held).times(own_weights) + own_intercept
+    margins, intercept = [], 0.0
+    for n, held_out in enumerate(folds):
+        own_weights, own_intercept = fit_logistic(folds[:n] + folds[n + 1 :], len(weights), RIDGE)
+        margins.append(held_out.times(own_weights) + own_intercept)
         weights, intercept = weights + own_weights / FOLDS, intercept + own_intercept / FOLDS
-    slope, shift = fit_calibration(held_out, is_good)
+    slope, shift = fit_calibration(np.concatenate(margins), is_good)
     return QualityModel((slope * weights).astype(np.float32), slope * intercept + shift)
 
 
@@ -133,7 +130,7 @@ def _feature_rows(texts: pa.Array) -> dict[str, object]:
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_entries: int) -> pa.Table:
-    """The sample's labels and features, in an order that does not depend on how the tables are stored."""
+    """The sample's labels and features. Its order by ``draw`` does not depend on how the tables are stored."""
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good"))
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
     drawn = docs.select("doc_id", "text").join(F.broadcast(known.orderBy("draw").limit(n_rows)), "doc_id")
@@ -144,4 +141,16 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_entries:
     sizes = rows.select("draw", F.size("buckets").alias("size")).toArrow().sort_by("draw")
     if len(beyond := sizes["draw"].to_numpy()[sizes["size"].to_numpy().cumsum() > n_entries]):
         rows = rows.where(F.col("draw") < int(beyond[0]))
-    return rows.toArrow().sort_by("draw")
+    return rows.toArrow()
+
+
+def _stratified_folds(sample: pa.Table) -> list[SparseRows]:
+    is_good = sample["is_good"].to_numpy()
+    order = np.lexsort([sample["draw"].to_numpy(), is_good])
+
+    def fold(members: np.ndarray) -> SparseRows:
+        buckets, shares = ([sample[name][n].values.to_numpy() for n in members] for name in ("buckets", "shares"))
+        entries = np.concatenate([np.zeros(0, np.int32), *buckets]), np.concatenate([np.zeros(0, np.float32), *shares])
+        return SparseRows(*entries, bounds_of([len(own) for own in buckets]), is_good[members])
+
+    return [fold(order[n::FOLDS]) for n in range(FOLDS)]
