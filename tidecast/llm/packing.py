@@ -27,7 +27,7 @@ from tidecast.sources.storage import working_table
 CAPACITY = 2048
 ID_BYTES = 4
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 3 << 20
 _FEWEST_SALTS = 64
 _PIECES_PER_SALT = 100_000
 _PLACE = ("sequence_id", "offset")
@@ -120,7 +120,7 @@ def fullest_subset(n_pieces: Mapping[int, int], room: int) -> Counter[int]:
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id``, from 0 without gaps, and the ``offset`` there to rows with ``doc_id``, ``start``, ``length``.
+    """Add ``sequence_id``, counted from 0, and the ``offset`` there to rows with ``doc_id``, ``start``, ``length``.
 
     Other columns are carried along, and ones of the two new names replaced. Equally long pieces are ordered by a hash
     of their id and start, so the result does not depend on the partitioning and a frequent length is spread out.
@@ -141,7 +141,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
     in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start"))
-    ranked = attach(rows, groups.drop("count"), ["length", "salt"]).withColumn("rank", F.col("n_earlier") + in_group - 1)
+    ranked = attach(rows, groups.drop("count"), ["length", "salt"])
+    ranked = ranked.withColumn("rank", F.col("n_earlier") + in_group - 1)
     fits = (F.col("length") == F.col("slot_length")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
     return ranked.join(F.broadcast(slots), fits).select(
         *(F.col(f"piece.{quoted(name)}") for name in carried),

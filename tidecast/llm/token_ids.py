@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from functools import cached_property
 
 import numpy as np
@@ -14,7 +15,7 @@ from tidecast.llm.texts import bounds_of, split_words, text_slices
 
 REMEMBERED_BYTES = 48 << 20
 
-_ENCODED_AT_ONCE = 1 << 17
+_ENCODED_AT_ONCE = 1 << 14
 
 # Normalisers that treat the text on either side of white space separately.
 _LOCAL_NORMALISERS = ("NFC", "NFD", "Lowercase", "StripAccents")
@@ -44,7 +45,8 @@ class TextEncoder:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        """The tokenizer, loaded where it is first needed."""
+        """The tokenizer, loaded where it is first needed. Spark gives a task one core, so it starts no threads."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -57,6 +59,7 @@ class TextEncoder:
             return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
         distinct, codes, bounds = split_words(texts)
         ids = self._recalled(distinct.cast(pa.string())).take(codes)
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), bounds_of(ids.value_lengths().to_numpy())[bounds]
 
     def _recalled(self, words: pa.Array) -> pa.Array:
