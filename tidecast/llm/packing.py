@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidecast.functions.columns import quoted
+from tidecast.functions.columns import constant, quoted
 from tidecast.llm.texts import binary_array, bounds_of, owners, text_slices
 from tidecast.llm.token_ids import TextEncoder
 from tidecast.operators.lookup import attach
@@ -28,8 +28,8 @@ CAPACITY = 2048
 ID_BYTES = 4
 
 _SLICE_BYTES = 3 << 20
-_FEWEST_SALTS = 64
-_PIECES_PER_SALT = 100_000
+_WANTED_GROUPS = 2_000
+_LARGEST_GROUP = 20_000
 _PLACE = ("sequence_id", "offset")
 
 
@@ -125,21 +125,22 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Other columns are carried along, and ones of the two new names replaced. Equally long pieces are ordered by a hash
     of their id and start, so the result does not depend on the partitioning and a frequent length is spread out.
     """
-    carried = [name for name in pieces.columns if name not in _PLACE]
+    carried = [name for name in pieces.columns if name.lower() not in _PLACE]
     stored = working_table(pieces)
-    n_salts = max(_FEWEST_SALTS, math.ceil(stored.count() / _PIECES_PER_SALT))
-    salt = F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_salts))
-    rows = stored.select(F.struct("*").alias("piece"), F.col("length").cast("long"), salt.alias("salt"))
-
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    groups = working_table(rows.groupBy("length", "salt").count().withColumn("n_earlier", earlier))
-    totals = collect_at_most(groups.groupBy("length").sum("count"), capacity, "piece lengths")
+    totals = dict(collect_at_most(stored.groupBy("length").count(), capacity, "piece lengths"))
     slots = small_frame(
         pieces.sparkSession,
-        _slots(plan_sequences(dict(totals), capacity)),
+        _slots(plan_sequences(totals, capacity)),
         "slot_length long, first_rank long, last_rank long, per_sequence long, first_sequence long, first_offset long",
     )
 
+    group_size = min(sum(totals.values()) // _WANTED_GROUPS + 1, _LARGEST_GROUP)
+    n_salts = constant([math.ceil(totals.get(length, 1) / group_size) for length in range(capacity + 1)], "array<long>")
+    salt = F.pmod(F.xxhash64("doc_id", "start"), n_salts[F.col("length")])
+    rows = stored.select(F.struct("*").alias("piece"), F.col("length").cast("long"), salt.alias("salt"))
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
+    groups = working_table(rows.groupBy("length", "salt").count().withColumn("n_earlier", earlier))
+
     in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start"))
     ranked = attach(rows, groups.drop("count"), ["length", "salt"])
     ranked = ranked.withColumn("rank", F.col("n_earlier") + in_group - 1)
