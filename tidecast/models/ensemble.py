@@ -7,7 +7,7 @@ model is the list of :class:`Step` that the passes decided; replaying them route
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,7 +27,6 @@ _STEP_SCHEMA = (
     " n_nodes array<int>, roots array<int>"
 )
 _STEP_TYPES = ("int32", "bool", "float64", "int32", "int32", "int32")
-_NONE = np.zeros(0, dtype=np.intp)
 
 
 @dataclass(frozen=True)
@@ -72,6 +71,11 @@ class Step(NamedTuple):
         """The tree of each node that is open afterwards."""
         return np.concatenate([self.trees.repeat(2 * self.n_nodes)[self.is_inner], self.roots])
 
+    @property
+    def n_inner(self) -> np.ndarray:
+        """How many inner branches each of the ``trees`` has."""
+        return np.add.reduceat(self.is_inner, 2 * (self.n_nodes.cumsum() - self.n_nodes), dtype=np.intp)
+
     def routes_from(self, first_tree: int) -> Step:
         """Just enough to route rows through the trees from this one on: no earlier trees and no leaf values."""
         n_trees = self.trees.searchsorted(first_tree)
@@ -107,40 +111,41 @@ def next_step(previous: Step, number: int, splits: Splits, params: BoostingParam
     return Step(*map(np.asarray, arrays, _STEP_TYPES))
 
 
-def advance(step: Step, bins: Bins, binned: np.ndarray, members: Members) -> tuple[Members, np.ndarray]:
-    """Move a block's rows through one step: the members afterwards, and the branch that each earlier one took."""
-    branch, n_rows = branches(bins, binned, members, step.split), binned.shape[1]
-    kept = step.is_inner.take(branch).nonzero()[0]
-    roots = np.count_nonzero(step.is_inner) + np.arange(len(step.roots))
-    row = np.concatenate([members.row.take(kept), *[np.arange(n_rows)] * len(roots)])
-    node = np.concatenate([(step.is_inner.cumsum() - 1).take(branch.take(kept)), roots.repeat(n_rows)])
-    return Members(row, node), branch
-
+def advance(step: Step, bins: Bins, binned: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move a block's rows through one step: their nodes afterwards, and the branches that they took.
 
-def arrivals(step: Step, members: Members, branch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, the tree and the index into ``value`` of the members whose branch is a leaf."""
-    done = (~step.is_inner).take(branch).nonzero()[0]
-    branch = branch.take(done)
-    tree, leaf = step.trees.repeat(2 * step.n_nodes), (~step.is_inner).cumsum() - 1
-    return members.row.take(done), tree.take(branch), leaf.take(branch)
-
-
-def replay(
-    steps: Iterable[Step],
-    bins: Bins,
-    binned: np.ndarray,
-    margins: np.ndarray | None,
-    members: Members = Members(_NONE, _NONE),
-) -> Members:
+    ``nodes[t, r]`` is where row ``r`` sits in the ``t``-th unfinished tree. Rows that have reached a leaf wait in an
+    extra node after the open ones, which is cheaper than picking out the others in every step.
+    """
+    branch = branches(bins, binned, Members(np.arange(binned.shape[1]), nodes), np.append(step.split, NO_SPLIT))
+    inner, growing = np.flatnonzero(step.is_inner), np.flatnonzero(step.n_inner)
+    following = np.full(len(step.is_inner) + 1, len(inner) + len(step.roots))
+    following[inner] = np.arange(len(inner))
+    moved = np.empty((len(growing) + len(step.roots), binned.shape[1]), np.intp)
+    for own_nodes, n in zip(moved, growing):
+        following.take(branch[n], out=own_nodes, mode="wrap")
+    moved[len(growing) :] = len(inner) + np.arange(len(step.roots))[:, None]
+    return moved, branch
+
+
+def arrivals(step: Step, branch: np.ndarray, per_leaf: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each tree with leaves in this step, and for every row the entry of ``per_leaf`` that it reached, or else 0."""
+    per_branch = np.zeros(len(step.is_inner) + 1, per_leaf.dtype)
+    per_branch[:-1][~step.is_inner] = per_leaf
+    for n in np.flatnonzero(step.n_inner < 2 * step.n_nodes):
+        yield step.trees[n], per_branch.take(branch[n], mode="wrap")
+
+
+def replay(steps: Sequence[Step], bins: Bins, binned: np.ndarray, margins: np.ndarray | None) -> Members:
     """Move a block's rows through the steps, adding the leaf values that they reach to ``margins`` if it is given."""
+    nodes = np.zeros((0, binned.shape[1]), np.intp)
     for step in steps:
-        moved, branch = advance(step, bins, binned, members)
+        nodes, branch = advance(step, bins, binned, nodes)
         if margins is not None and len(step.value):
-            row, tree, leaf = arrivals(step, members, branch)
-            slots = row if len(margins) == 1 else tree % len(margins) * margins.shape[1] + row
-            np.add.at(margins.reshape(-1), slots, step.value.take(leaf))
-        members = moved
-    return members
+            for tree, values in arrivals(step, branch, step.value):
+                margins[tree % len(margins)] += values
+    is_open = nodes.ravel() < (len(steps[-1].open_tree) if steps else 0)
+    return Members(np.tile(np.arange(binned.shape[1]), len(nodes))[is_open], nodes.ravel()[is_open])
 
 
 def open_histogram(
@@ -184,12 +189,12 @@ class BoostedTrees(NamedTuple):
         def find_leaves(*values: pa.Array) -> pa.Array:
             binned = self.bins.apply([value.to_numpy(zero_copy_only=False) for value in values])
             found = np.zeros((binned.shape[1], sum(len(step.roots) for step in self.steps)), np.int64)
-            members, n_earlier = Members(_NONE, _NONE), 0
+            nodes, n_earlier = np.zeros((0, binned.shape[1]), np.intp), 0
             for step in self.steps:
-                moved, branch = advance(step, self.bins, binned, members)
-                row, tree, leaf = arrivals(step, members, branch)
-                found[row, tree] = n_earlier + leaf
-                members, n_earlier = moved, n_earlier + len(step.value)
+                nodes, branch = advance(step, self.bins, binned, nodes)
+                for tree, leaf in arrivals(step, branch, n_earlier + np.arange(len(step.value))):
+                    found[:, tree] += leaf
+                n_earlier += len(step.value)
             value = np.concatenate([step.value for step in self.steps]).take(found) * self.objective.unit
             leaves = pa.StructArray.from_arrays([found.ravel(), value.ravel()], ["leaf", "value"])
             return pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1], dtype=np.int32), leaves)

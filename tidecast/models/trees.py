@@ -76,11 +76,16 @@ def on_grid(values: np.ndarray) -> np.ndarray:
 def branches(bins: Bins, binned: np.ndarray, members: Members, split: np.ndarray) -> np.ndarray:
     """``2 * node`` for the members that their node's split sends left, and ``2 * node + 1`` for the others."""
     row, node = members
-    found = binned.take((bins.column[split] * binned.shape[1]).take(node) + row)
-    goes_right = found > bins.highest_left[split].take(node)
+    # All indices are in range; "wrap" is merely the fastest mode of ``take``.
+    cells = (bins.column[split] * binned.shape[1]).take(node, mode="wrap")
+    cells += row
+    found = binned.take(cells, mode="wrap")
+    goes_right = found > bins.highest_left[split].take(node, mode="wrap")
     if bins.n_codes:
-        goes_right |= found < bins.lowest_left[split].take(node)
-    return node + node + goes_right
+        goes_right |= found < bins.lowest_left[split].take(node, mode="wrap")
+    branch = np.add(node, node, out=cells)
+    branch += goes_right
+    return branch
 
 
 def count_histogram(bins: Bins, binned: np.ndarray, members: Members, statistics: np.ndarray) -> NodeHistogram:
