@@ -133,6 +133,27 @@ def test_trees_and_losses_do_not_depend_on_how_the_work_is_divided(planted, conf
     assert _same_steps(fine.fit(candidates[0]), model)
 
 
+def test_teams_give_every_candidate_its_own_loss_in_the_callers_order(planted, monkeypatch):
+    candidates = [BoostingParams(n_trees, depth, 0.4) for n_trees, depth in [(5, 2), (1, 3), (3, 3), (1, 3), (2, 4)]]
+    problem = BoostingProblem(planted, FEATURES, "y")
+    assert len(problem._in_teams(candidates)) == 1
+    together = problem.losses(candidates)
+
+    monkeypatch.setattr(boosting, "_CELLS_WORTH_A_TASK", 1)
+    assert len(problem._in_teams(candidates)) > 2
+    assert problem.losses(candidates) == pytest.approx(together, rel=1e-12)
+    assert together[1] == together[3] and len(set(together)) == 4
+
+
+@pytest.mark.parametrize(("most_entries", "fits"), [(20, True), (10_000, True), (19, False), (1, False)])
+def test_a_task_sends_each_histogram_once_if_the_sums_fit(most_entries, fits):
+    block = trees.NodeHistogram(np.arange(10), np.full((1, 10), 2 + 1j))
+    sent = list(trees.combined([(n % 2, block) for n in range(200)], most_entries))
+    assert (len(sent) == 2) == fits
+    for model in range(2):
+        assert (sum(total.sums for number, total in sent if number == model) == 100 * block.sums).all()
+
+
 def test_staggered_trees_are_about_as_good_as_sequential_ones(planted):
     params, problem = BoostingParams(trees=40, depth=4), BoostingProblem(planted, FEATURES, "y")
     rows = planted.where("split != 'test'").toPandas()

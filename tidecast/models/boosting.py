@@ -2,7 +2,8 @@
 
 Spark ML's boosting fits one model at a time, knows only two classes and runs a job per tree level: some 290,000
 scans for a search over 100 deep candidates. Here trees grow staggered (see :mod:`~tidecast.models.ensemble`),
-and all classes and all candidates of a wave share their scans, which leaves about 600.
+and all classes and all candidates of a team share their scans. A wave's few teams run side by side, so that a search
+takes about as long as 600 scans.
 
 The rows are always divided among tasks. How the work is divided never changes a tree.
 """
@@ -12,9 +13,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
-from functools import cached_property, reduce
+from functools import cached_property, partial
+from itertools import compress
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,12 +43,16 @@ PASSES_PER_LINEAGE_CUT = 3 * PASSES_PER_CACHE
 # A wave costs as many scans as its longest candidate, so a search proposes many candidates at a time.
 CANDIDATES_PER_WAVE = 50
 
+# While one team chooses its splits, the others keep the cores busy. A team's histograms are also more likely than a
+# whole wave's to fit in a task, which then sends them once for all its blocks.
+TEAMS_PER_WAVE = 4
+
 # The most nodes that the candidates of one wave could have open together. This bounds what a pass collects, 56 bytes
 # per node, and what it sends to tasks: the unfinished trees and at most ``PASSES_PER_CACHE`` steps.
 OPEN_NODES = 2_000_000
 
 _BLOCKS_TO_BALANCE = 16
-_CELLS_WORTH_A_TASK = 2_000_000
+_CELLS_WORTH_A_TASK = 1_000_000
 _STATE_SCHEMA = f"is_train bigint, {BLOCK_SCHEMA}"
 _ERROR_SCHEMA = "candidate bigint, error double"
 
@@ -73,8 +80,8 @@ class BoostingProblem:
     def fit(self, params: BoostingParams = BoostingParams()) -> BoostedTrees:
         """Fit one model on the train rows. One that outgrows ``spark.tidecast.modelBytes`` is an error, never cut."""
         steps, n_bytes = [opening_step(self.objective.outputs)], 0
-        with closing(_Wave(self, self.train_blocks, [params])) as wave:
-            for decided in iter(wave.run_pass, {}):
+        with closing(_Team(self, self.train_blocks, [params])) as team:
+            for decided in iter(team.run_pass, {}):
                 steps.append(decided[0])
                 n_bytes += sum(array.nbytes for array in decided[0])
                 require_model_fits(self.rows.sparkSession, n_bytes, "use fewer or shallower trees or heavier leaves")
@@ -82,11 +89,17 @@ class BoostingProblem:
 
     def losses(self, candidates: Sequence[BoostingParams]) -> list[float]:
         """Fit all candidates on the train rows and return their validation losses. Finished trees are not kept."""
-        (n_val, blocks), errors = self._with_validation, []
-        for together in self._in_waves(candidates):
-            with closing(_Wave(self, blocks, together)) as wave:
-                errors += wave.final_errors()
-        return [self.objective.loss(error, n_val) for error in errors]
+        (n_val, blocks), errors = self._with_validation, {}
+
+        def finish(together: Sequence[BoostingParams]) -> dict[BoostingParams, float]:
+            with closing(_Team(self, blocks, together)) as team:
+                return dict(zip(together, team.final_errors(), strict=True))
+
+        for wave in self._in_waves(list(dict.fromkeys(candidates))):
+            teams = [partial(finish, together) for together in self._in_teams(wave)]
+            for found in side_by_side(self.rows.sparkSession, teams, TEAMS_PER_WAVE):
+                errors |= found
+        return [self.objective.loss(errors[params], n_val) for params in candidates]
 
     def _in_waves(self, candidates: Sequence[BoostingParams]) -> list[list[BoostingParams]]:
         """Runs of candidates within ``spark.tidecast.openNodes``. A classifier's row weighs at most 1/4 or 1/2."""
@@ -102,6 +115,15 @@ class BoostingProblem:
             room -= n_nodes
         return waves
 
+    def _in_teams(self, wave: Sequence[BoostingParams]) -> list[list[BoostingParams]]:
+        """Teams with about equal work, as many as keep their tasks worthwhile. Members need about as many passes."""
+        wave = sorted(wave, key=lambda params: params.trees + params.depth)
+        n_cells = self.n_train * self.bins.n_columns * self.objective.outputs * sum(params.depth for params in wave)
+        n_teams = min(max(n_cells // (self.n_tasks * _CELLS_WORTH_A_TASK), 1), TEAMS_PER_WAVE)
+        work = np.array([params.trees * params.depth for params in wave])
+        team_no = (work.cumsum() - work / 2) * n_teams // work.sum()
+        return [list(compress(wave, team_no == number)) for number in np.unique(team_no)]
+
     @cached_property
     def _with_validation(self) -> tuple[int, DataFrame]:
         if not (n_val := only(self.rows, VAL).count()):
@@ -166,7 +188,7 @@ class _Pass(NamedTuple):
             yield pa.record_batch({"candidate": candidates, "error": errors})
 
 
-class _Wave:
+class _Team:
     """Candidates that are boosted together over the same blocks.
 
     Margins stay with their blocks. They are cached every few passes and written to the shared folder every few
@@ -199,8 +221,8 @@ class _Wave:
             return best_splits(bins, histogram, *limits[candidate])
 
         train = self.cached[-1].where("is_train = 1")
-        per_task = problem.n_train // problem.n_tasks // ROWS_PER_BLOCK + 1
-        found = find_splits(train, problem.n_tasks, bins, n_nodes, self.work.histograms, choose, per_task)
+        sizes = problem.n_train // problem.n_tasks // ROWS_PER_BLOCK + 1, self._most_occupied()
+        found = find_splits(train, problem.n_tasks, bins, n_nodes, self.work.histograms, choose, *sizes)
         self.latest = {
             n: next_step(self.latest[n], self.n_passes, splits, self.candidates[n], problem.objective.outputs)
             for n, splits in found.items()
@@ -222,23 +244,19 @@ class _Wave:
             self.cached.pop().unpersist()
 
     def _with_margins(self, blocks: DataFrame) -> DataFrame:
-        """Start all margins. Cores that the shares of rows leave idle take over some of each share's candidates."""
-        problem, objective, n_candidates = self.problem, self.problem.objective, len(self.candidates)
-        growing_trees = objective.outputs * sum(params.depth for params in self.candidates)
-        worthwhile = problem.n_train * problem.bins.n_columns * growing_trees // _CELLS_WORTH_A_TASK
-        n_tasks = min(worthwhile, blocks.sparkSession.sparkContext.defaultParallelism)
-        n_teams = min(max(n_tasks // problem.n_tasks, 1), n_candidates)
-
-        def for_team(team: int) -> DataFrame:
-            own = list(range(team, n_candidates, n_teams))
+        objective, numbers = self.problem.objective, list(self.latest)
 
-            def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for block in unpacked(batches):
-                    yield packed([*block, own, *(objective.start(len(block[2])) for _ in own)], is_train=block[0])
+        def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in unpacked(batches):
+                yield packed([*block, numbers, *(objective.start(len(block[2])) for _ in numbers)], is_train=block[0])
 
-            return blocks.mapInArrow(start, _STATE_SCHEMA)
+        return blocks.mapInArrow(start, _STATE_SCHEMA)
 
-        return reduce(DataFrame.union, map(for_team, range(n_teams)))
+    def _most_occupied(self) -> int:
+        """A bound on all tasks' histogram entries: in each tree, a row fills one bin per column."""
+        problem, bins = self.problem, self.problem.bins
+        n_nodes = np.concatenate([np.bincount(step.open_tree) for step in self.latest.values()])
+        return int(np.minimum(n_nodes * problem.n_tasks * bins.n_bins, problem.n_train * bins.n_columns).sum())
 
     def _store_margins(self) -> None:
         # The new cache is filled from the latest one; older ones are no longer needed.

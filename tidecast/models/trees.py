@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ from tidecast.runtime import size_setting
 SMALLEST_GAIN = 1e-6
 SMALLEST_LEAF_WEIGHT = 1.0
 
-# The most entries, of 24 bytes or so, that one process holds before adding them up.
+# The most entries, of 24 bytes or so, that one process takes in before adding them up, and keeps afterwards.
 HISTOGRAM_ENTRIES = 1_500_000
 HISTOGRAMS_PER_REDUCER = 64
 
@@ -181,28 +181,24 @@ def find_splits(
     count: Callable[[Arrays], Iterable[tuple[int, NodeHistogram]]],
     choose: Callable[[int, NodeHistogram], Splits],
     blocks_per_task: int = HISTOGRAMS_PER_REDUCER,
+    most_occupied: float = math.inf,
 ) -> dict[int, Splits]:
     """One Spark query that splits the ``n_nodes`` open nodes of some numbered models, each counted by ``n_tasks``.
 
     ``count`` gives a block's histogram for each model, and ``choose`` the splits for a range of a model's nodes.
-    If the shape of the models proves that all tasks' histograms together are small, the shuffle is left out.
+    If the shape of the models or the caller's bound ``most_occupied`` proves that all tasks' histograms together have
+    few entries, the shuffle is left out.
     """
     most_entries = size_setting(blocks.sparkSession, "histogramEntries", HISTOGRAM_ENTRIES)
-    is_small = n_tasks * n_nodes * bins.n_bins <= most_entries
+    is_small = min(n_tasks * n_nodes * bins.n_bins, most_occupied) <= most_entries
     n_partials = min(n_tasks * blocks_per_task, HISTOGRAMS_PER_REDUCER)
     range_keys = bins.n_bins * (n_nodes if is_small else max(most_entries // n_partials // bins.n_bins, 1))
     most_reducers = max(n_tasks, blocks.sparkSession.sparkContext.defaultParallelism)
     n_reducers = min(2 + n_partials * n_nodes * bins.n_bins // (_RANGES_PER_REDUCER * most_entries), most_reducers)
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = defaultdict(list), 0
-        for model, histogram in (counted for block in unpacked(batches) for counted in count(block)):
-            held[model].append(histogram)
-            n_held += len(histogram.keys)
-            if n_held > most_entries:
-                yield from _in_node_ranges(held, range_keys)
-                held, n_held = defaultdict(list), 0
-        yield from _in_node_ranges(held, range_keys)
+        per_block = (counted for block in unpacked(batches) for counted in count(block))
+        return _in_node_ranges(combined(per_block, most_entries), range_keys)
 
     partials = blocks.mapInArrow(count_partition, _KEYED_SCHEMA)
     if is_small:
@@ -215,9 +211,27 @@ def find_splits(
     return {model: Splits(*map(np.concatenate, zip(*parts))) for model, parts in chosen.items()}
 
 
-def _in_node_ranges(histograms: Mapping[int, list[NodeHistogram]], range_keys: int) -> Iterator[pa.RecordBatch]:
-    for model, own in histograms.items():
-        keys, sums = own[0] if len(own) == 1 else _merged(own)
+def combined(histograms: Iterable[tuple[int, NodeHistogram]], most_entries: int) -> Iterator[tuple[int, NodeHistogram]]:
+    """Add up histograms by model. A model comes out more than once only if the sums exceed ``most_entries``."""
+    held, n_new = defaultdict(list), 0
+
+    def totals() -> list[tuple[int, NodeHistogram]]:
+        return [(model, own[0] if len(own) == 1 else _merged(own)) for model, own in held.items()]
+
+    for model, histogram in histograms:
+        held[model].append(histogram)
+        n_new += len(histogram.keys)
+        if n_new > most_entries:
+            so_far, held, n_new = totals(), defaultdict(list), 0
+            if sum(len(total.keys) for _, total in so_far) > most_entries:
+                yield from so_far
+            else:
+                held.update((number, [total]) for number, total in so_far)
+    yield from totals()
+
+
+def _in_node_ranges(histograms: Iterable[tuple[int, NodeHistogram]], range_keys: int) -> Iterator[pa.RecordBatch]:
+    for model, (keys, sums) in histograms:
         starts = _run_starts(keys // range_keys)
         for start, end in zip(starts, [*starts[1:], len(keys)]):
             part = NodeHistogram(keys[start:end], sums[:, start:end])
