@@ -95,6 +95,12 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, configure, tokeni
         assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [7] * n_padding
 
 
+def test_invalid_bytes_are_packed_as_the_replacement_character(spark, tokenizer_dir):
+    # The text is made up and corrupted on purpose.
+    docs, path = spark.sql("SELECT 1 AS doc_id, string(x'61ff62') AS text"), f"{tokenizer_dir}/word_bpe_49k.json"
+    assert tuples(cut_into_pieces(docs, path, end_id=1)) == list(expected_pieces([(1, "a\ufffdb")], path, 2048))
+
+
 def test_places_do_not_depend_on_partitions_or_other_columns(spark):
     pieces = [(n, 0, n * n % 97 + 1, "kept", "kept", "old") for n in range(400)]
     schema = "doc_id long, start long, length long, salt string, rank string, offset string"

@@ -45,6 +45,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
     A piece has ``doc_id``, ``start`` and ``length`` among the document's ``doc_tokens``, and its ``ids`` as
     little-endian unsigned 32-bit numbers. Repeated rows and rows without an id give pieces like any others.
+    Bytes that are not UTF-8 count as the replacement character.
     """
     encoder = TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
     # A worker keeps a broadcast value between tasks, and with it the words that the encoder has seen.
@@ -70,7 +71,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
                     }
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
 
 
