@@ -1,5 +1,7 @@
 """Every token lands in exactly one place, and sequences are filled as far as their pieces allow."""
 
+import json
+import string
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, product
@@ -19,7 +21,7 @@ from tidecast.llm.packing import assemble_sequences, cut_into_pieces, fullest_su
 from tidecast.llm.token_ids import TextEncoder
 
 TRICKY = [" ", "\n", "\x0b", "\u00a0", "\u0301", "It's", "'S", "ΣΑΣ", "İ", "e", "E", "12", ".", ",", "!?", "😀", "\x1c"]
-TRICKY += ["<|endoftext|>", "<|ENDOFTEXT|>", "J\u030c", "'", "=\u0338"]
+TRICKY += ["<|endoftext|>", "<|ENDOFTEXT|>", "J\u030c", "'", "=\u0338", "Ü", "ß", "ẞ", "ÿ", "×", "</w>", "s"]
 
 
 def expected_pieces(rows, path, capacity):
@@ -44,17 +46,40 @@ def sequence_lengths(placed):
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def encoder(request, tokenizer_dir):
     encoder = TextEncoder(Path(tokenizer_dir, request.param).read_text(encoding="utf-8"))
-    assert encoder.by_word == request.param.startswith("word")
+    assert encoder.by_word == encoder.by_letter_run == request.param.startswith("word")
     return encoder
 
 
-@given(texts=st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
-def test_remembered_words_give_the_ids_of_the_whole_text(encoder, texts):
+def assert_encodes_as_whole_texts(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts))
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+@given(texts=st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
+def test_remembered_words_give_the_ids_of_the_whole_text(encoder, texts):
+    assert_encodes_as_whole_texts(encoder, texts)
+
+
+def test_every_latin_character_keeps_its_ids_before_any_punctuation(encoder):
+    endings = ["", "'s", "...", *string.punctuation]
+    texts = [" ".join(f"{chr(code)}a{chr(code)}{ending}" for ending in endings) for code in range(0x250)]
+    assert_encodes_as_whole_texts(encoder, texts)
+
+
+@pytest.mark.parametrize("change", ["cased", "decomposed", "added word"])
+def test_letter_runs_are_not_shared_where_that_would_change_ids(tokenizer_dir, change):
+    definition = json.loads(Path(tokenizer_dir, "word_bpe_49k.json").read_text(encoding="utf-8"))
+    definition |= {
+        "cased": {"normalizer": {"type": "NFC"}},
+        "decomposed": {"normalizer": {"type": "Sequence", "normalizers": [{"type": "NFD"}, {"type": "Lowercase"}]}},
+        "added word": {"added_tokens": [definition["added_tokens"][0] | {"content": "ber!"}]},
+    }[change]
+    encoder = TextEncoder(json.dumps(definition))
+    assert encoder.by_word and not encoder.by_letter_run
+    assert_encodes_as_whole_texts(encoder, ["Über! über, ÜBER! Word word."])
+
+
 @given(st.dictionaries(st.integers(1, 40), st.integers(0, 6), max_size=4), st.integers(0, 90))
 def test_the_chosen_subset_has_the_least_slack(counts, room):
     sums = [np.dot(list(counts), taken) for taken in product(*(range(n + 1) for n in counts.values()))]

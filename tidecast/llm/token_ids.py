@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from tidecast.llm.texts import bounds_of, split_words, text_slices
+from tidecast.llm.texts import binary_array, bounds_of, flat_bytes, split_words, text_slices
 
 REMEMBERED_BYTES = 48 << 20
 
@@ -29,18 +32,26 @@ _WORD_PATTERN = {
     "behavior": "Removed",
     "invert": True,
 }
+_PLAIN_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+
+# The letters of Latin-1, which NFC leaves alone and which have one lower-case letter each.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_SMALL_LETTER = "[a-zß-öø-ÿ]"
+_PUNCTUATION = f"[{re.escape(string.punctuation)}]"
 
 
 class TextEncoder:
     """Encodes whole texts without special tokens, truncation or padding.
 
     If the tokenizer's definition shows that no token reaches across white space, a text's ids are those of its words.
-    Only new words are then encoded, and up to ``REMEMBERED_BYTES`` of them are kept for later texts.
+    Only new words are then encoded, and up to ``REMEMBERED_BYTES`` of them are kept for later texts. If it also ignores
+    case and ends a token after each run of letters, "Word", "word," and "word." share the ids of one such run.
     """
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self.by_word = _is_separable(json.loads(definition))
+        self.by_word = _is_separable(parsed := json.loads(definition))
+        self.by_letter_run = self.by_word and _marks_letter_runs(parsed)
         self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     @cached_property
@@ -52,24 +63,53 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _run_tokenizer(self) -> Tokenizer:
+        """The same model without the steps that do nothing to runs of small letters."""
+        tokenizer = Tokenizer(self.tokenizer.model)
+        tokenizer.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        return tokenizer
+
+    @cached_property
+    def _ends_run(self) -> np.ndarray:
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        ends = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), ends)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts without nulls, and their bounds."""
         if not self.by_word:
             ids = self._encoded(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
         distinct, codes, bounds = split_words(texts)
-        ids = self._recalled(distinct.cast(pa.string())).take(codes)
+        look_up = self._recalled_in_parts if self.by_letter_run else self._recalled
+        ids = look_up(distinct.cast(pa.string())).take(codes)
         pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), bounds_of(ids.value_lengths().to_numpy())[bounds]
 
+    def _recalled_in_parts(self, words: pa.Array) -> pa.Array:
+        """Look up letters and their closing punctuation apart. Any other word is one part, followed by an empty one."""
+        is_plain = pc.match_substring_regex(words, f"^{_LETTER}+{_PUNCTUATION}*$")
+        heads = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), words)
+        content, bounds = flat_bytes(pc.if_else(is_plain, pc.utf8_lower(words), words))
+        part_bounds = bounds.repeat(2)[:-1]
+        part_bounds[1::2] += pc.binary_length(heads).to_numpy()
+        parts = binary_array(content, part_bounds).view(pa.string()).dictionary_encode()
+        ids = self._recalled(parts.dictionary).take(parts.indices)
+        return pa.ListArray.from_arrays(ids.offsets[::2], ids.values)
+
     def _recalled(self, words: pa.Array) -> pa.Array:
         # Probing with the remembered words hashes the smaller side.
         places = pc.index_in(self.words, words).fill_null(len(words)).to_numpy()
         entry = np.full(len(words) + 1, -1)
         entry[places] = np.arange(len(places))
         new = np.flatnonzero(entry[:-1] < 0)
+        is_run = self.by_letter_run & np.asarray(pc.match_substring_regex(words.take(new), f"^{_SMALL_LETTER}+$"))
+        runs, others = new[is_run], new[~is_run]
+        new = np.append(runs, others)
         entry[new] = len(places) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self.word_ids, self._encoded(words.take(new))])
+        new_ids = self._encoded_runs(words.take(runs)), self._encoded(words.take(others))
+        word_ids = pa.concat_arrays([self.word_ids, *new_ids])
         if self.words.nbytes + word_ids.nbytes <= REMEMBERED_BYTES:
             self.words, self.word_ids = pa.concat_arrays([self.words, words.take(new)]), word_ids
         return word_ids.take(entry[:-1])
@@ -81,6 +121,16 @@ class TextEncoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], self.word_ids.type))
         return pa.chunked_array(parts, self.word_ids.type).combine_chunks()
 
+    def _encoded_runs(self, runs: pa.Array) -> pa.Array:
+        """Encode many runs of small letters as one text, and cut its ids after each token that ends a run."""
+        parts = []
+        for _, part in text_slices(runs, _ENCODED_AT_ONCE):
+            (encoding,) = self._run_tokenizer.encode_batch_fast([" ".join(part.to_pylist())], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.uint32)
+            bounds = np.append(0, np.flatnonzero(self._ends_run[ids]) + 1)
+            parts.append(pa.ListArray.from_arrays(bounds.astype(np.int32), ids))
+        return pa.chunked_array(parts, self.word_ids.type).combine_chunks()
+
 
 def _is_separable(definition: dict) -> bool:
     normaliser, splitter = definition["normalizer"] or {"normalizers": []}, definition["pre_tokenizer"] or {}
@@ -95,3 +145,16 @@ def _is_separable(definition: dict) -> bool:
         and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
+
+
+def _marks_letter_runs(definition: dict) -> bool:
+    """Whether a run of Latin-1 letters is lower-cased, encoded on its own, and always ends in a marked token."""
+    normaliser, model = definition["normalizer"] or {"normalizers": []}, definition["model"]
+    steps = {step["type"] for step in normaliser.get("normalizers", [normaliser]) if step != _SINGLE_BLANKS}
+    return (
+        steps - {"NFC"} == {"Lowercase"}
+        and definition["pre_tokenizer"].get("pretokenizers") == [_WORD_PATTERN, _PLAIN_BYTES]
+        and bool(suffix := model.get("end_of_word_suffix"))
+        and all(byte + suffix in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(re.fullmatch(f"{_LETTER}*{_PUNCTUATION}*", own["content"]) for own in definition["added_tokens"])
+    )
