@@ -15,6 +15,7 @@ from tidecast.models.ensemble import BoostedTrees, BoostingParams, next_step, op
 from tidecast.models.features import FeatureSet
 from tidecast.models.selection import SelectionParams, select_features
 from tidecast.models.trees import best_splits, on_grid
+from tidecast.runtime import side_by_side
 
 FEATURES = FeatureSet(["a", "noise", "constant"], {"kind": ["p", "q", "r", "s"]})
 
@@ -145,6 +146,18 @@ def test_teams_give_every_candidate_its_own_loss_in_the_callers_order(planted, m
     assert together[1] == together[3] and len(set(together)) == 4
 
 
+def test_searches_beside_others_form_teams_only_for_more_work(spark, planted, monkeypatch):
+    problem, wave = BoostingProblem(planted, FEATURES, "y"), [BoostingParams(100 + n, 10) for n in range(50)]
+
+    def n_teams():
+        return len(problem._in_teams(wave))
+
+    assert side_by_side(spark, [n_teams] * 4) == [1] * 4
+    assert side_by_side(spark, [n_teams]) == [n_teams()] != [1]
+    monkeypatch.setattr(boosting, "_CELLS_WORTH_A_TASK", 1)
+    assert side_by_side(spark, [n_teams] * 4) == [boosting.TEAMS_PER_WAVE] * 4
+
+
 @pytest.mark.parametrize(("most_entries", "fits"), [(20, True), (10_000, True), (19, False), (1, False)])
 def test_a_task_sends_each_histogram_once_if_the_sums_fit(most_entries, fits):
     block = trees.NodeHistogram(np.arange(10), np.full((1, 10), 2 + 1j))

@@ -32,7 +32,7 @@ from tidecast.models.objectives import Objective, fit_objective
 from tidecast.models.trees import NodeHistogram, Splits, best_splits, find_splits
 from tidecast.operators.schema import by_position
 from tidecast.operators.splits import TRAIN, VAL, only
-from tidecast.runtime import require_model_fits, side_by_side, size_setting, task_count
+from tidecast.runtime import require_model_fits, side_by_side, size_setting, steps_abreast, task_count
 from tidecast.sources.storage import materialise
 
 BINS_PER_FEATURE = 256
@@ -116,10 +116,13 @@ class BoostingProblem:
         return waves
 
     def _in_teams(self, wave: Sequence[BoostingParams]) -> list[list[BoostingParams]]:
-        """Teams with about equal work, as many as keep their tasks worthwhile. Members need about as many passes."""
+        """Teams with about equal work, as many as keep their tasks worthwhile. Members need about as many passes.
+
+        Beside other runs, which keep the cores busy already, a further team needs more work to be worth its queries.
+        """
         wave = sorted(wave, key=lambda params: params.trees + params.depth)
         n_cells = self.n_train * self.bins.n_columns * self.objective.outputs * sum(params.depth for params in wave)
-        n_teams = min(max(n_cells // (self.n_tasks * _CELLS_WORTH_A_TASK), 1), TEAMS_PER_WAVE)
+        n_teams = min(max(n_cells // (self.n_tasks * _CELLS_WORTH_A_TASK * steps_abreast()), 1), TEAMS_PER_WAVE)
         work = np.array([params.trees * params.depth for params in wave])
         team_no = (work.cumsum() - work / 2) * n_teams // work.sum()
         return [list(compress(wave, team_no == number)) for number in np.unique(team_no)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -32,6 +33,8 @@ SMALL_TASK_CELLS = 100_000
 LARGE_TASK_CELLS = 32_000_000
 MODEL_BYTES = 1 << 30
 
+_STEPS_ABREAST = ContextVar("steps_abreast", default=1)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Every job also runs on a session of your own."""
@@ -76,6 +79,12 @@ def require_model_fits(spark: SparkSession, n_bytes: int, advice: str) -> None:
 
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Any]], at_once: int = 4) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(max_workers=at_once) as pool:
+    n_abreast = steps_abreast() * min(len(steps), at_once)
+    with ThreadPoolExecutor(at_once, initializer=_STEPS_ABREAST.set, initargs=(n_abreast,)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def steps_abreast() -> int:
+    """How many steps of :func:`side_by_side` may be sharing the cores, the calling one included."""
+    return _STEPS_ABREAST.get()
