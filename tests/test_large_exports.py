@@ -3,6 +3,7 @@
 import gzip
 
 from tests.support import tuples
+from tidecast.jobs.preparing import prepare_wide_export
 from tidecast.plans.export import read_exported_target, reload_export
 from tidecast.plans.runs import RunDescription
 from tidecast.sources.tables import read_table
@@ -28,3 +29,10 @@ def test_a_large_described_export_is_compressed_and_reads_back_alike(spark, tiny
     assert _shrinkage(tmp_path) > 3
     for read in (read_exported_target, reload_export):
         assert tuples(read(spark, f"{tmp_path}/packed")) == tuples(read(spark, f"{tmp_path}/plain"))
+
+
+def test_hundreds_of_flags_take_a_small_part_of_their_plain_size(spark, data_dir, tmp_path, configure):
+    prepare_wide_export(spark, data_dir, f"{tmp_path}/plain")
+    configure(plainExportCells=500_000)
+    prepare_wide_export(spark, data_dir, f"{tmp_path}/packed")
+    assert _shrinkage(tmp_path) > 30
