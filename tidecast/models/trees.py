@@ -31,7 +31,6 @@ HISTOGRAMS_PER_REDUCER = 64
 
 _GRID = 2.0**20
 _NEARLY_ZERO = 1e-9
-_RANGES_PER_REDUCER = 4
 _KEYED_SCHEMA = f"model bigint, nodes bigint, {BLOCK_SCHEMA}"
 
 
@@ -194,7 +193,7 @@ def find_splits(
     n_partials = min(n_tasks * blocks_per_task, HISTOGRAMS_PER_REDUCER)
     range_keys = bins.n_bins * (n_nodes if is_small else max(most_entries // n_partials // bins.n_bins, 1))
     most_reducers = max(n_tasks, blocks.sparkSession.sparkContext.defaultParallelism)
-    n_reducers = min(2 + n_partials * n_nodes * bins.n_bins // (_RANGES_PER_REDUCER * most_entries), most_reducers)
+    n_reducers = min(2 + n_partials * n_nodes * bins.n_bins // most_entries, most_reducers)
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per_block = (counted for block in unpacked(batches) for counted in count(block))
@@ -206,7 +205,9 @@ def find_splits(
     while n_tasks > HISTOGRAMS_PER_REDUCER:
         n_tasks = math.ceil(n_tasks / HISTOGRAMS_PER_REDUCER)
         salted = partials.withColumn("salt", F.pmod(F.xxhash64("arrays"), F.lit(n_tasks)))
-        partials = _reduce_ranges(salted, n_reducers, lambda _, histogram: histogram.narrowed())
+        # Every salt brings as many histograms as the last reducers get, so it needs as many reducers of its own.
+        n_salted = min(n_reducers * n_tasks, most_reducers)
+        partials = _reduce_ranges(salted, n_salted, lambda _, histogram: histogram.narrowed())
     chosen = _collect_by_model(_reduce_ranges(partials, n_reducers, choose))
     return {model: Splits(*map(np.concatenate, zip(*parts))) for model, parts in chosen.items()}
 
