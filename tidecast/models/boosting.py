@@ -26,7 +26,15 @@ from tidecast.errors import UnsuitableInput
 from tidecast.functions.columns import column, columns
 from tidecast.models.binning import Bins, fit_bins
 from tidecast.models.blocks import BLOCK_SCHEMA, Arrays, packed, regrouped, unpacked
-from tidecast.models.ensemble import BoostedTrees, BoostingParams, Step, next_step, open_histogram, opening_step, replay
+from tidecast.models.ensemble import (
+    BoostedTrees,
+    BoostingParams,
+    Step,
+    add_leaves,
+    histogram_after,
+    next_step,
+    opening_step,
+)
 from tidecast.models.features import FeatureSet
 from tidecast.models.objectives import Objective, fit_objective
 from tidecast.models.trees import NodeHistogram, Splits, best_splits, find_splits
@@ -36,7 +44,7 @@ from tidecast.runtime import require_model_fits, side_by_side, size_setting, ste
 from tidecast.sources.storage import materialise
 
 BINS_PER_FEATURE = 256
-ROWS_PER_BLOCK = 16_000
+ROWS_PER_BLOCK = 60_000
 PASSES_PER_CACHE = 7
 PASSES_PER_LINEAGE_CUT = 3 * PASSES_PER_CACHE
 
@@ -51,7 +59,8 @@ TEAMS_PER_WAVE = 4
 # per node, and what it sends to tasks: the unfinished trees and at most ``PASSES_PER_CACHE`` steps.
 OPEN_NODES = 2_000_000
 
-_BLOCKS_TO_BALANCE = 16
+_BLOCKS_TO_BALANCE = 8
+_MANY_OUTPUTS = 8
 _CELLS_WORTH_A_TASK = 1_000_000
 _STATE_SCHEMA = f"is_train bigint, {BLOCK_SCHEMA}"
 _ERROR_SCHEMA = "candidate bigint, error double"
@@ -75,6 +84,8 @@ class BoostingProblem:
             raise UnsuitableInput("there are no training rows")
         self.objective = fit_objective(targets, n_classes, mean)
         self.n_tasks = task_count(rows.sparkSession, self.n_train * self.bins.n_columns * self.objective.outputs)
+        # A block carries a margin per row and output, so it is kept shorter if there are many classes.
+        self.block_rows = ROWS_PER_BLOCK if self.objective.outputs < _MANY_OUTPUTS else ROWS_PER_BLOCK // 4
         self.train_blocks = self._blocks(TRAIN)
 
     def fit(self, params: BoostingParams = BoostingParams()) -> BoostedTrees:
@@ -138,14 +149,14 @@ class BoostingProblem:
 
     def _blocks(self, split: str) -> DataFrame:
         """Blocks of ``(is_train, binned, target)``."""
-        bins = self.bins
+        bins, block_rows = self.bins, self.block_rows
 
         def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for target, *values in regrouped(batches, ROWS_PER_BLOCK):
+            for target, *values in regrouped(batches, block_rows):
                 yield packed([split == TRAIN, bins.apply(values), target])
 
         rows = by_position(only(self.rows, split).select(*self.inputs))
-        if self.n_train < _BLOCKS_TO_BALANCE * ROWS_PER_BLOCK * self.n_tasks:
+        if self.n_train < _BLOCKS_TO_BALANCE * block_rows * self.n_tasks:
             return materialise(rows.repartition(self.n_tasks).mapInArrow(bin_rows, BLOCK_SCHEMA))
         # With enough blocks per task it is far cheaper to deal out the blocks than the rows.
         return materialise(rows.mapInArrow(bin_rows, BLOCK_SCHEMA).repartition(self.n_tasks))
@@ -168,17 +179,16 @@ class _Pass(NamedTuple):
     def histograms(self, block: Arrays) -> Iterator[tuple[int, NodeHistogram]]:
         _, binned, target, candidates, *all_margins = block
         for candidate, margins in zip(candidates, all_margins):
-            members = replay(steps := self.steps(candidate), self.bins, binned, margins)
-            if len(members.row):
-                statistics = self.objective.statistics(margins, target)
-                yield candidate, open_histogram(steps[-1], self.bins, binned, statistics, members)
+            histogram = histogram_after(self.steps(candidate), self.bins, self.objective, binned, target, margins)
+            if len(histogram.keys):
+                yield candidate, histogram
 
     def advanced(self, block: Arrays) -> Arrays:
         """The block with current margins. Train rows drop those of finished candidates."""
         is_train, binned, target, candidates, *all_margins = block
         kept = {n: margins for n, margins in zip(candidates, all_margins) if n in self.backlogs or not is_train}
         for candidate, margins in kept.items():
-            replay(self.steps(candidate), self.bins, binned, margins)
+            add_leaves(self.steps(candidate), self.bins, binned, margins)
         return [is_train, binned, target, list(kept), *kept.values()]
 
     def store(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +234,7 @@ class _Team:
             return best_splits(bins, histogram, *limits[candidate])
 
         train = self.cached[-1].where("is_train = 1")
-        sizes = problem.n_train // problem.n_tasks // ROWS_PER_BLOCK + 1, self._most_occupied()
+        sizes = problem.n_train // problem.n_tasks // problem.block_rows + 1, self._most_occupied()
         found = find_splits(train, problem.n_tasks, bins, n_nodes, self.work.histograms, choose, *sizes)
         self.latest = {
             n: next_step(self.latest[n], self.n_passes, splits, self.candidates[n], problem.objective.outputs)

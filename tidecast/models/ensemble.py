@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from tidecast.models.binning import NO_SPLIT, Bins
 from tidecast.models.objectives import Objective
 from tidecast.models.trees import SMALLEST_LEAF_WEIGHT, Members, NodeHistogram, Splits, branches, count_histogram
+from tidecast.models.treewise import tree_branches, tree_histograms
 from tidecast.runtime import small_frame
 from tidecast.sources.storage import read_document, write_document
 
+# From this many rows on, a block is worked tree by tree, which takes more calls but far less time per row.
+LONG_BLOCK = 6_000
+
 _STEP_SCHEMA = (
     "number int, split array<int>, is_inner array<boolean>, value array<double>, trees array<int>,"
     " n_nodes array<int>, roots array<int>"
@@ -157,6 +161,46 @@ def open_histogram(
     return count_histogram(bins, binned, members, statistics.take(slots)[None])
 
 
+def replay_by_tree(steps: Sequence[Step], bins: Bins, binned: np.ndarray, margins: np.ndarray) -> list[np.ndarray]:
+    """:func:`replay` for a long block. Returns each row's node within every unfinished tree."""
+    nodes, root = [], np.zeros(binned.shape[1], np.uint8)
+    for step in steps:
+        moved, per_branch = [], np.zeros(len(step.is_inner))
+        per_branch[~step.is_inner] = step.value if len(step.value) else 0
+        ends = step.n_nodes.cumsum().tolist()
+        for tree, node, start, end in zip(step.trees, nodes, [0, *ends], ends):
+            branch = tree_branches(bins, binned, node, step.split[start:end])
+            inner = np.flatnonzero(step.is_inner[2 * start : 2 * end])
+            if len(inner) == 2 * (end - start):
+                moved.append(branch)
+                continue
+            if len(step.value):
+                margins[tree % len(margins)] += np.append(per_branch[2 * start : 2 * end], 0).take(branch, mode="wrap")
+            if len(inner):
+                following = np.full(2 * (end - start) + 1, len(inner), np.min_scalar_type(len(inner)))
+                following[inner] = np.arange(len(inner))
+                moved.append(following.take(branch, mode="wrap"))
+        nodes = moved + [root] * len(step.roots)
+    return nodes
+
+
+def add_leaves(steps: Sequence[Step], bins: Bins, binned: np.ndarray, margins: np.ndarray) -> None:
+    """Add the leaf values that a block's rows reach in these steps to their margins."""
+    (replay if binned.shape[1] < LONG_BLOCK else replay_by_tree)(steps, bins, binned, margins)
+
+
+def histogram_after(
+    steps: Sequence[Step], bins: Bins, objective: Objective, binned: np.ndarray, target: np.ndarray, margins: np.ndarray
+) -> NodeHistogram:
+    """:func:`add_leaves`, then count the block's rows in the nodes that the last step left open."""
+    if binned.shape[1] >= LONG_BLOCK:
+        if nodes := replay_by_tree(steps, bins, binned, margins):
+            return tree_histograms(bins, binned, objective.statistics(margins, target), nodes, steps[-1].open_tree)
+    elif len((members := replay(steps, bins, binned, margins)).row):
+        return open_histogram(steps[-1], bins, binned, objective.statistics(margins, target), members)
+    return NodeHistogram.empty()
+
+
 class BoostedTrees(NamedTuple):
     """A fitted model."""
 
@@ -167,7 +211,7 @@ class BoostedTrees(NamedTuple):
     def margins(self, values: Sequence[np.ndarray]) -> np.ndarray:
         """The summed leaves for one batch of feature columns, with a row per output."""
         margins = self.objective.start(len(values[0]))
-        replay(self.steps, self.bins, self.bins.apply(values), margins)
+        add_leaves(self.steps, self.bins, self.bins.apply(values), margins)
         return margins
 
     def predict(self, features: Sequence[Column]) -> Column:

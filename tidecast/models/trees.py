@@ -47,6 +47,11 @@ class NodeHistogram(NamedTuple):
     keys: np.ndarray
     sums: np.ndarray
 
+    @classmethod
+    def empty(cls) -> NodeHistogram:
+        """The histogram of no rows, for one target."""
+        return cls(np.zeros(0, np.intp), np.zeros((1, 0), complex))
+
     def narrowed(self) -> Arrays:
         """Keys and whole grid steps, each in 32 bits if they fit. That halves the shuffle of sparse histograms."""
         steps = np.ascontiguousarray(self.sums).view(float) * _GRID
