@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from tidecast.models import trees
+from tidecast.models import selection, trees
 from tidecast.models.binning import Bins
 from tidecast.models.blocks import BLOCK_SCHEMA, packed
+from tidecast.models.features import FeatureSet
 
 
 @pytest.fixture
@@ -35,3 +36,18 @@ def test_a_reducer_reads_no_more_when_there_are_more_tasks(spark, configure, mon
         assert found[0].sides.sum() == n_tasks * histogram.sums.sum()
         shares.append(max(n_bytes / n_reducers for n_bytes, n_reducers in shuffles))
     assert shares[1] < 1.5 * shares[0]
+
+
+def test_selection_gives_tasks_more_rows_only_while_their_sums_fit(spark, configure, monkeypatch):
+    rows = spark.range(40_000).selectExpr("id", "hash(id) / 2e9 AS x", "int(hash(id) > 0) AS y")
+    params, task_counts, found = selection.SelectionParams(trees=10, depth=1), [], []
+
+    def measured(blocks, n_tasks, *others):
+        task_counts.append(n_tasks)
+        return trees.find_splits(blocks, n_tasks, *others)
+
+    monkeypatch.setattr(selection, "find_splits", measured)
+    for most_entries in (5_000, 10_000):
+        configure(cellsPerTask=50_000, histogramEntries=most_entries)
+        found.append(selection.select_features(rows, FeatureSet(["x"]), "y", "id", 2, params))
+    assert found[0] == found[1] and task_counts[0] == 16 and task_counts[1] <= 8

@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.columns import column, columns, number
@@ -27,6 +27,7 @@ from tidecast.models.blocks import BLOCK_SCHEMA, Arrays, packed
 from tidecast.models.features import FeatureSet
 from tidecast.models.objectives import fit_objective
 from tidecast.models.trees import (
+    HISTOGRAM_ENTRIES,
     Members,
     NodeHistogram,
     Splits,
@@ -38,12 +39,13 @@ from tidecast.models.trees import (
 )
 from tidecast.operators.sampling import DEFAULT_SEED
 from tidecast.operators.schema import by_position
-from tidecast.runtime import task_count
+from tidecast.runtime import size_setting, task_count
 from tidecast.sources.storage import materialise
 
 BINS_PER_FEATURE = 64
 ROWS_PER_BLOCK = 2_500
 
+_TASK_STRETCH = 8
 _WEIGHT_BITS = 12
 _POISSON_WEIGHTS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]).searchsorted(
     (np.arange(1 << _WEIGHT_BITS) + 0.5) / (1 << _WEIGHT_BITS)
@@ -156,7 +158,7 @@ def select_features(
     bins = Bins(2 * own.thresholds, 2 * own.n_codes)
     forests = _Forests(bins, params, n_classes)
     n_blocks = max(math.ceil(n_rows / ROWS_PER_BLOCK), 2)
-    n_tasks = min(task_count(rows.sparkSession, n_rows * params.trees * bins.n_columns), n_blocks)
+    n_tasks = min(_counting_tasks(rows.sparkSession, n_rows, bins, params), n_blocks)
 
     outcome = number(target)
     if not n_classes:
@@ -177,6 +179,13 @@ def select_features(
     return Selection(n_rows, dict(zip(features.names, hits.tolist())), params.repeats)
 
 
+def _counting_tasks(spark: SparkSession, n_rows: int, bins: Bins, params: SelectionParams) -> int:
+    """A task that can hold all forests' sums sends them once for any number of rows, so it is given more rows."""
+    n_entries = params.repeats * (params.trees << params.depth) // 2 * bins.n_bins
+    holds_all = n_entries <= size_setting(spark, "histogramEntries", HISTOGRAM_ENTRIES)
+    return task_count(spark, n_rows * params.trees * bins.n_columns, _TASK_STRETCH if holds_all else 1)
+
+
 def _random_blocks(inputs: DataFrame, bins: Bins, n_blocks: int, n_tasks: int) -> DataFrame:
     """Deal the rows into random blocks, so that shuffling a column within blocks detaches it from the target."""
     n_numeric = len(bins.thresholds) // 2

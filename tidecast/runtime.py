@@ -47,13 +47,13 @@ def size_setting(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(f"spark.tidecast.{name}", str(default)))
 
 
-def task_count(spark: SparkSession, n_cells: int) -> int:
+def task_count(spark: SparkSession, n_cells: int, stretch: int = 1) -> int:
     """How many tasks share work that grows with a table's cells rather than its bytes.
 
-    At least two, then up to one per core, then as many as keep each task bounded.
+    At least two, then up to one per core, then as many as keep each task bounded. ``stretch`` multiplies that bound.
     """
     worthwhile = min(n_cells // SMALL_TASK_CELLS, spark.sparkContext.defaultParallelism)
-    return max(2, worthwhile, math.ceil(n_cells / size_setting(spark, "cellsPerTask", LARGE_TASK_CELLS)))
+    return max(2, worthwhile, math.ceil(n_cells / stretch / size_setting(spark, "cellsPerTask", LARGE_TASK_CELLS)))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
