@@ -6,6 +6,8 @@ import pytest
 from tidecast.models import selection, trees
 from tidecast.models.binning import Bins
 from tidecast.models.blocks import BLOCK_SCHEMA, packed
+from tidecast.models.boosting import BoostingProblem
+from tidecast.models.ensemble import BoostingParams
 from tidecast.models.features import FeatureSet
 
 
@@ -51,3 +53,30 @@ def test_selection_gives_tasks_more_rows_only_while_their_sums_fit(spark, config
         configure(cellsPerTask=50_000, histogramEntries=most_entries)
         found.append(selection.select_features(rows, FeatureSet(["x"]), "y", "id", 2, params))
     assert found[0] == found[1] and task_counts[0] == 16 and task_counts[1] <= 8
+
+
+@pytest.fixture
+def collected(monkeypatch):
+    """The bytes that each pass collects."""
+    collect_by_model, seen = trees._collect_by_model, []
+
+    def measured(ranges):
+        found = collect_by_model(ranges)
+        seen.append(sum(array.nbytes for parts in found.values() for arrays in parts for array in arrays))
+        return found
+
+    monkeypatch.setattr(trees, "_collect_by_model", measured)
+    return seen
+
+
+def _fit_classifier(spark, n_classes):
+    names = [f"x{n}" for n in range(6)]
+    rows = spark.range(40_000).selectExpr("'train' AS split", *(f"hash(id, '{name}') AS {name}" for name in names))
+    rows = rows.selectExpr("*", f"pmod(int(x0 > 0) + int(x1 > 0) + int(x2 > 1e9), {n_classes}) AS y")
+    return BoostingProblem(rows, FeatureSet(names), "y", n_classes).fit(BoostingParams(trees=4, depth=5))
+
+
+def test_a_fit_of_many_classes_collects_little_in_any_pass(spark, configure, collected):
+    configure(cellsPerTask=90_000)
+    _fit_classifier(spark, 3)
+    assert max(collected) < 1_300_000

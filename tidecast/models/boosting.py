@@ -234,7 +234,7 @@ class _Team:
             return best_splits(bins, histogram, *limits[candidate])
 
         train = self.cached[-1].where("is_train = 1")
-        sizes = problem.n_train // problem.n_tasks // problem.block_rows + 1, self._most_occupied()
+        sizes = problem.n_train // problem.n_tasks // problem.block_rows + 1, self._most_occupied(), len(limits)
         found = find_splits(train, problem.n_tasks, bins, n_nodes, self.work.histograms, choose, *sizes)
         self.latest = {
             n: next_step(self.latest[n], self.n_passes, splits, self.candidates[n], problem.objective.outputs)

@@ -29,6 +29,9 @@ SMALLEST_LEAF_WEIGHT = 1.0
 HISTOGRAM_ENTRIES = 1_500_000
 HISTOGRAMS_PER_REDUCER = 64
 
+# The most entries per model that a pass collects instead of shuffling them. A fit makes a hundred passes or more.
+COLLECTED_ENTRIES = 100_000
+
 _GRID = 2.0**20
 _NEARLY_ZERO = 1e-9
 _KEYED_SCHEMA = f"model bigint, nodes bigint, {BLOCK_SCHEMA}"
@@ -186,15 +189,16 @@ def find_splits(
     choose: Callable[[int, NodeHistogram], Splits],
     blocks_per_task: int = HISTOGRAMS_PER_REDUCER,
     most_occupied: float = math.inf,
+    n_models: int = 1,
 ) -> dict[int, Splits]:
     """One Spark query that splits the ``n_nodes`` open nodes of some numbered models, each counted by ``n_tasks``.
 
     ``count`` gives a block's histogram for each model, and ``choose`` the splits for a range of a model's nodes.
     If the shape of the models or the caller's bound ``most_occupied`` proves that all tasks' histograms together have
-    few entries, the shuffle is left out.
+    few entries for each of the ``n_models``, the shuffle is left out. Otherwise only the chosen splits are collected.
     """
     most_entries = size_setting(blocks.sparkSession, "histogramEntries", HISTOGRAM_ENTRIES)
-    is_small = min(n_tasks * n_nodes * bins.n_bins, most_occupied) <= most_entries
+    is_small = min(n_tasks * n_nodes * bins.n_bins, most_occupied) <= min(most_entries, n_models * COLLECTED_ENTRIES)
     n_partials = min(n_tasks * blocks_per_task, HISTOGRAMS_PER_REDUCER)
     range_keys = bins.n_bins * (n_nodes if is_small else max(most_entries // n_partials // bins.n_bins, 1))
     most_reducers = max(n_tasks, blocks.sparkSession.sparkContext.defaultParallelism)
