@@ -9,6 +9,7 @@ from tidecast.models.blocks import BLOCK_SCHEMA, packed
 from tidecast.models.boosting import BoostingProblem
 from tidecast.models.ensemble import BoostingParams
 from tidecast.models.features import FeatureSet
+from tidecast.plans.preparation import Prepared, Recipe
 
 
 @pytest.fixture
@@ -80,3 +81,15 @@ def test_a_fit_of_many_classes_collects_little_in_any_pass(spark, configure, col
     configure(cellsPerTask=90_000)
     _fit_classifier(spark, 3)
     assert max(collected) < 1_300_000
+
+
+def test_class_selection_on_many_tasks_spreads_its_histograms_over_many_reducers(
+    spark, configure, monkeypatch, shuffles
+):
+    rows = spark.range(40_000).selectExpr("id", "hash(id) / 2e9 AS x", "1 AS constant", "int(hash(id) > 0) AS y")
+    prepared = Prepared(rows, Recipe("y", "id"), FeatureSet(["x", "constant"]), labels=[0, 1])
+    configure(cellsPerTask=100_000, histogramEntries=200_000)
+    monkeypatch.setattr(trees, "HISTOGRAMS_PER_REDUCER", 4)
+    assert prepared.with_selection().features.names == ["x"]
+    (first_bytes, first_reducers), (last_bytes, last_reducers) = shuffles[-2:]
+    assert first_bytes / first_reducers < 1.5 * last_bytes / last_reducers
