@@ -10,6 +10,7 @@ from tidecast.models.boosting import BoostingProblem
 from tidecast.models.ensemble import BoostingParams
 from tidecast.models.features import FeatureSet
 from tidecast.plans.preparation import Prepared, Recipe
+from tidecast.runtime import side_by_side
 
 
 @pytest.fixture
@@ -93,3 +94,9 @@ def test_class_selection_on_many_tasks_spreads_its_histograms_over_many_reducers
     assert prepared.with_selection().features.names == ["x"]
     (first_bytes, first_reducers), (last_bytes, last_reducers) = shuffles[-2:]
     assert first_bytes / first_reducers < 1.5 * last_bytes / last_reducers
+
+
+def test_classifiers_fitted_side_by_side_collect_little_in_any_pass(spark, configure, collected):
+    configure(cellsPerTask=20_000)
+    side_by_side(spark, [lambda: _fit_classifier(spark, 2)] * 2)
+    assert max(collected) < 1_300_000
