@@ -1,5 +1,6 @@
 """Tree growing against brute force, and boosting and selection on planted signals."""
 
+import gc
 import pickle
 
 import numpy as np
@@ -10,6 +11,7 @@ from tests.support import frame, rmse, tuples
 from tidecast.errors import UnsuitableInput
 from tidecast.models import boosting, trees
 from tidecast.models.binning import Bins
+from tidecast.models.blocks import BLOCK_SCHEMA, packed
 from tidecast.models.boosting import BoostingProblem
 from tidecast.models.ensemble import BoostedTrees, BoostingParams, next_step, open_histogram, opening_step, replay
 from tidecast.models.features import FeatureSet
@@ -167,6 +169,22 @@ def test_a_task_sends_each_histogram_once_if_the_sums_fit(most_entries, fits):
         assert (sum(total.sums for number, total in sent if number == model) == 100 * block.sums).all()
 
 
+def test_workers_leave_few_objects_for_the_collection_after_each_task(spark):
+    bins, n_frozen = Bins([[0.5]], []), gc.get_freeze_count()
+
+    def in_a_new_worker(batches):
+        gc.unfreeze()
+        yield from (packed([]) for _ in batches)
+
+    def count(_):
+        yield 0, trees.NodeHistogram(np.arange(1), np.array([[len(gc.get_objects()) + 1j]]))
+
+    blocks = spark.range(0, 8, 1, 8).mapInArrow(in_a_new_worker, BLOCK_SCHEMA).checkpoint()
+    total = trees.find_splits(blocks, 8, bins, 1, count, lambda _, sums: best_splits(bins, sums, 1))[0].sides.sum()
+    assert total.imag == 8 and total.real / 8 < 35_000
+    assert gc.get_freeze_count() == n_frozen
+
+
 def test_staggered_trees_are_about_as_good_as_sequential_ones(planted):
     params, problem = BoostingParams(trees=40, depth=4), BoostingProblem(planted, FEATURES, "y")
     rows = planted.where("split != 'test'").toPandas()
