@@ -2,9 +2,13 @@
 
 import gzip
 
+import pytest
+
 from tests.support import tuples
 from tidecast.jobs.preparing import prepare_wide_export
-from tidecast.plans.export import read_exported_target, reload_export
+from tidecast.models.features import FeatureSet
+from tidecast.plans.export import export_table, read_exported_target, reload_export
+from tidecast.plans.preparation import Prepared, Recipe
 from tidecast.plans.runs import RunDescription
 from tidecast.sources.tables import read_table
 
@@ -36,3 +40,35 @@ def test_hundreds_of_flags_take_a_small_part_of_their_plain_size(spark, data_dir
     configure(plainExportCells=500_000)
     prepare_wide_export(spark, data_dir, f"{tmp_path}/packed")
     assert _shrinkage(tmp_path) > 30
+
+
+def _export_both_ways(spark, tmp_path, configure, split):
+    # The names and texts are made up for the test, with characters that CSV has to quote.
+    shops = ['a,"b"', "c\nd", " é ", "it's\\", *(f"s{n}" for n in range(700))]
+    rows = spark.range(600).selectExpr(
+        "format_string('#%03d,', id) AS row_id",
+        "id AS pos",
+        f"{split} AS split",
+        "if(id % 7 = 0, null, id / 3) AS shop_s5x",
+        "if(id = 5, null, int(pow(pmod(hash(id), 1000) / 1000, 2) * 705) - 1) AS shop",
+        "int(id % 3) - 1 AS kind",
+        "if(id = 9, null, timestamp_ntz'2021-03-04 05:06:07.5') AS seen",
+        "id / 7 AS y",
+    )
+    prepared = Prepared(rows, Recipe("y", date="seen"), FeatureSet(["shop_s5x"], {"shop": shops, "kind": ["", "k"]}))
+    export_table(prepared, f"{tmp_path}/plain")
+    configure(plainExportCells=1_000)
+    export_table(prepared, f"{tmp_path}/packed")
+
+
+@pytest.mark.parametrize("split", ["if(id < 500, 'train', 'test')", "'test'"])
+def test_lines_of_many_flags_keep_odd_names_nulls_and_unset_flags(spark, tmp_path, configure, split):
+    _export_both_ways(spark, tmp_path, configure, split)
+    assert _shrinkage(tmp_path) > 5
+
+
+def test_lines_of_many_flags_are_packed_tighter_than_by_default(spark, data_dir, tmp_path, configure):
+    configure(plainExportCells=500_000)
+    prepare_wide_export(spark, data_dir, str(tmp_path))
+    packed = _parts(tmp_path, "*.csv.gz")
+    assert sum(map(len, packed)) < 0.96 * sum(len(gzip.compress(gzip.decompress(part), 6)) for part in packed)
