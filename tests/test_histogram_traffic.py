@@ -100,3 +100,25 @@ def test_classifiers_fitted_side_by_side_collect_little_in_any_pass(spark, confi
     configure(cellsPerTask=20_000)
     side_by_side(spark, [lambda: _fit_classifier(spark, 2)] * 2)
     assert max(collected) < 1_300_000
+
+
+@pytest.mark.parametrize("coded", [{}, {"kind": list("pqrstu"), "unset": []}])
+def test_class_selection_sends_only_the_columns_that_its_nodes_try(spark, monkeypatch, shuffles, coded):
+    names, levels = [f"x{n}" for n in range(8)], []
+    rows = spark.range(5_000).selectExpr("id", *(f"hash(id, '{name}') / 2e9 AS {name}" for name in names))
+    rows = rows.selectExpr("*", "int(id % 7) - 1 AS kind", "-1 AS unset", "int(x0 + x1 > 0) + int(id % 7 = 2) AS y")
+
+    def recorded(*arguments):
+        levels.append(trees.find_splits(*arguments))
+        return levels[-1]
+
+    def select():
+        return selection.select_features(rows, FeatureSet(names, coded), "y", "id", 3, selection.SelectionParams(2, 40))
+
+    monkeypatch.setattr(selection, "find_splits", recorded)
+    found = select()
+    monkeypatch.setattr(selection, "count_columns", lambda *given: trees.count_histogram(*given[:-1]), raising=False)
+    assert select() == found
+    for some, every in zip(levels[:2], levels[2:], strict=True):
+        assert all(all(map(np.array_equal, some[repeat], every[repeat])) for repeat in every)
+    assert shuffles[1][0] < shuffles[3][0] / 2.5

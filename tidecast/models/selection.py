@@ -33,6 +33,7 @@ from tidecast.models.trees import (
     Splits,
     best_splits,
     branches,
+    count_columns,
     count_histogram,
     find_splits,
     on_grid,
@@ -110,7 +111,10 @@ class _Forests(NamedTuple):
                 split = np.full(self.params.trees << depth, NO_SPLIT)
                 split[level[repeat].node] = level[repeat].bin
                 members = Members(row, branches(self.bins, binned, members, split))
-            yield repeat, count_histogram(self.bins, binned, members, statistics)
+            if self.n_classes:
+                yield repeat, count_columns(self.bins, binned, members, statistics, self.tried_columns(repeat))
+            else:
+                yield repeat, count_histogram(self.bins, binned, members, statistics)
 
     def bootstrap_weights(self, id_hashes: np.ndarray, repeat: int) -> np.ndarray:
         """How often each tree draws each row, by multiply-shift hashing with a multiplier per tree."""
@@ -122,12 +126,25 @@ class _Forests(NamedTuple):
         """Regression trees try every feature; classification trees a random square root of them at each node."""
         if not self.n_classes:
             return best_splits(self.bins, histogram, ridge=0)
-        depth, n_features = len(self.levels), self.bins.n_features
-        is_tried = np.tile(np.arange(n_features) < math.isqrt(n_features), (self.params.trees << depth, 1))
-        is_tried = np.random.default_rng([self.params.seed, 1, repeat, depth]).permuted(is_tried, axis=1)
+        is_tried = self.tried_features(repeat)
         node, own_bin = np.divmod(histogram.keys, self.bins.n_bins)
         return best_splits(self.bins, histogram, ridge=0, allowed=is_tried[node, self.bins.feature[own_bin]])
 
+    def tried_features(self, repeat: int) -> np.ndarray:
+        """For each node of a classification forest's next level, whether it tries each feature."""
+        depth, n_features = len(self.levels), self.bins.n_features
+        is_tried = np.tile(np.arange(n_features) < math.isqrt(n_features), (self.params.trees << depth, 1))
+        return np.random.default_rng([self.params.seed, 1, repeat, depth]).permuted(is_tried, axis=1)
+
+    def tried_columns(self, repeat: int) -> np.ndarray:
+        """The columns that hold each node's tried features, filled up with others to one length for all nodes."""
+        column_of = np.zeros(self.bins.n_features, np.intp)
+        column_of[self.bins.feature[self.bins.is_split]] = self.bins.column[:-1][self.bins.is_split]
+        node, feature = self.tried_features(repeat).nonzero()
+        is_needed = np.zeros((node[-1] + 1, self.bins.n_columns), bool)
+        is_needed[node, column_of[feature]] = True
+        return np.argsort(~is_needed, axis=1, kind="stable")[:, : is_needed.sum(axis=1).max()]
+
     def importances(self, repeat: int) -> np.ndarray:
         """Each feature's share of a tree's fall in impurity, summed over the trees of one repeat."""
         if not (levels := [level[repeat] for level in self.levels if repeat in level]):

@@ -104,6 +104,17 @@ def count_histogram(bins: Bins, binned: np.ndarray, members: Members, statistics
     return _sum_by_key(keys, bins.n_columns, first_key.max() + bins.n_bins, statistics)
 
 
+def count_columns(
+    bins: Bins, binned: np.ndarray, members: Members, statistics: np.ndarray, wanted: np.ndarray
+) -> NodeHistogram:
+    """:func:`count_histogram` for some columns only. ``wanted`` has a row of distinct columns for each node."""
+    row, node = members
+    first_key = node * bins.n_bins
+    cells = (offsets.take(node, mode="wrap") + row for offsets in wanted.T * binned.shape[1])
+    keys = (first_key + binned.take(own, mode="wrap") for own in cells)
+    return _sum_by_key(keys, wanted.shape[1], first_key.max() + bins.n_bins, statistics)
+
+
 def _sum_by_key(keys: Iterable[np.ndarray], n_lists: int, n_slots: int, terms: np.ndarray) -> NodeHistogram:
     """Add every term under its key in each list: in a dense array if that would be well filled, else by sorting."""
     n_terms = terms.shape[1]
@@ -151,10 +162,11 @@ def best_splits(
     node = keys[starts] // bins.n_bins
     sizes = np.diff(starts, append=len(keys))
 
-    # The bins of each column of a node form a run, and every such run adds up to the node's total.
+    # The bins of each counted column of a node form a run, and every such run adds up to the node's total.
     runs = keys.searchsorted(node[:, None] * bins.n_bins + bins.starts).ravel()
+    runs = runs[np.diff(runs, append=len(keys)) > 0]
     totals = np.add.reduceat(sums, runs, axis=1)
-    total, left = totals[:, :: bins.n_columns], sums.copy()
+    total, left = totals[:, runs.searchsorted(starts)], sums.copy()
     left[:, runs[1:]] -= totals[:, :-1]
     left = left.cumsum(axis=1)
     if bins.n_codes:
