@@ -104,6 +104,7 @@ def test_classifiers_fitted_side_by_side_collect_little_in_any_pass(spark, confi
 
 @pytest.mark.parametrize("coded", [{}, {"kind": list("pqrstu"), "unset": []}])
 def test_class_selection_sends_only_the_columns_that_its_nodes_try(spark, monkeypatch, shuffles, coded):
+    monkeypatch.setattr(trees, "COLLECTED_ENTRIES", 0)
     names, levels = [f"x{n}" for n in range(8)], []
     rows = spark.range(5_000).selectExpr("id", *(f"hash(id, '{name}') / 2e9 AS {name}" for name in names))
     rows = rows.selectExpr("*", "int(id % 7) - 1 AS kind", "-1 AS unset", "int(x0 + x1 > 0) + int(id % 7 = 2) AS y")
@@ -122,3 +123,18 @@ def test_class_selection_sends_only_the_columns_that_its_nodes_try(spark, monkey
     for some, every in zip(levels[:2], levels[2:], strict=True):
         assert all(all(map(np.array_equal, some[repeat], every[repeat])) for repeat in every)
     assert shuffles[1][0] < shuffles[3][0] / 2.5
+
+
+def test_the_reducers_of_a_selection_get_equally_many_node_ranges(spark, configure, monkeypatch):
+    rows = spark.range(20_000).selectExpr("id", "hash(id) / 2e9 AS x", "int(hash(id, 1) > hash(id)) AS y")
+    collect_by_model, loads = trees._collect_by_model, []
+
+    def measured(ranges):
+        ranges = ranges.selectExpr("*", "spark_partition_id() AS reducer").localCheckpoint()
+        loads.append(np.bincount(ranges.toArrow()["reducer"]))
+        return collect_by_model(ranges)
+
+    monkeypatch.setattr(trees, "_collect_by_model", measured)
+    configure(histogramEntries=100_000)
+    Prepared(rows, Recipe("y", "id"), FeatureSet(["x"]), labels=[0, 1]).with_selection()
+    assert len(loads) == 2 and all(len(load) > 1 and np.ptp(load) <= 1 for load in loads)

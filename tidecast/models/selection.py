@@ -28,6 +28,7 @@ from tidecast.models.features import FeatureSet
 from tidecast.models.objectives import fit_objective
 from tidecast.models.trees import (
     HISTOGRAM_ENTRIES,
+    HISTOGRAMS_PER_REDUCER,
     Members,
     NodeHistogram,
     Splits,
@@ -184,9 +185,10 @@ def select_features(
     id_hash = F.xxhash64(F.lit(params.seed), column(id_column))
     inputs = rows.select(id_hash, outcome, *map(number, features.numeric), *columns(features.coded))
     blocks = materialise(_random_blocks(inputs, bins, n_blocks, n_tasks))
+    sizes = HISTOGRAMS_PER_REDUCER, math.inf, params.repeats
     for depth in range(params.depth):
         n_nodes = params.repeats * (params.trees << depth)
-        level = find_splits(blocks, n_tasks, bins, n_nodes, forests.histograms, forests.choose)
+        level = find_splits(blocks, n_tasks, bins, n_nodes, forests.histograms, forests.choose, *sizes)
         forests = forests._replace(levels=(*forests.levels, level))
 
     importances = np.array([forests.importances(repeat) for repeat in range(params.repeats)])

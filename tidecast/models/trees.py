@@ -226,13 +226,16 @@ def find_splits(
     partials = blocks.mapInArrow(count_partition, _KEYED_SCHEMA)
     if is_small:
         return {model: choose(model, _summed(parts)) for model, parts in _collect_by_model(partials).items()}
+    # There are about as few ranges as reducers, so they are dealt in turn; hashing would pile several on one reducer.
+    ranges_per_model = math.ceil(n_nodes * bins.n_bins / n_models / range_keys)
+    turn = F.expr(f"model * {ranges_per_model} + nodes")
     while n_tasks > HISTOGRAMS_PER_REDUCER:
         n_tasks = math.ceil(n_tasks / HISTOGRAMS_PER_REDUCER)
-        salted = partials.withColumn("salt", F.pmod(F.xxhash64("arrays"), F.lit(n_tasks)))
+        salted = partials.withColumn("turn", (turn * n_tasks + F.pmod(F.xxhash64("arrays"), n_tasks)).cast("int"))
         # Every salt brings as many histograms as the last reducers get, so it needs as many reducers of its own.
         n_salted = min(n_reducers * n_tasks, most_reducers)
         partials = _reduce_ranges(salted, n_salted, lambda _, histogram: histogram.narrowed())
-    chosen = _collect_by_model(_reduce_ranges(partials, n_reducers, choose))
+    chosen = _collect_by_model(_reduce_ranges(partials.withColumn("turn", turn.cast("int")), n_reducers, choose))
     return {model: Splits(*map(np.concatenate, zip(*parts))) for model, parts in chosen.items()}
 
 
@@ -280,7 +283,7 @@ def _reduce_ranges(partials: DataFrame, n_reducers: int, finish: Callable[[int,
         return pa.table(packed(finish(model, _summed(unpacked([group]))), model=model, nodes=nodes))
 
     keys = [name for name in partials.columns if name != "arrays"]
-    return partials.repartition(n_reducers, *keys).groupBy(*keys).applyInArrow(reduce_range, _KEYED_SCHEMA)
+    return partials.repartitionById(n_reducers, "turn").groupBy(*keys).applyInArrow(reduce_range, _KEYED_SCHEMA)
 
 
 def _collect_by_model(ranges: DataFrame) -> dict[int, list[Arrays]]:
