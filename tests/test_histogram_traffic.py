@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tidecast.models import selection, trees
+from tidecast.models import boosting, selection, trees
 from tidecast.models.binning import Bins
 from tidecast.models.blocks import BLOCK_SCHEMA, packed
 from tidecast.models.boosting import BoostingProblem
@@ -104,7 +104,6 @@ def test_classifiers_fitted_side_by_side_collect_little_in_any_pass(spark, confi
 
 @pytest.mark.parametrize("coded", [{}, {"kind": list("pqrstu"), "unset": []}])
 def test_class_selection_sends_only_the_columns_that_its_nodes_try(spark, monkeypatch, shuffles, coded):
-    monkeypatch.setattr(trees, "COLLECTED_ENTRIES", 0)
     names, levels = [f"x{n}" for n in range(8)], []
     rows = spark.range(5_000).selectExpr("id", *(f"hash(id, '{name}') / 2e9 AS {name}" for name in names))
     rows = rows.selectExpr("*", "int(id % 7) - 1 AS kind", "-1 AS unset", "int(x0 + x1 > 0) + int(id % 7 = 2) AS y")
@@ -138,3 +137,9 @@ def test_the_reducers_of_a_selection_get_equally_many_node_ranges(spark, configu
     configure(histogramEntries=100_000)
     Prepared(rows, Recipe("y", "id"), FeatureSet(["x"]), labels=[0, 1]).with_selection()
     assert len(loads) == 2 and all(len(load) > 1 and np.ptp(load) <= 1 for load in loads)
+
+
+def test_a_fit_on_a_long_table_collects_nothing_but_its_splits(spark, monkeypatch, collected):
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 8_000)
+    model = _fit_classifier(spark, 2)
+    assert sum(collected) <= 56 * sum(len(step.split) for step in model.steps)

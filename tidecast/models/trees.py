@@ -209,10 +209,12 @@ def find_splits(
 
     ``count`` gives a block's histogram for each model, and ``choose`` the splits for a range of a model's nodes.
     If the shape of the models or the caller's bound ``most_occupied`` proves that all tasks' histograms together have
-    few entries for each of the ``n_models``, the shuffle is left out. Otherwise only the chosen splits are collected.
+    few entries for each of the ``n_models``, and tasks have one block each, so that a shuffle would take most of the
+    time, it is left out. Otherwise only the chosen splits are collected.
     """
     most_entries = size_setting(blocks.sparkSession, "histogramEntries", HISTOGRAM_ENTRIES)
-    is_small = min(n_tasks * n_nodes * bins.n_bins, most_occupied) <= min(most_entries, n_models * COLLECTED_ENTRIES)
+    most_collected = min(most_entries, n_models * COLLECTED_ENTRIES) if blocks_per_task == 1 else 0
+    is_small = min(n_tasks * n_nodes * bins.n_bins, most_occupied) <= most_collected
     n_partials = min(n_tasks * blocks_per_task, HISTOGRAMS_PER_REDUCER)
     range_keys = bins.n_bins * (n_nodes if is_small else max(most_entries // n_partials // bins.n_bins, 1))
     most_reducers = max(n_tasks, blocks.sparkSession.sparkContext.defaultParallelism)
